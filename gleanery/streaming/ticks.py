@@ -1,0 +1,147 @@
+"""Streams over arriving quote ticks."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from gleanery.functions import clock
+from gleanery.operators.keyed import latest_per_key
+from gleanery.plans.quotes import QUOTE_ORDER
+from gleanery.plans.quotes.ticks import TICK_KEY, bar_prices, priced, sectors, traded, with_finite_prices
+from gleanery.sources.files import append_new, append_parquet, read_days, read_parquet
+from gleanery.sources.scratch import cached
+from gleanery.sources.tables import LIVE_MARKET, QUOTE_TICKS
+from gleanery.streaming.runner import run_stream
+
+_PASSED_SCHEMA = (
+    "capture_id bigint, row_no int, local_time timestamp_ntz, on_schedule boolean, symbol string, ltp double, "
+    "quantity bigint, local_date date"
+)
+_BAR_KEY = ["symbol", "bar_start"]
+_BAR_SCHEMA = (
+    "symbol string, bar_start timestamp_ntz, first_ltp double, max_ltp double, min_ltp double, last_ltp double, "
+    "n_ticks bigint, local_date date"
+)
+_ALERT_KEY = ["symbol", "trade_date", "direction"]
+_ALERT_FACTS = ["first_at", "first_ltp", "peak_change"]
+_ALERT_SCHEMA = (
+    "symbol string, direction string, first_at timestamp_ntz, first_ltp double, peak_change double, sector string, "
+    "revision int, trade_date date"
+)
+
+
+def pass_market_hours(
+    spark: SparkSession, ticks_path: str, folder: str, drain: bool = False, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Append each arriving tick that was captured in market hours, once, to ``folder``/ticks."""
+    ticks = QUOTE_TICKS.read_stream(spark, ticks_path, files_per_batch)
+    passed = with_finite_prices(ticks.where(clock.in_market_hours("captured_at"))).select(
+        *TICK_KEY,
+        clock.local_time("captured_at").alias("local_time"),
+        clock.on_schedule("captured_at").alias("on_schedule"),
+        "symbol",
+        "ltp",
+        "quantity",
+        clock.local_date("captured_at").alias("local_date"),
+    )
+
+    def append(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            append_new(batch, f"{folder}/ticks", TICK_KEY, day="local_date")
+
+    return run_stream(passed, append, folder, drain)
+
+
+def read_passed_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``pass_market_hours`` has written so far."""
+    return read_parquet(spark, f"{folder}/ticks", _PASSED_SCHEMA).drop("local_date")
+
+
+def maintain_hourly_bars(
+    spark: SparkSession, ticks_path: str, folder: str, drain: bool = False, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Keep one price bar per symbol and local hour up to date in ``folder``/bars.
+
+    Ticks are stored once each, and the hours that a batch touches are summed up again from that store.
+    A bar is appended whenever it has gained ticks, so its row with the most ticks is the current one.
+    """
+    ticks = priced(QUOTE_TICKS.read_stream(spark, ticks_path, files_per_batch)).select(
+        "symbol",
+        *QUOTE_ORDER,
+        "ltp",
+        clock.local_hour_start("captured_at").alias("bar_start"),
+        clock.local_date("captured_at").alias("local_date"),
+    )
+
+    def update_bars(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            append_new(batch, f"{folder}/ticks", TICK_KEY, day="local_date")
+            # One row per hour of the calendar, however large the batch.
+            hours = F.broadcast(batch.select("bar_start").distinct())
+            stored = read_days(f"{folder}/ticks", batch.schema, "local_date", batch).join(hours, "bar_start", "left_semi")
+            bars = stored.groupBy(*_BAR_KEY, "local_date").agg(*bar_prices(), F.expr("count(*) AS n_ticks"))
+            with cached(bars):
+                append_new(bars, f"{folder}/bars", [*_BAR_KEY, "n_ticks"], day="local_date")
+
+    return run_stream(ticks, update_bars, folder, drain)
+
+
+def read_hourly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The current bars of ``maintain_hourly_bars``."""
+    published = read_parquet(spark, f"{folder}/bars", _BAR_SCHEMA).drop("local_date")
+    return latest_per_key(published, _BAR_KEY, ["n_ticks"])
+
+
+def price_moves(ticks: DataFrame, threshold: float) -> DataFrame:
+    """Per symbol, trading day and direction, the first tick that moved by ``threshold`` percent, and the peak.
+
+    Copies and order cannot change these aggregates, so ``ticks`` may be a table or a stream.
+    """
+    breaches = with_finite_prices(traded(ticks)).where(F.abs("percentage_change") >= threshold)
+    return (
+        breaches.withColumn("direction", F.expr("if(percentage_change > 0, 'up', 'down')"))
+        .groupBy(*_ALERT_KEY)
+        .agg(
+            F.expr("min(captured_at) AS first_at"),
+            F.min_by("ltp", F.struct(*QUOTE_ORDER)).alias("first_ltp"),
+            F.expr("max_by(percentage_change, abs(percentage_change)) AS peak_change"),
+        )
+    )
+
+
+def raise_price_alerts(
+    spark: SparkSession,
+    ticks_path: str,
+    documents_path: str,
+    folder: str,
+    threshold: float = 5.0,
+    drain: bool = False,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Append an alert to ``folder``/alerts when a quote moves by ``threshold`` percent, with its sector.
+
+    The stream's state is one row per alert. An alert is raised once, as revision 0; a late or larger
+    move adds a correction with the next revision.
+    """
+
+    def publish(batch: DataFrame, _: int) -> None:
+        # A symbol has two alerts a day at most. Spark 4.1 cannot cache the batch while it has a sort order.
+        with cached(batch.repartition("symbol")) as touched:
+            published = read_days(f"{folder}/alerts", _ALERT_SCHEMA, "trade_date", touched)
+            standing = latest_per_key(published, _ALERT_KEY, ["revision"]).select(
+                *_ALERT_KEY, "revision", F.struct(*_ALERT_FACTS).alias("standing")
+            )
+            compared = touched.join(standing, _ALERT_KEY, "left")
+            news = compared.where(~F.struct(*_ALERT_FACTS).eqNullSafe(compared.standing)).drop("standing")
+            labelled = news.join(sectors(LIVE_MARKET.read(spark, documents_path)), "symbol", "left")
+            revised = labelled.withColumn("revision", F.expr("coalesce(revision + 1, 0)"))
+            append_parquet(revised, f"{folder}/alerts", day="trade_date")
+
+    moves = price_moves(QUOTE_TICKS.read_stream(spark, ticks_path, files_per_batch), threshold)
+    return run_stream(moves, publish, folder, drain, mode="update")
+
+
+def read_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts of ``raise_price_alerts``, each in its last revision."""
+    published = read_parquet(spark, f"{folder}/alerts", _ALERT_SCHEMA)
+    return latest_per_key(published, _ALERT_KEY, ["revision"]).select(*_ALERT_KEY, *_ALERT_FACTS, "sector")
