@@ -15,14 +15,13 @@ from typing import NamedTuple
 # The elements that have no content and no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 _MARKUP = re.compile(
-    rf"""<(?:
-        (?i:script(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</script\s*>|\Z))
-      | (?i:style(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</style\s*>|\Z))
-      | (/?+[A-Za-z][^\s/>]*+)({_TAG_BODY})(?:>|\Z)
-      | !--.*?(?:--\s*>|\Z)
-      | [!?/][^>]*+>?
+    r"""<(?:
+        (?P<tag> (?P<raw>(?i:script|style))(?=[\s/>]) | /?+[A-Za-z][^\s/>]*+ )
+        (?P<attributes> [^>=]*+ (?: =\s*+ (?:"[^"]*+"|'[^']*+')?+ [^>=]*+ )*+ ) >?+
+        (?(raw) (?: (?<=/>) | .*? (?=</(?i:(?P=raw))[\s>]|\Z) ))    # code, which is neither markup nor text
+      | !--.*?(?:--\s*>|\Z)                                         # a comment
+      | [!?/][^>]*+>?                                               # a doctype or the like
     )""",
     re.DOTALL | re.VERBOSE | re.ASCII,
 )
@@ -49,7 +48,7 @@ class Page:
 
     def __init__(self, html: str):
         pieces = _MARKUP.split(html)
-        self._texts, tags, self._attributes = pieces[0::3], pieces[1::3], pieces[2::3]
+        self._texts, tags, self._attributes = pieces[0::4], pieces[1::4], pieces[3::4]
         self._ends = ends = [len(tags)] * (len(tags) + 1)
         self._by_tag = by_tag = defaultdict(list)
         open_tags, open_elements = [], []

@@ -1,6 +1,6 @@
 """Getting to know collections whose schema nobody wrote down."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.json_values import json_object, json_type
@@ -26,17 +26,16 @@ def field_profile(documents: DataFrame, levels_per_pass: int = 3) -> DataFrame:
     while True:
         for _ in range(levels_per_pass):
             pending = _open_one_level(pending)
-        deeper = Observation()
-        finished = pending.observe(deeper, F.expr("count_if(size(unopened) > 0) AS n")).where("size(unopened) = 0")
-        found = finished.selectExpr(*COLLECTION, "inline(array_distinct(seen))")
+        # An unfinished document counts once, without a path and a type.
+        found = pending.selectExpr(*COLLECTION, "inline_outer(if(size(unopened) = 0, array_distinct(seen), NULL))")
         found = materialize(found.groupBy(*found.columns).count(), "field-counts")
         counts = found if counts is None else counts.union(found)
-        if not deeper.get.get("n"):
+        if found.where("json_type IS NULL").isEmpty():
             break
         pending = materialize(pending.where("size(unopened) > 0"), "deep-documents")
 
-    # Every document has seen its own root, which has no path.
-    sizes = counts.where("field_path IS NULL").groupBy(*COLLECTION).agg(F.expr("sum(count) AS collection_docs"))
+    roots = counts.where("field_path IS NULL AND json_type = 'object'")
+    sizes = roots.groupBy(*COLLECTION).agg(F.expr("sum(count) AS collection_docs"))
     fields = salted_join(counts.where("field_path IS NOT NULL"), sizes, COLLECTION, spread_by=["field_path"])
     return fields.groupBy(*COLLECTION, "field_path", "json_type").agg(
         F.expr("sum(count) AS n_docs"), F.expr("max(collection_docs) AS collection_docs")
