@@ -3,7 +3,7 @@
 Instants are ``timestamp_ntz`` values in UTC. Nothing here depends on the session's time zone.
 """
 
-from datetime import timedelta, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,11 @@ def interval(span: timedelta) -> Column:
     return F.expr(f"INTERVAL {span // timedelta(microseconds=1)} MICROSECONDS")
 
 
+def utc_now() -> Column:
+    """The present instant, fixed when this is called, so that every use of a plan sees the same."""
+    return F.expr(f"TIMESTAMP_NTZ'{datetime.now(timezone.utc).replace(tzinfo=None)}'")
+
+
 def parse_date(text: ColumnOrName) -> Column:
     """A real day written exactly as yyyy-MM-dd, else null."""
     return F.regexp_extract(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0).try_cast("date")

@@ -21,6 +21,19 @@ def json_field(value: ColumnOrName, *names: str) -> Column:
     return F.try_variant_get(value, "$" + "".join(map(_path_step, names)), "variant")
 
 
+def json_fields(value: ColumnOrName, first_name: str, *more_names: str) -> Column:
+    """All values under a path that passes through arrays to their elements; null for each that is absent."""
+    if not more_names:
+        return F.array(json_field(value, first_name))
+    parents = F.flatten(F.transform(json_fields(value, first_name, *more_names[:-1]), json_elements))
+    return F.transform(parents, lambda parent: json_field(parent, more_names[-1]))
+
+
+def json_elements(value: ColumnOrName) -> Column:
+    """The elements of an array. Any other value is its own only element."""
+    return F.coalesce(json_array(value), F.array(value))
+
+
 def _path_step(name: str) -> str:
     for quote in "\"'":
         if quote not in name:

@@ -4,6 +4,8 @@ A bare cast is both too lax (it reads ``1d`` as 1.0) and too strict (it refuses
 the number is first cut out with a pattern.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ _WHOLE_NUMBER = rf"\A{_PADDING}([+-]?+[0-9]++){_PADDING}\z"
 
 def finite(number: ColumnOrName) -> Column:
     """The double itself, or null if it is NaN or infinite."""
-    number = as_column(number)
-    # Infinity times zero is NaN. Unlike a branch, this lets Spark compute a costly argument only once.
-    return F.nanvl(number + number * 0.0, F.lit(None))
+    # Modulo infinity, a finite number stays and an infinite one becomes NaN. Unlike a branch, this
+    # computes a costly argument only once.
+    return F.nanvl(as_column(number) % math.inf, F.lit(None))
 
 
 def plain_double(text: ColumnOrName) -> Column:
@@ -57,7 +59,7 @@ def integral_long(text: ColumnOrName) -> Column:
     exact = digits.try_cast("decimal(38, 19)")
     # The decimal keeps all 64 bits; the double notices a fraction too small for the decimal.
     is_integral = (exact % 1 == 0) & (digits.try_cast("double") % 1 == 0)
-    return F.when(is_integral, exact.try_cast("bigint"))
+    return F.coalesce(plain_long(text), F.when(is_integral, exact.try_cast("bigint")))
 
 
 def decade(year: ColumnOrName) -> Column:

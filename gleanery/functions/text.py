@@ -25,7 +25,7 @@ def strip_whitespace(text: ColumnOrName) -> Column:
 
 def shown_text(text: ColumnOrName) -> Column:
     """The text as a browser shows it: stripped, with each run of white space made one space."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
 
 
 def whitespace_tokens(text: ColumnOrName) -> Column:

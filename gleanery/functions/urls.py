@@ -16,21 +16,18 @@ def resolve_url(base: ColumnOrName, href: ColumnOrName) -> Column:
 
     Nothing is normalised beyond dot segments: case, doubled slashes and fragments stay.
     """
+    href = as_column(href)
 
     def base_up_to(pattern: str) -> Column:
         return F.regexp_extract(base, rf"\A{pattern}", 0)
 
-    def href_starts(pattern: str) -> Column:
-        return F.regexp_like(href, F.lit(rf"\A{pattern}"))
-
-    base_folder = F.regexp_replace(base, rf"(?s)\A({_ORIGIN}(?:[^?#]*(?=/))?).*", "$1/")
-    inherited = F.coalesce(
-        F.when(href_starts("//"), base_up_to(_SCHEME)),
-        F.when(href_starts("/"), base_up_to(_ORIGIN)),
-        F.when(href_starts(_SCHEME), F.lit("")),
-        F.when(href_starts(r"\?"), base_up_to("[^?#]*+")),
-        F.when(href_starts(r"(?:#|\z)"), base_up_to("[^#]*+")),
-        base_folder,
+    inherited = (
+        F.when(href.startswith("//"), base_up_to(_SCHEME))
+        .when(href.startswith("/"), base_up_to(_ORIGIN))
+        .when(href.startswith("?"), F.substring_index(without_fragment(base), "?", 1))
+        .when(href.startswith("#") | (href == ""), without_fragment(base))
+        .when(href.rlike(rf"\A{_SCHEME}"), "")
+        .otherwise(F.concat(base_up_to(f"{_ORIGIN}(?:[^?#]*(?=/))?"), F.lit("/")))
     )
     # Passing the joined text through a one-element array names it, so that it is computed once.
     return F.get(F.transform(F.array(F.concat(inherited, href)), _without_dot_segments), 0)
@@ -45,7 +42,7 @@ def _without_dot_segments(url: Column) -> Column:
         return F.when(segment == "/..", parent).otherwise(F.concat(walked, segment))
 
     resolved = F.concat(origin, F.aggregate(segments, F.lit(""), descend), rest)
-    return F.when(url.rlike(_HAS_DOT_SEGMENT), resolved).otherwise(url)
+    return F.when(url.contains("/.") & url.rlike(_HAS_DOT_SEGMENT), resolved).otherwise(url)
 
 
 def without_fragment(url: ColumnOrName) -> Column:

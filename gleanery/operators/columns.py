@@ -14,5 +14,4 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     other columns still reach the scan. The given columns come last in the result.
     """
     kept = [f"`{name}`" for name in rows.columns if name not in columns]
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*kept, F.inline(F.array(computed)))
+    return rows.withColumns(dict(columns)).selectExpr(*kept, f"inline(array(struct({', '.join(columns)})))")

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.sources.scratch import LoopState, materialize
+from gleanery.operators.partitioning import store_in_blocks
+from gleanery.sources.scratch import LoopState
 
 _OFFERS = "node string, distance int, origin string, is_pending boolean"
 _OFFER_TYPES = pa.schema(
@@ -23,43 +24,42 @@ _OFFER_TYPES = pa.schema(
 
 
 def distances_from_starts(graph: DataFrame, edges_per_block: int = 500_000) -> DataFrame:
-    """For each reachable node its ``distance`` from a start, and the least such start as ``origin``.
+    """Each ``node`` with its ``distance`` from a start and the least such start, ``origin``; or two nulls.
 
     ``graph`` has one row per node: the string ``node``, the array ``targets`` and ``is_start``. Targets
     that are not nodes lead nowhere. It is read three times, so store it first if it is costly.
     """
     n_edges = graph.agg(F.expr("sum(size(targets) + 1)")).first()[0] or 0
     n_blocks = max(graph.sparkSession.sparkContext.defaultParallelism, math.ceil(n_edges / edges_per_block))
-    in_blocks = graph.select("node", "targets", "is_start").repartitionByRange(n_blocks, "node")
-    # Range borders come from a sample, so the block numbers are stored before anything relies on them.
-    graph = materialize(in_blocks.withColumn("block", F.spark_partition_id()), "blocks")
+    graph = store_in_blocks(graph.select("node", "targets", "is_start"), ["node"], n_blocks, "graph-blocks")
 
     state = LoopState("distances")
-    labels = graph.where("is_start").selectExpr(
-        "block", "node", "0 AS distance", "node AS origin", "true AS is_pending"
-    )
-    while True:
-        busy_blocks = labels.where("is_pending").select("block").distinct()
-        nodes = graph.join(busy_blocks, "block", "left_semi").join(labels.drop("block"), "node", "left")
-        offers = nodes.repartition(n_blocks, "block").groupBy("block").applyInArrow(_search_block, _OFFERS)
-        offers = offers.join(graph.select("node", "block"), "node")
+    at_start = "if(is_start, (0 AS distance, node AS origin, true AS is_pending), NULL) AS label"
+    labels = graph.selectExpr("block AS block", "node AS node", at_start).select("block", "node", "label.*")
+    busy_blocks = range(n_blocks)
+    while busy_blocks:
+        is_busy = f"block IN ({', '.join(map(str, busy_blocks))})"
+        nodes, known = (side.where(is_busy).repartitionById(n_blocks, "block").groupBy("block") for side in (graph, labels))
+        offers = nodes.cogroup(known).applyInArrow(_search_block, _OFFERS)
         # An offer stays pending only where it beats the known label, since false sorts before true.
+        best_label = F.expr("min(nvl2(origin, (distance, origin, is_pending), NULL)) AS label")
         best = (
             labels.withColumn("is_pending", F.lit(False))
-            .unionByName(offers)
-            .groupBy("block", "node")
-            .agg(F.expr("min(struct(distance, origin, is_pending)) AS label"))
+            .unionByName(offers, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.expr("max(block) AS block"), best_label)
+            .where("block IS NOT NULL")
         )
-        labels, n_pending = state.advance(best.select("block", "node", "label.*"), F.count_if("is_pending"))
-        if not n_pending:
-            return labels.select("node", "distance", "origin")
+        pending_blocks = F.expr("collect_set(if(is_pending, block, NULL))")
+        labels, busy_blocks = state.advance(best.select("block", "node", "label.*"), pending_blocks)
+    return labels.select("node", "distance", "origin")
 
 
-def _search_block(block: pa.Table) -> pa.Table:
+def _search_block(nodes: pa.Table, known: pa.Table) -> pa.Table:
     """Spread the pending labels through one block; a label for a node outside it is pending in turn."""
-    rows = block.to_pylist()
-    targets = {row["node"]: row["targets"] for row in rows}
-    labels = {row["node"]: (row["distance"], row["origin"]) for row in rows if row["origin"] is not None}
+    targets = dict(zip(nodes["node"].to_pylist(), nodes["targets"].to_numpy()))
+    rows = known.drop_null().to_pylist()
+    labels = {row["node"]: (row["distance"], row["origin"]) for row in rows}
     queue = sorted((labels[row["node"]], row["node"]) for row in rows if row["is_pending"])
     improved = set()
     while queue:

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A hot key is split into one part per shuffle task, within these bounds.
-_MIN_PARTS, _MAX_PARTS = 32, 10_000
+from gleanery.operators.partitioning import is_hot_key, shuffle_width
 
 
 def salted_join(
@@ -14,19 +13,14 @@ def salted_join(
 ) -> DataFrame:
     """Join many ``rows`` per key to one ``lookup`` row per key; ``how`` is inner or left.
 
-    A first pass, without a shuffle, finds the keys that hold more than one task's share of ``rows``.
-    There can be no more of those than tasks. Their rows are dealt out to all tasks by a hash of the
-    ``spread_by`` columns, and only their lookup rows are copied. ``rows`` is read twice, so store it
-    first if it is costly to compute.
+    The rows of a hot key are dealt out to all tasks by a hash of the ``spread_by`` columns, and only the
+    lookup rows of hot keys are copied. ``rows`` is read twice, so store it first if it is costly.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
-    tasks = min(max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_PARTS), _MAX_PARTS)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / tasks).first()[0]
-    n_salts = f"if({key_hash} IN ({', '.join(map(str, hot_hashes))}), {tasks}, 1)" if hot_hashes else "1"
-    salted_rows = rows.withColumn("salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {n_salts})"))
-    salted_lookup = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {n_salts} - 1))"))
+    n_salts = F.when(is_hot_key(rows, keys), shuffle_width(rows)).otherwise(1)
+    salted_rows = rows.withColumn("salt", F.pmod(F.hash(*spread_by), n_salts))
+    salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted_rows.join(salted_lookup, [*keys, "salt"], how).drop("salt")
 
 

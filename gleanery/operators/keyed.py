@@ -101,6 +101,11 @@ def delete_keys(rows: DataFrame, doomed: DataFrame) -> DataFrame:
     return rows.join(doomed.distinct(), doomed.columns, "left_anti").select(*rows.columns)
 
 
+def new_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key ``stored`` lacks, each once. Rows that share a key must be copies."""
+    return rows.distinct().join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
+
+
 def primary_key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold a null or occur more than once, with their number of rows as ``n_rows``."""
     counts = rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"))

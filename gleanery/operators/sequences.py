@@ -14,13 +14,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.clock import interval, time_slice
+from gleanery.sources.scratch import materialize
+
+
+def _sliced(rows: DataFrame, slice_no: Column) -> DataFrame:
+    # Known not to be null, the column gets no join filter that would keep two readers from sharing a shuffle.
+    return rows.withColumn("slice_no", F.coalesce(slice_no, F.lit(0)))
 
 
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_no: Column, value: str
 ) -> DataFrame:
     """Add ``previous`` and ``following``: the non-null column ``value`` of the key's adjacent rows."""
-    rows = rows.withColumn("slice_no", slice_no)
+    rows = _sliced(rows, slice_no)
     within = Window.partitionBy(*keys, "slice_no").orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("slice_no")
     ends = rows.groupBy(*keys, "slice_no").agg(
@@ -39,7 +45,7 @@ def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_no: Column, amount: str
 ) -> DataFrame:
     """Add the sums of ``amount`` over the key's rows: ``running_total`` up to this row, and ``total``."""
-    rows = rows.withColumn("slice_no", slice_no)
+    rows = _sliced(rows, slice_no)
     so_far = Window.partitionBy(*keys, "slice_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     across = Window.partitionBy(*keys).orderBy("slice_no")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -62,47 +68,50 @@ def value_runs(
     One row per run: the keys, ``run_no`` from 1, the values, ``n_rows``, and the first ``order`` column
     of this run's first row and of the next run's, as ``starts_at`` and ``next_starts_at``.
     """
-    sliced = [*keys, "slice_no"]
-    within = Window.partitionBy(*sliced).orderBy("at")
-    across = Window.partitionBy(*keys).orderBy("slice_no")
-    rows = rows.select(
-        *keys, slice_no.alias("slice_no"), F.struct(*order).alias("at"), F.struct(*values).alias("value")
+    pieces = materialize(_runs_within_slices(_sliced(rows, slice_no), keys, order, values), "runs")
+    is_border = F.expr("piece_no = 0 OR next_starts_at IS NULL")
+
+    # Only the first and the last piece of a slice can continue across a border. They also fix the numbers.
+    across = Window.partitionBy(*keys).orderBy("slice_no", "piece_no")
+    opens_run = ~F.col("value").eqNullSafe(F.lag("value").over(across))
+    borders = pieces.where(is_border).withColumns(
+        {
+            "runs_on": F.when(F.col("piece_no") == 0, opens_run.cast("int")).otherwise(F.col("piece_no")),
+            "next_starts_at": F.coalesce("next_starts_at", F.lead("starts_at").over(across)),
+        }
     )
-
-    # Within a slice, number the runs from 0 and reduce each to one row.
-    changes = F.count_if(F.col("value") != F.lag("value").over(within))
-    pieces = (
-        rows.withColumn("piece_no", changes.over(within.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*sliced, "piece_no", "value")
-        .agg(F.min(f"at.{order[0]}").alias("starts_at"), F.expr("count(*) AS n_rows"))
+    borders = borders.withColumn("run_no", F.sum("runs_on").over(across))
+    stitched = borders.groupBy(*keys, "run_no", "value").agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("min(starts_at) AS starts_at"),
+        F.expr("max_by(next_starts_at, slice_no) AS next_starts_at"),
     )
+    first_runs = borders.where("piece_no = 0").select(*keys, "slice_no", "run_no")
+    inner = pieces.where(~is_border).join(first_runs, [*keys, "slice_no"])
+    runs = stitched.union(inner.withColumn("run_no", F.expr("run_no + piece_no")).select(*stitched.columns))
+    return runs.select(*keys, "run_no", "value.*", "n_rows", "starts_at", "next_starts_at")
 
-    # Across slices, find the number of each slice's first run. It may continue the slice before.
-    summaries = pieces.groupBy(*sliced).agg(
-        F.expr("min_by(value, piece_no) AS head"),
-        F.expr("max_by(value, piece_no) AS tail"),
-        F.expr("max(piece_no) AS n_changes"),
-        F.expr("min(starts_at) AS slice_starts_at"),
-    )
-    opens_run = (~F.col("head").eqNullSafe(F.lag("tail").over(across))).cast("int")
-    offsets = summaries.withColumn("n_opened", opens_run + F.col("n_changes")).select(
-        *sliced,
-        (F.sum("n_opened").over(across) - F.col("n_changes")).alias("first_run_no"),
-        F.lead("slice_starts_at").over(across).alias("next_slice_at"),
-    )
 
-    next_piece_at = F.lead("starts_at").over(Window.partitionBy(*sliced).orderBy("piece_no"))
-    runs = (
-        pieces.withColumn("next_piece_at", next_piece_at)
-        .join(offsets, sliced)
-        .groupBy(*keys, F.expr("first_run_no + piece_no AS run_no"), "value")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("min(starts_at) AS starts_at"),
-            F.expr("max_by(coalesce(next_piece_at, next_slice_at), slice_no) AS next_starts_at"),
-        )
+def _runs_within_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The first row of each run in a slice, numbered from 0 as ``piece_no``. One sort serves all windows."""
+    within = Window.partitionBy(*keys, "slice_no").orderBy(*order)
+    marked = rows.select(*keys, "slice_no", *order, F.struct(*values).alias("value")).withColumns(
+        {
+            "position": F.row_number().over(within),
+            "slice_size": F.count("*").over(within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "previous": F.lag("value").over(within),
+        }
+    )
+    next_position = F.coalesce(F.lead("position").over(within), F.col("slice_size") + 1)
+    return marked.where("value IS DISTINCT FROM previous").select(
+        *keys,
+        "slice_no",
+        "value",
+        (F.row_number().over(within) - 1).alias("piece_no"),
+        (next_position - F.col("position")).alias("n_rows"),
+        F.col(order[0]).alias("starts_at"),
+        F.lead(order[0]).over(within).alias("next_starts_at"),
     )
-    return runs.select(*keys, "run_no", "value.*", "n_rows", "starts_at", "next_starts_at")
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, counts: Sequence[str]) -> DataFrame:

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.json_values import json_array, json_long, json_number, json_string
 from gleanery.functions.numbers import decade, plain_double
-
-# Matches are first packed by this many consecutive storage positions.
-_POSITIONS_PER_PART = 1 << 16
+from gleanery.operators.columns import with_computed
 
 
 def uniform_films(films: DataFrame) -> DataFrame:
@@ -26,24 +24,31 @@ def uniform_films(films: DataFrame) -> DataFrame:
     return films.withColumns(fields).select("doc_id", *fields)
 
 
-def films_with_reviews(films: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each film with the list of all its reviews in storage order, empty if it has none.
+def review_parts(films: DataFrame, reviews: DataFrame, positions_per_part: int = 4096) -> DataFrame:
+    """Each film's reviews in parts of bounded size: one row per range of storage positions that has any.
 
-    The result keeps a film's reviews in one row. They are cut down to 16 bytes each, and sorted and
-    packed in bounded parts by many tasks; the task that owns the film only strings the parts together.
+    A film without reviews keeps one row, with a null ``part_no``.
     """
-    matches = reviews.select(json_string("doc", "film").alias("doc_id"), "doc_no", json_number("doc", "stars").alias("stars"))
+    fields = {"doc_id": json_string("doc", "film"), "stars": json_number("doc", "stars")}
+    part_no = F.expr(f"(doc_no - pmod(doc_no, {positions_per_part})) DIV {positions_per_part} AS part_no")
     parts = (
-        matches.where("doc_id IS NOT NULL")
-        .groupBy("doc_id", F.expr(f"doc_no DIV {_POSITIONS_PER_PART} AS part_no"))
-        .agg(F.expr("sort_array(collect_list((doc_no, stars))) AS part"))
-    )
-    titles = films.select("doc_id", json_string("doc", "name").alias("title"), "doc_no")
-    listed = (
-        titles.join(parts, "doc_id", "left")
-        .groupBy("doc_id", "doc_no", "title")
-        .agg(F.expr("flatten(sort_array(collect_list(part))) AS reviews"))
+        with_computed(reviews, fields)
+        .where("doc_id IS NOT NULL")
+        .groupBy("doc_id", part_no)
+        .agg(F.expr("sort_array(collect_list((doc_no, stars))) AS reviews"))
     )
+    titles = films.select("doc_id", "doc_no", json_string("doc", "name").alias("title"))
+    return titles.join(parts, "doc_id", "left")
+
+
+def films_with_reviews(films: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each film with the list of all its reviews in storage order, empty if it has none.
+
+    Many tasks sort and pack the parts, and the task that owns a film only strings them together. The
+    list must still fit one row; where it may not, use ``review_parts`` itself.
+    """
+    parts = review_parts(films, reviews, positions_per_part=1 << 16).groupBy("doc_id", "doc_no", "title")
+    listed = parts.agg(F.expr("flatten(sort_array(collect_list(reviews))) AS reviews"))
     return listed.selectExpr("doc_id", "title", "bigint(size(reviews)) AS n_reviews", "reviews")
 
 

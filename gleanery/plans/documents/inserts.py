@@ -1,19 +1,19 @@
 """The insert-one and insert-many commands, applied in bulk."""
 
 import logging
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.clock import time_slice
+from gleanery.functions.clock import utc_now
 from gleanery.functions.json_values import json_string
 from gleanery.operators.columns import with_computed
+from gleanery.operators.partitioning import store_in_blocks
 from gleanery.operators.sequences import with_running_total
 from gleanery.plans.documents import COLLECTION
 from gleanery.plans.documents.store import with_parsed_json
 from gleanery.sources.files import append_parquet, read_parquet, replace_parquet, require_apart
-from gleanery.sources.scratch import cached, materialize
+from gleanery.sources.scratch import cached
 from gleanery.sources.tables import DOC_INSERTS, DOC_STORE
 
 _log = logging.getLogger(__name__)
@@ -77,22 +77,38 @@ def judge_claims(objects: DataFrame, store: DataFrame) -> DataFrame:
     return judged.withColumn("outcome", F.expr(_OUTCOME)).withColumn("doc_id", F.expr("if(outcome = 'inserted', doc_id, NULL)"))
 
 
-def insert_documents(spark: SparkSession, commands_path: str, store_path: str, rejects_path: str) -> DataFrame:
-    """Apply insert commands to the document store and return a receipt, with its id, for each object.
+def apply_commands(commands: DataFrame, store_path: str) -> DataFrame:
+    """Append the acceptable objects of insert commands to the store, in issue order, and return all judged.
 
     A collection, and the store itself, come into being with their first document. Applying the same
     commands again appends nothing.
     """
-    require_apart(spark, commands_path, store_path, rejects_path)
+    spark = commands.sparkSession
     store = read_parquet(spark, store_path, DOC_STORE.schema)
-    with cached(documents_from_json(DOC_INSERTS.read(spark, commands_path))) as objects:
-        judged = materialize(judge_claims(objects, store), "insert-receipts")
-    n_refused = replace_parquet(judged.where("outcome != 'inserted'").drop("is_new", "doc_id"), rejects_path)
-
+    with cached(documents_from_json(commands)) as objects:
+        n_blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        judged = store_in_blocks(judge_claims(objects, store), _ISSUE_ORDER, n_blocks, "insert-receipts")
     last_doc_no = store.agg(F.coalesce(F.max("doc_no"), F.lit(-1))).scalar()
-    by_minute = time_slice("issued_at", timedelta(minutes=1))
     new_documents = judged.where("is_new").withColumn("one", F.lit(1))
-    numbered = with_running_total(new_documents, [], _ISSUE_ORDER, by_minute, "one")
+    numbered = with_running_total(new_documents, [], _ISSUE_ORDER, F.col("block"), "one")
     rows = numbered.withColumn("doc_no", last_doc_no + F.col("running_total")).select(*store.columns)
-    _log.info("Inserted %d documents; %d were refused", append_parquet(rows, store_path), n_refused)
+    _log.info("Inserted %d documents", append_parquet(rows, store_path))
+    return judged.drop("is_new", "block")
+
+
+def insert_documents(spark: SparkSession, commands_path: str, store_path: str, rejects_path: str) -> DataFrame:
+    """Apply a table of insert commands to the document store and return a receipt for each object."""
+    require_apart(spark, commands_path, store_path, rejects_path)
+    judged = apply_commands(DOC_INSERTS.read(spark, commands_path), store_path)
+    n_refused = replace_parquet(judged.where("outcome != 'inserted'").drop("doc_id"), rejects_path)
+    _log.info("%d payloads and objects were refused", n_refused)
     return judged.select(*RECEIPT_FIELDS)
+
+
+def insert_payload(
+    spark: SparkSession, store_path: str, database: str, collection: str, payload: str, insert_many: bool = False
+) -> DataFrame:
+    """Insert one JSON object, or an array of them, into a collection and return the receipts with the ids."""
+    values = [F.lit(0).cast("bigint"), utc_now(), *map(F.lit, (database, collection, insert_many, payload))]
+    command = spark.range(1).select(*values).toDF("command_id", "issued_at", *COLLECTION, "insert_many", "payload")
+    return apply_commands(command, store_path).select(*RECEIPT_FIELDS).drop("command_id")

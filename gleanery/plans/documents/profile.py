@@ -10,15 +10,20 @@ from gleanery.operators.ranking import top_per_group
 from gleanery.plans.documents import COLLECTION
 from gleanery.sources.scratch import materialize
 
+_FIELD = (*COLLECTION, "field_path", "json_type")
+
 
 def field_profile(documents: DataFrame, levels_per_pass: int = 3) -> DataFrame:
     """Per collection, how many documents have each field path with each JSON type; arrays are not entered.
 
-    Each document is unfolded within its own row, a few levels per pass. Only documents that are nested
-    deeper than that go through another pass, so depth is unlimited and usually one pass does.
+    Documents of the same shape are counted together, and one of each shape is unfolded within its own
+    row, a few levels per pass. Only shapes nested deeper than that go through another pass, so depth is
+    unlimited and usually one pass does.
     """
-    pending = documents.selectExpr(
+    shapes = documents.groupBy(*COLLECTION, F.schema_of_variant("doc"))
+    pending = shapes.agg(F.expr("count(*) AS n_docs"), F.expr("any_value(doc) AS doc")).selectExpr(
         *COLLECTION,
+        "n_docs",
         "array(struct(string(NULL) AS field_path, 'object' AS json_type)) AS seen",
         "array(struct(string(NULL) AS field_path, doc AS value)) AS unopened",
     )
@@ -26,19 +31,19 @@ def field_profile(documents: DataFrame, levels_per_pass: int = 3) -> DataFrame:
     while True:
         for _ in range(levels_per_pass):
             pending = _open_one_level(pending)
-        # An unfinished document counts once, without a path and a type.
-        found = pending.selectExpr(*COLLECTION, "inline_outer(if(size(unopened) = 0, array_distinct(seen), NULL))")
-        found = materialize(found.groupBy(*found.columns).count(), "field-counts")
+        # An unfinished shape gives one row without a path and a type.
+        paths = pending.selectExpr("*", "inline_outer(if(size(unopened) = 0, array_distinct(seen), NULL))")
+        found = materialize(paths.groupBy(*_FIELD).agg(F.expr("sum(n_docs) AS n_docs")), "field-counts")
         counts = found if counts is None else counts.union(found)
         if found.where("json_type IS NULL").isEmpty():
             break
         pending = materialize(pending.where("size(unopened) > 0"), "deep-documents")
 
     roots = counts.where("field_path IS NULL AND json_type = 'object'")
-    sizes = roots.groupBy(*COLLECTION).agg(F.expr("sum(count) AS collection_docs"))
+    sizes = roots.groupBy(*COLLECTION).agg(F.expr("sum(n_docs) AS collection_docs"))
     fields = salted_join(counts.where("field_path IS NOT NULL"), sizes, COLLECTION, spread_by=["field_path"])
-    return fields.groupBy(*COLLECTION, "field_path", "json_type").agg(
-        F.expr("sum(count) AS n_docs"), F.expr("max(collection_docs) AS collection_docs")
+    return fields.groupBy(*_FIELD).agg(
+        F.expr("sum(n_docs) AS n_docs"), F.expr("max(collection_docs) AS collection_docs")
     )
 
 
@@ -57,6 +62,7 @@ def _open_one_level(documents: DataFrame) -> DataFrame:
 
     return with_computed(documents, {"fields": F.flatten(F.transform("unopened", fields_of))}).selectExpr(
         *COLLECTION,
+        "n_docs",
         "seen || transform(fields, f -> struct(f.field_path AS field_path, f.json_type AS json_type)) AS seen",
         "filter(fields, f -> f.json_type = 'object') AS unopened",
     )

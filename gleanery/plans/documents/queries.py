@@ -5,6 +5,7 @@ Commands write to a new work folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery.functions.conditions import compare_json
 from gleanery.plans.documents import commands, companies, films, inserts, profile
 from gleanery.plans.documents.store import open_collection, readable_documents
 from gleanery.sources.files import append_parquet
@@ -52,6 +53,14 @@ def document_find_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.well_funded(_companies(spark, data_dir), stages=["a", "b"], min_amount=1_000_000)
 
 
+def document_find_logical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies not marked closed that have late-stage funding, or are labs without a parent."""
+    late_stage = compare_json("doc", "rounds.stage", "in", ["b", "c"])
+    lone_lab = compare_json("doc", "name", "regex", "(?i) labs$") & compare_json("doc", "parent", "exists", False)
+    found = _companies(spark, data_dir).where((late_stage | lone_lab) & compare_json("doc", "closed", "ne", True))
+    return found.select("doc_no", "doc_id", "doc_json")
+
+
 def document_unwind(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per funding entry of each company."""
     return companies.unwind_funding(_companies(spark, data_dir))
@@ -75,6 +84,13 @@ def collection_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collection_lookup_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalogued film with its reviews in rows of bounded size, however many it has."""
+    store = DOC_STORE.load(spark, data_dir)
+    parts = films.review_parts(open_collection(store, "catalog", "films"), open_collection(store, "catalog", "reviews"))
+    return parts.drop("doc_no")
+
+
 def collection_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie collection and the catalogued and archived films in one table."""
     stored = DOC_STORE.load(spark, data_dir).where("db_name IN ('catalog', 'archive') AND coll_name = 'films'")

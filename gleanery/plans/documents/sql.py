@@ -37,6 +37,15 @@ SELECT DISTINCT doc_no, doc_id, doc_json FROM (SELECT *, unnest({_value_or_eleme
 WHERE {_number("$", "entry")} > 1
 """
 
+LATE_STAGE_COMPANIES_AND_LONE_LABS = f"""
+WITH {_DOCUMENTS},
+late AS (SELECT doc_no FROM (SELECT doc_no, unnest({_value_or_elements("$.rounds")}) AS entry FROM companies)
+         WHERE {_string("$.stage", "entry")} IN ('b', 'c'))
+SELECT doc_no, doc_id, doc_json FROM companies
+WHERE (doc_no IN (FROM late) OR ({_string("$.name")} ILIKE '% labs' AND NOT json_exists(doc, '$.parent')))
+  AND CAST(json_extract(doc, '$.closed') AS VARCHAR) IS DISTINCT FROM 'true'
+"""
+
 MOST_VOTED_GENRES = f"""
 WITH {_DOCUMENTS},
 entries AS (SELECT doc, unnest({_value_or_elements("$.genre")}) AS entry FROM films
@@ -107,6 +116,16 @@ SELECT doc_id, {_string("$.name")} AS title, coalesce(len(listed), 0) AS n_revie
 FROM films LEFT JOIN matches ON film = doc_id
 """
 
+REVIEW_PARTS = f"""
+WITH {_DOCUMENTS},
+parts AS (
+    SELECT {_string("$.film")} AS film, doc_no >> 12 AS part_no,
+           list(struct_pack(doc_no := doc_no, stars := {_number("$.stars")}) ORDER BY doc_no) AS reviews
+    FROM documents WHERE db_name = 'catalog' AND coll_name = 'reviews' GROUP BY 1, 2
+)
+SELECT doc_id, {_string("$.name")} AS title, part_no, reviews FROM films LEFT JOIN parts ON film = doc_id
+"""
+
 MOVIES_AND_FILMS = f"""
 WITH {_DOCUMENTS}
 SELECT 'movies' AS origin, movie_id AS record_no, movie_name, release_year, vote_count, list_name,

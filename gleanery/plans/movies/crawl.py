@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.clock import utc_now
 from gleanery.functions.html import each, exact_class, first, having_class, record, tag
 from gleanery.functions.numbers import first_integer, grouped_long, long_without_literal
 from gleanery.functions.text import nth_line, strip_whitespace
@@ -81,8 +82,8 @@ def load_crawled_movies(spark: SparkSession, pages_path: str, root: str, databas
     # The urls are recorded last. A run that stopped before that left cards, which are not added again.
     card = ["url", "card_no"]
     n_rejected = append_new(records.where("error IS NOT NULL"), f"{target}.rejected", card)
-    now = F.expr("convert_timezone('UTC', localtimestamp())")
-    n_inserted = append_new(records.where("error IS NULL").drop("error").withColumn("loaded_at", now), target, card)
+    readable = records.where("error IS NULL").drop("error")
+    n_inserted = append_new(readable.withColumn("loaded_at", utc_now()), target, card)
     append_parquet(unvisited.select("url"), f"{target}.visited")
     _log.info("Inserted %d movies; %d cards were rejected", n_inserted, n_rejected)
     return n_inserted

@@ -1,13 +1,20 @@
-"""The movie collection in formats that other tools read."""
+"""Copies of the movie collection: compacted, or in formats that other tools read."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.plans.movies import MOVIE_FIELDS
-from gleanery.sources.files import read_csv, replace_csv, replace_lines, require_apart
+from gleanery.plans.movies.films import compact_films
+from gleanery.sources.files import read_csv, replace_csv, replace_lines, replace_parquet, require_apart
 from gleanery.sources.tables import MOVIE_FIELDS_SCHEMA, MOVIES
 
 
+def compact_movies(spark: SparkSession, movies_path: str, output_path: str) -> int:
+    """Write one current record per film, apart from the collection, and return the number of records."""
+    require_apart(spark, movies_path, output_path)
+    return replace_parquet(compact_films(MOVIES.read(spark, movies_path)), output_path)
+
+
 def export_movies_csv(spark: SparkSession, movies_path: str, output_path: str) -> int:
     """Export the movie collection as RFC 4180 CSV and return the number of rows."""
     require_apart(spark, movies_path, output_path)

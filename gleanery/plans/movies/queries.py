@@ -10,7 +10,7 @@ from gleanery.functions.conditions import compare, holds
 from gleanery.operators.ranking import sorted_page
 from gleanery.plans.movies import MOVIE_FIELDS, crawl, exports, films, rating_model, statistics
 from gleanery.sources.files import append_parquet, collection_path, read_parquet
-from gleanery.sources.scratch import materialize, work_folder
+from gleanery.sources.scratch import work_folder
 from gleanery.sources.tables import MOVIES, WEB_PAGES
 
 
@@ -88,7 +88,9 @@ def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection compacted to one current record per film, stored apart from it."""
-    return materialize(films.compact_films(MOVIES.load(spark, data_dir)), "compacted-movies")
+    out = work_folder(spark, "compacted-movies")
+    exports.compact_movies(spark, MOVIES.path_in(data_dir), out)
+    return spark.read.parquet(out)
 
 
 def movie_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +107,8 @@ def movies_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movies_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the collection's JSON export."""
-    out = work_folder(spark, "movies-json")
-    exports.export_movies_json(spark, MOVIES.path_in(data_dir), out)
-    return spark.read.text(out).selectExpr("bigint(get_json_object(value, '$._id')) AS movie_id", "value AS doc_json")
+    exports.export_movies_json(spark, MOVIES.path_in(data_dir), work_folder(spark, "movies-json"))
+    return exports.movie_documents(MOVIES.load(spark, data_dir))
 
 
 def movie_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """The jobs that collect, clean and merge price history."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.clock import parse_date
@@ -73,11 +74,13 @@ def run_price_history_etl(
         return None
 
     staged = _read_price_csv(spark, staging_path, dict.fromkeys(_HEADING_OF, "string"))
-    with cached(judge_rows(staged.distinct() if dedupe else staged, date_first=True)) as judged:
-        replace_parquet(rejected_rows(judged), f"{rejects_path}/clean")
-        clean = clean_rows(judged) if keep_date else clean_rows(judged).drop("trade_date")
-        replace_csv(clean.toDF(*map(_HEADING_OF.get, clean.columns)), output_path)
-        return _report(judged)
+
+    def save(clean: DataFrame) -> int:
+        clean = clean if keep_date else clean.drop("trade_date")
+        return replace_csv(clean.toDF(*map(_HEADING_OF.get, clean.columns)), output_path)
+
+    judged = judge_rows(staged.distinct() if dedupe else staged, date_first=True)
+    return _sort_out(judged, save, f"{rejects_path}/clean")
 
 
 def read_clean_features(spark: SparkSession, output_path: str, keep_date: bool = False) -> DataFrame:
@@ -109,21 +112,20 @@ def collect_price_rows(
 def clean_price_rows(spark: SparkSession, rows_path: str, output_path: str, rejects_path: str) -> CleaningReport:
     """Turn a table of staged price rows into typed features that keep their date and ``row_id``."""
     require_apart(spark, rows_path, output_path, rejects_path)
-    with cached(judge_rows(PRICE_ROWS.read(spark, rows_path))) as judged:
-        replace_parquet(rejected_rows(judged), rejects_path)
-        replace_parquet(clean_rows(judged), output_path)
-        return _report(judged)
-
-
-def _report(judged: DataFrame) -> CleaningReport:
-    counts = judged.selectExpr(
-        "count(*)",
-        "count_if(reason IS NULL)",
-        "count_if(reason = 'incomplete')",
-        "count_if(reason != 'incomplete')",
-        "count_if(reason = 'incomplete' OR trade_date IS NULL) > 0",
+    judged = judge_rows(PRICE_ROWS.read(spark, rows_path))
+    return _sort_out(judged, lambda clean: replace_parquet(clean, output_path), rejects_path)
+
+
+def _sort_out(judged: DataFrame, save_clean: Callable[[DataFrame], int], rejects_path: str) -> CleaningReport:
+    """Write the rejected and the clean rows. Judging them twice is cheaper than caching all their text."""
+    n_rejected = replace_parquet(rejected_rows(judged), rejects_path)
+    gaps = Observation()
+    counted = judged.observe(
+        gaps, F.expr("count_if(reason = 'incomplete') AS n_dropped"), F.expr("count_if(trade_date IS NULL) AS n_undated")
     )
-    report = CleaningReport(*counts.first())
+    n_kept = save_clean(clean_rows(counted))
+    n_dropped = gaps.get["n_dropped"]
+    report = CleaningReport(n_kept + n_dropped + n_rejected, n_kept, n_dropped, n_rejected, any(gaps.get.values()))
     _log.info("%s", report)
     return report
 

@@ -9,6 +9,7 @@ from gleanery.functions.clock import parse_date
 from gleanery.functions.html import Selector, each, extract, first, tag
 from gleanery.functions.text import whitespace_tokens
 from gleanery.operators.keyed import delete_where, latest_per_key
+from gleanery.operators.partitioning import spread_for_parsing
 from gleanery.plans.prices import PRICE_FIELDS
 
 # A crawl asks for the history from this day on, and turns this many pages.
@@ -26,7 +27,7 @@ def scan_page_range(history_pages: DataFrame, page_limit: int = PAGE_LIMIT) -> D
 
     ``is_captured`` is false for a page of which every capture came back empty.
     """
-    in_range = history_pages.where(F.col("page_no").between(1, page_limit))
+    in_range = spread_for_parsing(history_pages).where(F.col("page_no").between(1, page_limit))
     cells = in_range.withColumns({"is_captured": F.isnotnull("html"), "bodies": extract("html", _HISTORY_BODIES)})
     rows = F.transform(F.flatten("bodies"), lambda texts: whitespace_tokens(F.array_join(texts, " ")))
     captures = cells.withColumn("rows", rows).drop("html", "bodies")

@@ -78,6 +78,11 @@ def price_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.continuity_breaks(_days(spark, data_dir, "previous_close", "price_change", "percent_change"))
 
 
+def price_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's closes, adjusted backwards for splits and bonus issues."""
+    return series.adjusted_closes(_days(spark, data_dir, "previous_close"))
+
+
 def price_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken daily series per symbol on the market calendar."""
     return series.fill_gaps(_days(spark, data_dir))

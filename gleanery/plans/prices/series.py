@@ -68,6 +68,27 @@ def continuity_breaks(days: DataFrame) -> DataFrame:
     )
 
 
+def adjusted_closes(days: DataFrame) -> DataFrame:
+    """Closes made comparable across splits and bonus issues. ``days`` needs ``previous_close``.
+
+    After such an event the exchange lowers the previous close. Scaling all earlier days by the
+    same factor keeps a model from reading that as a crash. A break may also mean that a day was lost,
+    so one only counts if the symbol has a price on the market's preceding trading day.
+    """
+    # One row per calendar day, however many symbols there are.
+    calendar = days.select("trade_date").distinct().selectExpr("*", "lag(trade_date) OVER (ORDER BY trade_date) AS eve")
+    step = f"""if(lag(trade_date) OVER ({BY_DATE}) = eve AND previous_close > 0
+                      AND abs(previous_close - lag(close_price) OVER ({BY_DATE})) > {_PRICE_TOLERANCE},
+                  previous_close / lag(close_price) OVER ({BY_DATE}), 1)"""
+    later_days = Window.partitionBy("symbol").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        days.join(F.broadcast(calendar), "trade_date")
+        .withColumn("step", F.expr(step))
+        .withColumn("factor", F.coalesce(F.product("step").over(later_days), F.lit(1.0)))
+        .selectExpr("symbol", "trade_date", "close_price", "factor", "close_price * factor AS adjusted_close")
+    )
+
+
 def fill_gaps(days: DataFrame) -> DataFrame:
     """Each symbol's close on every date on which anything traded, from its first day to its last."""
     # One row per calendar day, however many symbols there are.

@@ -76,6 +76,19 @@ checks AS (
 SELECT * FROM checks WHERE abs(stated - expected) > CASE check_name WHEN 'percent_change' THEN 0.0125 ELSE 0.005 END
 """
 
+ADJUSTED_CLOSES = f"""
+WITH {PRICE_DAYS},
+numbered AS (SELECT *, dense_rank() OVER (ORDER BY trade_date) AS day_no FROM price_days),
+adjustments AS (
+    SELECT d.symbol, d.trade_date, d.previous_close / eve.close_price AS step
+    FROM numbered d JOIN numbered eve ON eve.symbol = d.symbol AND eve.day_no = d.day_no - 1
+    WHERE d.previous_close > 0 AND abs(d.previous_close - eve.close_price) > 0.005
+)
+SELECT d.symbol, d.trade_date, close_price, coalesce(product(step), 1) AS factor, close_price * factor AS adjusted_close
+FROM price_days d LEFT JOIN adjustments a ON a.symbol = d.symbol AND a.trade_date > d.trade_date
+GROUP BY 1, 2, 3
+"""
+
 GAP_FILLED_CLOSES = f"""
 WITH {PRICE_DAYS},
 wanted AS (

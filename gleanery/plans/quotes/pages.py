@@ -7,10 +7,10 @@ whole page needs no join, and page bodies are never shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions import clock
 from gleanery.functions.html import each, exact_class, extract, first, tag
 from gleanery.functions.numbers import grouped_double, grouped_long, plain_double
 from gleanery.operators.columns import with_computed
+from gleanery.operators.partitioning import spread_for_parsing
 from gleanery.sources.files import append_new
 
 QUOTE_TABLE = exact_class("table", "table table-hover live-trading sortable")
@@ -40,7 +40,9 @@ def parse_captures(pages: DataFrame) -> DataFrame:
     Only a capture with the outcome ``ok`` may be loaded: one malformed row means that the page's
     layout cannot be trusted.
     """
-    fetched = pages.selectExpr("capture_id", "captured_at", "received_at", "if(http_status < 400, html, NULL) AS html")
+    fetched = spread_for_parsing(pages).selectExpr(
+        "capture_id", "captured_at", "received_at", "if(http_status < 400, html, NULL) AS html"
+    )
     cells = fetched.withColumns({"is_fetched": F.isnotnull("html"), "body": extract("html", QUOTE_BODY)})
     quotes = F.transform(F.transform("body", _typed_quote), _with_error)
     return (
@@ -85,17 +87,3 @@ def set_rejected_captures_aside(captures: DataFrame, path: str) -> int:
         "capture_id", "captured_at", "outcome AS reason", "get(array_compact(quotes.error), 0) AS first_error"
     )
     return append_new(rejected, path, ["capture_id"])
-
-
-def audit_captures(captures: DataFrame) -> DataFrame:
-    """One row per capture: how often and how late it was delivered, and whether it could be loaded."""
-    deliveries = captures.select(
-        "capture_id",
-        clock.local_time("captured_at").alias("local_time"),
-        clock.is_late("captured_at", "received_at").alias("is_late"),
-        "outcome",
-        F.expr("bigint(coalesce(array_size(quotes), 0)) AS n_rows"),
-        F.expr("bigint(n_bad) AS n_bad"),
-    )
-    counted = deliveries.groupBy(*deliveries.columns).agg(F.expr("count(*) AS n_deliveries"))
-    return counted.select("capture_id", "n_deliveries", *deliveries.columns[1:])

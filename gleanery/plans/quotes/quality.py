@@ -11,6 +11,7 @@ from gleanery.operators.keyed import first_per_key, latest_per_key, pair_by_key
 from gleanery.operators.sequences import exact_median
 from gleanery.plans.quotes import QUOTE_FIELDS, QUOTE_NUMBERS, QUOTE_ORDER
 from gleanery.plans.quotes.ticks import TICK_KEY, priced, with_finite_prices
+from gleanery.sources.scratch import materialize
 
 _FLAWS = {
     "n_incomplete": " OR ".join(f"{name} IS NULL" for name in QUOTE_NUMBERS),
@@ -33,14 +34,19 @@ def flaws_per_symbol(ticks: DataFrame) -> DataFrame:
 
 
 def outlying_ticks(ticks: DataFrame, factor: float = 2.0, min_ticks: int = 3) -> DataFrame:
-    """The ticks priced more than ``factor`` away from their symbol's exact median of that local day."""
-    group = ["symbol", "local_date"]
+    """The ticks priced more than ``factor`` away from their symbol's exact median of that local day.
+
+    A median lies between the extremes, so it is only computed for days whose extremes are that far apart.
+    """
+    group, factor = ["symbol", "local_date"], float(factor)
     prices = priced(ticks).select(*TICK_KEY, "symbol", clock.local_date("captured_at").alias("local_date"), "ltp")
+    wide_days = prices.groupBy(*group).agg(F.expr(f"max(ltp) > min(ltp) * {factor} AS is_wide")).where("is_wide")
+    suspects = materialize(salted_join(prices, wide_days, group, spread_by=TICK_KEY).distinct(), "suspect-ticks")
     price_band = F.expr("floor(200 * ln(ltp))")
-    medians = exact_median(prices.distinct(), group, "ltp", price_band).where(F.col("n_rows") >= min_ticks)
-    judged = salted_join(prices, medians, group, spread_by=TICK_KEY)
-    outliers = judged.where(f"ltp > median * {float(factor)} OR ltp < median / {float(factor)}")
-    return outliers.selectExpr(*TICK_KEY, *group, "ltp", "median AS median_ltp", "ltp / median AS ratio").distinct()
+    medians = exact_median(suspects, group, "ltp", price_band).where(F.col("n_rows") >= min_ticks)
+    judged = salted_join(suspects, medians, group, spread_by=TICK_KEY)
+    outliers = judged.where(f"ltp > median * {factor} OR ltp < median / {factor}")
+    return outliers.selectExpr(*TICK_KEY, *group, "ltp", "median AS median_ltp", "ltp / median AS ratio")
 
 
 def stale_documents(documents: DataFrame, ticks: DataFrame, patience: timedelta = timedelta(hours=168)) -> DataFrame:

@@ -10,6 +10,7 @@ from gleanery.plans.quotes import (
     DOCUMENT_FIELDS,
     history,
     live_market,
+    monitoring,
     pages,
     profile,
     quality,
@@ -18,8 +19,8 @@ from gleanery.plans.quotes import (
     trading_days,
 )
 from gleanery.sources.catalog import temporary_table_name
-from gleanery.sources.files import append_new, read_parquet, replace_days
-from gleanery.sources.scratch import materialize, work_folder
+from gleanery.sources.files import read_parquet
+from gleanery.sources.scratch import work_folder
 from gleanery.sources.tables import LIVE_MARKET, MARKET_PAGES, PRICE_ROWS, QUOTE_FILES, QUOTE_TICKS
 
 
@@ -93,9 +94,18 @@ def market_quotes_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scraper's audit table: when each capture ran, whether it could load and why not."""
     out = work_folder(spark, "market-audit")
-    audit = pages.audit_captures(pages.parse_captures(MARKET_PAGES.load(spark, data_dir)))
-    append_new(audit, out, ["capture_id"])
-    return read_parquet(spark, out, audit.schema)
+    monitoring.audit_market_runs(spark, MARKET_PAGES.path_in(data_dir), out)
+    return spark.read.parquet(out)
+
+
+def market_schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the hourly scheduled captures loaded, failed or never ran."""
+    return monitoring.schedule_coverage(MARKET_PAGES.load(spark, data_dir))
+
+
+def market_table_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table layouts that each market site has served, and when."""
+    return monitoring.table_layouts(MARKET_PAGES.load(spark, data_dir))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +125,9 @@ def quote_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored version table: one row per change of a symbol's quote."""
-    return materialize(timeline.quote_versions(QUOTE_TICKS.load(spark, data_dir)), "quote-versions")
+    out = work_folder(spark, "quote-versions")
+    timeline.store_quote_versions(spark, QUOTE_TICKS.path_in(data_dir), out)
+    return spark.read.parquet(out)
 
 
 def market_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +138,8 @@ def market_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One price bar per symbol and trading day, stored by day."""
     out = work_folder(spark, "daily-bars")
-    bars = trading_days.bars_per_day(QUOTE_TICKS.load(spark, data_dir))
-    replace_days(bars, out, "trade_date")
-    return read_parquet(spark, out, bars.schema).select(*bars.columns)
+    trading_days.store_daily_bars(spark, QUOTE_TICKS.path_in(data_dir), out)
+    return trading_days.open_daily_bars(spark, out).read()
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

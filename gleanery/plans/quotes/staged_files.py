@@ -10,6 +10,7 @@ from gleanery.functions.numbers import integral_long, plain_double, plain_long
 from gleanery.functions.text import is_missing_text, null_if_missing, strip_whitespace
 from gleanery.operators.columns import with_computed
 from gleanery.operators.keyed import upsert_by_key
+from gleanery.operators.partitioning import spread_for_parsing
 from gleanery.plans.quotes import QUOTE_CSV_HEADER, QUOTE_FIELDS, QUOTE_NUMBERS
 from gleanery.plans.quotes.history import QUOTE_HISTORY_SCHEMA
 from gleanery.plans.quotes.live_market import open_live_market
@@ -25,9 +26,22 @@ _log = logging.getLogger(__name__)
 _HEADING_OF = dict(zip(QUOTE_FIELDS, QUOTE_CSV_HEADER))
 
 
+def gather_quote_files(spark: SparkSession, csv_path: str, files_path: str) -> int:
+    """Add the CSV files of a folder to the table of delivered files, and return how many were new.
+
+    A file counts as staged when it was last written; writing it again delivers it again.
+    """
+    files = spark.read.text(csv_path, wholetext=True).selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id",
+        "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ'1970') AS staged_at",
+        "value AS csv_text",
+    )
+    return append_new(files, files_path, ["file_id"])
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """Each file with its ``header``, null in an empty file, and its ``records``."""
-    return with_computed(files, {"lines": csv_records("csv_text")}).selectExpr(
+    return with_computed(spread_for_parsing(files), {"lines": csv_records("csv_text")}).selectExpr(
         "file_id", "staged_at", "get(lines, 0) AS header", "slice(lines, 2, size(lines)) AS records"
     )
 
@@ -65,7 +79,7 @@ def read_by_header(files: DataFrame) -> DataFrame:
 
     def typed_quote(fields: Column) -> Column:
         def cell(name: str) -> Column:
-            return F.get(fields, F.expr(f"int(array_position(header, '{_HEADING_OF[name]}')) - 1"))
+            return F.get(fields, f"{name}_at")
 
         numbers = {name: (integral_long if name == "quantity" else plain_double)(cell(name)) for name in QUOTE_NUMBERS}
         n_given = sum((~is_missing_text(cell(name))).cast("int") for name in QUOTE_NUMBERS)
@@ -82,8 +96,10 @@ def read_by_header(files: DataFrame) -> DataFrame:
              WHEN exists(records, fields -> size(fields) != size(header)) THEN 'ragged_record'
              WHEN exists(quotes, quote -> {n_read} < quote.n_given) THEN 'bad_number' END
     """
-    typed = with_computed(split_files(files), {"quotes": F.transform("records", typed_quote)})
-    return typed.withColumn("reason", F.expr(reason)).drop("records")
+    positions = (f"int(array_position(header, '{heading}')) - 1 AS {name}_at" for name, heading in _HEADING_OF.items())
+    located = split_files(files).selectExpr("*", *positions)
+    typed = with_computed(located, {"quotes": F.transform("records", typed_quote)})
+    return typed.selectExpr("file_id", "staged_at", "header", "quotes", f"{reason} AS reason")
 
 
 def apply_files(documents: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import clock
 from gleanery.operators.joins import carry_forward
 from gleanery.operators.keyed import first_per_key, latest_per_key
+from gleanery.operators.partitioning import is_hot_key
 from gleanery.operators.sequences import value_runs
 from gleanery.plans.quotes import QUOTE_FIELDS, QUOTE_NUMBERS, QUOTE_ORDER
 from gleanery.plans.quotes.ticks import priced, with_finite_prices
+from gleanery.sources.files import replace_parquet, require_apart
+from gleanery.sources.tables import QUOTE_TICKS
 
 
 def latest_quotes(ticks: DataFrame) -> DataFrame:
@@ -29,13 +32,13 @@ def look_up_quotes(wanted: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def quote_versions(ticks: DataFrame, slice_width: timedelta = timedelta(hours=1)) -> DataFrame:
+def quote_versions(ticks: DataFrame, slice_width: timedelta = timedelta(minutes=1)) -> DataFrame:
     """The history that upserts overwrite: one version per actual change, with its period of validity.
 
-    No task holds more than ``slice_width`` of one symbol's ticks; the result does not depend on it.
+    The ticks of a heavily polled symbol are split into slices of time, whose width cannot change the result.
     """
     distinct_ticks = ticks.where("symbol IS NOT NULL").select(*QUOTE_FIELDS, *QUOTE_ORDER).distinct()
-    slice_no = clock.time_slice("captured_at", slice_width)
+    slice_no = F.when(is_hot_key(ticks, ["symbol"]), clock.time_slice("captured_at", slice_width)).otherwise(0)
     runs = value_runs(with_finite_prices(distinct_ticks), ["symbol"], QUOTE_ORDER, slice_no, QUOTE_NUMBERS)
     return runs.selectExpr(
         "symbol",
@@ -47,6 +50,12 @@ def quote_versions(ticks: DataFrame, slice_width: timedelta = timedelta(hours=1)
     )
 
 
+def store_quote_versions(spark: SparkSession, ticks_path: str, output_path: str) -> int:
+    """Rebuild the table of quote versions from the archive, and return the number of versions."""
+    require_apart(spark, ticks_path, output_path)
+    return replace_parquet(quote_versions(QUOTE_TICKS.read(spark, ticks_path)), output_path)
+
+
 def quotes_at_slots(ticks: DataFrame) -> DataFrame:
     """Every symbol's last priced quote at each scheduled capture time that the archive spans.
 

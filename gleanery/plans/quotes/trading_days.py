@@ -1,11 +1,18 @@
 """Daily summaries of the quote archive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.ranking import top_per_group
 from gleanery.plans.quotes import QUOTE_ORDER
 from gleanery.plans.quotes.ticks import bar_prices, closing_ticks, sectors, traded
+from gleanery.sources.daily import DailyTable
+from gleanery.sources.tables import QUOTE_TICKS
+
+_DAILY_BAR_SCHEMA = (
+    "symbol string, trade_date date, first_ltp double, max_ltp double, min_ltp double, last_ltp double, "
+    "quantity bigint, n_ticks bigint"
+)
 
 
 def bars_per_day(ticks: DataFrame) -> DataFrame:
@@ -16,6 +23,16 @@ def bars_per_day(ticks: DataFrame) -> DataFrame:
     )
 
 
+def open_daily_bars(spark: SparkSession, path: str) -> DailyTable:
+    """The table that ``store_daily_bars`` maintains."""
+    return DailyTable(spark, path, _DAILY_BAR_SCHEMA, "trade_date")
+
+
+def store_daily_bars(spark: SparkSession, ticks_path: str, bars_path: str) -> int:
+    """Replace the bars of the days that the ticks cover, leave other days, and return the number of bars."""
+    return open_daily_bars(spark, bars_path).replace_days(bars_per_day(QUOTE_TICKS.read(spark, ticks_path)))
+
+
 def breadth_per_sector(ticks: DataFrame, documents: DataFrame) -> DataFrame:
     """Per trading day and sector, how many symbols closed up, down and flat, and the value traded."""
     closes = closing_ticks(ticks, "ltp", "percentage_change", "quantity").join(sectors(documents), "symbol", "left")

@@ -12,6 +12,13 @@ from gleanery.sources.scratch import work_folder
 from gleanery.sources.tables import DAG_RUNS, RUN_LOG
 
 
+def run_table_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run table after recording every job and day that had a successful run."""
+    out = work_folder(spark, "run-table")
+    table.record_successful_runs(spark, out, RUN_LOG.path_in(data_dir), seed_path=DAG_RUNS.path_in(data_dir))
+    return table.open_run_table(spark, out).read()
+
+
 def run_table_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run table after deleting the market poll of 15 January 2024."""
     out = work_folder(spark, "run-table")

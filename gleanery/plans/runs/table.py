@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.keyed import delete_keys, delete_where, require_primary_key
+from gleanery.operators.keyed import delete_keys, delete_where, new_keys, require_primary_key
 from gleanery.plans.runs import RUN_KEY
 from gleanery.sources.snapshots import SnapshotTable
 from gleanery.sources.tables import DAG_RUNS, RUN_LOG
@@ -22,6 +22,14 @@ def open_run_table(spark: SparkSession, path: str, seed_path: str | None = None)
     return table
 
 
+def record_successful_runs(spark: SparkSession, table_path: str, log_path: str, seed_path: str | None = None) -> int:
+    """Add every job and day with a successful run, keeping the key unique, and return the number added."""
+    table = open_run_table(spark, table_path, seed_path)
+    runs = table.read()
+    succeeded = RUN_LOG.read(spark, log_path).where("outcome = 'success'").select(*RUN_KEY).dropna()
+    return table.publish(runs.union(new_keys(succeeded, runs, RUN_KEY))) - runs.count()
+
+
 def delete_run(spark: SparkSession, table_path: str, run_date: date, job: str, seed_path: str | None = None) -> int:
     """Create the run table if absent, check its key, and delete the row of one job and day.
 

@@ -7,121 +7,93 @@ stopped asks only for what its store lacks. Only a task that is lost midway repe
 import logging
 import math
 import re
-import urllib.error
-import urllib.request
-import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from itertools import batched
-from typing import NamedTuple
 from urllib.parse import urljoin
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from gleanery.functions.html import Reader
 from gleanery.functions.markup import WHOLE_PAGE, Page
+from gleanery.operators.keyed import new_keys
 from gleanery.plans.web.links import NEXT_LINK
 from gleanery.sources.files import append_parquet, read_parquet
+from gleanery.sources.http import RESPONSE_SCHEMA, Client, run_requests
 from gleanery.sources.scratch import materialize
+from gleanery.sources.tables import WEB_PAGES
 
 _log = logging.getLogger(__name__)
 
-RESPONSE_SCHEMA = "url string, http_status int, html string, error string, agent_no int"
-CRAWL_SCHEMA = f"{RESPONSE_SCHEMA}, next_url string"
-
-# Sends a request for a url with the given headers, and returns status and body or raises.
-Transport = Callable[[str, Mapping[str, str]], tuple[int, str | None]]
+_CRAWLED_SCHEMA = f"{RESPONSE_SCHEMA}, next_url string, is_start boolean"
+_CRAWL_STORE_SCHEMA = f"{WEB_PAGES.schema}, error string, agent_no int, next_url string"
 
 # The end of the last number in a url, which is where a pager counts.
 _PAGE_DIGITS = "[0-9]{1,3}(?=[^0-9]*$)"
 
 
-def http_transport(url: str, headers: Mapping[str, str], timeout: float = 30.0) -> tuple[int, str | None]:
-    """A plain HTTP GET. Other schemes are refused, since urls come from untrusted pages."""
-    if not url.startswith(("http://", "https://")):
-        raise ValueError(f"not a web url: {url}")
-    try:
-        with urllib.request.urlopen(urllib.request.Request(url, headers=dict(headers)), timeout=timeout) as answer:
-            return answer.status, answer.read().decode(answer.headers.get_content_charset("utf-8"), "replace")
-    except urllib.error.HTTPError as refusal:
-        return refusal.code, None
-
-
-class Client(NamedTuple):
-    """How to request pages: the User-Agent headers to rotate, the transport, and the requests per task."""
-
-    user_agents: Sequence[str]
-    transport: Transport = http_transport
-    concurrency: int = 4
-
-    def get(self, url: str) -> dict:
-        """The response to one request. A failure is recorded, so that it cannot affect other urls."""
-        agent = zlib.crc32(url.encode()) % len(self.user_agents)
-        response = {"url": url, "agent_no": agent + 1}
-        try:
-            status, body = self.transport(url, {"User-Agent": self.user_agents[agent]})
-        except Exception as failure:
-            _log.debug("No answer from %s: %r", url, failure)
-            return response | {"error": "connection"}
-        return response | {"http_status": status} | ({"error": "http"} if status >= 400 else {"html": body})
-
-
 def fetch_pages(urls: DataFrame, store_path: str, client: Client, urls_per_commit: int = 1_000_000) -> DataFrame:
     """Request each distinct ``url`` that has no response in the store yet, and return the whole store.
 
-    Urls are dealt out by hash, so a large site is shared by all tasks. Responses are committed in parts
-    of about ``urls_per_commit``, which is all that a stop can lose.
+    Responses are committed in parts of about ``urls_per_commit``, which is all that a stop can lose.
     """
     spark = urls.sparkSession
     stored = read_parquet(spark, store_path, RESPONSE_SCHEMA)
-    pending = materialize(urls.select("url").dropna().distinct().join(stored, "url", "left_anti"), "pending-urls")
+    pending = materialize(new_keys(urls.select("url").dropna(), stored, ["url"]), "pending-urls")
     n_parts = math.ceil(pending.count() / urls_per_commit)
+    parts = pending.withColumn("part", F.expr(f"pmod(crc32(url), {n_parts})"))
+    if n_parts > 1:
+        parts = materialize(parts.orderBy("part"), "pending-parts")
     for part in range(n_parts):
-        share = pending.where(f"pmod(xxhash64(url), {n_parts}) = {part}")
-        append_parquet(_request(share, lambda url: [client.get(url)], client, RESPONSE_SCHEMA), store_path)
+        append_parquet(client.get_all(parts.where(f"part = {part}")), store_path)
     return read_parquet(spark, store_path, RESPONSE_SCHEMA)
 
 
-def crawl_sites(start_urls: DataFrame, store_path: str, client: Client, next_link: Reader = NEXT_LINK) -> DataFrame:
-    """Follow next links from each start ``url``, requesting no url twice, and return the whole store.
+def crawl_sites(
+    start_urls: DataFrame, store_path: str, client: Client, next_link: Reader = NEXT_LINK, page_kind: str = "movie_list"
+) -> DataFrame:
+    """Follow next links from each start ``url``, requesting no url twice, and return the whole page store.
 
     One Spark job per page of a chain would mostly wait. Urls are therefore put in families that differ
     only in the last three digits of their last number, of which there are at most 1,110. A task owns a
     family, knows which of its urls are stored, and follows links for as long as they stay in it. Links
     that leave a family are taken up by the next wave, and every wave is committed.
     """
-    spark = start_urls.sparkSession
-    family = F.regexp_replace("url", _PAGE_DIGITS, "#").alias("family")
 
-    def crawl_family(name: str, pending: list[str], visited: list[str]) -> list[dict]:
-        responses, seen = [], set(visited)
-        for url in pending:
-            while url is not None and url not in seen and re.sub(_PAGE_DIGITS, "#", url) == name:
+    def crawl_family(family: str, members: list[dict]) -> list[dict]:
+        seen = {member["url"] for member in members if member["is_visited"]}
+        starts = {member["url"] for member in members if member["is_start"]}
+        responses = []
+        for member in members:
+            url = member["url"]
+            while url is not None and url not in seen and re.sub(_PAGE_DIGITS, "#", url) == family:
                 seen.add(url)
-                response = client.get(url)
+                response = client.get(url) | {"is_start": url in starts}
                 url = _next_url(response, next_link)
                 responses.append(response | {"next_url": url})
         return responses
 
     while True:
-        stored = read_parquet(spark, store_path, CRAWL_SCHEMA)
-        known = stored.selectExpr("stack(2, url, true, next_url, false) AS (url, is_visited)")
-        known = known.union(start_urls.selectExpr("url", "false")).where("url IS NOT NULL")
-        families = known.groupBy(family).agg(
-            F.expr("array_except(collect_set(url), collect_set(if(is_visited, url, NULL))) AS pending"),
-            F.expr("collect_set(if(is_visited, url, NULL)) AS visited"),
-        )
-        responses = _request(families.where("size(pending) > 0"), crawl_family, client, CRAWL_SCHEMA)
-        n_fetched = append_parquet(responses, store_path)
+        stored = read_parquet(start_urls.sparkSession, store_path, _CRAWL_STORE_SCHEMA)
+        responses = run_requests(_open_families(start_urls, stored), crawl_family, _CRAWLED_SCHEMA, client.concurrency)
+        labels = {"page_id": F.xxhash64("url", "fetched_at"), "page_kind": F.lit(page_kind)}
+        n_fetched = append_parquet(responses.withColumns(labels), store_path)
         _log.info("Fetched %d pages", n_fetched)
         if not n_fetched:
             return stored
 
 
+def _open_families(start_urls: DataFrame, stored: DataFrame) -> DataFrame:
+    """The families that have an unvisited url, each with all its known urls."""
+    mentions = stored.selectExpr("stack(2, url, true, next_url, false) AS (url, is_visited)", "false AS is_start")
+    known = (
+        mentions.union(start_urls.selectExpr("url", "false", "true"))
+        .where("url IS NOT NULL")
+        .groupBy("url")
+        .agg(F.expr("bool_or(is_visited) AS is_visited"), F.expr("bool_or(is_start) AS is_start"))
+    )
+    families = known.groupBy(F.regexp_replace("url", _PAGE_DIGITS, "#").alias("family"))
+    return families.agg(F.expr("collect_list(struct(*)) AS members")).where("NOT array_min(members.is_visited)")
+
+
 def _next_url(response: dict, next_link: Reader) -> str | None:
     href = next_link.read(Page(response["html"]), WHOLE_PAGE) if response.get("html") else None
     try:
@@ -130,19 +102,19 @@ def _next_url(response: dict, next_link: Reader) -> str | None:
         return None
 
 
-def _request(work: DataFrame, respond: Callable[..., list[dict]], client: Client, schema: str) -> DataFrame:
-    """Call ``respond`` with the columns of each row of ``work``, a few rows at a time in every task."""
-    if not client.user_agents:
-        raise ValueError("a client needs at least one User-Agent header")
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+def crawl_movie_lists(spark: SparkSession, start_urls: list[str], pages_path: str, client: Client) -> int:
+    """Crawl live movie listings into a page store, and return the number of pages that it then holds."""
+    return crawl_sites(spark.createDataFrame(start_urls, "string").toDF("url"), pages_path, client).count()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        with ThreadPoolExecutor(client.concurrency) as threads:
-            for some in batched(rows, 16 * client.concurrency):
-                answers = threads.map(lambda row: respond(*row.values()), some)
-                yield pa.RecordBatch.from_pylist([one for many in answers for one in many], arrow_schema)
 
-    # Urls are small and slow, so Spark must not size these tasks by their bytes.
-    n_tasks = work.sparkSession.sparkContext.defaultParallelism
-    return work.repartition(n_tasks, work.columns[0]).mapInArrow(run, schema)
+def capture_market_pages(spark: SparkSession, urls: list[str], pages_path: str, client: Client) -> int:
+    """Poll live market pages once and append the captures to the folder that the quote jobs read."""
+    captures = client.get_all(spark.createDataFrame(urls, "string").toDF("url").distinct()).selectExpr(
+        "xxhash64(url, fetched_at) AS capture_id",
+        "url",
+        "fetched_at AS captured_at",
+        "fetched_at AS received_at",
+        "http_status",
+        "html",
+    )
+    return append_parquet(captures, pages_path)

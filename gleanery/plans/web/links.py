@@ -1,6 +1,6 @@
 """The links between stored pages: where they lead, what is left to fetch, and how deep each page lies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.html import TEXT, Selector, attribute, each, exact_class, first, record
@@ -9,7 +9,9 @@ from gleanery.functions.urls import is_web_url, resolve_url, without_fragment
 from gleanery.operators.chains import follow_chains
 from gleanery.operators.distances import distances_from_starts
 from gleanery.plans.web.store import IS_GOOD, current_pages
+from gleanery.sources.files import replace_parquet, require_apart
 from gleanery.sources.scratch import materialize
+from gleanery.sources.tables import WEB_PAGES
 
 ANCHOR = Selector("a", "href")
 NEXT_LINK = first(exact_class("a", "lister-page-next next-page"), attribute("href"))
@@ -41,10 +43,16 @@ def unvisited_urls(web_pages: DataFrame) -> DataFrame:
     return frontier.drop("is_stored").fillna({"n_failed": 0})
 
 
+def store_frontier(spark: SparkSession, pages_path: str, output_path: str) -> int:
+    """Replace the list of urls to fetch next with those still unvisited, and return their number."""
+    require_apart(spark, pages_path, output_path)
+    return replace_parquet(unvisited_urls(WEB_PAGES.read(spark, pages_path)), output_path)
+
+
 def link_depths(web_pages: DataFrame) -> DataFrame:
     """Each current page's least number of clicks from a start page, and that page; null if unreachable."""
     graph = materialize(link_graph(web_pages).withColumnRenamed("url", "node"), "link-graph")
-    return graph.join(distances_from_starts(graph), "node", "left").selectExpr(
+    return graph.join(distances_from_starts(graph), "node").selectExpr(
         "node AS url", "page_kind", "distance AS link_depth", "origin AS start_url"
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.functions.html import exact_class, tag
 from gleanery.plans.web import elements, links, store
-from gleanery.sources.scratch import materialize
+from gleanery.sources.scratch import work_folder
 from gleanery.sources.tables import MARKET_PAGES, PAGES, WEB_PAGES
 
 
@@ -26,7 +26,9 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored list of urls with which a stopped crawl goes on."""
-    return materialize(links.unvisited_urls(WEB_PAGES.load(spark, data_dir)), "frontier")
+    out = work_folder(spark, "frontier")
+    links.store_frontier(spark, WEB_PAGES.path_in(data_dir), out)
+    return spark.read.parquet(out)
 
 
 def crawl_next_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from gleanery.functions.html import Reader, extract
 from gleanery.functions.urls import host_of
 from gleanery.operators.joins import salted_join
 from gleanery.operators.keyed import latest_per_key
+from gleanery.operators.partitioning import spread_for_parsing
 from gleanery.operators.sequences import with_neighbours
 from gleanery.sources.scratch import materialize
 
@@ -23,7 +24,7 @@ def current_pages(web_pages: DataFrame, reader: Reader, wanted: str = "true") ->
     Fetches are parsed where they are read, so only their content is shuffled to find the last one.
     Unwanted fetches are not parsed, but take part, since they may have superseded a wanted one.
     """
-    good = web_pages.where(IS_GOOD).withColumn("is_wanted", F.expr(wanted))
+    good = spread_for_parsing(web_pages).where(IS_GOOD).withColumn("is_wanted", F.expr(wanted))
     content = extract(F.expr("if(is_wanted, html, NULL)"), reader)
     parsed = good.select("url", "page_kind", "facet_no", "is_start", *FETCH_ORDER, "is_wanted", content.alias("content"))
     return latest_per_key(parsed, ["url"], FETCH_ORDER).where("is_wanted").drop("is_wanted", *FETCH_ORDER)

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gleanery.sources.folders import child_names, exists, full_path
+from gleanery.functions.numbers import plain_double, plain_long
+from gleanery.functions.text import null_if_missing
+from gleanery.operators.keyed import new_keys
+from gleanery.sources.folders import exists, full_path
 
 # RFC 4180 doubles a quote and keeps outer spaces, where Spark would use a backslash and trim them.
 _RFC_4180 = {
@@ -45,6 +48,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.csv(path, schema=schema, multiLine=True, mode="FAILFAST", **_RFC_4180)
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files by their header, as whole numbers, numbers or text, whichever fits all of a column.
+
+    Spark's own inference takes markers such as ``N/A`` for text. Here they are null and do not decide
+    the type. The files are read once to find the types.
+    """
+    texts = spark.read.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST", **_RFC_4180)
+    plain = texts.toDF(*(f"column_{position}" for position in range(len(texts.columns))))
+    cells = [null_if_missing(name) for name in plain.columns]
+    fits = plain.select(*(F.array(F.count(plain_long(c)), F.count(plain_double(c)), F.count(c)) for c in cells)).first()
+    typed = [
+        plain_long(cell) if 0 < n_given == n_whole else plain_double(cell) if n_given == n_numbers else cell
+        for cell, (n_whole, n_numbers, n_given) in zip(cells, fits)
+    ]
+    return plain.select(*typed).toDF(*texts.columns)
+
+
 def replace_lines(lines: DataFrame, path: str) -> int:
     """Replace the folder with UTF-8 text files holding the single column of ``lines``."""
     return write_counted(lines, lambda writer: writer.mode("overwrite").text(path))
@@ -55,33 +75,17 @@ def replace_parquet(rows: DataFrame, path: str) -> int:
     return write_counted(rows, lambda writer: writer.parquet(path, mode="overwrite"))
 
 
-def replace_days(rows: DataFrame, path: str, day: str) -> int:
-    """Replace the days that occur in ``rows``, in a folder partitioned by ``day``. Other days stay."""
-    return write_counted(
-        rows.hint("rebalance", day),
-        lambda writer: writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", day),
-    )
+def append_parquet(rows: DataFrame, path: str) -> int:
+    """Append the rows without any duplicate check."""
+    return write_counted(rows, lambda writer: writer.parquet(path, mode="append"))
 
 
-def append_parquet(rows: DataFrame, path: str, day: str | None = None) -> int:
-    """Append the rows without any duplicate check, partitioned by the date column ``day`` if given."""
-    rows = rows.hint("rebalance", day) if day else rows
-    return write_counted(rows, lambda writer: writer.parquet(path, mode="append", partitionBy=day))
+def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> int:
+    """Append the rows whose key the folder lacks, each once. Rows that share a key must be copies.
 
-
-def append_new(rows: DataFrame, path: str, keys: Sequence[str], day: str | None = None) -> int:
-    """Append one row per key that the folder lacks. Keys must not be null.
-
-    Repeating the call adds nothing, and repeating an interrupted call adds just the rest. With ``day``,
-    a date column on which all rows of a key agree, only the days in ``rows`` are searched; ``rows`` is
-    then read twice and is best cached.
+    Repeating the call adds nothing, and repeating an interrupted call adds just the rest.
     """
-    spark = rows.sparkSession
-    fresh = rows.dropDuplicates(list(keys))
-    if exists(spark, path):
-        stored = read_days(path, rows.schema, day, rows) if day else read_parquet(spark, path, rows.schema)
-        fresh = fresh.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
-    return append_parquet(fresh, path, day)
+    return append_parquet(new_keys(rows, read_parquet(rows.sparkSession, path, rows.schema), keys), path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -89,19 +93,10 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_table(spark, schema)
 
 
-def read_days(path: str, schema: StructType | str, day: str, wanted: DataFrame) -> DataFrame:
-    """The stored rows on the days that occur in ``wanted``; the files of other days are not even listed."""
-    spark = wanted.sparkSession
-    wanted_folders = {f"{day}={row[0]}" for row in wanted.select(day).distinct().collect()}
-    folders = [f"{path}/{name}" for name in child_names(spark, path) if name in wanted_folders]
-    if not folders:
-        return empty_table(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
-
-
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, with the given columns."""
-    return spark.createDataFrame([], schema).limit(0)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(columns).alias("row")).select("row.*").limit(0)
 
 
 def write_counted(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:

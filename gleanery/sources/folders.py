@@ -33,9 +33,3 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
-
-
-def size_in_bytes(spark: SparkSession, path: str) -> int | None:
-    """The size of everything under ``path``; None if it is absent or a pattern."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else None

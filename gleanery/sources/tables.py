@@ -4,19 +4,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.sources.folders import is_file, size_in_bytes
-
-# Below this many stored bytes per core, a scan has too few row groups to keep the cores busy.
-_BYTES_PER_CORE = 128 << 20
+from gleanery.sources.folders import is_file
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table layout. ``costly_rows`` marks rows that hold a whole page or file to take apart."""
+    """The name and the columns of a table."""
 
     name: str
     schema: str
-    costly_rows: bool = False
 
     def path_in(self, data_dir: str) -> str:
         """Where a data folder keeps this table."""
@@ -28,7 +24,7 @@ class Table:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The Parquet file or folder at ``path``."""
-        return self._spread(spark.read.schema(self.schema).parquet(path), path)
+        return spark.read.schema(self.schema).parquet(path)
 
     def read_stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
         """The files in the folder at ``path`` as they arrive. A single file is a stream of one batch."""
@@ -37,15 +33,7 @@ class Table:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a file, but not a pattern that matches only that file.
         folder, slash, name = path.rpartition("/")
-        return self._spread(reader.parquet(f"{folder}{slash}{{{name}}}" if is_file(spark, path) else path), path)
-
-    def _spread(self, rows: DataFrame, path: str) -> DataFrame:
-        """Deal a small input of costly rows out to all cores. A large one is parsed where it is read."""
-        if not self.costly_rows:
-            return rows
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        size = size_in_bytes(rows.sparkSession, path)
-        return rows.repartition(cores) if size is not None and size < cores * _BYTES_PER_CORE else rows
+        return reader.parquet(f"{folder}{slash}{{{name}}}" if is_file(spark, path) else path)
 
 
 QUOTE_NUMBERS_SCHEMA = (
@@ -69,23 +57,20 @@ MARKET_PAGES = Table(
     "market_pages",
     "capture_id bigint, url string, captured_at timestamp_ntz, received_at timestamp_ntz, http_status int, "
     "html string",
-    costly_rows=True,
 )
-QUOTE_FILES = Table("quote_files", "file_id bigint, staged_at timestamp_ntz, csv_text string", costly_rows=True)
+QUOTE_FILES = Table("quote_files", "file_id bigint, staged_at timestamp_ntz, csv_text string")
 LIVE_MARKET = Table("live_market", f"doc_no bigint, symbol string, {QUOTE_NUMBERS_SCHEMA}, sector string, note string")
 HISTORY_PAGES = Table(
     "history_pages",
     "page_id bigint, symbol string, page_no int, captured_at timestamp_ntz, html string",
-    costly_rows=True,
 )
 PRICE_ROWS = Table("price_rows", f"row_id bigint, symbol string, {PRICE_FIELDS_SCHEMA}")
 WEB_PAGES = Table(
     "web_pages",
     "page_id bigint, url string, page_kind string, facet_no int, is_start boolean, fetched_at timestamp_ntz, "
     "http_status int, html string",
-    costly_rows=True,
 )
-PAGES = Table("pages", "page_id bigint, url string, html string", costly_rows=True)
+PAGES = Table("pages", "page_id bigint, url string, html string")
 MOVIES = Table(
     "movies", f"movie_id bigint, load_id bigint, list_name string, loaded_at timestamp_ntz, {MOVIE_FIELDS_SCHEMA}"
 )

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions import clock
-from gleanery.plans.quotes import QUOTE_FIELDS
 from gleanery.plans.quotes.live_market import load_pages, open_live_market
 from gleanery.plans.quotes.pages import parse_captures, set_rejected_captures_aside, sound_quotes
 from gleanery.plans.quotes.ticks import TICK_KEY
-from gleanery.sources.files import append_new, read_parquet
+from gleanery.sources.daily import DailyTable
 from gleanery.sources.job_log import log_run
 from gleanery.sources.scratch import cached
 from gleanery.sources.tables import MARKET_PAGES, QUOTE_NUMBERS_SCHEMA
@@ -50,12 +49,11 @@ def archive_quotes(
         with cached(parse_captures(pages)) as captures:
             set_rejected_captures_aside(captures, f"{folder}/rejected")
             quotes = sound_quotes(captures).withColumn("local_date", clock.local_date("captured_at"))
-            append_new(quotes, f"{folder}/quotes", TICK_KEY, day="local_date")
+            open_quote_archive(spark, folder).append_new(quotes, TICK_KEY)
 
     return run_stream(MARKET_PAGES.read_stream(spark, pages_path, files_per_batch), archive, folder, drain)
 
 
-def read_quote_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """What ``archive_quotes`` has written so far."""
-    quotes = read_parquet(spark, f"{folder}/quotes", _ARCHIVE_SCHEMA)
-    return quotes.select(*TICK_KEY, "captured_at", "local_date", *QUOTE_FIELDS)
+def open_quote_archive(spark: SparkSession, folder: str) -> DailyTable:
+    """The table that ``archive_quotes`` appends to."""
+    return DailyTable(spark, f"{folder}/quotes", _ARCHIVE_SCHEMA, "local_date")

@@ -20,7 +20,7 @@ def quote_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of typed quotes scraped from the streamed market pages."""
     out = work_folder(spark, "quote-archive")
     market_pages.archive_quotes(spark, MARKET_PAGES.path_in(data_dir), out, drain=True)
-    return market_pages.read_quote_archive(spark, out)
+    return market_pages.open_quote_archive(spark, out).read()
 
 
 def market_hours_stream(spark: SparkSession, data_dir: str) -> DataFrame:

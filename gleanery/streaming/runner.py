@@ -1,10 +1,15 @@
-"""Starting a stream, endlessly or until it has caught up."""
+"""Starting a stream, and remembering which rows it has already seen."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gleanery.sources.daily import DailyTable
+
 POLL_SECONDS = 10
 
 
@@ -23,3 +28,19 @@ def run_stream(
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+class Arrivals(NamedTuple):
+    """The days that a batch touches, and every row seen so far on those days, with ``is_new``."""
+
+    days: list[date]
+    rows: DataFrame
+
+
+def record_arrivals(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], day: str) -> Arrivals:
+    """Store each row once, under the batch that brought it first. It is new to that batch, even on a replay."""
+    stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    seen = DailyTable(batch.sparkSession, path, stamped.schema, day)
+    days = seen.days_in(stamped)
+    seen.append_new(stamped, keys, days)
+    return Arrivals(days, seen.read(days).withColumn("is_new", F.col("batch_id") == batch_id))

@@ -9,11 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.functions.clock import interval
 from gleanery.functions.conditions import holds
 from gleanery.operators.sequences import merge_spans
-from gleanery.sources.files import append_new, read_days
-from gleanery.sources.scratch import cached
 from gleanery.sources.snapshots import SnapshotTable
 from gleanery.sources.tables import RUN_LOG
-from gleanery.streaming.runner import run_stream
+from gleanery.streaming.runner import record_arrivals, run_stream
 
 _SESSION_SCHEMA = "dag_id string, first_at timestamp_ntz, last_at timestamp_ntz, n_runs bigint, n_failed bigint"
 
@@ -56,9 +54,7 @@ def track_polling_sessions(
     def update_sessions(batch: DataFrame, batch_id: int) -> None:
         if sessions.includes_batch(batch_id):
             return
-        with cached(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))) as stamped:
-            append_new(stamped, f"{folder}/runs", ["run_id"], day="day")
-            new_runs = read_days(f"{folder}/runs", stamped.schema, "day", stamped).where(F.col("batch_id") == batch_id)
+        new_runs = record_arrivals(batch, batch_id, f"{folder}/runs", ["run_id"], "day").rows.where("is_new")
         sessions.publish(extend_sessions(sessions.read(), new_runs, timedelta(seconds=gap_seconds)), batch_id)
 
     return run_stream(runs, update_sessions, folder, drain)

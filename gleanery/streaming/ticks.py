@@ -8,10 +8,10 @@ from gleanery.functions import clock
 from gleanery.operators.keyed import latest_per_key
 from gleanery.plans.quotes import QUOTE_ORDER
 from gleanery.plans.quotes.ticks import TICK_KEY, bar_prices, priced, sectors, traded, with_finite_prices
-from gleanery.sources.files import append_new, append_parquet, read_days, read_parquet
+from gleanery.sources.daily import DailyTable
 from gleanery.sources.scratch import cached
 from gleanery.sources.tables import LIVE_MARKET, QUOTE_TICKS
-from gleanery.streaming.runner import run_stream
+from gleanery.streaming.runner import record_arrivals, run_stream
 
 _PASSED_SCHEMA = (
     "capture_id bigint, row_no int, local_time timestamp_ntz, on_schedule boolean, symbol string, ltp double, "
@@ -44,17 +44,13 @@ def pass_market_hours(
         "quantity",
         clock.local_date("captured_at").alias("local_date"),
     )
-
-    def append(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            append_new(batch, f"{folder}/ticks", TICK_KEY, day="local_date")
-
-    return run_stream(passed, append, folder, drain)
+    table = _passed_ticks(spark, folder)
+    return run_stream(passed, lambda batch, _: table.append_new(batch, TICK_KEY), folder, drain)
 
 
 def read_passed_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """What ``pass_market_hours`` has written so far."""
-    return read_parquet(spark, f"{folder}/ticks", _PASSED_SCHEMA).drop("local_date")
+    return _passed_ticks(spark, folder).read().drop("local_date")
 
 
 def maintain_hourly_bars(
@@ -62,33 +58,26 @@ def maintain_hourly_bars(
 ) -> StreamingQuery:
     """Keep one price bar per symbol and local hour up to date in ``folder``/bars.
 
-    Ticks are stored once each, and the hours that a batch touches are summed up again from that store.
+    Ticks are stored once each, and the bars that a batch touches are summed up again from that store.
     A bar is appended whenever it has gained ticks, so its row with the most ticks is the current one.
     """
-    ticks = priced(QUOTE_TICKS.read_stream(spark, ticks_path, files_per_batch)).select(
-        "symbol",
-        *QUOTE_ORDER,
-        "ltp",
-        clock.local_hour_start("captured_at").alias("bar_start"),
-        clock.local_date("captured_at").alias("local_date"),
-    )
+    ticks = priced(QUOTE_TICKS.read_stream(spark, ticks_path, files_per_batch))
+    ticks = ticks.select("symbol", *QUOTE_ORDER, "ltp", clock.local_date("captured_at").alias("local_date"))
 
-    def update_bars(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            append_new(batch, f"{folder}/ticks", TICK_KEY, day="local_date")
-            # One row per hour of the calendar, however large the batch.
-            hours = F.broadcast(batch.select("bar_start").distinct())
-            stored = read_days(f"{folder}/ticks", batch.schema, "local_date", batch).join(hours, "bar_start", "left_semi")
-            bars = stored.groupBy(*_BAR_KEY, "local_date").agg(*bar_prices(), F.expr("count(*) AS n_ticks"))
-            with cached(bars):
-                append_new(bars, f"{folder}/bars", [*_BAR_KEY, "n_ticks"], day="local_date")
+    def update_bars(batch: DataFrame, batch_id: int) -> None:
+        stored = record_arrivals(batch, batch_id, f"{folder}/ticks", TICK_KEY, "local_date")
+        bars = stored.rows.groupBy("symbol", clock.local_hour_start("captured_at").alias("bar_start")).agg(
+            *bar_prices(), F.expr("count(*) AS n_ticks"), F.expr("bool_or(is_new) AS is_changed")
+        )
+        changed = bars.where("is_changed").withColumn("local_date", clock.local_date("bar_start"))
+        _published_bars(spark, folder).append_new(changed, [*_BAR_KEY, "n_ticks"], stored.days)
 
     return run_stream(ticks, update_bars, folder, drain)
 
 
 def read_hourly_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The current bars of ``maintain_hourly_bars``."""
-    published = read_parquet(spark, f"{folder}/bars", _BAR_SCHEMA).drop("local_date")
+    published = _published_bars(spark, folder).read().drop("local_date")
     return latest_per_key(published, _BAR_KEY, ["n_ticks"])
 
 
@@ -123,19 +112,19 @@ def raise_price_alerts(
     The stream's state is one row per alert. An alert is raised once, as revision 0; a late or larger
     move adds a correction with the next revision.
     """
+    alerts = _published_alerts(spark, folder)
 
     def publish(batch: DataFrame, _: int) -> None:
         # A symbol has two alerts a day at most. Spark 4.1 cannot cache the batch while it has a sort order.
         with cached(batch.repartition("symbol")) as touched:
-            published = read_days(f"{folder}/alerts", _ALERT_SCHEMA, "trade_date", touched)
+            published = alerts.read(alerts.days_in(touched))
             standing = latest_per_key(published, _ALERT_KEY, ["revision"]).select(
                 *_ALERT_KEY, "revision", F.struct(*_ALERT_FACTS).alias("standing")
             )
             compared = touched.join(standing, _ALERT_KEY, "left")
             news = compared.where(~F.struct(*_ALERT_FACTS).eqNullSafe(compared.standing)).drop("standing")
             labelled = news.join(sectors(LIVE_MARKET.read(spark, documents_path)), "symbol", "left")
-            revised = labelled.withColumn("revision", F.expr("coalesce(revision + 1, 0)"))
-            append_parquet(revised, f"{folder}/alerts", day="trade_date")
+            alerts.append(labelled.withColumn("revision", F.expr("coalesce(revision + 1, 0)")))
 
     moves = price_moves(QUOTE_TICKS.read_stream(spark, ticks_path, files_per_batch), threshold)
     return run_stream(moves, publish, folder, drain, mode="update")
@@ -143,5 +132,17 @@ def raise_price_alerts(
 
 def read_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts of ``raise_price_alerts``, each in its last revision."""
-    published = read_parquet(spark, f"{folder}/alerts", _ALERT_SCHEMA)
+    published = _published_alerts(spark, folder).read()
     return latest_per_key(published, _ALERT_KEY, ["revision"]).select(*_ALERT_KEY, *_ALERT_FACTS, "sector")
+
+
+def _passed_ticks(spark: SparkSession, folder: str) -> DailyTable:
+    return DailyTable(spark, f"{folder}/ticks", _PASSED_SCHEMA, "local_date")
+
+
+def _published_bars(spark: SparkSession, folder: str) -> DailyTable:
+    return DailyTable(spark, f"{folder}/bars", _BAR_SCHEMA, "local_date")
+
+
+def _published_alerts(spark: SparkSession, folder: str) -> DailyTable:
+    return DailyTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, "trade_date")

@@ -81,6 +81,11 @@ def test_find_writes_whole_documents_with_their_ids(spark, awkward, tmp_path):
     assert (result.n_rows, result.n_unreadable) == (1, 8)
     assert written_lines(tmp_path) == [{"_id": "6", "rank": {"a": 2}, "vote_count": 2**53 + 1}]
 
+    commands.find_documents(spark, store, "catalog", "films", "_id", "exists", False, str(tmp_path))
+    films = [row for row in awkward.rows(DOC_STORE) if (row.db_name, row.coll_name) == ("catalog", "films")]
+    expected = [{"_id": row.doc_id, **json.loads(row.doc_json)} for row in films if row.doc_id in set("0123457")]
+    assert sorted(written_lines(tmp_path), key=lambda line: line["_id"]) == expected
+
 
 def test_find_refuses_an_unknown_comparison(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown comparison"):
@@ -95,3 +100,9 @@ def test_aggregate_writes_its_groups(spark, awkward, tmp_path):
         {"place": 1, "name": "X", "n_entries": 2, "total": 16, "mean": 5},
         {"place": 2, "name": "X, Y", "n_entries": 1, "total": 0, "mean": None},
     ]
+
+
+def test_unreadable_rows_are_counted_even_without_a_match(spark, awkward, tmp_path):
+    stages = ["catalog", "films", "rank", "gt", 99, "genre", "rating", "vote_count"]
+    result = commands.aggregate_documents(spark, DOC_STORE.path_in(awkward.path), *stages, str(tmp_path))
+    assert (result.n_rows, result.n_unreadable) == (0, 8)

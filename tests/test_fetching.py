@@ -1,11 +1,19 @@
 """Fetching and crawling through a transport that serves made-up pages and records its requests."""
 
+import io
+import urllib.error
+import urllib.request
+import urllib.response
 import uuid
+from email import message_from_string
 
 import pytest
 
-from gleanery.plans.web.fetching import Client, crawl_sites, fetch_pages, http_transport
-from tests.support.awkward import next_link
+from gleanery.plans.movies.crawl import load_crawled_movies
+from gleanery.plans.quotes.live_market import refresh_live_market
+from gleanery.plans.web.fetching import capture_market_pages, crawl_movie_lists, crawl_sites, fetch_pages
+from gleanery.sources.http import Client, http_transport
+from tests.support.awkward import card, market_html, next_link, quote
 from tests.support.compare import assert_rows
 
 SITE = "https://site.example"
@@ -38,7 +46,7 @@ def test_each_url_is_requested_once_across_reads_and_runs(spark, tmp_path):
     responses = fetch_pages(urls(spark, "a", "b", "down", "gone"), store, site.client, urls_per_commit=1)
 
     expected = [("a", 200, "A", None), ("b", 200, "B", None), ("down", None, None, "connection")]
-    assert_rows(responses.drop("agent_no"), [*expected, ("gone", 404, None, "http")])
+    assert_rows(responses.drop("agent_no", "fetched_at"), [*expected, ("gone", 404, None, "http")])
     assert site.requests() == sorted((row.url, site.client.user_agents[row.agent_no - 1]) for row in responses.collect())
 
 
@@ -56,6 +64,35 @@ def test_a_crawl_requests_no_page_twice_though_chains_loop_merge_and_resume(spar
     assert_rows(stored.where("error IS NULL").select("url", "html"), pages.items())
 
 
+def test_many_short_chains_are_shared_by_several_tasks(spark, tmp_path):
+    starts = [f"{SITE}/list-{n}?p=1" for n in range(40)]
+    site = RecordedSite(tmp_path / "requests", dict.fromkeys(starts, ""))
+    stored = crawl_sites(urls(spark, *starts), str(tmp_path / "store"), site.client)
+    assert stored.select("_metadata.file_name").distinct().count() >= min(spark.sparkContext.defaultParallelism, 4)
+
+
+def test_fetched_pages_feed_the_scraping_jobs(spark, tmp_path):
+    pages = {f"{SITE}/1": card() + next_link("2"), f"{SITE}/2": card(), f"{SITE}/market": market_html(quote("A"))}
+    client = RecordedSite(tmp_path / "requests", pages).client
+    assert crawl_movie_lists(spark, [f"{SITE}/1"], f"{tmp_path}/lists", client) == 2
+    assert load_crawled_movies(spark, f"{tmp_path}/lists", str(tmp_path), "db", "movies") == 2
+    assert capture_market_pages(spark, [f"{SITE}/market", f"{SITE}/down"], f"{tmp_path}/market", client) == 2
+    assert refresh_live_market(spark, *(f"{tmp_path}/{name}" for name in ("market", "live", "log", "rejected"))) == 1
+
+
+def test_the_http_transport_decodes_bodies_and_reports_refusals(monkeypatch):
+    def answer(request, timeout):
+        if request.full_url.endswith("busy"):
+            raise urllib.error.HTTPError(request.full_url, 429, "busy", None, None)
+        body = io.BytesIO(f"é {request.get_header('User-agent')}".encode("latin-1"))
+        headers = message_from_string("Content-Type: text/html; charset=latin-1")
+        return urllib.response.addinfourl(body, headers, request.full_url, 200)
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    assert http_transport(SITE, {"User-Agent": "first"}) == (200, "é first")
+    assert http_transport(f"{SITE}/busy", {}) == (429, None)
+
+
 def test_the_http_transport_reads_no_local_files():
     with pytest.raises(ValueError, match="not a web url"):
         http_transport(f"file://{__file__}", {})

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from gleanery.functions import clock, numbers, text, urls
 from gleanery.functions.conditions import compare_json
 from gleanery.functions.csv_text import csv_records
-from gleanery.functions.json_values import json_field
 from gleanery.functions.markup import WHOLE_PAGE, Page, Selector
 from tests.support import plain
 from tests.support.awkward import at
@@ -128,16 +127,28 @@ def test_the_market_clock_ignores_daylight_saving_of_the_session(spark):
         ("eq", True, {"true"}),
         ("eq", None, {"null", "[null]", "absent"}),
         ("gt", 2**53, {"9007199254740993"}),
+        ("in", [3, "2"], {'"2"', "[0, 3]"}),
+        ("all", [3, 0], {"[0, 3]"}),
+        ("regex", "^[0-9]", {'"2"'}),
+        ("type", "array", {"[null]", "[0, 3]", "[[3]]"}),
+        ("exists", False, {"absent"}),
+        ("size", 1, {"[null]", "[[3]]"}),
         ("ne", 3, {"2", '"2"', "true", "null", "[null]", "[[3]]", "9007199254740993", "absent"}),
     ],
 )
 def test_json_comparisons_keep_types_apart(spark, comparison, value, matching):
     values = ["2", '"2"', "true", "null", "[null]", "[0, 3]", "[[3]]", "9007199254740993", "absent"]
     documents = ["{}" if written == "absent" else f'{{"a \\"b": {written}}}' for written in values]
-    found = evaluate(spark, lambda doc: compare_json(json_field(F.parse_json(doc), 'a "b'), comparison, value), documents)
+    found = evaluate(spark, lambda doc: compare_json(F.parse_json(doc), 'a "b', comparison, value), documents)
     assert found == [written in matching for written in values]
 
 
+def test_json_paths_lead_through_arrays(spark):
+    documents = ['{"a": [{"b": 1}, {"b": [2]}]}', '{"a": {"b": 2}}', '{"a": [{"b": 1}, 2]}', '{"a": []}', "{}"]
+    found = evaluate(spark, lambda doc: compare_json(F.parse_json(doc), "a.b", "eq", 2), documents)
+    assert found == [True, True, False, False, False]
+
+
 MARKUP = [
     *("<div>", "</div>", "<P class='a b'>", "</p >", '<b CLASS="a" title="x > y">', "</b>", "<a class=b href=/x/>"),
     *("</a>", "<br>", "<img class=a alt='<b>'/>", "<div/>", "<p class='&#97;' hidden>", "<!-- <div> -->", "<!doctype x>"),

@@ -136,4 +136,5 @@ def test_distances_when_names_tell_nothing_about_links(spark):
                 labels[target] = min(labels.get(target, (999, "")), (distance + 1, origin))
     rows = [(node, linked, node in starts) for node, linked in targets.items()]
     graph = spark.createDataFrame(rows, "node string, targets array<string>, is_start boolean")
-    assert_rows(distances_from_starts(graph, edges_per_block=30), [(node, *label) for node, label in labels.items()])
+    expected = [(node, *labels.get(node, (None, None))) for node in targets]
+    assert_rows(distances_from_starts(graph, edges_per_block=30), expected)

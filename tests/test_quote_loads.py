@@ -15,7 +15,7 @@ from tests.support import plain_quotes
 from tests.support.awkward import at, capture, market_html, quote
 from tests.support.compare import assert_rows, rows_of
 from tests.support.datasets import write_rows
-from tests.support.plain import is_missing, local, number, whole
+from tests.support.plain import is_missing, local, number, parse_html, shown, whole
 from tests.support.plain_quotes import captures, page_updates, sound_captures, upserted
 
 
@@ -23,6 +23,11 @@ def as_floats(values) -> list[float]:
     return [float(np.float32(value)) for value in values]
 
 
+def is_scheduled(instant) -> bool:
+    clock = local(instant)
+    return clock.minute == 5 and 11 <= clock.hour <= 15 and clock.strftime("%w") in "01234"
+
+
 def test_extracted_quotes(spark, data):
     expected = [
         (page.capture_id, row_no, page.captured_at, *row)
@@ -49,17 +54,40 @@ def test_capture_audit(spark, data):
     assert_rows(queries.market_run_audit(spark, data.path), expected)
 
 
+def test_schedule_coverage(spark, data):
+    pages, outcomes = captures(data), {}
+    if pages:
+        start = pages[0].captured_at.replace(second=0, microsecond=0)
+        n_minutes = (pages[-1].captured_at - start) // timedelta(minutes=1) + 1
+        outcomes = {slot: [] for n in range(n_minutes) if is_scheduled(slot := start + timedelta(minutes=n))}
+    for page in pages:
+        outcomes.get(page.captured_at.replace(second=0, microsecond=0), []).append(page.outcome)
+    expected = [
+        (slot, len(seen), seen.count("ok"), "loaded" if "ok" in seen else "failed" if seen else "missed")
+        for slot, seen in outcomes.items()
+    ]
+    assert_rows(queries.market_schedule_coverage(spark, data.path), expected)
+
+
+def test_table_layouts(spark, data):
+    seen = {}
+    for page in captures(data):
+        for table in parse_html(page.html).all("table") if page.outcome != "fetch_failed" else []:
+            head = table.first("thead")
+            headings = tuple(shown(cell.text) for cell in head.all("th")) if head else ()
+            layout = page.url.split("/")[2], table.attributes.get("class"), headings
+            seen.setdefault(layout, {})[page.capture_id] = page.captured_at
+    expected = [(*layout, len(times), min(times.values()), max(times.values())) for layout, times in seen.items()]
+    assert_rows(queries.market_table_layouts(spark, data.path), expected)
+
+
 def test_refresh_equals_sequential_upserts(spark, data):
     expected = upserted(data, page_updates(sound_captures(data)), "action", "quoted_at")
     assert_rows(queries.live_market_refresh(spark, data.path), expected)
 
 
 def test_scheduled_refresh_takes_only_scheduled_captures(spark, data):
-    def is_scheduled(page) -> bool:
-        clock = local(page.captured_at)
-        return clock.minute == 5 and 11 <= clock.hour <= 15 and clock.strftime("%w") in "01234"
-
-    updates = page_updates(list(filter(is_scheduled, sound_captures(data))))
+    updates = page_updates([page for page in sound_captures(data) if is_scheduled(page.captured_at)])
     assert_rows(queries.scheduled_market_refresh(spark, data.path), upserted(data, updates, "action", "quoted_at"))
 
 

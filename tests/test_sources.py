@@ -6,12 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.sources.files import append_new, replace_days
+from gleanery.sources.daily import DailyTable
+from gleanery.sources.files import append_new, read_csv_inferred
 from gleanery.sources.scratch import work_folder
 from gleanery.sources.snapshots import SnapshotTable
 from tests.support.compare import assert_rows
 
 MONDAY, TUESDAY = date(2024, 1, 8), date(2024, 1, 9)
+DAILY_SCHEMA = "id int, day date"
 
 
 def test_a_failed_change_leaves_the_old_snapshot(spark, tmp_path):
@@ -33,18 +35,29 @@ def test_a_writer_removes_only_its_own_old_snapshots(spark, tmp_path):
     assert_rows(table.read(), [(3,)])
 
 
-@pytest.mark.parametrize("day", [None, "day"])
-def test_appending_new_keys_is_repeatable(spark, tmp_path, day):
+def test_appending_new_keys_is_repeatable(spark, tmp_path):
+    folder, table = str(tmp_path / "flat"), DailyTable(spark, str(tmp_path / "daily"), DAILY_SCHEMA, "day")
     batches = [[(1, MONDAY), (1, MONDAY)], [(1, MONDAY), (2, MONDAY), (3, TUESDAY)], [(3, TUESDAY)]]
-    added = [append_new(spark.createDataFrame(rows, "id int, day date"), str(tmp_path), ["id"], day) for rows in batches]
-    assert added == [1, 2, 0]
-    assert_rows(spark.read.parquet(str(tmp_path)), batches[1])
+    for batch, n_new in zip(batches, [1, 2, 0]):
+        rows = spark.createDataFrame(batch, DAILY_SCHEMA)
+        assert append_new(rows, folder, ["id"]) == table.append_new(rows, ["id"]) == n_new
+    assert_rows(spark.read.parquet(folder), batches[1])
+    assert_rows(table.read(), batches[1])
 
 
-def test_replacing_days_leaves_the_other_days(spark, tmp_path):
+def test_days_are_replaced_and_read_on_their_own(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), DAILY_SCHEMA, "day")
     for rows in ([(1, MONDAY), (2, TUESDAY)], [(3, TUESDAY)]):
-        replace_days(spark.createDataFrame(rows, "id int, day date"), str(tmp_path), "day")
-    assert_rows(spark.read.parquet(str(tmp_path)), [(1, MONDAY), (3, TUESDAY)])
+        table.replace_days(spark.createDataFrame(rows, DAILY_SCHEMA))
+    assert_rows(table.read(), [(1, MONDAY), (3, TUESDAY)])
+    assert len(table.read([TUESDAY, date(2000, 1, 1)]).inputFiles()) == 1
+
+
+def test_csv_types_are_inferred_past_missing_values(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('S.N.,change in Rs.,Note,Blank\n1,N/A,1d,\nNA,2.5,"x ""y""",nan\n')
+    rows = read_csv_inferred(spark, str(tmp_path))
+    assert rows.dtypes == [("S.N.", "bigint"), ("change in Rs.", "double"), ("Note", "string"), ("Blank", "double")]
+    assert_rows(rows, [(1, None, "1d", None), (None, 2.5, 'x "y"', None)])
 
 
 def test_work_folders_lie_in_the_shared_folder(spark):

@@ -74,7 +74,7 @@ def test_live_market_survives_bad_delivery(spark, awkward, deliver_badly):
 
 def test_archive_survives_bad_delivery(spark, awkward, deliver_badly):
     folder = deliver_badly(market_pages, MARKET_PAGES, partial(market_pages.archive_quotes, spark))
-    assert_rows(market_pages.read_quote_archive(spark, folder), archived_quotes(awkward))
+    assert_rows(market_pages.open_quote_archive(spark, folder).read(), archived_quotes(awkward))
 
 
 def test_market_hours_survive_bad_delivery(spark, awkward, deliver_badly):
