@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions.conditions import JsonValue
 from gleanery.plans.companies import queries as company_queries
-from gleanery.plans.companies.directory import export_directory
+from gleanery.plans.companies.directory import Export, export_directory
 from gleanery.plans.documents import queries as document_queries
 from gleanery.plans.documents.commands import CommandResult, aggregate_documents, find_documents
 from gleanery.plans.documents.inserts import insert_documents, insert_payload
@@ -36,9 +36,10 @@ from gleanery.plans.web.links import store_frontier
 from gleanery.session import build_session
 from gleanery.sources.http import Client
 from gleanery.streaming import queries as stream_queries
+from gleanery.streaming.alerts import raise_price_alerts
 from gleanery.streaming.market_pages import archive_quotes, poll_live_market
 from gleanery.streaming.sessions import track_polling_sessions
-from gleanery.streaming.ticks import maintain_hourly_bars, pass_market_hours, raise_price_alerts
+from gleanery.streaming.ticks import maintain_hourly_bars, pass_market_hours
 
 _QUERY_MODULES = (
     quote_queries,
@@ -154,7 +155,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     result = arguments.pop("run")(spark or build_session(), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif isinstance(result, CommandResult):
+    elif isinstance(result, CommandResult | Export):
         result.rows.show(truncate=80)
     elif isinstance(result, DataFrame):
         result.show(truncate=80)

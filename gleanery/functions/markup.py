@@ -10,6 +10,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Sequence
 from html import unescape
+from itertools import chain, zip_longest
 from typing import NamedTuple
 
 # The elements that have no content and no end tag.
@@ -17,11 +18,12 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 
 _MARKUP = re.compile(
     r"""<(?:
-        (?P<tag> (?P<raw>(?i:script|style))(?=[\s/>]) | /?+[A-Za-z][^\s/>]*+ )
+        (?P<tag> (?=[Ss]) (?P<code>(?i:script|style)) (?=[\s/>]) | /?+[A-Za-z][^\s/>]*+ )
         (?P<attributes> [^>=]*+ (?: =\s*+ (?:"[^"]*+"|'[^']*+')?+ [^>=]*+ )*+ ) >?+
-        (?(raw) (?: (?<=/>) | .*? (?=</(?i:(?P=raw))[\s>]|\Z) ))    # code, which is neither markup nor text
-      | !--.*?(?:--\s*>|\Z)                                         # a comment
-      | [!?/][^>]*+>?                                               # a doctype or the like
+        (?: (?<!/>) (?(code) .*? (?=</(?i:(?P=code))[\s>]|\Z)    # code is neither markup nor text
+                           | (?P<leaf>[^<]*+) </(?P=tag)> ) )?+  # an element of plain text is taken whole
+      | !--.*?(?:--\s*>|\Z)                                      # a comment
+      | [!?/][^>]*+>?                                            # a doctype or the like
     )""",
     re.DOTALL | re.VERBOSE | re.ASCII,
 )
@@ -48,25 +50,24 @@ class Page:
 
     def __init__(self, html: str):
         pieces = _MARKUP.split(html)
-        self._texts, tags, self._attributes = pieces[0::4], pieces[1::4], pieces[3::4]
-        self._ends = ends = [len(tags)] * (len(tags) + 1)
+        tags, self._attributes, self._leaves = pieces[1::5], pieces[3::5], pieces[4::5]
+        self._texts = pieces[0::5]
+        self._ends = ends = [*range(len(tags)), len(tags)]
         self._by_tag = by_tag = defaultdict(list)
         open_tags, open_elements = [], []
-        for position, tag in enumerate(tags):
-            if tag is None:
+        for position, (tag, leaf) in enumerate(zip(tags, self._leaves)):
+            if leaf is not None:
+                by_tag[tag.lower()].append(position)
+            elif tag is None:
                 continue
-            if tag[0] != "/":
-                tag = tag.lower()
+            elif tag[0] != "/":
+                tag, written = tag.lower(), self._attributes[position]
                 by_tag[tag].append(position)
-                written = self._attributes[position]
-                if tag in _VOID_TAGS or (written[-1:] == "/" and not _ENDS_IN_BARE_VALUE.search(written)):
-                    ends[position] = position
-                else:
+                if tag not in _VOID_TAGS and (written[-1:] != "/" or _ENDS_IN_BARE_VALUE.search(written)):
+                    ends[position] = len(tags)
                     open_tags.append(tag)
                     open_elements.append(position)
-                continue
-            tag = tag[1:].lower()
-            if open_tags and (open_tags[-1] == tag or tag in open_tags):
+            elif (tag := tag[1:].lower()) in reversed(open_tags):
                 ends[open_elements.pop()] = position
                 while open_tags.pop() != tag:
                     ends[open_elements.pop()] = position
@@ -90,9 +91,11 @@ class Page:
 
     def text(self, element: int) -> str:
         """All text inside the element, with entities decoded and white space kept."""
-        pieces = self._texts[element + 1 : self._ends[element] + 1]
-        text = "".join(pieces)
-        return "".join(map(unescape, pieces)) if "&" in text else text
+        if (leaf := self._leaves[element]) is not None:
+            return unescape(leaf)
+        start, end = element + 1, self._ends[element]
+        pieces = chain.from_iterable(zip_longest(self._texts[start : end + 1], self._leaves[start:end]))
+        return "".join(map(unescape, filter(None, pieces)))
 
     def attribute(self, element: int, name: str) -> str | None:
         """The attribute's value with entities decoded, or None if the element lacks it."""

@@ -14,7 +14,8 @@ _HAS_DOT_SEGMENT = rf"\A{_ORIGIN}(?=/)[^?#]*?/\.\.?(?:[/?#]|\z)"
 def resolve_url(base: ColumnOrName, href: ColumnOrName) -> Column:
     """The absolute target of ``href`` on the page at ``base``, as RFC 3986 defines it.
 
-    Nothing is normalised beyond dot segments: case, doubled slashes and fragments stay.
+    Nothing is normalised beyond dot segments: case, doubled slashes and fragments stay. A link with
+    another scheme than the page's stays as it is.
     """
     href = as_column(href)
 
@@ -30,10 +31,11 @@ def resolve_url(base: ColumnOrName, href: ColumnOrName) -> Column:
         .otherwise(F.concat(base_up_to(f"{_ORIGIN}(?:[^?#]*(?=/))?"), F.lit("/")))
     )
     # Passing the joined text through a one-element array names it, so that it is computed once.
-    return F.get(F.transform(F.array(F.concat(inherited, href)), _without_dot_segments), 0)
+    joined = F.array(F.concat(inherited, href))
+    return F.get(F.transform(joined, lambda url: _without_dot_segments(url, base_up_to(_SCHEME))), 0)
 
 
-def _without_dot_segments(url: Column) -> Column:
+def _without_dot_segments(url: Column, scheme: Column) -> Column:
     origin, path, rest = (F.regexp_extract(url, _ORIGIN_PATH_REST, group) for group in (1, 2, 3))
     segments = F.regexp_extract_all(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit(r"/(?!\./)[^/]*+"), 0)
 
@@ -42,7 +44,8 @@ def _without_dot_segments(url: Column) -> Column:
         return F.when(segment == "/..", parent).otherwise(F.concat(walked, segment))
 
     resolved = F.concat(origin, F.aggregate(segments, F.lit(""), descend), rest)
-    return F.when(url.contains("/.") & url.rlike(_HAS_DOT_SEGMENT), resolved).otherwise(url)
+    has_dot_segment = url.contains("/.") & url.rlike(_HAS_DOT_SEGMENT)
+    return F.when(has_dot_segment & F.startswith(F.lower(url), F.lower(scheme)), resolved).otherwise(url)
 
 
 def without_fragment(url: ColumnOrName) -> Column:

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

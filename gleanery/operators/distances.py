@@ -31,16 +31,17 @@ def distances_from_starts(graph: DataFrame, edges_per_block: int = 500_000) -> D
     """
     n_edges = graph.agg(F.expr("sum(size(targets) + 1)")).first()[0] or 0
     n_blocks = max(graph.sparkSession.sparkContext.defaultParallelism, math.ceil(n_edges / edges_per_block))
-    graph = store_in_blocks(graph.select("node", "targets", "is_start"), ["node"], n_blocks, "graph-blocks")
+    graph = store_in_blocks(graph.select("node", "targets", "is_start"), ["node"], "graph-blocks", n_blocks)
 
     state = LoopState("distances")
     at_start = "if(is_start, (0 AS distance, node AS origin, true AS is_pending), NULL) AS label"
+    # The aliases make these new columns. A cogroup loses those that both its sides take from one source.
     labels = graph.selectExpr("block AS block", "node AS node", at_start).select("block", "node", "label.*")
     busy_blocks = range(n_blocks)
     while busy_blocks:
         is_busy = f"block IN ({', '.join(map(str, busy_blocks))})"
-        nodes, known = (side.where(is_busy).repartitionById(n_blocks, "block").groupBy("block") for side in (graph, labels))
-        offers = nodes.cogroup(known).applyInArrow(_search_block, _OFFERS)
+        nodes, known = (side.where(is_busy).repartitionById(n_blocks, "block") for side in (graph, labels))
+        offers = nodes.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_search_block, _OFFERS)
         # An offer stays pending only where it beats the known label, since false sorts before true.
         best_label = F.expr("min(nvl2(origin, (distance, origin, is_pending), NULL)) AS label")
         best = (

@@ -29,18 +29,19 @@ def shuffle_width(rows: DataFrame) -> int:
 def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test of the ``keys`` columns that is true for every key with more than one task's share of ``rows``.
 
-    There cannot be more such keys than tasks, so only that many hashes are collected. This runs a job
-    over the key columns.
+    There cannot be more such keys than tasks, so only that many hashes are collected. A key with only
+    a few rows per task is not worth splitting. This runs a job over the key columns.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    counts = rows.groupBy(F.expr(f"{key_hash} AS key_hash")).count()
-    hashes = [str(row.key_hash) for row in counts.orderBy(F.desc("count")).take(shuffle_width(rows))]
+    key_hash, n_tasks = f"xxhash64({', '.join(keys)})", shuffle_width(rows)
+    counts = rows.groupBy(F.expr(f"{key_hash} AS key_hash")).count().where(f"count >= {8 * n_tasks}")
+    hashes = [str(row.key_hash) for row in counts.orderBy(F.desc("count")).take(n_tasks)]
     return F.expr(f"{key_hash} IN ({', '.join(hashes)})") if hashes else F.lit(False)
 
 
-def store_in_blocks(rows: DataFrame, order: Sequence[str], n_blocks: int, label: str) -> DataFrame:
-    """Cut the rows along ``order`` into about equal blocks, numbered from 0 as ``block``.
+def store_in_blocks(rows: DataFrame, order: Sequence[str], label: str, n_blocks: int | None = None) -> DataFrame:
+    """Cut the rows along ``order`` into about equal blocks, by default of a task's size, numbered as ``block``.
 
     Spark estimates the borders anew for every run of a plan, so the numbers are stored before use.
     """
-    return materialize(rows.repartitionByRange(n_blocks, *order).withColumn("block", F.spark_partition_id()), label)
+    ranges = rows.repartitionByRange(n_blocks, *order) if n_blocks else rows.repartitionByRange(*order)
+    return materialize(ranges.withColumn("block", F.spark_partition_id()), label)

@@ -1,6 +1,7 @@
 """Company names from directory listings, joined to the domains on their detail pages."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,14 @@ _DIRECTORY_PAGE = record(
 )
 
 
+class Export(NamedTuple):
+    """The exported companies with the listing and position that they came from, and the counts."""
+
+    rows: DataFrame
+    n_companies: int
+    n_rejected_listings: int
+
+
 def read_directory(web_pages: DataFrame) -> DataFrame:
     """The ``names``, ``hrefs`` and ``domain`` of every current page, parsed once and stored."""
     pages = current_pages(web_pages, _DIRECTORY_PAGE)
@@ -82,11 +91,10 @@ def export_directory(
     rejects_path: str,
     first_facet: int = FIRST_FACET,
     last_facet: int = LAST_FACET,
-) -> DataFrame:
+) -> Export:
     """Export the name and domain of every company listed under a range of facets as CSV.
 
     A listing with unequal numbers of names and links is set aside, as its pairs cannot be trusted.
-    Returns the exported rows with the listing and position that they came from.
     """
     require_apart(spark, pages_path, output_path, rejects_path)
     directory = read_directory(WEB_PAGES.read(spark, pages_path))
@@ -96,4 +104,4 @@ def export_directory(
     companies = listed_companies(listings.where("is_paired"), directory).drop("has_page")
     n_companies = replace_csv(companies.select("company_name", "domain_name").toDF(*EXPORT_HEADER), output_path)
     _log.info("Exported %d companies; %d listings were rejected", n_companies, n_rejected)
-    return companies
+    return Export(companies, n_companies, n_rejected)

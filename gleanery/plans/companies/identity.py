@@ -41,4 +41,5 @@ def identity_groups(keys: DataFrame) -> DataFrame:
         .agg(F.expr("min(least_url) AS group_url"), F.expr("sum(n_pages) AS group_size"))
     )
     group_of_node = salted_join(components, groups, ["component"], spread_by=["node"])
-    return salted_join(pages, group_of_node, ["node"], spread_by=["url"]).select(*keys.columns, "group_url", "group_size")
+    grouped = salted_join(pages, group_of_node, ["node"], spread_by=["url"])
+    return grouped.select(*keys.columns, "group_url", "group_size")

@@ -10,7 +10,7 @@ from gleanery.sources.tables import WEB_PAGES
 def company_directory_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed companies with their domains, which are also exported as CSV to a new work folder."""
     out = work_folder(spark, "company-export")
-    return directory.export_directory(spark, WEB_PAGES.path_in(data_dir), f"{out}/companies", f"{out}/rejected")
+    return directory.export_directory(spark, WEB_PAGES.path_in(data_dir), f"{out}/companies", f"{out}/rejected").rows
 
 
 def directory_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,8 @@ def judge_claims(objects: DataFrame, store: DataFrame) -> DataFrame:
     claims = objects.where("doc_id IS NOT NULL").groupBy(*address).agg(F.min(F.struct(*_ISSUE_ORDER)).alias("first"))
     granted = claims.join(store, address, "left_anti").selectExpr("first.command_id", "first.doc_pos", "true AS is_new")
     judged = objects.join(granted, ["command_id", "doc_pos"], "left").fillna({"is_new": False})
-    return judged.withColumn("outcome", F.expr(_OUTCOME)).withColumn("doc_id", F.expr("if(outcome = 'inserted', doc_id, NULL)"))
+    final_id = F.expr("if(outcome = 'inserted', doc_id, NULL)")
+    return judged.withColumn("outcome", F.expr(_OUTCOME)).withColumn("doc_id", final_id)
 
 
 def apply_commands(commands: DataFrame, store_path: str) -> DataFrame:
@@ -86,8 +87,7 @@ def apply_commands(commands: DataFrame, store_path: str) -> DataFrame:
     spark = commands.sparkSession
     store = read_parquet(spark, store_path, DOC_STORE.schema)
     with cached(documents_from_json(commands)) as objects:
-        n_blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        judged = store_in_blocks(judge_claims(objects, store), _ISSUE_ORDER, n_blocks, "insert-receipts")
+        judged = store_in_blocks(judge_claims(objects, store), _ISSUE_ORDER, "insert-receipts")
     last_doc_no = store.agg(F.coalesce(F.max("doc_no"), F.lit(-1))).scalar()
     new_documents = judged.where("is_new").withColumn("one", F.lit(1))
     numbered = with_running_total(new_documents, [], _ISSUE_ORDER, F.col("block"), "one")

@@ -27,7 +27,7 @@ def _value_or_elements(path: str) -> str:
 
 
 _DOCUMENTS = """
-documents AS (SELECT * FROM (SELECT *, TRY_CAST(doc_json AS JSON) AS doc FROM doc_store) WHERE json_type(doc) = 'OBJECT'),
+documents AS (SELECT *, TRY_CAST(doc_json AS JSON) AS doc FROM doc_store WHERE json_type(doc) = 'OBJECT'),
 films AS (SELECT * FROM documents WHERE db_name = 'catalog' AND coll_name = 'films'),
 companies AS (SELECT * FROM documents WHERE db_name = 'directory' AND coll_name = 'companies')"""
 

@@ -46,14 +46,18 @@ def estimate_ratings(films: DataFrame, is_held_out: Column, model_path: str) ->
         mean_score = (_LOWEST_SCORE + _HIGHEST_SCORE) / 2
         others = others.withColumn("prediction", F.lit(mean_score))
     else:
-        LinearRegression(labelCol="score", regParam=0.01).fit(training).write().overwrite().save(model_path)
+        labelled = training.withColumn("label", F.expr(_on_scale("score")))
+        LinearRegression(regParam=0.01).fit(labelled).write().overwrite().save(model_path)
         others = LinearRegressionModel.load(model_path).transform(others)
     # Six decimals hide the last bits in which sums over partitions differ from run to run.
-    estimate = f"greatest(least(bround(prediction, 6), {_HIGHEST_SCORE}), {_LOWEST_SCORE}) AS predicted_score"
-    predictions = others.selectExpr(*FILM, "score", estimate)
+    predictions = others.selectExpr(*FILM, "score", f"{_on_scale('bround(prediction, 6)')} AS predicted_score")
     errors = predictions.selectExpr(
         "sqrt(avg(pow(predicted_score - score, 2))) AS rmse", f"sqrt(avg(pow({mean_score!r}D - score, 2))) AS mean_rmse"
     )
     metrics = errors.first().asDict()
     _log.info("Held-out error of the rating: %s", metrics)
     return Scored(predictions, metrics)
+
+
+def _on_scale(score: str) -> str:
+    return f"greatest(least({score}, {_HIGHEST_SCORE}), {_LOWEST_SCORE})"

@@ -120,10 +120,8 @@ def _sort_out(judged: DataFrame, save_clean: Callable[[DataFrame], int], rejects
     """Write the rejected and the clean rows. Judging them twice is cheaper than caching all their text."""
     n_rejected = replace_parquet(rejected_rows(judged), rejects_path)
     gaps = Observation()
-    counted = judged.observe(
-        gaps, F.expr("count_if(reason = 'incomplete') AS n_dropped"), F.expr("count_if(trade_date IS NULL) AS n_undated")
-    )
-    n_kept = save_clean(clean_rows(counted))
+    counts = F.expr("count_if(reason = 'incomplete') AS n_dropped"), F.expr("count_if(trade_date IS NULL) AS n_undated")
+    n_kept = save_clean(clean_rows(judged.observe(gaps, *counts)))
     n_dropped = gaps.get["n_dropped"]
     report = CleaningReport(n_kept + n_dropped + n_rejected, n_kept, n_dropped, n_rejected, any(gaps.get.values()))
     _log.info("%s", report)

@@ -57,7 +57,7 @@ def forecast_next_close(days: DataFrame, cutoff: date, model_path: str) -> Score
     if training.isEmpty():
         held_out = held_out.withColumn("prediction", F.lit(0.0))
     else:
-        labelled = training.withColumn("label", F.expr("next_close / close_price - 1"))
+        labelled = training.withColumn("label", F.expr("least(next_close / close_price - 1, 1)"))
         LinearRegression(regParam=1e-9).fit(labelled).write().overwrite().save(model_path)
         held_out = LinearRegressionModel.load(model_path).transform(held_out)
     predicted_close = "close_price * greatest(1 + bround(prediction, 8), 0.01) AS predicted_close"

@@ -44,7 +44,8 @@ FROM (SELECT DISTINCT symbol FROM price_rows) LEFT JOIN first_documents USING (s
 QUOTE_VERSIONS = f"""
 WITH {TICKS},
 marked AS (
-    SELECT *, lag(capture_id) OVER w IS NULL OR {each("@ IS DISTINCT FROM lag(@) OVER w", QUOTE_NUMBERS, " OR ")} AS is_new
+    SELECT *, lag(capture_id) OVER w IS NULL
+              OR {each("@ IS DISTINCT FROM lag(@) OVER w", QUOTE_NUMBERS, " OR ")} AS is_new
     FROM ticks WHERE symbol IS NOT NULL WINDOW w AS (PARTITION BY symbol ORDER BY {OLDEST_FIRST})
 ),
 numbered AS (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY symbol ORDER BY {OLDEST_FIRST}) AS version_no

@@ -1,6 +1,6 @@
 """The links between stored pages: where they lead, what is left to fetch, and how deep each page lies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.html import TEXT, Selector, attribute, each, exact_class, first, record
@@ -20,16 +20,20 @@ IS_MOVIE_LIST = "page_kind = 'movie_list'"
 
 def link_table(web_pages: DataFrame) -> DataFrame:
     """Every link on a current page, as written and as an absolute url, with its text."""
-    pages = current_pages(web_pages, each(ANCHOR, record(href=attribute("href"), label=TEXT)))
-    links = pages.selectExpr("url", "posexplode(content) AS (pos, link)").select("url", "pos", "link.*")
-    return links.withColumns({"target_url": resolve_url("url", "href"), "anchor_text": shown_text("label")}).drop("label")
+
+    def described(link: Column) -> Column:
+        target_url, anchor_text = resolve_url("url", link["href"]), shown_text(link["label"])
+        return F.struct(link["href"].alias("href"), target_url.alias("target_url"), anchor_text.alias("anchor_text"))
+
+    reader = each(ANCHOR, record(href=attribute("href"), label=TEXT))
+    pages = current_pages(web_pages, reader, links=F.transform("content", described))
+    return pages.selectExpr("url", "posexplode(links) AS (pos, link)").select("url", "pos", "link.*")
 
 
 def link_graph(web_pages: DataFrame) -> DataFrame:
     """The current pages with the distinct ``targets`` of their links, fragments cut off."""
-    pages = current_pages(web_pages, each(ANCHOR, attribute("href")))
     targets = F.transform(F.array_distinct("content"), lambda href: without_fragment(resolve_url("url", href)))
-    return pages.select("url", "page_kind", "is_start", F.array_distinct(targets).alias("targets"))
+    return current_pages(web_pages, each(ANCHOR, attribute("href")), targets=F.array_distinct(targets))
 
 
 def unvisited_urls(web_pages: DataFrame) -> DataFrame:

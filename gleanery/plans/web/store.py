@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.clock import time_slice
@@ -18,15 +18,18 @@ IS_GOOD = "coalesce(http_status < 400, false) AND html IS NOT NULL"
 FETCH_ORDER = ("fetched_at", "page_id")
 
 
-def current_pages(web_pages: DataFrame, reader: Reader, wanted: str = "true") -> DataFrame:
+def current_pages(web_pages: DataFrame, reader: Reader, wanted: str = "true", **columns: Column) -> DataFrame:
     """The current pages that meet the SQL condition ``wanted``, with what ``reader`` finds as ``content``.
 
-    Fetches are parsed where they are read, so only their content is shuffled to find the last one.
-    Unwanted fetches are not parsed, but take part, since they may have superseded a wanted one.
+    Any ``columns``, computed from the url and the content, take the content's place. All this happens
+    where a fetch is read, so only the result is shuffled to find the last one. Unwanted fetches are not
+    parsed, but take part, since they may have superseded a wanted one.
     """
     good = spread_for_parsing(web_pages).where(IS_GOOD).withColumn("is_wanted", F.expr(wanted))
-    content = extract(F.expr("if(is_wanted, html, NULL)"), reader)
-    parsed = good.select("url", "page_kind", "facet_no", "is_start", *FETCH_ORDER, "is_wanted", content.alias("content"))
+    content = extract(F.expr("if(is_wanted, html, NULL)"), reader).alias("content")
+    parsed = good.select("url", "page_kind", "facet_no", "is_start", *FETCH_ORDER, "is_wanted", content)
+    if columns:
+        parsed = parsed.withColumns(columns).drop("content")
     return latest_per_key(parsed, ["url"], FETCH_ORDER).where("is_wanted").drop("is_wanted", *FETCH_ORDER)
 
 

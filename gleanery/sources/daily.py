@@ -54,6 +54,5 @@ class DailyTable:
     def _write(self, rows: DataFrame, mode: str) -> int:
         # Rebalancing gives a small day one file and splits a large day over many tasks.
         by_day = rows.select(*self._schema.names).hint("rebalance", self._day)
-        return write_counted(
-            by_day, lambda writer: writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode, self._day)
-        )
+        options = {"mode": mode, "partitionBy": self._day, "partitionOverwriteMode": "dynamic"}
+        return write_counted(by_day, lambda writer: writer.save(self._path, "parquet", **options))

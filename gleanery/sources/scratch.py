@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gleanery.sources.folders import hadoop_path
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder named by ``spark.checkpoint.dir``.
@@ -33,7 +35,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows at hand while several outputs are written from them."""
-    rows.persist()
+    # By default a cached plan keeps every shuffle partition, however small, and each would become a file.
+    conf = rows.sparkSession.conf
+    usual = conf.get(_COALESCE_CACHED)
+    conf.set(_COALESCE_CACHED, "true")
+    try:
+        rows.persist()
+    finally:
+        conf.set(_COALESCE_CACHED, usual)
     try:
         yield rows
     finally:

@@ -6,7 +6,7 @@ from gleanery.plans.quotes import DOCUMENT_FIELDS
 from gleanery.plans.quotes.live_market import open_live_market
 from gleanery.sources.scratch import work_folder
 from gleanery.sources.tables import LIVE_MARKET, MARKET_PAGES, QUOTE_TICKS, RUN_LOG
-from gleanery.streaming import market_pages, sessions, ticks
+from gleanery.streaming import alerts, market_pages, sessions, ticks
 
 
 def live_market_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def quote_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_move_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for moves of five percent or more in the streamed ticks."""
     out = work_folder(spark, "price-alerts")
-    ticks.raise_price_alerts(spark, QUOTE_TICKS.path_in(data_dir), LIVE_MARKET.path_in(data_dir), out, drain=True)
-    return ticks.read_price_alerts(spark, out)
+    alerts.raise_price_alerts(spark, QUOTE_TICKS.path_in(data_dir), LIVE_MARKET.path_in(data_dir), out, drain=True)
+    return alerts.read_price_alerts(spark, out)
 
 
 def polling_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,9 @@ def track_polling_sessions(
     """
     sessions = open_sessions(spark, folder)
     runs = RUN_LOG.read_stream(spark, log_path, files_per_batch).where("dag_id IS NOT NULL")
-    runs = runs.selectExpr("run_id", "dag_id", "started_at", "outcome <=> 'failed' AS is_failed", "date(started_at) AS day")
+    runs = runs.selectExpr(
+        "run_id", "dag_id", "started_at", "outcome <=> 'failed' AS is_failed", "date(started_at) AS day"
+    )
 
     def update_sessions(batch: DataFrame, batch_id: int) -> None:
         if sessions.includes_batch(batch_id):

@@ -29,7 +29,8 @@ SELECT alerts.*, sector FROM alerts LEFT JOIN first_documents USING (symbol)
 
 POLLING_SESSIONS = """
 WITH marked AS (
-    SELECT *, started_at > lag(started_at) OVER (PARTITION BY dag_id ORDER BY started_at) + INTERVAL 600 SECOND AS after_gap
+    SELECT *, started_at > lag(started_at) OVER (PARTITION BY dag_id ORDER BY started_at) + INTERVAL 600 SECOND
+              AS after_gap
     FROM (SELECT DISTINCT * FROM run_log WHERE dag_id IS NOT NULL)
 )
 SELECT dag_id, min(started_at) AS first_at, max(started_at) AS last_at, count(*) AS n_runs,

@@ -1,4 +1,4 @@
-"""Streams over arriving quote ticks."""
+"""Filtering and condensing arriving quote ticks."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.functions import clock
 from gleanery.operators.keyed import latest_per_key
 from gleanery.plans.quotes import QUOTE_ORDER
-from gleanery.plans.quotes.ticks import TICK_KEY, bar_prices, priced, sectors, traded, with_finite_prices
+from gleanery.plans.quotes.ticks import TICK_KEY, bar_prices, priced, with_finite_prices
 from gleanery.sources.daily import DailyTable
-from gleanery.sources.scratch import cached
-from gleanery.sources.tables import LIVE_MARKET, QUOTE_TICKS
+from gleanery.sources.tables import QUOTE_TICKS
 from gleanery.streaming.runner import record_arrivals, run_stream
 
 _PASSED_SCHEMA = (
@@ -22,12 +21,6 @@ _BAR_SCHEMA = (
     "symbol string, bar_start timestamp_ntz, first_ltp double, max_ltp double, min_ltp double, last_ltp double, "
     "n_ticks bigint, local_date date"
 )
-_ALERT_KEY = ["symbol", "trade_date", "direction"]
-_ALERT_FACTS = ["first_at", "first_ltp", "peak_change"]
-_ALERT_SCHEMA = (
-    "symbol string, direction string, first_at timestamp_ntz, first_ltp double, peak_change double, sector string, "
-    "revision int, trade_date date"
-)
 
 
 def pass_market_hours(
@@ -81,68 +74,9 @@ def read_hourly_bars(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_key(published, _BAR_KEY, ["n_ticks"])
 
 
-def price_moves(ticks: DataFrame, threshold: float) -> DataFrame:
-    """Per symbol, trading day and direction, the first tick that moved by ``threshold`` percent, and the peak.
-
-    Copies and order cannot change these aggregates, so ``ticks`` may be a table or a stream.
-    """
-    breaches = with_finite_prices(traded(ticks)).where(F.abs("percentage_change") >= threshold)
-    return (
-        breaches.withColumn("direction", F.expr("if(percentage_change > 0, 'up', 'down')"))
-        .groupBy(*_ALERT_KEY)
-        .agg(
-            F.expr("min(captured_at) AS first_at"),
-            F.min_by("ltp", F.struct(*QUOTE_ORDER)).alias("first_ltp"),
-            F.expr("max_by(percentage_change, abs(percentage_change)) AS peak_change"),
-        )
-    )
-
-
-def raise_price_alerts(
-    spark: SparkSession,
-    ticks_path: str,
-    documents_path: str,
-    folder: str,
-    threshold: float = 5.0,
-    drain: bool = False,
-    files_per_batch: int | None = None,
-) -> StreamingQuery:
-    """Append an alert to ``folder``/alerts when a quote moves by ``threshold`` percent, with its sector.
-
-    The stream's state is one row per alert. An alert is raised once, as revision 0; a late or larger
-    move adds a correction with the next revision.
-    """
-    alerts = _published_alerts(spark, folder)
-
-    def publish(batch: DataFrame, _: int) -> None:
-        # A symbol has two alerts a day at most. Spark 4.1 cannot cache the batch while it has a sort order.
-        with cached(batch.repartition("symbol")) as touched:
-            published = alerts.read(alerts.days_in(touched))
-            standing = latest_per_key(published, _ALERT_KEY, ["revision"]).select(
-                *_ALERT_KEY, "revision", F.struct(*_ALERT_FACTS).alias("standing")
-            )
-            compared = touched.join(standing, _ALERT_KEY, "left")
-            news = compared.where(~F.struct(*_ALERT_FACTS).eqNullSafe(compared.standing)).drop("standing")
-            labelled = news.join(sectors(LIVE_MARKET.read(spark, documents_path)), "symbol", "left")
-            alerts.append(labelled.withColumn("revision", F.expr("coalesce(revision + 1, 0)")))
-
-    moves = price_moves(QUOTE_TICKS.read_stream(spark, ticks_path, files_per_batch), threshold)
-    return run_stream(moves, publish, folder, drain, mode="update")
-
-
-def read_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The alerts of ``raise_price_alerts``, each in its last revision."""
-    published = _published_alerts(spark, folder).read()
-    return latest_per_key(published, _ALERT_KEY, ["revision"]).select(*_ALERT_KEY, *_ALERT_FACTS, "sector")
-
-
 def _passed_ticks(spark: SparkSession, folder: str) -> DailyTable:
     return DailyTable(spark, f"{folder}/ticks", _PASSED_SCHEMA, "local_date")
 
 
 def _published_bars(spark: SparkSession, folder: str) -> DailyTable:
     return DailyTable(spark, f"{folder}/bars", _BAR_SCHEMA, "local_date")
-
-
-def _published_alerts(spark: SparkSession, folder: str) -> DailyTable:
-    return DailyTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, "trade_date")

@@ -95,12 +95,13 @@ def _market_pages() -> list[tuple]:
     decoy = table_html('class="table table-hover sortable live-trading"', [quote("DECOY")])
     untidy = "<TABLE id=x CLASS='table table-hover live-trading sortable'><TBODY><TR><TD><img alt='a > b'><b>UP&amp;"
     untidy += "</TD>" + "<td>\n 1,23,456&nbsp;</td><td>&#45;2e0</td>" + "<td>+7</td>" * 5
+    malformed = [quote("B", "1d"), quote("C", "1", "12.0"), ["D", "1"], []]
     rows = [
         capture(1, at(), f"<!-- {hidden} --><script>'{hidden}'</script>{decoy}" + market_html(quote("A"), quote("B"))),
         capture(3, at(hours=1), market_html(quote("A", "3"), quote("A", "4", "16,777,217"), quote("A ", "5"))),
         capture(2, at(hours=1), market_html(quote("A", "2")), delay=60),
         capture(4, at(seconds=59), market_html(*map(quote, ["", "NA", 'Q"\\,', " x\r\ny\n", "#1"])), delay=61),
-        capture(5, at(hours=2), market_html(quote("A", "99"), quote("B", "1d"), quote("C", "1", "12.0"), ["D", "1"], [])),
+        capture(5, at(hours=2), market_html(quote("A", "99"), *malformed)),
         capture(6, at(hours=2), market_html(["E", "1", "1,0", "1", "1", "1", "1"], quote("F", "1e999", "9" * 20))),
         capture(7, at(hours=3), market_html(quote("A", "500")), status=500),
         capture(8, at(hours=3), market_html(quote("A", "501")), status=None),
@@ -139,7 +140,8 @@ def _quote_files() -> list[tuple]:
 
 def _live_market() -> list[tuple]:
     symbols = ["B", "A", "A", None, None, "a", "GONE", "WEEK", "OLD", "OLD", "FROZEN"]
-    rows = [(50 - n, name, 1.0, NAN, INF, None, 2.0, n, [None, "Banks", "unknown"][n % 3], "note") for n, name in enumerate(symbols)]
+    sectors = [None, "Banks", "unknown"]
+    rows = [(50 - n, name, 1.0, NAN, INF, None, 2.0, n, sectors[n % 3], "note") for n, name in enumerate(symbols)]
     return [*rows, (99, "S00", 9.0, 1.0, 20.0, 5.0, 10.0, 7, "Hotels", None)]
 
 
@@ -196,14 +198,16 @@ def _web_pages() -> list[tuple]:
     fetched("self", "movie_list", card() + next_link(""), start=True)
     fetched("merge", "movie_list", next_link("/long/?p=25") + next_link("/self"), start=True)
     fetched("bare", "movie_list", '<a class="lister-page-next next-page">' + next_link("/self"), start=True)
-    fetched("fragment", "movie_list", next_link("/orphan#top") + '<a href="mailto:x@y.example">&nbsp;Mail\n me', start=True)
+    unclosed_link = '<a href="mailto:x@y.example">&nbsp;Mail\n me'
+    fetched("fragment", "movie_list", next_link("/orphan#top") + unclosed_link, start=True)
     fetched("orphan", "movie_list", card() + '<a href="/down">x</a><a href="/down#y"></a><a href="ftp://f.example/">')
     fetched("to-company", "movie_list", next_link("/moved"), start=True)
     fetched("moved", "movie_list", card(), start=True)
     fetched("moved", "company", company_html("Moved", None), hours=1)
     for hours, (status, html) in enumerate([(429, "x"), (None, "x"), (200, None)]):
         fetched("down", "movie_list", html, start=True, status=status, hours=hours)
-    for hours, status, html in [(0, 500, "e"), (0, 200, "1"), (0, 200, "2"), (3, 200, "2"), (30, 200, "1"), (30, 404, "e")]:
+    refetches = [(0, 500, "e"), (0, 200, "1"), (0, 200, "2"), (3, 200, "2"), (30, 200, "1"), (30, 404, "e")]
+    for hours, status, html in refetches:
         fetched("HTTP://Upper.example:80/x", "company", html, status=status, hours=hours)
 
     companies = listed(" Acme\n &amp;  Co ", "/c/0") + listed('"Q", Inc', "c/1") + listed("Again", "/c/0")
@@ -214,17 +218,19 @@ def _web_pages() -> list[tuple]:
     fetched("list?empty", "facet", "", facet_no=10)
     for n in range(30):
         fetched(f"c/{n}", "company", company_html(f"FIRM É{n // 2}", f"HTTPS://www.D{(n + 1) // 2}.example/about"))
-    for n, (name, domain) in enumerate([("d0.example", ""), (" ", "www."), ("", None), ("firm  é3", None), ("", "d9.example")]):
+    half_known = [("d0.example", ""), (" ", "www."), ("", None), ("firm  é3", None), ("", "d9.example")]
+    for n, (name, domain) in enumerate(half_known):
         fetched(f"other/{n}", "company", company_html(name, domain))
     return rows
 
 
 def _pages() -> list[tuple]:
     return [
-        (1, None, "<TITLE>A &amp;\n B</title><div><h1>One<b>two</div>out<h1></h1><style>h1{}</style><!-- <h1>no</h1> -->"),
-        (2, "u", "<p CLASS=ad>x<span class='ad'>&nbsp;y</span></p><p class='ad big'>z</p><img class=ad><footer>a < b &c"),
+        (1, None, "<TITLE>A &amp;\n B</title><div><h1>One<b>two</div>out<h1></h1><style>h1{}</style>"),
+        (2, "u", "<p CLASS=ad>x<span class='ad'>&nbsp;y</span></p><p class='ad big'>z</p><img class=ad>text"),
         (3, "u", None),
         (4, "u", "<footer>1<script>var t = '</footer>'</script></p>2<br/><h1/>3</FOOTER >4"),
+        (5, "u", "<!-- <h1>no</h1> --><footer>a < b &c"),
     ]
 
 
@@ -238,7 +244,8 @@ def _movies() -> list[tuple]:
         for _ in range(12):
             fields = [draw([1, 2, 3, 9, None]), draw(names), draw([1949, 1950, 2021, -5, None])]
             fields += [draw([-1, 0, 59, 60, 80, 150, 151, 240, None]), draw(genres)]
-            fields += [draw(["8.0", "8", "10", " 9.1 ", "8,5", "", "NaN", None]), draw([0, 19_999, 20_000, 500_000, None])]
+            fields += [draw(["8.0", "8", "10", " 9.1 ", "8,5", "", "NaN", None])]
+            fields += [draw([0, 19_999, 20_000, 500_000, None])]
             rows.append((len(rows), load_id, list_name, at(days=-(load_id // 2), hours=draw([0, 1])), *fields))
     return rows
 
@@ -261,7 +268,7 @@ def _doc_store() -> list[tuple]:
     reviews = [{"film": "0", "stars": 5}, {"film": "0", "stars": "5"}, {"film": 1}, {"film": "none"}, {"film": "9"}]
     companies = [
         funded(big, {"stage": "b", "amount": 2_000_000}, None, big, parent="0"),
-        funded({"stage": "a", "amount": 1}, {"stage": "c", "amount": 5e6}, {"stage": "a", "amount": "5000000"}, parent="0"),
+        funded(big | {"amount": 1}, big | {"stage": "c"}, big | {"amount": "5000000"}, parent="0"),
         funded(big, closed=None, parent="3"),
         funded(big, tags=[], parent="4"),
         funded(big, location={"country": 1}, parent="2"),
@@ -271,13 +278,14 @@ def _doc_store() -> list[tuple]:
         *({"parent": str(n - 1)} for n in range(8, 30)),
     ]
     deep = {"a.b": 1, "a": {"b": 2.5, "": {"d": {"e": {"f": {"g": {"h": {"i": False}}}}}}}}
+    wide = {f"field {n}": [n, str(n), {"n": None}] for n in range(300)}
     collections = {
         ("catalog", "films"): films,
         ("catalog", "reviews"): reviews,
         ("archive", "films"): films[:2],
         ("Catalog", "films"): films[:1],
         ("directory", "companies"): companies,
-        ("scratch", "notes"): [deep, {"a": {"b": None}}],
+        ("scratch", "notes"): [deep, {"a": {"b": None}}, wide | {"z": 1}, wide | {"z": "1"}, wide | {"Z": 1}],
     }
     unreadable = ['{"rank": 5', '{"rank": 5} x', '{"rank": 5},{}', '[{"rank": 5}]', '"{}"', "{'rank': 5}", "null", ""]
     rows = []
@@ -290,20 +298,23 @@ def _doc_store() -> list[tuple]:
 def _doc_inserts() -> list[tuple]:
     one = ['{"_id": "new", "a": null}', '{"_id": "0"}', '{"_id": "9"}', '{"_id": 5}', '{"_id": null}', "{}", "{}"]
     one += ["[{}]", '{"a": 1', '{"a": 1} {}', "dict(a=1)", '"{}"', "", '{"a": 1, "a": {"_id": "x"}}']
-    many = ['[{"_id": "new"}, {"_id": "b"}, {"_id": "b"}, {"c": [1, 2.5]}]', "[]", "[{}, 1]", "[{}, null]", "{}", "[[{}]]"]
+    many = ['[{"_id": "new"}, {"_id": "b"}, {"_id": "b"}, {"c": [1, 2.5]}]']
+    many += ["[]", "[{}, 1]", "[{}, null]", "{}", "[[{}]]"]
     commands = [("catalog", "films", False, text) for text in one] + [("catalog", "films", True, text) for text in many]
     commands.append(("inbox", "notes", False, '{"_id": "0"}'))
     return [(command_id, at(minutes=-(command_id // 3)), *command) for command_id, command in enumerate(commands)]
 
 
 def _dag_runs() -> list[tuple]:
-    return [(date(2024, 1, day), job) for day in (7, 15) for job in ("market_poll", "Market_poll", "market_poll ", "o'x")]
+    jobs = ["market_poll", "Market_poll", "market_poll ", "o'x"]
+    return [(date(2024, 1, day), job) for day in (7, 15) for job in jobs]
 
 
 def _run_log() -> list[tuple]:
     draw = random.Random(4).choice
     times = ["2024-01-07 11:05:01", "2024-01-07 11:05:01.000001+05:45", "2024-03-10 02:30:00-00:30"]
-    times += ["2024-01-07 00:00:00+23:59", "2023-02-29 10:00:00", "2024-01-07 24:00:00", "2024-01-07 11:05:01.123", "2024-01"]
+    times += ["2024-01-07 00:00:00+23:59", "2023-02-29 10:00:00", "2024-01-07 24:00:00"]
+    times += ["2024-01-07 11:05:01.123", "2024-01"]
     lines = [f"This Script ran at:  {time}." for time in times]
     lines += [lines[0] * 2, lines[0] + "\n", lines[0].replace("  ", " "), "", None]
     rows = []

@@ -54,14 +54,15 @@ def upserted(data: Dataset, updates: list[dict], *extra: str) -> list[tuple]:
             documents.append(first.setdefault(update["symbol"], {}))
         document = first[update["symbol"]]
         document.update(update, action="updated" if "doc_no" in document else "inserted")
-    return [tuple(map(document.get, ["doc_no", "symbol", *NUMBERS, "sector", "note", *extra])) for document in documents]
+    fields = ["doc_no", "symbol", *NUMBERS, "sector", "note", *extra]
+    return [tuple(map(document.get, fields)) for document in documents]
 
 
 def files(data: Dataset) -> list:
     """The delivered files in staging order, each with its ``header`` and ``records``."""
     delivered = sorted(data.rows(QUOTE_FILES), key=lambda file: (file.staged_at, file.file_id))
     for file in delivered:
-        file.header, *file.records = [line for line in csv.reader(io.StringIO(file.csv_text, newline="")) if line] or [[]]
+        file.header, *file.records = list(filter(None, csv.reader(io.StringIO(file.csv_text, newline="")))) or [[]]
     return delivered
 
 

@@ -56,7 +56,12 @@ def test_inserts_are_stored_in_issue_order_and_only_once(spark, tmp_path):
     assert rows_of(repeated.where("given_id IS NULL")) == rows_of(receipts.where("given_id IS NULL"))
 
     stored = [(row[0], row[2], json.loads(row[4])) for row in rows_of(DOC_STORE.read(spark, places[1]))]
-    assert stored == [(7, "old", {}), (8, "old", {"c": None}), (9, "new", {"a": [1, {"b": None}]}), (10, "new", {"é": 2.5})]
+    assert stored == [
+        (7, "old", {}),
+        (8, "old", {"c": None}),
+        (9, "new", {"a": [1, {"b": None}]}),
+        (10, "new", {"é": 2.5}),
+    ]
 
 
 def test_field_profile(spark, data):

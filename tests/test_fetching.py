@@ -47,7 +47,8 @@ def test_each_url_is_requested_once_across_reads_and_runs(spark, tmp_path):
 
     expected = [("a", 200, "A", None), ("b", 200, "B", None), ("down", None, None, "connection")]
     assert_rows(responses.drop("agent_no", "fetched_at"), [*expected, ("gone", 404, None, "http")])
-    assert site.requests() == sorted((row.url, site.client.user_agents[row.agent_no - 1]) for row in responses.collect())
+    agents = site.client.user_agents
+    assert site.requests() == sorted((row.url, agents[row.agent_no - 1]) for row in responses.collect())
 
 
 def test_a_crawl_requests_no_page_twice_though_chains_loop_merge_and_resume(spark, tmp_path):

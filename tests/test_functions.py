@@ -86,7 +86,8 @@ def test_urls_resolve_as_in_the_examples_of_rfc_3986(spark):
         | ../.. http://a/ | ../../../g http://a/g | /./g http://a/g | /../g http://a/g | g. http://a/b/c/g.
         | ..g http://a/b/c/..g | ./../g http://a/b/g | ./g/. http://a/b/c/g/ | g;x=1/../y http://a/b/c/y
         | g?y/../x http://a/b/c/g?y/../x | g#s/../x http://a/b/c/g#s/../x | http:g http:g
-        | g//h/../i http://a/b/c/g//i | ? http://a/b/c/d;p? | HTTPS://X/y/../z# HTTPS://X/z#
+        | g//h/../i http://a/b/c/g//i | ? http://a/b/c/d;p? | HTTP://X/y/../z# HTTP://X/z#
+        | ftp://x/y/../z ftp://x/y/../z
     """
     cases = dict(example.split() for example in examples.split("|")) | {"": "http://a/b/c/d;p?q", None: None}
     resolved = evaluate(spark, lambda href: urls.resolve_url(F.lit("http://a/b/c/d;p?q#f"), href), cases)
@@ -151,7 +152,8 @@ def test_json_paths_lead_through_arrays(spark):
 
 MARKUP = [
     *("<div>", "</div>", "<P class='a b'>", "</p >", '<b CLASS="a" title="x > y">', "</b>", "<a class=b href=/x/>"),
-    *("</a>", "<br>", "<img class=a alt='<b>'/>", "<div/>", "<p class='&#97;' hidden>", "<!-- <div> -->", "<!doctype x>"),
+    *("</a>", "<br>", "<img class=a alt='<b>'/>", "<div/>", "<p class='&#97;' hidden>"),
+    *("<!-- <div> -->", "<!doctype x>", "<b>&lt;</b>", "</br>", "<script/>"),
     *("<script>'</div><b>'</script>", "<STYLE media=x>p>b{}</STYLE>", "text ", "&amp;", "&nbsp;", "1 < 2", "\n"),
 ]
 

@@ -85,7 +85,8 @@ def test_rating_estimates_beat_the_mean(spark, data):
 
 
 @pytest.mark.parametrize(
-    "query", [prices.next_close_forecast, prices.price_direction_model, prices.symbol_clusters, movies.movie_rating_model]
+    "query",
+    [prices.next_close_forecast, prices.price_direction_model, prices.symbol_clusters, movies.movie_rating_model],
 )
 def test_the_same_input_gives_the_same_predictions(spark, sample, query):
     assert rows_of(query(spark, sample.path)) == rows_of(query(spark, sample.path))

@@ -115,7 +115,8 @@ def test_chains_of_any_length_that_merge_and_loop(spark, length):
             node = successors.get(node)
         expected += [(origin, node, hops) for hops, node in enumerate(walked)]
     links = spark.createDataFrame(list(successors.items()), "node int, successor int")
-    assert_rows(follow_chains(spark.createDataFrame(list(zip(starts, starts)), "origin int, node int"), links), expected)
+    origins = spark.createDataFrame(list(zip(starts, starts)), "origin int, node int")
+    assert_rows(follow_chains(origins, links), expected)
 
 
 def test_components_of_a_long_path_a_hub_and_a_loner(spark):

@@ -82,4 +82,5 @@ def test_the_page_range_and_comparisons_reach_the_scan(plan_of):
 
 
 def test_a_series_reads_only_its_fields(plan_of):
-    assert "struct<row_id:bigint,symbol:string,trade_date:string,close_price:string>" in plan_of(prices.symbol_trend_fit)
+    plan = plan_of(prices.symbol_trend_fit)
+    assert "struct<row_id:bigint,symbol:string,trade_date:string,close_price:string>" in plan

@@ -54,7 +54,8 @@ def test_clean_features_from_pages(spark, data):
 
 def test_merged_days(spark, data):
     columns = "symbol, trade_date, high_price, low_price, close_price, volume, percent_change"
-    stored = {row[:2]: row[2:] for row in data.sql(f"WITH {sql.PRICE_DAYS} SELECT {columns} FROM price_days").fetchall()}
+    days = data.sql(f"WITH {sql.PRICE_DAYS} SELECT {columns} FROM price_days").fetchall()
+    stored = {row[:2]: row[2:] for row in days}
     merged = {key: (*values, "kept") for key, values in stored.items()}
     for symbol, _, _, fields in raw_rows(data):
         key, values = (symbol, day(fields[1])), features(fields)
@@ -100,7 +101,8 @@ def test_cleaning_accounts_for_every_row(spark, awkward, tmp_path):
     output, rejects = str(tmp_path / "clean"), str(tmp_path / "rejected")
     report = jobs.clean_price_rows(spark, PRICE_ROWS.path_in(awkward.path), output, rejects)
     assert report.n_kept + report.n_dropped + report.n_rejected == len(awkward.rows(PRICE_ROWS))
-    assert (spark.read.parquet(output).count(), spark.read.parquet(rejects).count()) == (report.n_kept, report.n_rejected)
+    assert spark.read.parquet(output).count() == report.n_kept
+    assert spark.read.parquet(rejects).count() == report.n_rejected
 
 
 def test_cleaning_refuses_to_replace_its_own_input(spark, tmp_path):

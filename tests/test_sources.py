@@ -4,7 +4,6 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from gleanery.sources.daily import DailyTable
 from gleanery.sources.files import append_new, read_csv_inferred
@@ -20,7 +19,7 @@ def test_a_failed_change_leaves_the_old_snapshot(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     table.publish(spark.range(3))
     with pytest.raises(Exception, match="broken"):
-        table.publish(table.read().select(F.when(F.col("id") < 2, F.col("id")).otherwise(F.raise_error("broken")).alias("id")))
+        table.publish(table.read().selectExpr("if(id < 2, id, raise_error('broken')) AS id"))
     assert_rows(table.read(), [(0,), (1,), (2,)])
     table.publish(table.read().where("id = 1"))
     assert_rows(table.read(), [(1,)])

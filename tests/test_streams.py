@@ -9,7 +9,7 @@ from gleanery.plans.quotes import DOCUMENT_FIELDS
 from gleanery.plans.quotes.live_market import open_live_market
 from gleanery.sources.job_log import read_job_log
 from gleanery.sources.tables import LIVE_MARKET, MARKET_PAGES, QUOTE_TICKS, RUN_LOG
-from gleanery.streaming import market_pages, queries, runner, sessions, sql, ticks
+from gleanery.streaming import alerts, market_pages, queries, runner, sessions, sql, ticks
 from tests.support.awkward import AWKWARD_ROWS, at, capture, market_html, quote, tick
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.datasets import write_rows
@@ -89,8 +89,8 @@ def test_hourly_bars_survive_bad_delivery(spark, awkward, deliver_badly):
 
 def test_alerts_survive_bad_delivery(spark, awkward, deliver_badly):
     documents = LIVE_MARKET.path_in(awkward.path)
-    folder = deliver_badly(ticks, QUOTE_TICKS, partial(ticks.raise_price_alerts, spark, documents_path=documents))
-    assert_matches_sql(ticks.read_price_alerts(spark, folder), awkward, sql.PRICE_ALERTS)
+    folder = deliver_badly(alerts, QUOTE_TICKS, partial(alerts.raise_price_alerts, spark, documents_path=documents))
+    assert_matches_sql(alerts.read_price_alerts(spark, folder), awkward, sql.PRICE_ALERTS)
     published = spark.read.parquet(f"{folder}/alerts").drop("revision")
     assert published.count() == published.distinct().count()
 
@@ -105,9 +105,9 @@ def test_an_alert_is_corrected_only_when_it_changes(spark, awkward, tmp_path):
     for arrival in arrivals:
         write_rows(tmp_path / "inbox" / f"{arrival[0]}.parquet", QUOTE_TICKS, [arrival])
         documents = LIVE_MARKET.path_in(awkward.path)
-        ticks.raise_price_alerts(spark, str(tmp_path / "inbox"), documents, str(tmp_path / "job"), drain=True)
+        alerts.raise_price_alerts(spark, str(tmp_path / "inbox"), documents, str(tmp_path / "job"), drain=True)
     published = spark.read.parquet(str(tmp_path / "job" / "alerts"))
-    assert_rows(published.select("revision", "first_ltp", "peak_change"), [(0, 10.0, 6.0), (1, 8.0, 6.0)])
+    assert_rows(published.select("revision", "first_tick.ltp", "peak_change"), [(0, 10.0, 6.0), (1, 8.0, 6.0)])
 
 
 def test_a_polling_stream_keeps_running(spark, tmp_path):
