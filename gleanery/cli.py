@@ -37,9 +37,10 @@ from gleanery.session import build_session
 from gleanery.sources.http import Client
 from gleanery.streaming import queries as stream_queries
 from gleanery.streaming.alerts import raise_price_alerts
+from gleanery.streaming.bars import maintain_hourly_bars
+from gleanery.streaming.market_hours import pass_market_hours
 from gleanery.streaming.market_pages import archive_quotes, poll_live_market
 from gleanery.streaming.sessions import track_polling_sessions
-from gleanery.streaming.ticks import maintain_hourly_bars, pass_market_hours
 
 _QUERY_MODULES = (
     quote_queries,

@@ -1,4 +1,5 @@
 """DataFrame operators that know nothing of quotes, movies or pages.
 
-All of them assume that a single key may hold a large share of the rows.
+All of them assume that a single key may hold a large share of the rows, and that the columns they are
+given by name are plain identifiers.
 """

@@ -18,7 +18,8 @@ def spread_for_parsing(rows: DataFrame) -> DataFrame:
     if size >= cores * _FULL_TASK_BYTES:
         return rows
     n_tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(n_tasks) if n_tasks > max(len(rows.inputFiles()), 1) else rows
+    n_reading = max(len(rows.inputFiles()), size // _FULL_TASK_BYTES, 1)
+    return rows.repartition(n_tasks) if n_tasks >= 2 * n_reading else rows
 
 
 def shuffle_width(rows: DataFrame) -> int:

@@ -47,7 +47,7 @@ def estimate_ratings(films: DataFrame, is_held_out: Column, model_path: str) ->
         others = others.withColumn("prediction", F.lit(mean_score))
     else:
         labelled = training.withColumn("label", F.expr(_on_scale("score")))
-        LinearRegression(regParam=0.01).fit(labelled).write().overwrite().save(model_path)
+        LinearRegression(regParam=0.01).fit(labelled).save(model_path)
         others = LinearRegressionModel.load(model_path).transform(others)
     # Six decimals hide the last bits in which sums over partitions differ from run to run.
     predictions = others.selectExpr(*FILM, "score", f"{_on_scale('bround(prediction, 6)')} AS predicted_score")

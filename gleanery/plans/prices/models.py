@@ -58,7 +58,7 @@ def forecast_next_close(days: DataFrame, cutoff: date, model_path: str) -> Score
         held_out = held_out.withColumn("prediction", F.lit(0.0))
     else:
         labelled = training.withColumn("label", F.expr("least(next_close / close_price - 1, 1)"))
-        LinearRegression(regParam=1e-9).fit(labelled).write().overwrite().save(model_path)
+        LinearRegression(regParam=1e-9).fit(labelled).save(model_path)
         held_out = LinearRegressionModel.load(model_path).transform(held_out)
     predicted_close = "close_price * greatest(1 + bround(prediction, 8), 0.01) AS predicted_close"
     predictions = held_out.selectExpr("symbol", "trade_date", "close_price", "next_close", predicted_close)
@@ -79,7 +79,7 @@ def predict_direction(days: DataFrame, cutoff: date, model_path: str) -> Scored:
     outcome = {"went_up": F.expr("next_close > close_price"), "label": F.expr("double(next_close > close_price)")}
     training, held_out = (examples.withColumns(outcome) for examples in split_examples(days, cutoff))
     if training.selectExpr("min(label) < max(label)").first()[0]:
-        LogisticRegression(regParam=1e-6, tol=1e-4).fit(training).write().overwrite().save(model_path)
+        LogisticRegression(regParam=1e-6, tol=1e-4).fit(training).save(model_path)
         scored = LogisticRegressionModel.load(model_path).transform(held_out)
         scored = scored.withColumn("p_up", F.bround(vector_to_array("probability")[1], 6))
     else:

@@ -40,15 +40,6 @@ def apply_quotes(documents: DataFrame, quotes: DataFrame) -> DataFrame:
     return upsert_by_key(documents, newest, ["symbol"], position="doc_no", recency=_QUOTE_SOURCE)
 
 
-def load_pages(pages: DataFrame, collection: SnapshotTable, rejects_path: str) -> int:
-    """Fold market pages into the collection and return its number of documents."""
-    with cached(parse_captures(pages)) as captures:
-        n_rejected = set_rejected_captures_aside(captures, rejects_path)
-        n_documents = collection.publish(apply_quotes(collection.read(), sound_quotes(captures)))
-    _log.info("The collection holds %d documents; %d captures were rejected", n_documents, n_rejected)
-    return n_documents
-
-
 def refresh_live_market(
     spark: SparkSession,
     pages_path: str,
@@ -62,7 +53,9 @@ def refresh_live_market(
     Returns the number of documents in the collection. The run is logged once the write has succeeded.
     """
     collection = open_live_market(spark, collection_path, seed_path)
-    n_documents = load_pages(MARKET_PAGES.read(spark, pages_path), collection, rejects_path)
+    with cached(parse_captures(MARKET_PAGES.read(spark, pages_path))) as captures:
+        _log.info("%d captures were rejected", set_rejected_captures_aside(captures, rejects_path))
+        n_documents = collection.publish(apply_quotes(collection.read(), sound_quotes(captures)))
     log_run(spark, log_path, "refresh_live_market", n_documents)
     return n_documents
 

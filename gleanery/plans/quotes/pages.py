@@ -81,9 +81,13 @@ def sound_quotes(captures: DataFrame) -> DataFrame:
     return quote_rows(captures.where("outcome = 'ok'")).drop("error")
 
 
-def set_rejected_captures_aside(captures: DataFrame, path: str) -> int:
-    """Add the captures that may not be loaded to the folder at ``path``, each once and with its reason."""
-    rejected = captures.where("outcome != 'ok'").selectExpr(
+def rejected_captures(captures: DataFrame) -> DataFrame:
+    """The captures that may not be loaded, with the reason and the error of their first malformed row."""
+    return captures.where("outcome != 'ok'").selectExpr(
         "capture_id", "captured_at", "outcome AS reason", "get(array_compact(quotes.error), 0) AS first_error"
     )
-    return append_new(rejected, path, ["capture_id"])
+
+
+def set_rejected_captures_aside(captures: DataFrame, path: str) -> int:
+    """Add the rejected captures that the folder at ``path`` lacks, and return how many those were."""
+    return append_new(rejected_captures(captures), path, ["capture_id"])

@@ -3,7 +3,7 @@
 The archive may hold a tick more than once. Only results that copies would change pay for removing them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import clock
@@ -12,6 +12,10 @@ from gleanery.plans.quotes import PRICES, QUOTE_ORDER
 
 TICK_KEY = ("capture_id", "row_no")
 
+# A price that sorts by when it was quoted, so that the least of a group is its first and the greatest its last.
+TIMED_PRICE = f"struct({', '.join(QUOTE_ORDER)}, ltp)"
+TIMED_PRICE_TYPE = "struct<captured_at timestamp_ntz, capture_id bigint, row_no int, ltp double>"
+
 
 def with_finite_prices(quotes: DataFrame) -> DataFrame:
     """The quotes with null for every NaN or infinite price."""
@@ -36,17 +40,6 @@ def closing_ticks(ticks: DataFrame, *numbers: str) -> DataFrame:
     return with_finite_prices(latest_per_key(needed, ["symbol", "trade_date"], QUOTE_ORDER).drop(*QUOTE_ORDER))
 
 
-def bar_prices() -> list[Column]:
-    """The aggregates for the first, highest, lowest and last price of a group of ticks."""
-    order = ", ".join(QUOTE_ORDER)
-    return [
-        F.expr(f"min_by(ltp, ({order})) AS first_ltp"),
-        F.expr("max(ltp) AS max_ltp"),
-        F.expr("min(ltp) AS min_ltp"),
-        F.expr(f"max_by(ltp, ({order})) AS last_ltp"),
-    ]
-
-
 def sectors(documents: DataFrame) -> DataFrame:
     """The ``sector`` of each symbol, as its first document in the collection gives it."""
     return first_per_key(documents.select("symbol", "doc_no", "sector"), ["symbol"], ["doc_no"]).drop("doc_no")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.ranking import top_per_group
 from gleanery.plans.quotes import QUOTE_ORDER
-from gleanery.plans.quotes.ticks import bar_prices, closing_ticks, sectors, traded
+from gleanery.plans.quotes.ticks import TIMED_PRICE, closing_ticks, sectors, traded
 from gleanery.sources.daily import DailyTable
 from gleanery.sources.tables import QUOTE_TICKS
 
@@ -19,7 +19,12 @@ def bars_per_day(ticks: DataFrame) -> DataFrame:
     """One bar per symbol and trading day. The quantity is cumulative, so it is the last tick's."""
     distinct_ticks = traded(ticks).select("symbol", "trade_date", *QUOTE_ORDER, "ltp", "quantity").distinct()
     return distinct_ticks.groupBy("symbol", "trade_date").agg(
-        *bar_prices(), F.max_by("quantity", F.struct(*QUOTE_ORDER)).alias("quantity"), F.expr("count(*) AS n_ticks")
+        F.expr(f"min({TIMED_PRICE}).ltp AS first_ltp"),
+        F.expr("max(ltp) AS max_ltp"),
+        F.expr("min(ltp) AS min_ltp"),
+        F.expr(f"max({TIMED_PRICE}).ltp AS last_ltp"),
+        F.max_by("quantity", F.struct(*QUOTE_ORDER)).alias("quantity"),
+        F.expr("count(*) AS n_ticks"),
     )
 
 

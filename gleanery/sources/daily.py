@@ -45,7 +45,9 @@ class DailyTable:
         """
         if days is None:
             days = self.days_in(rows) if exists(self._spark, self._path) else []
-        return self.append(new_keys(rows, self.read(days), keys))
+        # A day can be far larger than the rows. When they are few, Spark filters it without a shuffle.
+        known = self.read(days).join(rows.select(*keys).distinct(), list(keys), "left_semi")
+        return self.append(new_keys(rows, known, keys))
 
     def replace_days(self, rows: DataFrame) -> int:
         """Replace the days that occur in the rows, leave the others, and return the count of rows."""

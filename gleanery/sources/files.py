@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from gleanery.functions.numbers import plain_double, plain_long
 from gleanery.functions.text import null_if_missing
 from gleanery.operators.keyed import new_keys
-from gleanery.sources.folders import exists, full_path
+from gleanery.sources.folders import child_names, exists, full_path
 
 # RFC 4180 doubles a quote and keeps outer spaces, where Spark would use a backslash and trim them.
 _RFC_4180 = {
@@ -21,6 +21,7 @@ _RFC_4180 = {
     "ignoreTrailingWhiteSpace": False,
     "encoding": "UTF-8",
 }
+_SPARK_OUTPUT = re.compile(r"\.?(?:part-|_SUCCESS|_temporary)")
 
 
 def collection_path(root: str, database: str, collection: str) -> str:
@@ -40,7 +41,7 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
 
 def replace_csv(rows: DataFrame, path: str) -> int:
     """Replace the folder with CSV files that have a header. Null and empty text become empty fields."""
-    return write_counted(rows, lambda writer: writer.csv(path, mode="overwrite", emptyValue="", **_RFC_4180))
+    return _replace(rows, path, "csv", emptyValue="", **_RFC_4180)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -67,12 +68,20 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def replace_lines(lines: DataFrame, path: str) -> int:
     """Replace the folder with UTF-8 text files holding the single column of ``lines``."""
-    return write_counted(lines, lambda writer: writer.mode("overwrite").text(path))
+    return _replace(lines, path, "text")
 
 
 def replace_parquet(rows: DataFrame, path: str) -> int:
     """Replace the folder with the rows."""
-    return write_counted(rows, lambda writer: writer.parquet(path, mode="overwrite"))
+    return _replace(rows, path, "parquet")
+
+
+def _replace(rows: DataFrame, path: str, file_format: str, **options: object) -> int:
+    """Overwrite an earlier output. A path that holds anything else is taken for a mistake."""
+    foreign = [name for name in child_names(rows.sparkSession, path) if not _SPARK_OUTPUT.match(name)]
+    if foreign:
+        raise ValueError(f"refusing to replace {path}, which holds {foreign[0]}")
+    return write_counted(rows, lambda writer: writer.save(path, file_format, "overwrite", **options))
 
 
 def append_parquet(rows: DataFrame, path: str) -> int:

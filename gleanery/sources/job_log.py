@@ -19,7 +19,7 @@ _ENTRY = """
 
 
 def log_run(spark: SparkSession, path: str, job: str, n_rows: int, batch_id: int | None = None) -> None:
-    """Record that ``job`` has just written ``n_rows``. A stream's batch is recorded once, even if replayed."""
+    """Record that ``job`` has just written ``n_rows``; a stream also names its batch."""
     now = datetime.now(timezone.utc)
     values = {
         "job": job,
@@ -28,10 +28,6 @@ def log_run(spark: SparkSession, path: str, job: str, n_rows: int, batch_id: int
         "n_rows": n_rows,
         "log_line": f"{LOG_LINE_PREFIX}{now.astimezone(LOCAL_ZONE)}.",
     }
-    if batch_id is not None:
-        log = read_job_log(spark, path)
-        if not log.where((log.job == job) & (log.batch_id == batch_id)).isEmpty():
-            return
     append_parquet(spark.sql(_ENTRY, args=values), path)
 
 

@@ -5,17 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.operators.keyed import latest_per_key, pair_by_key
-from gleanery.plans.quotes import QUOTE_ORDER
-from gleanery.plans.quotes.ticks import sectors, traded, with_finite_prices
+from gleanery.plans.quotes.ticks import TIMED_PRICE, TIMED_PRICE_TYPE, sectors, traded, with_finite_prices
 from gleanery.sources.daily import DailyTable
 from gleanery.sources.scratch import cached
 from gleanery.sources.tables import LIVE_MARKET, QUOTE_TICKS
 from gleanery.streaming.runner import run_stream
 
 _ALERT_KEY = ["symbol", "trade_date", "direction"]
-_ALERT_SCHEMA = """
-    symbol string, trade_date date, direction string, revision int,
-    first_tick struct<captured_at timestamp_ntz, capture_id bigint, row_no int, ltp double>,
+_ALERT_SCHEMA = f"""
+    symbol string, trade_date date, direction string, revision int, first_tick {TIMED_PRICE_TYPE},
     peak_change double, sector string
 """
 
@@ -27,7 +25,7 @@ def price_moves(ticks: DataFrame, threshold: float) -> DataFrame:
         breaches.withColumn("direction", F.expr("if(percentage_change > 0, 'up', 'down')"))
         .groupBy(*_ALERT_KEY)
         .agg(
-            F.min(F.struct(*QUOTE_ORDER, "ltp")).alias("first_tick"),
+            F.expr(f"min({TIMED_PRICE}) AS first_tick"),
             F.expr("max_by(percentage_change, abs(percentage_change)) AS peak_change"),
         )
     )

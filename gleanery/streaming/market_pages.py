@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions import clock
-from gleanery.plans.quotes.live_market import load_pages, open_live_market
-from gleanery.plans.quotes.pages import parse_captures, set_rejected_captures_aside, sound_quotes
+from gleanery.plans.quotes.live_market import apply_quotes, open_live_market
+from gleanery.plans.quotes.pages import parse_captures, rejected_captures, sound_quotes
 from gleanery.plans.quotes.ticks import TICK_KEY
 from gleanery.sources.daily import DailyTable
-from gleanery.sources.job_log import log_run
+from gleanery.sources.job_log import log_run, read_job_log
 from gleanery.sources.scratch import cached
 from gleanery.sources.tables import MARKET_PAGES, QUOTE_NUMBERS_SCHEMA
 from gleanery.streaming.runner import run_stream
@@ -32,9 +32,14 @@ def poll_live_market(
     replayed batches cannot set it back.
     """
     collection = open_live_market(spark, f"{folder}/collection", seed_path)
+    last_logged = read_job_log(spark, f"{folder}/log").selectExpr("coalesce(max(batch_id), -1)").first()[0]
 
     def fold(pages: DataFrame, batch_id: int) -> None:
-        n_documents = load_pages(pages, collection, f"{folder}/rejected")
+        if batch_id <= last_logged:
+            return
+        with cached(parse_captures(pages)) as captures:
+            _set_rejected_aside(captures, folder)
+            n_documents = collection.publish(apply_quotes(collection.read(), sound_quotes(captures)))
         log_run(spark, f"{folder}/log", "poll_live_market", n_documents, batch_id)
 
     return run_stream(MARKET_PAGES.read_stream(spark, pages_path, files_per_batch), fold, folder, drain)
@@ -47,7 +52,7 @@ def archive_quotes(
 
     def archive(pages: DataFrame, _: int) -> None:
         with cached(parse_captures(pages)) as captures:
-            set_rejected_captures_aside(captures, f"{folder}/rejected")
+            _set_rejected_aside(captures, folder)
             quotes = sound_quotes(captures).withColumn("local_date", clock.local_date("captured_at"))
             open_quote_archive(spark, folder).append_new(quotes, TICK_KEY)
 
@@ -57,3 +62,9 @@ def archive_quotes(
 def open_quote_archive(spark: SparkSession, folder: str) -> DailyTable:
     """The table that ``archive_quotes`` appends to."""
     return DailyTable(spark, f"{folder}/quotes", _ARCHIVE_SCHEMA, "local_date")
+
+
+def _set_rejected_aside(captures: DataFrame, folder: str) -> None:
+    rejected = rejected_captures(captures).withColumn("local_date", clock.local_date("captured_at"))
+    table = DailyTable(captures.sparkSession, f"{folder}/rejected", rejected.schema, "local_date")
+    table.append_new(rejected, ["capture_id"])

@@ -6,7 +6,7 @@ from gleanery.plans.quotes import DOCUMENT_FIELDS
 from gleanery.plans.quotes.live_market import open_live_market
 from gleanery.sources.scratch import work_folder
 from gleanery.sources.tables import LIVE_MARKET, MARKET_PAGES, QUOTE_TICKS, RUN_LOG
-from gleanery.streaming import alerts, market_pages, sessions, ticks
+from gleanery.streaming import alerts, bars, market_hours, market_pages, sessions
 
 
 def live_market_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,15 +26,15 @@ def quote_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_hours_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed ticks that were captured in market hours."""
     out = work_folder(spark, "market-hours")
-    ticks.pass_market_hours(spark, QUOTE_TICKS.path_in(data_dir), out, drain=True)
-    return ticks.read_passed_ticks(spark, out)
+    market_hours.pass_market_hours(spark, QUOTE_TICKS.path_in(data_dir), out, drain=True)
+    return market_hours.read_passed_ticks(spark, out)
 
 
 def quote_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly price bars of the streamed ticks."""
     out = work_folder(spark, "hourly-bars")
-    ticks.maintain_hourly_bars(spark, QUOTE_TICKS.path_in(data_dir), out, drain=True)
-    return ticks.read_hourly_bars(spark, out)
+    bars.maintain_hourly_bars(spark, QUOTE_TICKS.path_in(data_dir), out, drain=True)
+    return bars.read_hourly_bars(spark, out)
 
 
 def price_move_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,15 +14,14 @@ POLL_SECONDS = 10
 
 
 def run_stream(
-    rows: DataFrame, handle_batch: Callable[[DataFrame, int], None], folder: str, drain: bool, mode: str = "append"
+    rows: DataFrame, handle_batch: Callable[[DataFrame, int], None], folder: str, drain: bool
 ) -> StreamingQuery:
     """Hand each batch of ``rows`` to ``handle_batch``, resuming from the checkpoint in the job's ``folder``.
 
     With ``drain`` this returns once the files that have arrived are done. Otherwise it returns the
     running query, which looks for new files every ``POLL_SECONDS``.
     """
-    writer = rows.writeStream.foreachBatch(handle_batch).outputMode(mode)
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
+    writer = rows.writeStream.foreachBatch(handle_batch).option("checkpointLocation", f"{folder}/checkpoint")
     if not drain:
         return writer.trigger(processingTime=f"{POLL_SECONDS} seconds").start()
     query = writer.trigger(availableNow=True).start()
@@ -31,10 +30,10 @@ def run_stream(
 
 
 class Arrivals(NamedTuple):
-    """The days that a batch touches, and every row seen so far on those days, with ``is_new``."""
+    """The days that a batch touches, and those of its rows that no earlier batch has brought."""
 
     days: list[date]
-    rows: DataFrame
+    new_rows: DataFrame
 
 
 def record_arrivals(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], day: str) -> Arrivals:
@@ -43,4 +42,4 @@ def record_arrivals(batch: DataFrame, batch_id: int, path: str, keys: Sequence[s
     seen = DailyTable(batch.sparkSession, path, stamped.schema, day)
     days = seen.days_in(stamped)
     seen.append_new(stamped, keys, days)
-    return Arrivals(days, seen.read(days).withColumn("is_new", F.col("batch_id") == batch_id))
+    return Arrivals(days, seen.read(days).where(F.col("batch_id") == batch_id))

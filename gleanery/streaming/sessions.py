@@ -56,7 +56,7 @@ def track_polling_sessions(
     def update_sessions(batch: DataFrame, batch_id: int) -> None:
         if sessions.includes_batch(batch_id):
             return
-        new_runs = record_arrivals(batch, batch_id, f"{folder}/runs", ["run_id"], "day").rows.where("is_new")
+        new_runs = record_arrivals(batch, batch_id, f"{folder}/runs", ["run_id"], "day").new_rows
         sessions.publish(extend_sessions(sessions.read(), new_runs, timedelta(seconds=gap_seconds)), batch_id)
 
     return run_stream(runs, update_sessions, folder, drain)

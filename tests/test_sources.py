@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from gleanery.sources.daily import DailyTable
-from gleanery.sources.files import append_new, read_csv_inferred
+from gleanery.sources.files import append_new, read_csv_inferred, replace_csv
 from gleanery.sources.scratch import work_folder
 from gleanery.sources.snapshots import SnapshotTable
 from tests.support.compare import assert_rows
@@ -59,6 +59,13 @@ def test_csv_types_are_inferred_past_missing_values(spark, tmp_path):
     assert_rows(rows, [(1, None, "1d", None), (None, 2.5, 'x "y"', None)])
 
 
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ValueError, match="refusing to replace"):
+            replace_csv(spark.range(1), str(path))
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     assert work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -9,7 +9,7 @@ from gleanery.plans.quotes import DOCUMENT_FIELDS
 from gleanery.plans.quotes.live_market import open_live_market
 from gleanery.sources.job_log import read_job_log
 from gleanery.sources.tables import LIVE_MARKET, MARKET_PAGES, QUOTE_TICKS, RUN_LOG
-from gleanery.streaming import alerts, market_pages, queries, runner, sessions, sql, ticks
+from gleanery.streaming import alerts, bars, market_hours, market_pages, queries, runner, sessions, sql
 from tests.support.awkward import AWKWARD_ROWS, at, capture, market_html, quote, tick
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.datasets import write_rows
@@ -78,13 +78,15 @@ def test_archive_survives_bad_delivery(spark, awkward, deliver_badly):
 
 
 def test_market_hours_survive_bad_delivery(spark, awkward, deliver_badly):
-    folder = deliver_badly(ticks, QUOTE_TICKS, partial(ticks.pass_market_hours, spark))
-    assert_matches_sql(ticks.read_passed_ticks(spark, folder), awkward, sql.MARKET_HOUR_TICKS)
+    folder = deliver_badly(market_hours, QUOTE_TICKS, partial(market_hours.pass_market_hours, spark))
+    assert_matches_sql(market_hours.read_passed_ticks(spark, folder), awkward, sql.MARKET_HOUR_TICKS)
 
 
 def test_hourly_bars_survive_bad_delivery(spark, awkward, deliver_badly):
-    folder = deliver_badly(ticks, QUOTE_TICKS, partial(ticks.maintain_hourly_bars, spark))
-    assert_matches_sql(ticks.read_hourly_bars(spark, folder), awkward, sql.HOURLY_BARS)
+    folder = deliver_badly(bars, QUOTE_TICKS, partial(bars.maintain_hourly_bars, spark))
+    assert_matches_sql(bars.read_hourly_bars(spark, folder), awkward, sql.HOURLY_BARS)
+    published = spark.read.parquet(f"{folder}/bars").drop("batch_id")
+    assert published.count() == published.distinct().count()
 
 
 def test_alerts_survive_bad_delivery(spark, awkward, deliver_badly):
