@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from gleanery.sources.scratch import LoopState
 
-# Each pass multiplies the distance covered by this factor, at the price of one join less than it.
-_GROWTH = 4
+# A pass takes this many jumps, each a join, and so covers one more than this many times the distance.
+_JUMPS_PER_PASS = 5
 
 
 def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -20,25 +20,29 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     the known nodes along the current jumps, and lengthens the jumps by moving them along themselves.
     """
     state = LoopState("chains")
-    reached = starts.selectExpr("origin", "node", "0 AS hops")
-    jumps = links.where("successor IS NOT NULL").select("node", "successor")
-    span = 1
+    # One table holds the nodes within ``span`` hops and, with null hops, the jumps of exactly that length.
+    jumps = links.where("successor IS NOT NULL").selectExpr("node AS origin", "successor AS node", "int(NULL) AS hops")
+    table, span = starts.selectExpr("origin", "node", "0 AS hops").union(jumps), 1
     while True:
-        moved = reached
-        longer = jumps.selectExpr("node AS origin", "successor AS node", "CAST(NULL AS int) AS hops")
-        for _ in range(_GROWTH - 1):
-            moved = _jump(moved, jumps, span)
-            reached = reached.union(moved)
-            longer = _jump(longer, jumps, span)
-        span *= _GROWTH
-        nearest = reached.groupBy("origin", "node").agg(F.expr("min(hops) AS hops"))
-        stored, farthest = state.advance(nearest.union(longer), F.max("hops"))
-        reached = stored.where("hops IS NOT NULL")
+        table, farthest = state.advance(_jump_ahead(table, jumps, span), F.max("hops"))
+        jumps, span = table.where("hops IS NULL"), span * (_JUMPS_PER_PASS + 1)
         if farthest is None or farthest < span - 1:
-            return reached
-        jumps = stored.where("hops IS NULL").selectExpr("origin AS node", "node AS successor")
-
-
-def _jump(rows: DataFrame, jumps: DataFrame, span: int) -> DataFrame:
-    """Both sides are shuffled afresh, so adaptive execution splits a node at which many chains meet."""
-    return rows.join(jumps, "node").selectExpr("origin", "successor AS node", f"hops + {span} AS hops")
+            return table.where("hops IS NOT NULL")
+
+
+def _jump_ahead(table: DataFrame, jumps: DataFrame, span: int) -> DataFrame:
+    """Both sides of each join are shuffled afresh, so Spark can split a node at which many chains meet."""
+    landings = jumps.selectExpr("origin AS node", "node AS landing")
+    walks = table.withColumn("trail", F.array("node"))
+    for _ in range(_JUMPS_PER_PASS):
+        # A walk that has ended waits at its last node, as a null key would send all of them to one task.
+        walks = walks.join(landings, "node", "left").selectExpr(
+            "origin", "hops", "coalesce(landing, node) AS node", "trail || array(landing) AS trail"
+        )
+    visits = walks.selectExpr("origin", "hops", "posexplode(trail) AS (n_jumps, node)")
+    return (
+        visits.where(f"node IS NOT NULL AND (hops IS NOT NULL OR n_jumps = {_JUMPS_PER_PASS})")
+        .groupBy("origin", "node", F.expr("hops IS NULL AS is_jump"))
+        .agg(F.expr(f"min(hops + n_jumps * {span}) AS hops"))
+        .drop("is_jump")
+    )

@@ -26,15 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contract(table: DataFrame, seed: int) -> DataFrame:
-    edges = table.where("is_edge")
-    lower_end = f"least(struct(xxhash64({seed}, a) AS draw, a AS node), struct(xxhash64({seed}, b) AS draw, b AS node))"
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS lower_end")
-    moves = ends.groupBy("node").agg(F.expr("min(lower_end).node AS leader"))
-
-    def moved(rows: DataFrame, end: str) -> DataFrame:
-        # Joining on a struct makes Spark shuffle both sides afresh, which lets it split the rows of a hub.
-        on_end = F.struct(F.col(end).alias("node")) == F.struct("node")
-        return rows.join(moves, on_end, "left").withColumn(end, F.coalesce("leader", end)).drop("node", "leader")
-
-    new_edges = moved(moved(edges, "a"), "b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "is_edge")
-    return new_edges.union(moved(table.where("NOT is_edge"), "b"))
+    draws = (f"struct(xxhash64({seed}, {end}) AS draw, {end} AS node)" for end in "ab")
+    ends = table.where("is_edge").selectExpr("explode(array(a, b)) AS node", f"least({', '.join(draws)}) AS lower_end")
+    # Grouping by a struct makes the joins shuffle both their sides afresh, which lets Spark split a hub.
+    leaders = ends.groupBy(F.expr("struct(node) AS mover")).agg(F.expr("min(lower_end).node AS leader"))
+    for end in "ab":
+        table = table.join(leaders.selectExpr(f"mover.node AS {end}", f"leader AS new_{end}"), end, "left")
+    return table.selectExpr(
+        "if(is_edge, least(new_a, new_b), a) AS a",
+        "if(is_edge, greatest(new_a, new_b), coalesce(new_b, b)) AS b",
+        "is_edge",
+    )

@@ -38,9 +38,15 @@ class Export(NamedTuple):
 
 
 def read_directory(web_pages: DataFrame) -> DataFrame:
-    """The ``names``, ``hrefs`` and ``domain`` of every current page, parsed once and stored."""
-    pages = current_pages(web_pages, _DIRECTORY_PAGE)
-    return materialize(pages.select("url", "page_kind", "facet_no", "content.*"), "directory")
+    """The company ``names``, link ``targets`` and ``domain_name`` of every current page, parsed once and stored."""
+    pages = current_pages(
+        web_pages,
+        _DIRECTORY_PAGE,
+        names=F.transform("content.names", shown_text),
+        targets=F.transform("content.hrefs", lambda href: resolve_url("url", href)),
+        domain_name=shown_text("content.domain"),
+    )
+    return materialize(pages, "directory")
 
 
 def scan_facets(directory: DataFrame) -> DataFrame:
@@ -49,23 +55,19 @@ def scan_facets(directory: DataFrame) -> DataFrame:
         "url AS listing_url",
         "facet_no",
         "bigint(size(names)) AS n_names",
-        "bigint(size(hrefs)) AS n_links",
-        "size(names) = size(hrefs) AS is_paired",
+        "bigint(size(targets)) AS n_links",
+        "size(names) = size(targets) AS is_paired",
         "names",
-        "hrefs",
+        "targets",
     )
 
 
 def listed_companies(listings: DataFrame, directory: DataFrame) -> DataFrame:
     """One row per link of a listing, with the name at the same position and the linked page's domain."""
-    links = listings.selectExpr("*", "posexplode(hrefs) AS (pos, href)").select(
-        "listing_url",
-        "facet_no",
-        "pos",
-        shown_text(F.get("names", "pos")).alias("company_name"),
-        resolve_url("listing_url", "href").alias("url"),
+    links = listings.selectExpr("*", "posexplode(targets) AS (pos, url)").selectExpr(
+        "listing_url", "facet_no", "pos", "get(names, pos) AS company_name", "url"
     )
-    details = directory.select("url", shown_text("domain").alias("domain_name"), F.expr("true AS has_page"))
+    details = directory.selectExpr("url", "domain_name", "true AS has_page")
     # A featured company is linked from a large share of all listings.
     return salted_join(links, details, ["url"], spread_by=["listing_url", "pos"], how="left").drop("url")
 
@@ -80,7 +82,7 @@ def pairing_audit(web_pages: DataFrame) -> DataFrame:
         .groupBy("listing_url")
         .agg(F.expr("count_if(has_page IS NULL) AS n_no_page"), F.expr("count(has_page) AS n_no_domain"))
     )
-    audit = listings.drop("names", "hrefs").join(dead_ends, "listing_url", "left")
+    audit = listings.drop("names", "targets").join(dead_ends, "listing_url", "left")
     return audit.fillna({"n_no_page": 0, "n_no_domain": 0})
 
 

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.clock import utc_now
@@ -11,7 +11,6 @@ from gleanery.functions.numbers import first_integer, grouped_long, long_without
 from gleanery.functions.text import nth_line, strip_whitespace
 from gleanery.functions.urls import resolve_url
 from gleanery.operators.chains import follow_chains
-from gleanery.operators.columns import with_computed
 from gleanery.plans.movies import MOVIE_FIELDS
 from gleanery.plans.web.links import IS_MOVIE_LIST, NEXT_LINK
 from gleanery.plans.web.store import current_pages
@@ -40,25 +39,29 @@ COLLECTION_SCHEMA = f"{MOVIES.schema}, url string, card_no int"
 
 
 def listing_pages(web_pages: DataFrame) -> DataFrame:
-    """The current movie listings with their untyped ``cards`` and their ``next_url``."""
-    pages = current_pages(web_pages, record(cards=CARDS, next_href=NEXT_LINK), IS_MOVIE_LIST)
-    return pages.select("url", "is_start", "content.cards", resolve_url("url", "content.next_href").alias("next_url"))
+    """The current movie listings with their typed ``cards`` and their ``next_url``."""
+    columns = {"cards": F.transform("content.cards", _typed_card), "next_url": resolve_url("url", "content.next_href")}
+    pages = current_pages(web_pages, record(cards=CARDS, next_href=NEXT_LINK), IS_MOVIE_LIST, **columns)
+    return pages.select("url", "is_start", *columns)
+
+
+def _typed_card(card: Column) -> Column:
+    return F.struct(
+        long_without_literal(card["rank"], ".").alias("list_rank"),
+        card["name"].alias("movie_name"),
+        first_integer(card["year"]).alias("release_year"),
+        long_without_literal(card["runtime"], " min").alias("duration_in_min"),
+        strip_whitespace(card["genre"]).alias("genre"),
+        card["rating"].alias("rating"),
+        grouped_long(nth_line(card["votes"], 2)).alias("vote_count"),
+    )
 
 
 def movie_records(listings: DataFrame) -> DataFrame:
-    """One typed record per card. ``error`` names its first unreadable field; the others are still given."""
-    fields = {
-        "list_rank": long_without_literal("card.rank", "."),
-        "movie_name": F.col("card.name"),
-        "release_year": first_integer("card.year"),
-        "duration_in_min": long_without_literal("card.runtime", " min"),
-        "genre": strip_whitespace("card.genre"),
-        "rating": F.col("card.rating"),
-        "vote_count": grouped_long(nth_line("card.votes", 2)),
-    }
-    error = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in MOVIE_FIELDS)
+    """One record per card. ``error`` names its first unreadable field; the others are still given."""
+    error = " ".join(f"WHEN card.{name} IS NULL THEN '{name}'" for name in MOVIE_FIELDS)
     cards = listings.selectExpr("url", "posexplode(cards) AS (card_no, card)")
-    return with_computed(cards, fields).selectExpr("url", "card_no", *MOVIE_FIELDS, f"CASE {error} END AS error")
+    return cards.selectExpr("url", "card_no", "card.*", f"CASE {error} END AS error")
 
 
 def reachable_listings(listings: DataFrame) -> DataFrame:

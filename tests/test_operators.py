@@ -102,7 +102,7 @@ def test_delete_keeps_rows_whose_condition_is_unknown(spark):
     assert_rows(keyed.delete_where(rows, F.col("n") == 1), [(2,), (None,)])
 
 
-@pytest.mark.parametrize("length", [3, 4, 5, 16, 300])
+@pytest.mark.parametrize("length", [3, 4, 5, 6, 7, 16, 36, 300])
 def test_chains_of_any_length_that_merge_and_loop(spark, length):
     draw = random.Random(length)
     successors = {node: node + 1 for node in range(length - 1)}
