@@ -20,10 +20,10 @@ _MARKUP = re.compile(
     r"""<(?:
         (?P<tag> (?=[Ss]) (?P<code>(?i:script|style)) (?=[\s/>]) | /?+[A-Za-z][^\s/>]*+ )
         (?P<attributes> [^>=]*+ (?: =\s*+ (?:"[^"]*+"|'[^']*+')?+ [^>=]*+ )*+ ) >?+
-        (?: (?<!/>) (?(code) .*? (?=</(?i:(?P=code))[\s>]|\Z)    # code is neither markup nor text
-                           | (?P<leaf>[^<]*+) </(?P=tag)> ) )?+  # an element of plain text is taken whole
-      | !--.*?(?:--\s*>|\Z)                                      # a comment
-      | [!?/][^>]*+>?                                            # a doctype or the like
+        (?: (?<!/>) (?(code) .*? (?=</(?i:(?P=code))[\s>]|\Z)         # code is neither markup nor text
+                           | (?P<leaf>[^<]*+) </(?!/)(?P=tag)> ) )?+  # an element of plain text is taken whole
+      | !--.*?(?:--\s*>|\Z)                                           # a comment
+      | [!?/][^>]*+>?                                                 # a doctype or the like
     )""",
     re.DOTALL | re.VERBOSE | re.ASCII,
 )
@@ -49,15 +49,20 @@ class Page:
     """The elements of a page. An unclosed element ends with its parent; a stray end tag is ignored."""
 
     def __init__(self, html: str):
+        # Each piece of markup gives five entries: the text before it, and its four groups.
         pieces = _MARKUP.split(html)
         tags, self._attributes, self._leaves = pieces[1::5], pieces[3::5], pieces[4::5]
         self._texts = pieces[0::5]
+        # Where each element ends. The extra last entry is that of the whole page.
         self._ends = ends = [*range(len(tags)), len(tags)]
         self._by_tag = by_tag = defaultdict(list)
         open_tags, open_elements = [], []
         for position, (tag, leaf) in enumerate(zip(tags, self._leaves)):
             if leaf is not None:
-                by_tag[tag.lower()].append(position)
+                tag = tag.lower()
+                by_tag[tag].append(position)
+                if tag in _VOID_TAGS:
+                    self._leaves[position], self._texts[position + 1] = "", leaf + self._texts[position + 1]
             elif tag is None:
                 continue
             elif tag[0] != "/":
@@ -92,14 +97,22 @@ class Page:
     def text(self, element: int) -> str:
         """All text inside the element, with entities decoded and white space kept."""
         if (leaf := self._leaves[element]) is not None:
-            return unescape(leaf)
+            return _decoded(leaf)
         start, end = element + 1, self._ends[element]
         pieces = chain.from_iterable(zip_longest(self._texts[start : end + 1], self._leaves[start:end]))
-        return "".join(map(unescape, filter(None, pieces)))
+        return "".join(map(_decoded, filter(None, pieces)))
 
     def attribute(self, element: int, name: str) -> str | None:
         """The attribute's value with entities decoded, or None if the element lacks it."""
         for written_name, *value in _ATTRIBUTE.findall(self._attributes[element]):
             if written_name.lower() == name:
-                return unescape("".join(value))
+                return _decoded("".join(value))
         return None
+
+
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text) if "&" in text else text
+    except ValueError:
+        # Python refuses a character number with thousands of digits, and one page must not fail a job.
+        return text

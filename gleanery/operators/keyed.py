@@ -110,10 +110,3 @@ def primary_key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold a null or occur more than once, with their number of rows as ``n_rows``."""
     counts = rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"))
     return counts.where(" OR ".join(["n_rows > 1", *(f"{key} IS NULL" for key in keys)]))
-
-
-def require_primary_key(rows: DataFrame, keys: Sequence[str]) -> None:
-    """Raise ``ValueError`` unless the key columns are filled and together unique."""
-    violation = primary_key_violations(rows, keys).first()
-    if violation:
-        raise ValueError(f"({', '.join(keys)}) is no primary key, as shown by {violation.asDict()}")

@@ -36,7 +36,7 @@ def documents_from_json(commands: DataFrame) -> DataFrame:
     """One row per object of a payload, with the ``doc_id`` it claims; a null one if its ``_id`` is no string.
 
     A payload that is not one object, or for insert-many a non-empty array of objects, gives a single
-    row with a null ``doc_pos``.
+    row with a null ``doc_pos``. An object's text is written anew, with its fields sorted by name.
     """
     objects = """if(insert_many,
         try_variant_get(parsed, '$', 'array<map<string, variant>>'),

@@ -66,21 +66,28 @@ def run_price_history_etl(
         raise ValueError(f"task must be collect, clean or both, not {task!r}")
     require_apart(spark, pages_path, staging_path, output_path, rejects_path)
     if task != "clean":
-        with cached(token_rows(scan_page_range(HISTORY_PAGES.read(spark, pages_path), page_limit))) as rows:
-            replace_parquet(short_rows(rows), f"{rejects_path}/collect")
-            raw = raw_price_rows(rows, first_date).select(*_HEADING_OF)
-            _log.info("Collected %d rows", replace_csv(raw.toDF(*_HEADING_OF.values()), staging_path))
+        pages = scan_page_range(HISTORY_PAGES.read(spark, pages_path), page_limit)
+        _collect_task(pages, staging_path, f"{rejects_path}/collect", first_date)
     if task == "collect":
         return None
-
     staged = _read_price_csv(spark, staging_path, dict.fromkeys(_HEADING_OF, "string"))
+    return _clean_task(staged.distinct() if dedupe else staged, output_path, f"{rejects_path}/clean", keep_date)
+
+
+def _collect_task(pages: DataFrame, staging_path: str, rejects_path: str, first_date: date) -> None:
+    with cached(token_rows(pages)) as rows:
+        n_short = replace_parquet(short_rows(rows), rejects_path)
+        raw = raw_price_rows(rows, first_date).select(*_HEADING_OF)
+        n_collected = replace_csv(raw.toDF(*_HEADING_OF.values()), staging_path)
+    _log.info("Collected %d rows; %d short ones were rejected", n_collected, n_short)
+
 
+def _clean_task(staged: DataFrame, output_path: str, rejects_path: str, keep_date: bool) -> CleaningReport:
     def save(clean: DataFrame) -> int:
         clean = clean if keep_date else clean.drop("trade_date")
         return replace_csv(clean.toDF(*map(_HEADING_OF.get, clean.columns)), output_path)
 
-    judged = judge_rows(staged.distinct() if dedupe else staged, date_first=True)
-    return _sort_out(judged, save, f"{rejects_path}/clean")
+    return _sort_out(judge_rows(staged, date_first=True), save, rejects_path)
 
 
 def read_clean_features(spark: SparkSession, output_path: str, keep_date: bool = False) -> DataFrame:

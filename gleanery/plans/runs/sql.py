@@ -4,12 +4,16 @@ from gleanery.sources.job_log import LOG_LINE_PREFIX
 
 RUNS_WITH_SUCCESSES = """
 SELECT dt, dag_id FROM dag_runs
-UNION SELECT dt, dag_id FROM run_log WHERE outcome = 'success' AND dt IS NOT NULL AND dag_id IS NOT NULL
+UNION ALL
+SELECT DISTINCT dt, dag_id FROM run_log ANTI JOIN dag_runs USING (dt, dag_id)
+WHERE outcome = 'success' AND dt IS NOT NULL AND dag_id IS NOT NULL
 """
 
 RUNS_WITHOUT_ONE_POLL = "SELECT dt, dag_id FROM dag_runs WHERE NOT (dt = DATE '2024-01-15' AND dag_id = 'market_poll')"
 
-RUNS_WITHOUT_FAILURES = "SELECT dt, dag_id FROM dag_runs EXCEPT SELECT dt, dag_id FROM run_log WHERE outcome = 'failed'"
+RUNS_WITHOUT_FAILURES = """
+SELECT dt, dag_id FROM dag_runs ANTI JOIN (SELECT * FROM run_log WHERE outcome = 'failed') USING (dt, dag_id)
+"""
 
 KEY_VIOLATIONS = """
 SELECT * FROM (

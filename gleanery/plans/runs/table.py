@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.keyed import delete_keys, delete_where, new_keys, require_primary_key
+from gleanery.operators.keyed import delete_keys, delete_where, new_keys, primary_key_violations
 from gleanery.plans.runs import RUN_KEY
 from gleanery.sources.snapshots import SnapshotTable
 from gleanery.sources.tables import DAG_RUNS, RUN_LOG
@@ -30,13 +30,20 @@ def record_successful_runs(spark: SparkSession, table_path: str, log_path: str,
     return table.publish(runs.union(new_keys(succeeded, runs, RUN_KEY))) - runs.count()
 
 
-def delete_run(spark: SparkSession, table_path: str, run_date: date, job: str, seed_path: str | None = None) -> int:
+def delete_run(
+    spark: SparkSession, table_path: str, run_date: date, job: str, seed_path: str | None = None, strict: bool = False
+) -> int:
     """Create the run table if absent, check its key, and delete the row of one job and day.
 
-    Returns the number of rows deleted.
+    Returns the number of rows deleted. A null or repeated key can only have come with a seed, and
+    deleting may be its repair, so it is logged as a warning; ``strict`` makes it an error.
     """
     table = open_run_table(spark, table_path, seed_path)
-    require_primary_key(table.read(), RUN_KEY)
+    if n_violations := primary_key_violations(table.read(), RUN_KEY).count():
+        problem = f"{n_violations} keys of the run table are null or repeated"
+        if strict:
+            raise ValueError(problem)
+        _log.warning(problem)
     return _store_deletion(table, lambda runs: delete_where(runs, (runs.dt == run_date) & (runs.dag_id == job)))
 
 

@@ -6,15 +6,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gleanery.sources.files import write_counted
 
 
 def create_table_if_absent(spark: SparkSession, table: str, schema: str, location: str | None = None) -> None:
     """Create a Parquet table, at ``location`` or else in the warehouse. An existing table keeps its rows."""
-    if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, path=location, source="parquet", schema=StructType.fromDDL(schema))
+    statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema}) USING parquet"
+    spark.sql(statement + (" LOCATION :path" if location else ""), args={"name": table, "path": location})
 
 
 def append_positional(rows: DataFrame, table: str) -> int:

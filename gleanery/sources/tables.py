@@ -48,39 +48,63 @@ PRICE_FIELDS_SCHEMA = (
     "volume string, turnover string, previous_close string, price_change string, percent_change string"
 )
 
+# Typed quotes, one per line of a polled watch list. Rows that agree in capture_id and row_no are copies.
 QUOTE_TICKS = Table(
     "quote_ticks",
     "capture_id bigint, row_no int, captured_at timestamp_ntz, received_at timestamp_ntz, symbol string, "
     + QUOTE_NUMBERS_SCHEMA,
 )
+
+# Captured watch-list pages. Rows that agree in capture_id are copies.
 MARKET_PAGES = Table(
     "market_pages",
     "capture_id bigint, url string, captured_at timestamp_ntz, received_at timestamp_ntz, http_status int, "
     "html string",
 )
+
+# Quote CSV files that other scrapers have delivered, one whole file per row.
 QUOTE_FILES = Table("quote_files", "file_id bigint, staged_at timestamp_ntz, csv_text string")
+
+# An export of the current-quote collection in storage order. A symbol may repeat or be null.
 LIVE_MARKET = Table("live_market", f"doc_no bigint, symbol string, {QUOTE_NUMBERS_SCHEMA}, sector string, note string")
+
+# Captured pages of each symbol's daily price table, retries included.
 HISTORY_PAGES = Table(
-    "history_pages",
-    "page_id bigint, symbol string, page_no int, captured_at timestamp_ntz, html string",
+    "history_pages", "page_id bigint, symbol string, page_no int, captured_at timestamp_ntz, html string"
 )
+
+# Daily price rows as an earlier crawl staged them: as text, with later rows correcting earlier ones.
 PRICE_ROWS = Table("price_rows", f"row_id bigint, symbol string, {PRICE_FIELDS_SCHEMA}")
+
+# The crawler's page store, one row per fetch. A page's kind is movie_list, facet or company.
 WEB_PAGES = Table(
     "web_pages",
     "page_id bigint, url string, page_kind string, facet_no int, is_start boolean, fetched_at timestamp_ntz, "
     "http_status int, html string",
 )
+
+# Web pages of any kind.
 PAGES = Table("pages", "page_id bigint, url string, html string")
+
+# The movie collection, to which each load has appended a whole list again.
 MOVIES = Table(
     "movies", f"movie_id bigint, load_id bigint, list_name string, loaded_at timestamp_ntz, {MOVIE_FIELDS_SCHEMA}"
 )
+
+# All schemaless collections in storage order. doc_json holds a document's fields other than its id.
 DOC_STORE = Table("doc_store", "doc_no bigint, db_name string, coll_name string, doc_id string, doc_json string")
+
+# Insert commands that have not been applied to the document store yet.
 DOC_INSERTS = Table(
     "doc_inserts",
     "command_id bigint, issued_at timestamp_ntz, db_name string, coll_name string, insert_many boolean, "
     "payload string",
 )
+
+# The run table, keyed by day and job.
 DAG_RUNS = Table("dag_runs", "dt date, dag_id string")
+
+# The scheduler's record of job runs. Rows that agree in run_id are copies.
 RUN_LOG = Table(
     "run_log", "run_id bigint, dag_id string, dt date, started_at timestamp_ntz, outcome string, log_line string"
 )

@@ -307,7 +307,7 @@ def _doc_inserts() -> list[tuple]:
 
 def _dag_runs() -> list[tuple]:
     jobs = ["market_poll", "Market_poll", "market_poll ", "o'x"]
-    return [(date(2024, 1, day), job) for day in (7, 15) for job in jobs]
+    return [(date(2024, 1, day), job) for day in (7, 7, 15) for job in jobs]
 
 
 def _run_log() -> list[tuple]:

@@ -153,7 +153,7 @@ def test_json_paths_lead_through_arrays(spark):
 MARKUP = [
     *("<div>", "</div>", "<P class='a b'>", "</p >", '<b CLASS="a" title="x > y">', "</b>", "<a class=b href=/x/>"),
     *("</a>", "<br>", "<img class=a alt='<b>'/>", "<div/>", "<p class='&#97;' hidden>"),
-    *("<!-- <div> -->", "<!doctype x>", "<b>&lt;</b>", "</br>", "<script/>"),
+    *("<!-- <div> -->", "<!doctype x>", "<b>&lt;</b>", "</br>", "<script/>", "<//div>"),
     *("<script>'</div><b>'</script>", "<STYLE media=x>p>b{}</STYLE>", "text ", "&amp;", "&nbsp;", "1 < 2", "\n"),
 ]
 
@@ -170,3 +170,10 @@ def test_pages_agree_with_the_standard_html_parser(html):
     for selector, expected in searches:
         found = [(page.text(at), page.attribute(at, "href")) for at in page.find(selector, WHOLE_PAGE)]
         assert found == [(element.text, element.attributes.get("href")) for element in expected]
+
+
+@pytest.mark.parametrize("piece", ["<b>", "<a x='", "<!--", "<script>", "</i>", "<", "9"])
+def test_hostile_pages_are_read_to_their_end(piece):
+    # Made-up pages that would stall or crash a careless reader.
+    page = Page("<h1>top</h1>&#" + piece * 200_000)
+    assert page.text(WHOLE_PAGE).startswith("top")
