@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gleanery.functions import ColumnOrName, as_column
+from gleanery.functions.text import first_match
 
 # The market is in Kathmandu and trades Sunday to Thursday, in the hours 11 to 15 of its own clock.
 # Scheduled captures are taken at minute 5 of each of those hours.
@@ -38,7 +39,7 @@ def utc_now() -> Column:
 
 def parse_date(text: ColumnOrName) -> Column:
     """A real day written exactly as yyyy-MM-dd, else null."""
-    return F.regexp_extract(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0).try_cast("date")
+    return first_match(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z").try_cast("date")
 
 
 def local_time(instant: ColumnOrName) -> Column:

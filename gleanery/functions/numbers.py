@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gleanery.functions import ColumnOrName, as_column
+from gleanery.functions.text import first_match
 
 _PADDING = r"\p{IsWhite_Space}*+"
 _NUMBER = rf"\A{_PADDING}([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+){_PADDING}\z"
@@ -25,7 +26,7 @@ def finite(number: ColumnOrName) -> Column:
 
 def plain_double(text: ColumnOrName) -> Column:
     """A signed, finite number such as ``-1.25``; a comma makes the text unreadable."""
-    return finite(F.regexp_extract(text, _NUMBER, 1).try_cast("double"))
+    return finite(first_match(text, _NUMBER, 1).try_cast("double"))
 
 
 def grouped_double(text: ColumnOrName) -> Column:
@@ -35,7 +36,7 @@ def grouped_double(text: ColumnOrName) -> Column:
 
 def plain_long(text: ColumnOrName) -> Column:
     """A sign and digits that fit 64 bits; ``12.0`` is unreadable."""
-    return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")
+    return first_match(text, _WHOLE_NUMBER, 1).try_cast("bigint")
 
 
 def long_without_literal(text: ColumnOrName, literal: str) -> Column:
@@ -50,12 +51,12 @@ def grouped_long(text: ColumnOrName) -> Column:
 
 def first_integer(text: ColumnOrName) -> Column:
     """The first run of digits: ``(II) (2019)`` gives 2019."""
-    return F.regexp_extract(text, "[0-9]+", 0).try_cast("bigint")
+    return first_match(text, "[0-9]+").try_cast("bigint")
 
 
 def integral_long(text: ColumnOrName) -> Column:
     """A number in any notation whose value is an integer of 64 bits: ``12``, ``12.0`` or ``1.2e1``."""
-    digits = F.regexp_extract(text, _NUMBER, 1)
+    digits = first_match(text, _NUMBER, 1)
     exact = digits.try_cast("decimal(38, 19)")
     # The decimal keeps all 64 bits; the double notices a fraction too small for the decimal.
     is_integral = (exact % 1 == 0) & (digits.try_cast("double") % 1 == 0)

@@ -33,6 +33,14 @@ def whitespace_tokens(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\P{IsWhite_Space}+"), 0)
 
 
+def first_match(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
+    """A group of the pattern's first match, or null.
+
+    ``regexp_extract`` gives empty text instead, on which a cast would raise and catch a costly error.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def nth_line(text: ColumnOrName, index: int) -> Column:
     """The line at ``index``, counted from 0, or null if the text has fewer lines."""
     return F.get(F.split(text, "\n"), index)

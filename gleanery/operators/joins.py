@@ -9,16 +9,24 @@ from gleanery.operators.partitioning import is_hot_key, shuffle_width
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    is_hot: Column | None = None,
 ) -> DataFrame:
     """Join many ``rows`` per key to one ``lookup`` row per key; ``how`` is inner or left.
 
-    The rows of a hot key are dealt out to all tasks by a hash of the ``spread_by`` columns, and only the
-    lookup rows of hot keys are copied. ``rows`` is read twice, so store it first if it is costly.
+    The rows of a hot key are dealt out to all tasks by a hash of the ``spread_by`` columns, which must
+    tell them apart, and only the lookup rows of hot keys are copied. Unless ``is_hot`` is given, finding
+    those keys reads ``rows`` once more, so store it first if it is costly.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
-    n_salts = F.when(is_hot_key(rows, keys), shuffle_width(rows)).otherwise(1)
+    if is_hot is None:
+        is_hot = is_hot_key(rows, keys)
+    n_salts = F.when(is_hot, shuffle_width(rows)).otherwise(1)
     salted_rows = rows.withColumn("salt", F.pmod(F.hash(*spread_by), n_salts))
     salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted_rows.join(salted_lookup, [*keys, "salt"], how).drop("salt")

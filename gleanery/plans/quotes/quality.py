@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.functions import clock
 from gleanery.operators.joins import salted_join
 from gleanery.operators.keyed import first_per_key, latest_per_key, pair_by_key
+from gleanery.operators.partitioning import is_hot_key
 from gleanery.operators.sequences import exact_median
 from gleanery.plans.quotes import QUOTE_FIELDS, QUOTE_NUMBERS, QUOTE_ORDER
 from gleanery.plans.quotes.ticks import TICK_KEY, priced, with_finite_prices
@@ -41,10 +42,11 @@ def outlying_ticks(ticks: DataFrame, factor: float = 2.0, min_ticks: int = 3) ->
     group, factor = ["symbol", "local_date"], float(factor)
     prices = priced(ticks).select(*TICK_KEY, "symbol", clock.local_date("captured_at").alias("local_date"), "ltp")
     wide_days = prices.groupBy(*group).agg(F.expr(f"max(ltp) > min(ltp) * {factor} AS is_wide")).where("is_wide")
-    suspects = materialize(salted_join(prices, wide_days, group, spread_by=TICK_KEY).distinct(), "suspect-ticks")
+    is_hot = is_hot_key(prices, group)
+    suspects = materialize(salted_join(prices.distinct(), wide_days, group, TICK_KEY, is_hot=is_hot), "suspect-ticks")
     price_band = F.expr("floor(200 * ln(ltp))")
     medians = exact_median(suspects, group, "ltp", price_band).where(F.col("n_rows") >= min_ticks)
-    judged = salted_join(suspects, medians, group, spread_by=TICK_KEY)
+    judged = salted_join(suspects, medians, group, TICK_KEY, is_hot=is_hot)
     outliers = judged.where(f"ltp > median * {factor} OR ltp < median / {factor}")
     return outliers.selectExpr(*TICK_KEY, *group, "ltp", "median AS median_ltp", "ltp / median AS ratio")
 

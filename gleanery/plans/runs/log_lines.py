@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import clock
+from gleanery.functions.text import first_match
 from gleanery.operators.columns import with_computed
 from gleanery.sources.job_log import LOG_LINE_PREFIX
 
@@ -22,7 +23,7 @@ def parse_log_lines(run_log: DataFrame) -> DataFrame:
     runs = run_log.where("log_line IS NOT NULL").select("run_id", "dag_id", "started_at", "log_line").distinct()
     offset_text = F.nullif(F.regexp_extract("log_line", _LOG_LINE, 2), F.lit(""))
     written = {
-        "wall_time": F.regexp_extract("log_line", _LOG_LINE, 1).try_cast("timestamp_ntz"),
+        "wall_time": first_match("log_line", _LOG_LINE, 1).try_cast("timestamp_ntz"),
         "offset": offset_text.try_cast("interval hour to minute"),
     }
     ran_at = F.col("wall_time") - F.coalesce("offset", clock.interval(clock.LOCAL_OFFSET))

@@ -26,8 +26,11 @@ class DailyTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, by default of all. The files of other days are not even listed."""
-        prefixes = tuple(f"{self._day}={day}" for day in ([""] if days is None else days))
-        folders = [f"{self._path}/{name}" for name in child_names(self._spark, self._path) if name.startswith(prefixes)]
+        if days is None:
+            folders = [self._path] if exists(self._spark, self._path) else []
+        else:
+            stored = {f"{self._day}={day}" for day in days}.intersection(child_names(self._spark, self._path))
+            folders = [f"{self._path}/{name}" for name in sorted(stored)]
         if not folders:
             return empty_table(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)

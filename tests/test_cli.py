@@ -1,12 +1,14 @@
 """The command line, end to end."""
 
 import json
+from datetime import date
 
 import pytest
 
 from gleanery import cli
 from gleanery.plans.quotes.live_market import open_live_market
 from gleanery.sources.tables import DAG_RUNS
+from tests.support.awkward import AWKWARD_ROWS
 from tests.support.compare import assert_rows
 
 
@@ -38,7 +40,7 @@ def test_delivered_csv_files_reach_the_collection(spark, tmp_path, capsys):
 
 def test_dates_and_options_are_converted(spark, awkward, tmp_path, capsys):
     cli.main(["delete-run", str(tmp_path), "2024-01-07", "o'x", "--seed-path", DAG_RUNS.path_in(awkward.path)], spark)
-    assert capsys.readouterr().out == "1\n"
+    assert int(capsys.readouterr().out) == AWKWARD_ROWS[DAG_RUNS].count((date(2024, 1, 7), "o'x")) > 0
 
 
 def test_a_query_can_be_written_out(spark, awkward, tmp_path):
