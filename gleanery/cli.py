@@ -63,7 +63,7 @@ QUERIES = {
 def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> DataFrame | None:
     """Run a ready-made query over a data folder, and show its result or write it to a new Parquet folder."""
     if name not in QUERIES:
-        raise ValueError(f"unknown query {name!r}; there are {', '.join(sorted(QUERIES))}")
+        raise ValueError(f"unknown query {name!r}; see query --help")
     result = QUERIES[name](spark, data_dir)
     return result.write.parquet(output_path) if output_path else result
 
@@ -125,13 +125,21 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
+            job.__name__.replace("_", "-"),
+            help=description.splitlines()[0],
+            description=description,
+            epilog=_list_of_queries() if job is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(run=job)
         _add_parameters(command, job)
     return parser
 
 
+def _list_of_queries() -> str:
+    return "queries:\n" + "\n".join(f"  {name:26} {inspect.getdoc(function)}" for name, function in QUERIES.items())
+
+
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         settings = _ARGUMENT_TYPES.get(parameter.annotation, {})

@@ -97,8 +97,8 @@ def read_clean_features(spark: SparkSession, output_path: str, keep_date: bool =
 
 
 def _read_price_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
-    schema = ", ".join(f"`{_HEADING_OF[name]}` {data_type}" for name, data_type in types.items())
-    return read_csv(spark, path, schema).toDF(*types).fillna({"symbol": ""})
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+    return read_csv(spark, path, schema, [_HEADING_OF[name] for name in types]).fillna({"symbol": ""})
 
 
 def collect_price_rows(

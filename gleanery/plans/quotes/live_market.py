@@ -21,6 +21,7 @@ _log = logging.getLogger(__name__)
 # and what the last load did to it.
 _QUOTE_SOURCE = ("quoted_at", "capture_id", "row_no")
 _COLLECTION_SCHEMA = f"{LIVE_MARKET.schema}, quoted_at timestamp_ntz, capture_id bigint, row_no int, action string"
+_STAGED_HEADER = (*QUOTE_CSV_HEADER, *QUOTE_ORDER)
 _STAGED_SCHEMA = f"symbol string, {QUOTE_NUMBERS_SCHEMA}, captured_at string, capture_id bigint, row_no int"
 
 
@@ -90,11 +91,11 @@ def stage_scheduled_quotes(pages: DataFrame, staging_path: str, rejects_path: st
     with cached(distinct_captures(parse_captures(scheduled))) as captures:
         n_rejected = set_rejected_captures_aside(captures, rejects_path)
         quotes = sound_quotes(captures).selectExpr(*QUOTE_FIELDS, "string(captured_at)", "capture_id", "row_no")
-        n_quotes = replace_csv(quotes.toDF(*QUOTE_CSV_HEADER, *QUOTE_ORDER), staging_path)
+        n_quotes = replace_csv(quotes.toDF(*_STAGED_HEADER), staging_path)
     _log.info("Staged %d quotes; %d captures were rejected", n_quotes, n_rejected)
 
 
 def read_staged_quotes(spark: SparkSession, staging_path: str) -> DataFrame:
     """The quotes as they were staged. A scraped symbol is never null, so an empty field is empty text."""
-    staged = read_csv(spark, staging_path, _STAGED_SCHEMA).fillna({"symbol": ""})
+    staged = read_csv(spark, staging_path, _STAGED_SCHEMA, _STAGED_HEADER).fillna({"symbol": ""})
     return staged.withColumn("captured_at", staged.captured_at.cast("timestamp_ntz"))

@@ -6,7 +6,7 @@ from itertools import permutations
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from gleanery.functions.numbers import plain_double, plain_long
 from gleanery.functions.text import null_if_missing
@@ -44,9 +44,14 @@ def replace_csv(rows: DataFrame, path: str) -> int:
     return _replace(rows, path, "csv", emptyValue="", **_RFC_4180)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV files by position, skipping their headers. A record that does not fit fails the job."""
-    return spark.read.csv(path, schema=schema, multiLine=True, mode="FAILFAST", **_RFC_4180)
+def read_csv(spark: SparkSession, path: str, schema: str, header: Sequence[str] = ()) -> DataFrame:
+    """Read CSV files by position. A record that does not fit ``schema`` fails the job.
+
+    Spark warns of a file that does not begin with ``header``, by default the names of the schema.
+    """
+    columns = StructType.fromDDL(schema)
+    written = StructType([StructField(name, column.dataType) for name, column in zip(header or columns.names, columns)])
+    return spark.read.csv(path, schema=written, multiLine=True, mode="FAILFAST", **_RFC_4180).toDF(*columns.names)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

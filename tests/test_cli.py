@@ -19,6 +19,13 @@ def test_every_command_explains_itself(job, capsys):
     assert job.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    listing = capsys.readouterr().out
+    assert all(name in listing and function.__doc__ in listing for name, function in cli.QUERIES.items())
+
+
 def test_inserted_documents_can_be_found(spark, tmp_path, capsys):
     store, found = str(tmp_path / "store"), tmp_path / "found"
     cli.main(["insert-payload", store, "db", "films", '[{"rank": 1}, {"_id": "b", "rank": 2}]', "--insert-many"], spark)

@@ -12,10 +12,13 @@ from gleanery.plans.prices import FEATURES, models
 from gleanery.plans.prices import queries as prices
 from gleanery.plans.prices import sql as prices_sql
 from gleanery.plans.prices.series import price_days
-from gleanery.sources.tables import PRICE_ROWS
+from gleanery.sources.tables import MOVIES, PRICE_ROWS
+from tests.support.awkward import at, price
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.datasets import Dataset
 
 HELD_OUT = f"({prices_sql.NEXT_CLOSE_EXAMPLES}) WHERE NOT is_training"
+MODELS = [prices.next_close_forecast, prices.price_direction_model, prices.symbol_clusters, movies.movie_rating_model]
 
 
 def rms(errors) -> float:
@@ -84,9 +87,17 @@ def test_rating_estimates_beat_the_mean(spark, data):
         assert rms(scored.predicted_score - scored.score) <= 0.8 * rms(mean_score - scored.score)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [prices.next_close_forecast, prices.price_direction_model, prices.symbol_clusters, movies.movie_rating_model],
-)
+@pytest.mark.parametrize("query", MODELS)
+def test_models_cope_with_next_to_nothing_to_learn_from(spark, tmp_path, query):
+    days = [price(f"2024-01-{day}") for day in range(13, 24)]
+    rising = [price(f"2024-01-{day}", str(day), volume="5") for day in range(13, 24)]
+    rows = [("A", *day) for day in days] + [("B", *day) for day in rising]
+    films = [(year, 1, "top", at(), 1, "Film", year, None, None, "7", None) for year in (2000, 2001)]
+    data = Dataset.of(tmp_path, {PRICE_ROWS: [(row_id, *row) for row_id, row in enumerate(rows)], MOVIES: films})
+    predictions = [row[-1] for row in query(spark, data.path).collect()]
+    assert predictions and np.isfinite(predictions).all()
+
+
+@pytest.mark.parametrize("query", MODELS)
 def test_the_same_input_gives_the_same_predictions(spark, sample, query):
     assert rows_of(query(spark, sample.path)) == rows_of(query(spark, sample.path))

@@ -1,6 +1,8 @@
 """Snapshot tables, repeatable writes and scratch space."""
 
+import tempfile
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -70,6 +72,15 @@ def test_work_folders_lie_in_the_shared_folder(spark):
     assert work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_local_session_gets_one_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    first, second = (Path(work_folder(SimpleNamespace(sparkContext=context, conf={}), "x")) for _ in range(2))
+    assert first != second
+    assert [first.parent] == [second.parent] == list(tmp_path.iterdir())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
