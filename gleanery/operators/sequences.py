@@ -4,7 +4,7 @@ A plain window sends all rows of a key to one task. Here a key's rows are first
 their order, for instance by the hour. Windows run within each slice, and a second window over one
 summary row per slice supplies what crosses the borders. Results are exact for any slicing.
 
-``slice_no`` is an expression that is never null and never decreases along ``order``.
+``slice_no`` is an integer expression that never decreases along ``order``. Keys and order are never null.
 """
 
 from collections.abc import Sequence
@@ -76,11 +76,11 @@ def value_runs(
     opens_run = ~F.col("value").eqNullSafe(F.lag("value").over(across))
     borders = pieces.where(is_border).withColumns(
         {
-            "runs_on": F.when(F.col("piece_no") == 0, opens_run.cast("int")).otherwise(F.col("piece_no")),
+            "runs_since_previous": F.when(F.col("piece_no") == 0, opens_run.cast("int")).otherwise(F.col("piece_no")),
             "next_starts_at": F.coalesce("next_starts_at", F.lead("starts_at").over(across)),
         }
     )
-    borders = borders.withColumn("run_no", F.sum("runs_on").over(across))
+    borders = borders.withColumn("run_no", F.sum("runs_since_previous").over(across))
     stitched = borders.groupBy(*keys, "run_no", "value").agg(
         F.expr("sum(n_rows) AS n_rows"),
         F.expr("min(starts_at) AS starts_at"),

@@ -153,6 +153,7 @@ def merge_price_history(
 
     A new table starts from the staged price rows at ``seed_path``. Returns the number of days stored.
     """
+    require_apart(spark, pages_path, table_path, rejects_path, seed_path)
     table = open_daily_prices(spark, table_path)
     if seed_path and not table.exists():
         stored = price_days(PRICE_ROWS.read(spark, seed_path), *FEATURES)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from gleanery.plans.quotes import QUOTE_CSV_HEADER, QUOTE_FIELDS, QUOTE_NUMBERS
 from gleanery.plans.quotes.pages import distinct_captures, parse_captures, set_rejected_captures_aside, sound_quotes
 from gleanery.sources.catalog import append_positional, create_table_if_absent
-from gleanery.sources.files import read_csv, replace_csv
+from gleanery.sources.files import read_csv, replace_csv, require_apart
 from gleanery.sources.scratch import cached
 from gleanery.sources.tables import MARKET_PAGES
 
@@ -24,6 +24,7 @@ def load_quote_history(
 
     Returns the number of rows inserted. The table has no key, so loading pages again appends them again.
     """
+    require_apart(spark, pages_path, staging_path, rejects_path, location)
     with cached(distinct_captures(parse_captures(MARKET_PAGES.read(spark, pages_path)))) as captures:
         n_rejected = set_rejected_captures_aside(captures, rejects_path)
         replace_csv(sound_quotes(captures).select(*QUOTE_FIELDS).toDF(*QUOTE_CSV_HEADER), staging_path)

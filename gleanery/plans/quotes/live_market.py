@@ -9,7 +9,7 @@ from gleanery.operators.keyed import latest_per_key, upsert_by_key
 from gleanery.plans.quotes import QUOTE_CSV_HEADER, QUOTE_FIELDS, QUOTE_ORDER
 from gleanery.plans.quotes.pages import distinct_captures, parse_captures, set_rejected_captures_aside, sound_quotes
 from gleanery.plans.quotes.ticks import with_finite_prices
-from gleanery.sources.files import read_csv, replace_csv
+from gleanery.sources.files import read_csv, replace_csv, require_apart
 from gleanery.sources.job_log import log_run
 from gleanery.sources.scratch import cached
 from gleanery.sources.snapshots import SnapshotTable
@@ -74,6 +74,7 @@ def refresh_on_schedule(
     """Stage the hourly trading-day captures as CSV, then upsert them; ``task`` is scrape, load or both."""
     if task not in ("scrape", "load", "both"):
         raise ValueError(f"task must be scrape, load or both, not {task!r}")
+    require_apart(spark, pages_path, staging_path, collection_path, log_path, rejects_path)
     if task != "load":
         stage_scheduled_quotes(MARKET_PAGES.read(spark, pages_path), staging_path, rejects_path)
     if task != "scrape":

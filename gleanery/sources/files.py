@@ -32,9 +32,9 @@ def collection_path(root: str, database: str, collection: str) -> str:
     return f"{root.rstrip('/')}/{database}/{collection}"
 
 
-def require_apart(spark: SparkSession, *paths: str) -> None:
+def require_apart(spark: SparkSession, *paths: str | None) -> None:
     """Raise ``ValueError`` if one path is or holds another, as replacing it would then destroy the other."""
-    for outer, inner in permutations([full_path(spark, path).rstrip("/") for path in paths], 2):
+    for outer, inner in permutations([full_path(spark, path).rstrip("/") for path in paths if path], 2):
         if f"{inner}/".startswith(f"{outer}/"):
             raise ValueError(f"{inner} must lie outside {outer}")
 

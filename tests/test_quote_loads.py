@@ -158,6 +158,11 @@ def test_the_load_task_needs_only_the_staged_files_and_logs_only_success(spark,
     assert_rows(parse_log_lines(log).select("is_valid", "has_offset", "took_micros"), [(True, True, 0)])
 
 
+def test_staging_cannot_replace_the_pages(spark, tmp_path):
+    with pytest.raises(ValueError, match="must lie outside"):
+        history.load_quote_history(spark, f"{tmp_path}/pages", f"{tmp_path}/pages/", "history", f"{tmp_path}/rejected")
+
+
 def test_history_grows_with_each_load_but_not_with_a_failed_insert(spark, awkward, tmp_path):
     staged, rejects = str(tmp_path / "staged"), str(tmp_path / "rejected")
     with temporary_table_name(spark, "history") as table:
