@@ -3,14 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gleanery.sources.folders import hadoop_path
 
-_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder named by ``spark.checkpoint.dir``.
@@ -36,19 +34,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows at hand while several outputs are written from them."""
     # By default a cached plan keeps every shuffle partition, however small, and each would become a file.
-    conf = rows.sparkSession.conf
-    usual = conf.get(_COALESCE_CACHED)
-    conf.set(_COALESCE_CACHED, "true")
-    try:
+    with _switched_on(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"):
         rows.persist()
-    finally:
-        conf.set(_COALESCE_CACHED, usual)
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of each write as it ends, not at some later garbage collection."""
+    return _switched_on(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 class LoopState:
     """The table that an iterative job carries from one pass to the next.
 
