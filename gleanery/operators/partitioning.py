@@ -1,4 +1,4 @@
-"""Keeping tasks evenly loaded: inputs with too few files, and keys with too many rows."""
+"""Keeping tasks evenly loaded where keys have very different numbers of rows."""
 
 from collections.abc import Sequence
 
@@ -7,20 +7,6 @@ from pyspark.sql import functions as F
 
 from gleanery.sources.scratch import materialize
 
-# Stored bytes: less than the first is not worth a task, and the second is what a scan gives each task.
-_MIN_TASK_BYTES, _FULL_TASK_BYTES = 48 << 10, 128 << 20
-
-
-def spread_for_parsing(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files out to the idle cores. A large input is parsed where it is read."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size >= cores * _FULL_TASK_BYTES:
-        return rows
-    n_tasks = min(cores, size // _MIN_TASK_BYTES)
-    n_reading = max(len(rows.inputFiles()), size // _FULL_TASK_BYTES, 1)
-    return rows.repartition(n_tasks) if n_tasks >= 2 * n_reading else rows
-
 
 def shuffle_width(rows: DataFrame) -> int:
     """Into how many parts a hot key is split: one per shuffle task, but 32 at least and 10,000 at most."""
@@ -30,12 +16,13 @@ def shuffle_width(rows: DataFrame) -> int:
 def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test of the ``keys`` columns that is true for every key with more than one task's share of ``rows``.
 
-    There cannot be more such keys than tasks, so only that many hashes are collected. A key with only
-    a few rows per task is not worth splitting. This runs a job over the key columns.
+    There are fewer such keys than tasks, which bounds the hashes that are collected. This runs a job over
+    the key columns.
     """
-    key_hash, n_tasks = f"xxhash64({', '.join(keys)})", shuffle_width(rows)
-    counts = rows.groupBy(F.expr(f"{key_hash} AS key_hash")).count().where(f"count >= {8 * n_tasks}")
-    hashes = [str(row.key_hash) for row in counts.orderBy(F.desc("count")).take(n_tasks)]
+    key_hash = f"xxhash64({', '.join(keys)})"
+    counts = rows.groupBy(F.expr(f"{key_hash} AS key_hash")).agg(F.expr("count(*) AS n_rows"))
+    hot = counts.where(F.col("n_rows") > counts.agg(F.sum("n_rows") / shuffle_width(rows)).scalar())
+    hashes = [str(row.key_hash) for row in hot.collect()]
     return F.expr(f"{key_hash} IN ({', '.join(hashes)})") if hashes else F.lit(False)
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.columns import with_computed
-from gleanery.operators.partitioning import spread_for_parsing
 
 
 def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -16,7 +15,7 @@ def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     # Spark stops reading after the first value and would accept anything behind it. Put in a list, the
     # text is followed directly by its own hash only if it holds nothing else.
     in_list = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
-    listed = spread_for_parsing(rows).withColumn(name, in_list)
+    listed = rows.withColumn(name, in_list)
     is_whole = f"try_variant_get({name}, '$[1]', 'bigint') = xxhash64({text})"
     return with_computed(listed, {name: F.expr(f"if({is_whole}, variant_get({name}, '$[0]'), NULL)")})
 

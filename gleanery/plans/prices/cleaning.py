@@ -7,7 +7,6 @@ from gleanery.functions.clock import parse_date
 from gleanery.functions.numbers import plain_double, plain_long
 from gleanery.functions.text import MISSING_MARKERS
 from gleanery.operators.columns import with_computed
-from gleanery.operators.partitioning import spread_for_parsing
 from gleanery.operators.ranking import top_per_group
 from gleanery.plans.prices import FEATURES, PRICE_FIELDS
 
@@ -32,7 +31,7 @@ def judge_rows(rows: DataFrame, date_first: bool = False) -> DataFrame:
     is_incomplete = " OR ".join(f"{name} IS NULL" for name in PRICE_FIELDS if name != "trade_date")
     checks.insert(1 if date_first else 0, f"WHEN {is_incomplete} THEN 'incomplete'")
     reason = F.expr(f"CASE {' '.join(checks)} END")
-    texts = with_missing_as_null(spread_for_parsing(rows))
+    texts = with_missing_as_null(rows)
     return with_computed(texts, {"typed": typed}).withColumn("reason", reason)
 
 
@@ -59,7 +58,7 @@ def null_audit(rows: DataFrame) -> DataFrame:
     counts = [F.expr("count(*) AS n_rows")]
     for name, parse in _PARSERS.items():
         counts += [F.expr(f"count({name}) AS {name}_given"), F.count(parse(name)).alias(f"{name}_valid")]
-    totals = with_missing_as_null(spread_for_parsing(rows)).groupBy("symbol").agg(*counts)
+    totals = with_missing_as_null(rows).groupBy("symbol").agg(*counts)
     per_field = ", ".join(f"'{name}', n_rows - {name}_given, {name}_given - {name}_valid" for name in PRICE_FIELDS)
     return totals.selectExpr(
         "symbol",

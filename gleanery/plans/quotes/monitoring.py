@@ -7,7 +7,6 @@ from gleanery.functions import clock
 from gleanery.functions.html import attribute, each, extract, first, record, tag
 from gleanery.functions.text import shown_text
 from gleanery.functions.urls import host_of
-from gleanery.operators.partitioning import spread_for_parsing
 from gleanery.plans.quotes.pages import parse_captures
 from gleanery.sources.files import append_new
 from gleanery.sources.tables import MARKET_PAGES
@@ -60,7 +59,7 @@ def table_layouts(pages: DataFrame) -> DataFrame:
 
     Cells are read by position, so a new class or new headings are the warning that a scraper will break.
     """
-    fetched = spread_for_parsing(pages).where("http_status < 400")
+    fetched = pages.where("http_status < 400")
     parsed = fetched.select("capture_id", "captured_at", "url", extract("html", _LAYOUTS).alias("tables"))
     layout = {"host": host_of("url"), "headings": F.transform(F.coalesce("headings", F.array()), shown_text)}
     tables = parsed.selectExpr("capture_id", "captured_at", "url", "inline(tables)").withColumns(layout)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gleanery.functions.html import each, exact_class, extract, first, tag
 from gleanery.functions.numbers import grouped_double, grouped_long, plain_double
 from gleanery.operators.columns import with_computed
-from gleanery.operators.partitioning import spread_for_parsing
 from gleanery.sources.files import append_new
 
 QUOTE_TABLE = exact_class("table", "table table-hover live-trading sortable")
@@ -40,7 +39,7 @@ def parse_captures(pages: DataFrame) -> DataFrame:
     Only a capture with the outcome ``ok`` may be loaded: one malformed row means that the page's
     layout cannot be trusted.
     """
-    fetched = spread_for_parsing(pages).selectExpr(
+    fetched = pages.selectExpr(
         "capture_id", "captured_at", "received_at", "if(http_status < 400, html, NULL) AS html"
     )
     cells = fetched.withColumns({"is_fetched": F.isnotnull("html"), "body": extract("html", QUOTE_BODY)})

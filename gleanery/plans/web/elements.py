@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.html import Selector, attribute, each, extract, record, tag
 from gleanery.functions.text import shown_text
-from gleanery.operators.partitioning import spread_for_parsing
 
 # A nested table keeps its rows and cells to itself.
 _OWN_CELLS = each(tag("td"), not_inside=["table", "tr"])
@@ -17,7 +16,7 @@ _TABLES = each(tag("table"), record(table_class=attribute("class"), bodies=_OWN_
 
 def table_rows(pages: DataFrame, key: str) -> DataFrame:
     """The cell texts of every body row of every table. Pages with the same ``key`` are copies."""
-    tables = spread_for_parsing(pages).select(key, extract("html", _TABLES).alias("tables"))
+    tables = pages.select(key, extract("html", _TABLES).alias("tables"))
     return (
         tables.dropDuplicates([key])
         .selectExpr(key, "posexplode(tables) AS (table_no, parts)")
@@ -28,6 +27,6 @@ def table_rows(pages: DataFrame, key: str) -> DataFrame:
 def select_text(pages: DataFrame, key: str, selectors: Mapping[str, Selector]) -> DataFrame:
     """The shown text of each element that a named selector matches. A page is parsed once for all of them."""
     found = extract("html", record(**{name: each(selector) for name, selector in selectors.items()}))
-    matches = spread_for_parsing(pages).select(key, found.alias("found")).select(key, "found.*")
+    matches = pages.select(key, found.alias("found")).select(key, "found.*")
     texts = matches.unpivot(key, list(selectors), "selector", "texts").select(key, "selector", F.posexplode("texts"))
     return texts.select(key, "selector", "pos", shown_text("col").alias("shown_text"))

@@ -12,6 +12,7 @@ from gleanery.operators.chains import follow_chains
 from gleanery.operators.components import connected_components
 from gleanery.operators.distances import distances_from_starts
 from gleanery.operators.joins import salted_join
+from gleanery.operators.partitioning import is_hot_key
 from gleanery.operators.ranking import sorted_page, top_per_group
 from tests.support.compare import assert_rows, rows_of
 
@@ -90,6 +91,13 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_only_a_key_above_one_tasks_share_is_hot(spark):
+    even = spark.range(300_000).selectExpr("id % 1000 AS key")
+    assert even.where(is_hot_key(even, ["key"])).isEmpty()
+    skewed = even.selectExpr("if(key < 100, 7, key) AS key")
+    assert_rows(skewed.where(is_hot_key(skewed, ["key"])).distinct(), [(7,)])
+
+
 def test_upsert_writes_nulls_and_keeps_what_is_not_supplied(spark):
     target = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), ("c", 3, "z")], "key string, n int, note string")
     updates = spark.createDataFrame([("a", None), ("b", 2), ("d", None)], "key string, n int")

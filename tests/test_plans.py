@@ -1,5 +1,6 @@
 """Properties of the physical plans that results alone would not show."""
 
+import os
 import re
 
 import pytest
@@ -14,9 +15,9 @@ from gleanery.sources.tables import MOVIES
 
 
 @pytest.fixture
-def plan_of(spark, awkward, capsys):
+def plan_of(spark, capsys):
     def explain(query) -> str:
-        query(spark, awkward.path).explain("formatted")
+        query(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1").explain("formatted")
         return capsys.readouterr().out
 
     return explain
