@@ -56,11 +56,12 @@ def find_benchmark_passages(
     sizes = windows.groupBy("width").count().collect()
     widths = sorted(size["width"] for size in sizes)
 
-    blocks = [range(first, 64, radius // 2 + 1) for first in range(radius // 2 + 1)]
-    n_parts = max(math.ceil(sum(size["count"] for size in sizes) * (64 + len(blocks)) / max_index_rows), 1)
+    n_index_rows = sum(size["count"] for size in sizes) * (64 + len(_blocks(radius)))
+    n_parts = max(math.ceil(n_index_rows / max_index_rows), 1)
     part_no = F.pmod(F.xxhash64("item_key", "item_start"), F.lit(n_parts))
-    candidates = (_candidates(docs, windows.where(part_no == part), widths, blocks, radius) for part in range(n_parts))
-    candidates = reduce(DataFrame.union, [materialize(part, "candidates") for part in candidates])
+    probes = _document_windows(docs, widths)
+    hits = (close_windows(probes, windows.where(part_no == part), radius) for part in range(n_parts))
+    candidates = reduce(DataFrame.union, [materialize(_quoted_words(part), "candidates") for part in hits]).distinct()
 
     weights = _shingle_weights(wordings, shingle_words)
     compared = salted_join(candidates, weights, ["item_key"], ["key", "first_word"])
@@ -154,22 +155,33 @@ def _name_votes(rows: DataFrame, kept: list[str], votes: dict[int, list[str]]) -
     return rows.selectExpr(*kept, *columns), names
 
 
-def _index_keys(blocks: list[range], with_variants: bool) -> Column:
+def close_windows(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
+    """Join windows of equal ``width`` whose ``fingerprint`` differs in at most ``radius`` bits, once or more.
+
+    The ``indexed`` side is broadcast, so the caller must bound it.
+    """
+    index = indexed.withColumn("index_key", _index_keys(radius, with_variants=True))
+    index = index.withColumnRenamed("fingerprint", "indexed_fingerprint").drop("width")
+    hits = probes.withColumn("index_key", _index_keys(radius, with_variants=False)).join(F.broadcast(index), "index_key")
+    return hits.where(f"bit_count(fingerprint ^ indexed_fingerprint) <= {radius}")
+
+
+def _blocks(radius: int) -> list[range]:
+    return [range(first_bit, 64, radius // 2 + 1) for first_bit in range(radius // 2 + 1)]
+
+
+def _index_keys(radius: int, with_variants: bool) -> Column:
     """A row for each block of ``fingerprint``, and optionally for each variant of a block with one bit flipped."""
     values = []
-    for block in blocks:
+    for block in _blocks(radius):
         bits = [f"shiftleft(1L, {bit})" for bit in block]
         value = f"(fingerprint & ({' | '.join(bits)}))"
         values += [value, *(f"{value} ^ {bit}" for bit in bits if with_variants)]
     return F.expr(f"explode(array({', '.join(f'xxhash64(width, {value})' for value in values)}))")
 
 
-def _candidates(docs: DataFrame, windows: DataFrame, widths: list[int], blocks: list[range], radius: int) -> DataFrame:
+def _quoted_words(hits: DataFrame) -> DataFrame:
     """The ``words`` of documents at each place where a fingerprint suggests the item ``item_key``."""
-    index = windows.withColumn("index_key", _index_keys(blocks, with_variants=True))
-    index = index.withColumnRenamed("fingerprint", "item_fingerprint").drop("width")
-    probes = _document_windows(docs, widths).withColumn("index_key", _index_keys(blocks, with_variants=False))
-    hits = probes.join(F.broadcast(index), "index_key").where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
     hits = hits.withColumn("first_word", F.expr("greatest(start - item_start, 0)"))
     quoted = "slice(words, first_word + 1, start - item_start + item_words - first_word) AS words"
     return hits.selectExpr("key", "item_key", "first_word", quoted).distinct()
@@ -189,8 +201,7 @@ def _shingle_weights(wordings: DataFrame, shingle_words: int) -> DataFrame:
     return (
         salted_join(shingles, weights, ["shingle"], ["item_key"])
         .groupBy("item_key", "shingle_words")
-        .agg(F.expr("sort_array(collect_list(struct(shingle, weight))) AS entries"), F.sum("weight").alias("total"))
-        .selectExpr(
-            "item_key", "shingle_words", "entries.shingle AS shingles", "entries.weight AS weights", "total AS total_weight"
-        )
+        .agg(F.expr("sort_array(collect_list((shingle, weight))) AS pairs"), F.expr("sum(weight) AS total_weight"))
+        .withColumns({"shingles": F.col("pairs.shingle"), "weights": F.col("pairs.weight")})
+        .drop("pairs")
     )
