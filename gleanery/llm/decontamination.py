@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from gleanery.llm.columns import boxed, row_key, text_or_empty, unboxed, words_of
 from gleanery.operators.columns import with_computed
 from gleanery.operators.joins import salted_join
+from gleanery.operators.partitioning import is_hot_key
 from gleanery.sources.scratch import materialize
 
 # Words per window, and from one window of a document to the next. An item takes the largest size for which
@@ -40,7 +41,7 @@ def find_benchmark_passages(
     min_similarity: float = 0.8,
     max_index_rows: int = 2_000_000,
 ) -> DataFrame:
-    """The places where a document quotes one of the ``items`` (``item_id``, ``text``).
+    """For each document and each of the ``items`` (``item_id``, ``text``) that it quotes, the first best place.
 
     Each is a row of the document's ``key`` (``doc_id``, ``text_hash``), ``item_id``, ``first_word``, ``n_words``
     and ``similarity``. Words are runs of letters and digits, in any case. The similarity is the share of the
@@ -64,14 +65,16 @@ def find_benchmark_passages(
     candidates = reduce(DataFrame.union, [materialize(_quoted_words(part), "candidates") for part in hits]).distinct()
 
     weights = _shingle_weights(wordings, shingle_words)
-    compared = salted_join(candidates, weights, ["item_key"], ["key", "first_word"])
+    is_popular = is_hot_key(candidates, ["item_key"])
+    compared = salted_join(candidates, weights, ["item_key"], ["key", "first_word"], is_hot=is_popular)
     compared = with_computed(compared, {"absent": F.array_except("shingles", _shingles("shingle_words"))})
     absent_weight = "aggregate(absent, 0D, (sum, shingle) -> sum + weights[array_position(shingles, shingle) - 1])"
     compared = with_computed(compared, {"similarity": F.expr(f"round(1 - {absent_weight} / total_weight, 9)")})
-    verified = compared.where(F.col("similarity") >= min_similarity)
-    verified = verified.select("item_key", "key", "first_word", F.size("words").alias("n_words"), "similarity")
-    named = verified.join(items.select("item_key", "item_id"), "item_key")
-    return materialize(named.select("key", "item_id", "first_word", "n_words", "similarity"), "passages")
+    place = "(first_word, size(words) AS n_words, similarity)"
+    verified = compared.where(F.col("similarity") >= min_similarity).groupBy("key", "item_key")
+    best = verified.agg(F.expr(f"min_by({place}, (-similarity, first_word, -size(words))) AS place"))
+    named = salted_join(best, items.select("item_key", "item_id"), ["item_key"], ["key"], is_hot=is_popular)
+    return materialize(named.select("key", "item_id", "place.*"), "passages")
 
 
 def flag_contaminated(docs: DataFrame, passages: DataFrame) -> DataFrame:
