@@ -26,6 +26,10 @@ DOUBTS = frozenset("build checksum commit invoice isbn order release serial sku
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 _MAILBOX_CHARS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_DIGIT_RUN = re.compile("[0-9](?:[ -]?[0-9])++")
+_CARD_LAYOUT = re.compile(r"(?<![0-9])[3-6](?:[0-9]{3}(?:[ -][0-9]{4}){3}|[0-9]{14,15})(?![0-9])")
+
+# Every kind of find holds one of these characters.
 _TELLTALE = re.compile("[0-9@:]")
 
 
@@ -48,7 +52,7 @@ class Recognizer(NamedTuple):
     cues: str
 
 
-def _matches(pattern: str) -> Callable[[str], Iterator[tuple[int, int]]]:
+def _matches(pattern: str | re.Pattern) -> Callable[[str], Iterator[tuple[int, int]]]:
     compiled = re.compile(pattern)
     return lambda text: (match.span() for match in compiled.finditer(text))
 
@@ -65,6 +69,13 @@ def _addresses(text: str) -> Iterator[tuple[int, int]]:
             floor = domain.start() + 1
 
 
+def _adjoined_cards(text: str) -> Iterator[tuple[int, int]]:
+    """Numbers laid out like a card within a run of digits that is none, as when the expiry date follows directly."""
+    for run in _DIGIT_RUN.finditer(text):
+        if not is_card_number(run[0]):
+            yield from (match.span() for match in _CARD_LAYOUT.finditer(text, *run.span()))
+
+
 def _digits(found: str) -> str:
     return re.sub("[^0-9]", "", found)
 
@@ -114,8 +125,9 @@ def _looks_random(found: str) -> bool:
 RECOGNIZERS = (
     Recognizer("email", _addresses, bool, 0.9, "contact email mail mailto"),
     Recognizer("ip", _matches(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"), _is_ipv4, 0.75, "address client host ip"),
-    Recognizer("card", _matches("[0-9](?:[ -]?[0-9])++"), is_card_number, 0.8, "amex card credit debit mastercard visa"),
+    Recognizer("card", _matches(_DIGIT_RUN), is_card_number, 0.8, "amex card credit debit mastercard visa"),
     Recognizer("phone", _matches(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone, 0.75, "call fax mobile phone tel"),
+    Recognizer("adjoined_card", _adjoined_cards, is_card_number, 0.6, "amex card credit debit mastercard visa"),
     Recognizer(
         "iban",
         _matches(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9][A-Z0-9]{0,2}|[A-Z0-9]{1,3})?\b"),
@@ -188,7 +200,7 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
     """Add ``spans``: an array of (``kind``, ``start``, ``end``, ``score``), empty for a null or empty text.
 
     Spans of one kind are the leftmost that do not overlap; spans of different kinds may overlap. A proposal
-    that fails its validator is dropped, and no shorter part of it is tried.
+    that fails its validator is dropped, and its kind tries no shorter part of it.
     """
     spans = map_texts(lambda texts: [find_spans(text, min_score) for text in texts.to_pylist()], pa.list_(_SPAN))
     return docs.withColumn("spans", spans)
