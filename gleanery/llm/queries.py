@@ -69,7 +69,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document: its place in a training sequence, and a checksum of its ids."""
-    return packing_manifest(DOCUMENTS.load(spark, data_dir))
+    return pack_pieces(training_pieces(DOCUMENTS.load(spark, data_dir)).drop("token_ids"), SEQUENCE_TOKENS)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,10 +140,10 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return LABELS.load(spark, data_dir).where(~_is_held_out())
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The packed pieces of the documents, with a checksum in place of each one's ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces that fit a training sequence, each with its ``token_ids`` and their checksum."""
     pieces = cut_into_pieces(docs, _vocabulary_path(PACKING_VOCABULARY), END_ID, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def _is_held_out() -> Column:

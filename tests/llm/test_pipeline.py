@@ -21,7 +21,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, corpus):
     similarities = plain.best_similarities(distinct, corpus.rows("benchmark", "item_id", "text"))
     assert set(clean) == {doc for doc, similarity in zip(distinct, similarities) if similarity < 0.8}
     assert len(masked) == len(clean) and not any(plain.base_spans(text) for _, text in masked)
-    assert_rows(tables[-1].drop("sequence_id", "offset"), plain.piece_rows(masked))
+    assert_rows(tables[-1].drop("sequence_id", "offset", "token_ids"), plain.piece_rows(masked))
 
 
 def test_only_clean_text_reaches_the_sequences(spark, tmp_path):
@@ -31,5 +31,5 @@ def test_only_clean_text_reaches_the_sequences(spark, tmp_path):
     private = (42, f"{prose(42)} someone@mail.example")
     labels = [(n, int(n < 20)) for n in range(40)]
     corpus = Corpus.of(tmp_path, [*clean, *flawed, private], labels, [(1, prose("item", 25))])
-    pieces = corpus_pipeline.run(spark, corpus.path).drop("sequence_id", "offset")
+    pieces = corpus_pipeline.run(spark, corpus.path).drop("sequence_id", "offset", "token_ids")
     assert_rows(pieces, plain.piece_rows([*clean, (42, f"{prose(42)} [EMAIL]")]))
