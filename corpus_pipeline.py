@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gleanery.llm import queries
 from gleanery.llm.decontamination import drop_contaminated, find_benchmark_passages
 from gleanery.llm.near_duplicates import drop_near_duplicates
+from gleanery.llm.packing import assemble_sequences, pack_pieces
 from gleanery.llm.personal_data import mask_personal_data
 from gleanery.llm.quality_classifier import drop_low_quality, fit_quality_model
 from gleanery.llm.tables import BENCHMARK, load_documents
@@ -41,8 +42,9 @@ def mask_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return queries.packing_manifest(docs)
+    """Tokenise the documents, and give every piece with its ``token_ids`` a place in a training sequence."""
+    packed = pack_pieces(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("token_ids").columns, "token_ids")
 
 
 STAGES = [
@@ -69,6 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus_folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output_folder", help="a new folder for the packed pieces")
+    parser.add_argument("output_folder", help="a new folder for the training sequences")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.corpus_folder).write.parquet(arguments.output_folder)
+    pieces = run(build_session("corpus-pipeline"), arguments.corpus_folder)
+    assemble_sequences(pieces).write.parquet(arguments.output_folder)
