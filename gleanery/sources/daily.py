@@ -1,12 +1,11 @@
 """Tables that grow by the day, so that a change need only touch its own days."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gleanery.operators.keyed import new_keys
 from gleanery.sources.files import empty_table, write_counted
 from gleanery.sources.folders import child_names, exists
 
@@ -40,18 +39,6 @@ class DailyTable:
         """Append the rows and return their count."""
         return self._write(rows, "append")
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], days: Collection[date] | None = None) -> int:
-        """Append the rows whose key the table lacks, each once. Rows that share a key must be copies.
-
-        Repeating the call adds nothing, and repeating an interrupted call adds just the rest. Passing
-        the ``days`` of the rows saves a pass over them.
-        """
-        if days is None:
-            days = self.days_in(rows) if exists(self._spark, self._path) else []
-        # A day can be far larger than the rows. When they are few, Spark filters it without a shuffle.
-        known = self.read(days).join(rows.select(*keys).distinct(), list(keys), "left_semi")
-        return self.append(new_keys(rows, known, keys))
-
     def replace_days(self, rows: DataFrame) -> int:
         """Replace the days that occur in the rows, leave the others, and return the count of rows."""
         return self._write(rows, "overwrite")

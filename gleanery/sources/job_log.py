@@ -10,19 +10,22 @@ from gleanery.sources.files import append_parquet, read_parquet
 # A log line is this text, the local time and a final dot.
 LOG_LINE_PREFIX = "This Script ran at:  "
 
-JOB_LOG_SCHEMA = "job string, batch_id bigint, ran_at timestamp_ntz, n_rows bigint, log_line string"
+JOB_LOG_SCHEMA = "job string, stream_id string, batch_id bigint, ran_at timestamp_ntz, n_rows bigint, log_line string"
 
 _ENTRY = """
-    SELECT :job AS job, CAST(:batch_id AS bigint) AS batch_id, CAST(:ran_at AS timestamp_ntz) AS ran_at,
-           CAST(:n_rows AS bigint) AS n_rows, :log_line AS log_line
+    SELECT :job AS job, CAST(:stream_id AS string) AS stream_id, CAST(:batch_id AS bigint) AS batch_id,
+           CAST(:ran_at AS timestamp_ntz) AS ran_at, CAST(:n_rows AS bigint) AS n_rows, :log_line AS log_line
 """
 
 
-def log_run(spark: SparkSession, path: str, job: str, n_rows: int, batch_id: int | None = None) -> None:
-    """Record that ``job`` has just written ``n_rows``; a stream also names its batch."""
+def log_run(
+    spark: SparkSession, path: str, job: str, n_rows: int, stream_id: str | None = None, batch_id: int | None = None
+) -> None:
+    """Record that ``job`` has just written ``n_rows``; a stream also names itself and its batch."""
     now = datetime.now(timezone.utc)
     values = {
         "job": job,
+        "stream_id": stream_id,
         "batch_id": batch_id,
         "ran_at": str(now.replace(tzinfo=None)),
         "n_rows": n_rows,

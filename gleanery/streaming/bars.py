@@ -8,14 +8,14 @@ from gleanery.functions import clock
 from gleanery.operators.keyed import latest_per_key
 from gleanery.plans.quotes import QUOTE_ORDER
 from gleanery.plans.quotes.ticks import TICK_KEY, TIMED_PRICE, TIMED_PRICE_TYPE, priced
-from gleanery.sources.daily import DailyTable
+from gleanery.sources.hourly import Extent, HourlyTable
 from gleanery.sources.tables import QUOTE_TICKS
-from gleanery.streaming.runner import record_arrivals, run_stream
+from gleanery.streaming.runner import batch_name, record_arrivals, run_stream
 
 _BAR_KEY = ["symbol", "bar_start"]
 _BAR_SCHEMA = f"""
     symbol string, bar_start timestamp_ntz, first_tick {TIMED_PRICE_TYPE}, last_tick {TIMED_PRICE_TYPE},
-    max_ltp double, min_ltp double, n_ticks bigint, batch_id bigint, local_date date
+    max_ltp double, min_ltp double, n_ticks bigint, batch string
 """
 
 
@@ -52,14 +52,13 @@ def maintain_hourly_bars(
     A bar is appended whenever it has gained ticks, so its row with the most ticks is the current one.
     """
     bars = _open_bars(spark, folder)
-    ticks = priced(QUOTE_TICKS.read_stream(spark, ticks_path, files_per_batch))
-    ticks = ticks.select("symbol", *QUOTE_ORDER, "ltp", clock.local_date("captured_at").alias("local_date"))
+    ticks = priced(QUOTE_TICKS.read_stream(spark, ticks_path, files_per_batch)).select("symbol", *QUOTE_ORDER, "ltp")
 
     def update_bars(batch: DataFrame, batch_id: int) -> None:
-        days, new_ticks = record_arrivals(batch, batch_id, f"{folder}/ticks", TICK_KEY, "local_date")
-        changed = extend_bars(bars.read(days).where(F.col("batch_id") < batch_id), new_ticks)
-        labels = {"batch_id": F.lit(batch_id).cast("bigint"), "local_date": clock.local_date("bar_start")}
-        bars.append_new(changed.withColumns(labels), [*_BAR_KEY, "batch_id"], days)
+        name = batch_name(batch, batch_id)
+        hours, new_ticks = record_arrivals(batch, name, f"{folder}/ticks", TICK_KEY, "captured_at")
+        changed = extend_bars(bars.read(hours).where(F.col("batch") != name), new_ticks)
+        bars.append_new(changed.withColumn("batch", F.lit(name)), _BAR_KEY, Extent(hours, F.col("batch") == name))
 
     return run_stream(ticks, update_bars, folder, drain)
 
@@ -73,5 +72,5 @@ def read_hourly_bars(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_key(prices, _BAR_KEY, ["n_ticks"])
 
 
-def _open_bars(spark: SparkSession, folder: str) -> DailyTable:
-    return DailyTable(spark, f"{folder}/bars", _BAR_SCHEMA, "local_date")
+def _open_bars(spark: SparkSession, folder: str) -> HourlyTable:
+    return HourlyTable(spark, f"{folder}/bars", _BAR_SCHEMA, clock.local_time("bar_start"))

@@ -1,17 +1,18 @@
 """Passing on only the ticks that were captured while the market was open."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions import clock
 from gleanery.plans.quotes.ticks import TICK_KEY, with_finite_prices
-from gleanery.sources.daily import DailyTable
+from gleanery.sources.hourly import HourlyTable
 from gleanery.sources.tables import QUOTE_TICKS
 from gleanery.streaming.runner import run_stream
 
 _PASSED_SCHEMA = """
     capture_id bigint, row_no int, local_time timestamp_ntz, on_schedule boolean, symbol string, ltp double,
-    quantity bigint, local_date date
+    quantity bigint
 """
 
 
@@ -24,7 +25,6 @@ def market_hours_filter(ticks: DataFrame) -> DataFrame:
         "symbol",
         "ltp",
         "quantity",
-        clock.local_date("captured_at").alias("local_date"),
     )
 
 
@@ -39,8 +39,8 @@ def pass_market_hours(
 
 def read_passed_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """What ``pass_market_hours`` has written so far."""
-    return _open_passed_ticks(spark, folder).read().drop("local_date")
+    return _open_passed_ticks(spark, folder).read()
 
 
-def _open_passed_ticks(spark: SparkSession, folder: str) -> DailyTable:
-    return DailyTable(spark, f"{folder}/ticks", _PASSED_SCHEMA, "local_date")
+def _open_passed_ticks(spark: SparkSession, folder: str) -> HourlyTable:
+    return HourlyTable(spark, f"{folder}/ticks", _PASSED_SCHEMA, F.col("local_time"))

@@ -5,13 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions import clock
 from gleanery.plans.quotes.live_market import apply_quotes, open_live_market
-from gleanery.plans.quotes.pages import parse_captures, rejected_captures, sound_quotes
+from gleanery.plans.quotes.pages import distinct_captures, parse_captures, rejected_captures, sound_quotes
 from gleanery.plans.quotes.ticks import TICK_KEY
-from gleanery.sources.daily import DailyTable
+from gleanery.sources.hourly import HourlyTable
 from gleanery.sources.job_log import log_run, read_job_log
 from gleanery.sources.scratch import cached
 from gleanery.sources.tables import MARKET_PAGES, QUOTE_NUMBERS_SCHEMA
-from gleanery.streaming.runner import run_stream
+from gleanery.streaming.runner import run_stream, stream_id
 
 _ARCHIVE_SCHEMA = (
     f"capture_id bigint, row_no int, captured_at timestamp_ntz, local_date date, symbol string, {QUOTE_NUMBERS_SCHEMA}"
@@ -29,18 +29,17 @@ def poll_live_market(
     """Fold each arriving market page into the current-quote collection in ``folder``/collection.
 
     The collection is the only state. It records where each quote came from, so late pages, copies and
-    replayed batches cannot set it back.
+    replayed batches cannot set it back. Every batch is folded in; only its log entry is not repeated.
     """
     collection = open_live_market(spark, f"{folder}/collection", seed_path)
-    last_logged = read_job_log(spark, f"{folder}/log").selectExpr("coalesce(max(batch_id), -1)").first()[0]
+    last_logged = dict(read_job_log(spark, f"{folder}/log").groupBy("stream_id").max("batch_id").dropna().collect())
 
     def fold(pages: DataFrame, batch_id: int) -> None:
-        if batch_id <= last_logged:
-            return
         with cached(parse_captures(pages)) as captures:
             _set_rejected_aside(captures, folder)
             n_documents = collection.publish(apply_quotes(collection.read(), sound_quotes(captures)))
-        log_run(spark, f"{folder}/log", "poll_live_market", n_documents, batch_id)
+        if batch_id > last_logged.get(stream_id(pages), -1):
+            log_run(spark, f"{folder}/log", "poll_live_market", n_documents, stream_id(pages), batch_id)
 
     return run_stream(MARKET_PAGES.read_stream(spark, pages_path, files_per_batch), fold, folder, drain)
 
@@ -48,23 +47,28 @@ def poll_live_market(
 def archive_quotes(
     spark: SparkSession, pages_path: str, folder: str, drain: bool = False, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Append the quotes of each arriving sound market page, once, to ``folder``/quotes by local date."""
+    """Append the quotes of each arriving sound market page, once, to ``folder``/quotes by local date and hour."""
+    quotes = open_quote_archive(spark, folder)
 
     def archive(pages: DataFrame, _: int) -> None:
-        with cached(parse_captures(pages)) as captures:
+        with cached(distinct_captures(parse_captures(pages))) as captures:
             _set_rejected_aside(captures, folder)
-            quotes = sound_quotes(captures).withColumn("local_date", clock.local_date("captured_at"))
-            open_quote_archive(spark, folder).append_new(quotes, TICK_KEY)
+            # A capture that is archived in full is not even taken apart. An interrupted write may have left a part.
+            archived = quotes.known(captures, ["capture_id"]).groupBy("capture_id").count()
+            pending = captures.join(archived, "capture_id", "left").where("NOT count <=> size(quotes)")
+            quotes.append_new(sound_quotes(pending), TICK_KEY)
 
     return run_stream(MARKET_PAGES.read_stream(spark, pages_path, files_per_batch), archive, folder, drain)
 
 
-def open_quote_archive(spark: SparkSession, folder: str) -> DailyTable:
+def open_quote_archive(spark: SparkSession, folder: str) -> HourlyTable:
     """The table that ``archive_quotes`` appends to."""
-    return DailyTable(spark, f"{folder}/quotes", _ARCHIVE_SCHEMA, "local_date")
+    return HourlyTable(spark, f"{folder}/quotes", _ARCHIVE_SCHEMA, clock.local_time("captured_at"))
 
 
 def _set_rejected_aside(captures: DataFrame, folder: str) -> None:
-    rejected = rejected_captures(captures).withColumn("local_date", clock.local_date("captured_at"))
-    table = DailyTable(captures.sparkSession, f"{folder}/rejected", rejected.schema, "local_date")
+    rejected = rejected_captures(captures)
+    # Rejects are rare, so all of a day are filed under its first hour.
+    midnight = clock.local_date("captured_at").cast("timestamp_ntz")
+    table = HourlyTable(captures.sparkSession, f"{folder}/rejected", rejected.schema, midnight)
     table.append_new(rejected, ["capture_id"])

@@ -48,4 +48,4 @@ def polling_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken polling sessions of each job in the streamed run log."""
     out = work_folder(spark, "polling-sessions")
     sessions.track_polling_sessions(spark, RUN_LOG.path_in(data_dir), out, drain=True)
-    return sessions.open_sessions(spark, out).read()
+    return sessions.read_sessions(spark, out)

@@ -1,14 +1,14 @@
 """Starting a stream, and remembering which rows it has already seen."""
 
 from collections.abc import Callable, Sequence
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gleanery.sources.daily import DailyTable
+from gleanery.functions import clock
+from gleanery.sources.hourly import Hour, HourlyTable
 
 POLL_SECONDS = 10
 
@@ -29,17 +29,27 @@ def run_stream(
     return query
 
 
+def stream_id(batch: DataFrame) -> str:
+    """The id of the stream whose batch is being handled. A new checkpoint has a new one, and counts from 0 again."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """A name that a batch shares only with its own replays."""
+    return f"{stream_id(batch)}/{batch_id}"
+
+
 class Arrivals(NamedTuple):
-    """The days that a batch touches, and those of its rows that no earlier batch has brought."""
+    """The hours that a batch touches, and those of its rows that no earlier batch has brought."""
 
-    days: list[date]
+    hours: list[Hour]
     new_rows: DataFrame
 
 
-def record_arrivals(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], day: str) -> Arrivals:
+def record_arrivals(batch: DataFrame, name: str, path: str, keys: Sequence[str], instant: str) -> Arrivals:
     """Store each row once, under the batch that brought it first. It is new to that batch, even on a replay."""
-    stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    seen = DailyTable(batch.sparkSession, path, stamped.schema, day)
-    days = seen.days_in(stamped)
-    seen.append_new(stamped, keys, days)
-    return Arrivals(days, seen.read(days).where(F.col("batch_id") == batch_id))
+    stamped = batch.withColumn("batch", F.lit(name))
+    seen = HourlyTable(batch.sparkSession, path, stamped.schema, clock.local_time(instant))
+    extent = seen.extent_of(stamped, keys[0])
+    seen.append_new(stamped, keys, extent)
+    return Arrivals(extent.hours, seen.read(extent.hours).where(F.col("batch") == name))

@@ -1,38 +1,34 @@
 """When each job was polling without a break, from the streamed run log."""
 
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gleanery.functions.clock import interval
-from gleanery.functions.conditions import holds
+from gleanery.functions import clock
 from gleanery.operators.sequences import merge_spans
-from gleanery.sources.snapshots import SnapshotTable
+from gleanery.sources.hourly import Extent, HourlyTable
 from gleanery.sources.tables import RUN_LOG
-from gleanery.streaming.runner import record_arrivals, run_stream
+from gleanery.streaming.runner import batch_name, record_arrivals, run_stream
 
-_SESSION_SCHEMA = "dag_id string, first_at timestamp_ntz, last_at timestamp_ntz, n_runs bigint, n_failed bigint"
+_SESSION = ("dag_id", "first_at", "last_at", "n_runs", "n_failed")
 
+# A change of 1 publishes a session, and -1 retracts it. Both are filed under the hour in which the session ends.
+_CHANGE_SCHEMA = """
+    dag_id string, first_at timestamp_ntz, last_at timestamp_ntz, n_runs bigint, n_failed bigint, change bigint,
+    batch string
+"""
 
-def open_sessions(spark: SparkSession, folder: str) -> SnapshotTable:
-    """The table of sessions that ``track_polling_sessions`` maintains."""
-    return SnapshotTable(spark, f"{folder}/sessions", _SESSION_SCHEMA)
 
-
-def extend_sessions(sessions: DataFrame, new_runs: DataFrame, gap: timedelta) -> DataFrame:
-    """The sessions after adding runs that they do not count yet; a late run may join two of them.
-
-    Sessions that ended well before the earliest new run are passed on without a shuffle.
-    """
-    earliest = new_runs.agg(F.min("started_at")).scalar()
-    is_in_reach = holds(F.col("last_at") >= earliest - interval(gap))
+def session_changes(published: DataFrame, new_runs: DataFrame, gap: timedelta) -> DataFrame:
+    """What runs that are not counted yet do to the ``published`` changes; a late run may join two sessions."""
+    standing = _net(published.join(new_runs.select("dag_id").distinct(), "dag_id", "left_semi")).drop("change")
     single_runs = new_runs.selectExpr(
         "dag_id", "started_at AS first_at", "started_at AS last_at", "1L AS n_runs", "bigint(is_failed) AS n_failed"
     )
-    merged = merge_spans(sessions.where(is_in_reach).union(single_runs), ["dag_id"], gap, ["n_runs", "n_failed"])
-    return sessions.where(~is_in_reach).union(merged)
+    merged = merge_spans(standing.union(single_runs), ["dag_id"], gap, ["n_runs", "n_failed"])
+    return _net(merged.withColumn("change", F.lit(1)).union(standing.withColumn("change", F.lit(-1))))
 
 
 def track_polling_sessions(
@@ -45,18 +41,36 @@ def track_polling_sessions(
 ) -> StreamingQuery:
     """Keep each job's sessions, runs at most ``gap_seconds`` apart, up to date in ``folder``/sessions.
 
-    Each run is stored once, under the batch that brought it first, and is counted by that batch alone.
+    Each run is stored once, under the batch that brought it first, and is counted by that batch alone. A batch
+    reads only the sessions that end late enough to be reached, and appends revisions and retractions of those
+    that it changes.
     """
-    sessions = open_sessions(spark, folder)
+    changes, gap = _open_changes(spark, folder), timedelta(seconds=gap_seconds)
     runs = RUN_LOG.read_stream(spark, log_path, files_per_batch).where("dag_id IS NOT NULL")
-    runs = runs.selectExpr(
-        "run_id", "dag_id", "started_at", "outcome <=> 'failed' AS is_failed", "date(started_at) AS day"
-    )
+    runs = runs.selectExpr("run_id", "dag_id", "started_at", "outcome <=> 'failed' AS is_failed")
 
     def update_sessions(batch: DataFrame, batch_id: int) -> None:
-        if sessions.includes_batch(batch_id):
+        name = batch_name(batch, batch_id)
+        hours, new_runs = record_arrivals(batch, name, f"{folder}/runs", ["run_id"], "started_at")
+        if not hours:
             return
-        new_runs = record_arrivals(batch, batch_id, f"{folder}/runs", ["run_id"], "day").new_rows
-        sessions.publish(extend_sessions(sessions.read(), new_runs, timedelta(seconds=gap_seconds)), batch_id)
+        earliest = datetime.combine(hours[0][0], time(hours[0][1])) - gap
+        in_reach = changes.hours_from((earliest.date(), earliest.hour))
+        news = session_changes(changes.read(in_reach).where(F.col("batch") != name), new_runs, gap)
+        own_rows = Extent(in_reach, F.col("batch") == name)
+        changes.append_new(news.withColumn("batch", F.lit(name)), _SESSION, own_rows)
 
     return run_stream(runs, update_sessions, folder, drain)
+
+
+def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The sessions that ``track_polling_sessions`` has published and not retracted."""
+    return _net(_open_changes(spark, folder).read()).drop("change")
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_SESSION).agg(F.expr("sum(change) AS change")).where("change != 0")
+
+
+def _open_changes(spark: SparkSession, folder: str) -> HourlyTable:
+    return HourlyTable(spark, f"{folder}/sessions", _CHANGE_SCHEMA, clock.local_time("last_at"))

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, batch borders, copies, stops and replays."""
 
 import random
+import shutil
 from functools import partial
 
 import pytest
@@ -15,6 +16,7 @@ from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.datasets import write_rows
 from tests.support.plain import local
 from tests.support.plain_quotes import page_updates, sound_captures, upserted
+from tests.support.settings import bytes_read
 
 
 def archived_quotes(data) -> list[tuple]:
@@ -99,7 +101,61 @@ def test_alerts_survive_bad_delivery(spark, awkward, deliver_badly):
 
 def test_sessions_survive_bad_delivery(spark, awkward, deliver_badly):
     folder = deliver_badly(sessions, RUN_LOG, partial(sessions.track_polling_sessions, spark))
-    assert_matches_sql(sessions.open_sessions(spark, folder).read(), awkward, sql.POLLING_SESSIONS)
+    assert_matches_sql(sessions.read_sessions(spark, folder), awkward, sql.POLLING_SESSIONS)
+
+
+def without_checkpoint(folder) -> str:
+    return str(shutil.copytree(folder, folder.with_name("restarted"), ignore=shutil.ignore_patterns("checkpoint")))
+
+
+def logged_run(run_id: int, started_at) -> tuple:
+    return run_id, "job", started_at.date(), started_at, "success", None
+
+
+def test_an_old_log_and_a_new_checkpoint_lose_no_page(spark, tmp_path):
+    for capture_id, symbol in enumerate("AB"):
+        page = capture(capture_id, at(), market_html(quote(symbol)))
+        write_rows(tmp_path / "inbox" / f"{symbol}.parquet", MARKET_PAGES, [page])
+        folder = without_checkpoint(tmp_path / "job") if capture_id else str(tmp_path / "job")
+        market_pages.poll_live_market(spark, str(tmp_path / "inbox"), folder, drain=True)
+    assert_rows(open_live_market(spark, f"{folder}/collection").read().select("symbol"), zip("AB"))
+    assert_rows(read_job_log(spark, f"{folder}/log").select("batch_id", "n_rows"), [(0, 1), (0, 2)])
+
+
+def test_a_new_checkpoint_counts_no_run_twice(spark, tmp_path):
+    for run_id in range(2):
+        write_rows(tmp_path / "inbox" / f"{run_id}.parquet", RUN_LOG, [logged_run(run_id, at(minutes=run_id))])
+        folder = without_checkpoint(tmp_path / "job") if run_id else str(tmp_path / "job")
+        sessions.track_polling_sessions(spark, str(tmp_path / "inbox"), folder, drain=True)
+    assert_rows(sessions.read_sessions(spark, folder), [("job", at(), at(minutes=1), 2, 0)])
+
+
+@pytest.mark.parametrize(
+    "job, table, make_row",
+    [
+        (market_pages.archive_quotes, MARKET_PAGES, lambda n, time: capture(n, time, market_html(quote(f"S{n}")))),
+        (market_hours.pass_market_hours, QUOTE_TICKS, lambda n, time: tick(n, time, f"S{n}", 1.0)),
+        (bars.maintain_hourly_bars, QUOTE_TICKS, lambda n, time: tick(n, time, f"S{n}", 1.0)),
+        (sessions.track_polling_sessions, RUN_LOG, lambda n, time: (n, f"job {n}", *logged_run(n, time)[2:])),
+    ],
+    ids=["archive", "market hours", "bars", "sessions"],
+)
+def test_a_batch_costs_the_same_after_a_busy_morning(spark, tmp_path, job, table, make_row):
+    def deliver(numbers: range, time) -> tuple[int, int]:
+        def totals() -> tuple[int, int]:
+            return bytes_read(spark), sum(file.stat().st_size for file in (tmp_path / "job").rglob("*.parquet"))
+
+        write_rows(tmp_path / "inbox" / f"{numbers[0]}.parquet", table, [make_row(n, time) for n in numbers])
+        before = totals()
+        job(spark, str(tmp_path / "inbox"), str(tmp_path / "job"), drain=True)
+        return tuple(now - then for now, then in zip(totals(), before))
+
+    deliver(range(100_000, 100_001), at(hours=3))
+    read, written = deliver(range(100_001, 100_002), at(hours=3))
+    deliver(range(20_000), at())
+    read_later, written_later = deliver(range(100_002, 100_003), at(hours=3))
+    assert read_later < 2 * read
+    assert written_later < 1.2 * written
 
 
 def test_an_alert_is_corrected_only_when_it_changes(spark, awkward, tmp_path):
