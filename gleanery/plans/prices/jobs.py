@@ -25,8 +25,8 @@ from gleanery.plans.prices.pages import (
 )
 from gleanery.plans.prices.series import price_days
 from gleanery.sources.files import read_csv, replace_csv, replace_parquet, require_apart
-from gleanery.sources.scratch import cached
-from gleanery.sources.snapshots import SnapshotTable
+from gleanery.sources.scratch import cached, materialize
+from gleanery.sources.snapshots import BucketedSnapshots
 from gleanery.sources.tables import HISTORY_PAGES, PRICE_ROWS
 
 _log = logging.getLogger(__name__)
@@ -135,9 +135,14 @@ def _sort_out(judged: DataFrame, save_clean: Callable[[DataFrame], int], rejects
     return report
 
 
-def open_daily_prices(spark: SparkSession, path: str) -> SnapshotTable:
-    """The table of one row per symbol and day that ``merge_price_history`` maintains."""
-    return SnapshotTable(spark, path, _DAILY_PRICES_SCHEMA)
+def read_daily_prices(spark: SparkSession, path: str) -> DataFrame:
+    """One row per symbol and day, as ``merge_price_history`` left it, with the last merge's ``action``."""
+    days = _open_daily_prices(spark, path).read()
+    return days.withColumn("action", F.expr("if(is_recent, action, 'kept')")).drop("is_recent")
+
+
+def _open_daily_prices(spark: SparkSession, path: str) -> BucketedSnapshots:
+    return BucketedSnapshots(spark, path, _DAILY_PRICES_SCHEMA, "symbol", n_buckets=64)
 
 
 def merge_price_history(
@@ -151,14 +156,11 @@ def merge_price_history(
 ) -> int:
     """Merge a crawl of history pages into the daily prices by symbol and date.
 
-    A new table starts from the staged price rows at ``seed_path``. Returns the number of days stored.
+    A new table starts from the staged price rows at ``seed_path``. Only the crawled symbols are joined, and
+    only their buckets are written again. Returns the number of days written.
     """
     require_apart(spark, pages_path, table_path, rejects_path, seed_path)
-    table = open_daily_prices(spark, table_path)
-    if seed_path and not table.exists():
-        stored = price_days(PRICE_ROWS.read(spark, seed_path), *FEATURES)
-    else:
-        stored = table.read()
+    table = _open_daily_prices(spark, table_path)
     with cached(token_rows(scan_page_range(HISTORY_PAGES.read(spark, pages_path), page_limit))) as rows:
         parsed = {"trade_date": parse_date("trade_date"), **{name: plain_double(name) for name in FEATURES}}
         reason = """CASE WHEN trade_date IS NULL THEN 'bad_trade_date'
@@ -166,7 +168,15 @@ def merge_price_history(
         crawled = with_computed(raw_price_rows(rows, first_date), parsed).withColumn("reason", F.expr(reason))
         unusable = crawled.where("reason IS NOT NULL").select(*ROW_POSITION, "reason")
         replace_parquet(unusable.union(short_rows(rows).drop("tokens")), rejects_path)
-        return table.publish(merge_days(stored, crawled.where("reason IS NULL")))
+
+        usable = crawled.where("reason IS NULL")
+        if seed_path and not table.exists():
+            merged = merge_days(price_days(PRICE_ROWS.read(spark, seed_path), *FEATURES), usable)
+            return table.publish(merged, merged.limit(0))
+        symbols = materialize(usable.select("symbol").distinct(), "crawled-symbols")
+        stored = table.read(table.buckets_in(symbols)).withColumn("action", F.lit("kept")).drop("is_recent")
+        merged = merge_days(stored.join(symbols, "symbol", "left_semi"), usable)
+        return table.publish(merged, stored.join(symbols, "symbol", "left_anti"))
 
 
 def merge_days(stored: DataFrame, crawled: DataFrame) -> DataFrame:

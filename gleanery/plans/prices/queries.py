@@ -45,7 +45,7 @@ def price_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_folder(spark, "price-merge")
     pages_path, seed_path = HISTORY_PAGES.path_in(data_dir), PRICE_ROWS.path_in(data_dir)
     jobs.merge_price_history(spark, pages_path, f"{out}/prices", f"{out}/rejected", seed_path)
-    return jobs.open_daily_prices(spark, f"{out}/prices").read()
+    return jobs.read_daily_prices(spark, f"{out}/prices")
 
 
 def history_page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def price_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's closes, adjusted backwards for splits and bonus issues."""
-    return series.adjusted_closes(_days(spark, data_dir, "previous_close"))
+    return series.adjusted_closes(PRICE_ROWS.load(spark, data_dir))
 
 
 def price_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,21 +68,29 @@ def continuity_breaks(days: DataFrame) -> DataFrame:
     )
 
 
-def adjusted_closes(days: DataFrame) -> DataFrame:
-    """Closes made comparable across splits and bonus issues. ``days`` needs ``previous_close``.
+def adjusted_closes(rows: DataFrame, min_fall: float = 0.04) -> DataFrame:
+    """The closes of staged price ``rows``, made comparable across splits and bonus issues.
 
-    After such an event the exchange lowers the previous close. Scaling all earlier days by the
-    same factor keeps a model from reading that as a crash. A break may also mean that a day was lost,
-    so one only counts if the symbol has a price on the market's preceding trading day.
+    After such an event the exchange lowers the previous close. Scaling all earlier days by the same factor
+    keeps a model from reading that as a crash. Breaks have other causes too, so one counts only if
+
+    - the previous close lies ``min_fall`` or more below the last close; a bonus share for every 20 makes 4.8%;
+    - the symbol has a price on the market's preceding trading day, so that no day was lost; and
+    - no row of that day had such a close, as one has that was corrected later.
     """
+    days = price_days(rows, "previous_close")
     # One row per calendar day, however many symbols there are.
     calendar = days.select("trade_date").distinct().selectExpr("*", "lag(trade_date) OVER (ORDER BY trade_date) AS eve")
-    step = f"""if(lag(trade_date) OVER ({BY_DATE}) = eve AND previous_close > 0
-                      AND abs(previous_close - lag(close_price) OVER ({BY_DATE})) > {_PRICE_TOLERANCE},
-                  previous_close / lag(close_price) OVER ({BY_DATE}), 1)"""
+    once_stated = rows.select(
+        "symbol", parse_date("trade_date").alias("eve"), plain_double("close_price").alias("previous_close")
+    )
+    ratio = f"previous_close / lag(close_price) OVER ({BY_DATE})"
+    step = f"""if(lag(trade_date) OVER ({BY_DATE}) = eve AND was_stated IS NULL
+                      AND previous_close > 0 AND {ratio} <= {1 - min_fall}D, {ratio}, 1)"""
     later_days = Window.partitionBy("symbol").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
     return (
         days.join(F.broadcast(calendar), "trade_date")
+        .join(once_stated.distinct().withColumn("was_stated", F.lit(True)), once_stated.columns, "left")
         .withColumn("step", F.expr(step))
         .withColumn("factor", F.coalesce(F.product("step").over(later_days), F.lit(1.0)))
         .selectExpr("symbol", "trade_date", "close_price", "factor", "close_price * factor AS adjusted_close")

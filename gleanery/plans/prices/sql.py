@@ -82,7 +82,11 @@ numbered AS (SELECT *, dense_rank() OVER (ORDER BY trade_date) AS day_no FROM pr
 adjustments AS (
     SELECT d.symbol, d.trade_date, d.previous_close / eve.close_price AS step
     FROM numbered d JOIN numbered eve ON eve.symbol = d.symbol AND eve.day_no = d.day_no - 1
-    WHERE d.previous_close > 0 AND abs(d.previous_close - eve.close_price) > 0.005
+    WHERE d.previous_close > 0 AND d.previous_close / eve.close_price <= 0.96 AND NOT EXISTS (
+        FROM price_rows r
+        WHERE r.symbol = d.symbol AND {iso_date("r.trade_date")} = eve.trade_date
+              AND {number("r.close_price")} = d.previous_close
+    )
 )
 SELECT d.symbol, d.trade_date, close_price, coalesce(product(step), 1) AS factor, close_price * factor AS adjusted_close
 FROM price_days d LEFT JOIN adjustments a ON a.symbol = d.symbol AND a.trade_date > d.trade_date

@@ -2,13 +2,15 @@
 
 import re
 from collections import deque
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.sources.files import empty_table, write_counted
 from gleanery.sources.folders import child_names, exists, hadoop_path
 
-_SNAPSHOT_NAME = re.compile(r"v(?P<number>[0-9]+)(?:-batch(?P<batch_id>[0-9]+))?")
+_SNAPSHOT_NAME = re.compile(r"v(?P<number>[0-9]+)")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -48,11 +50,11 @@ class SnapshotTable:
         if not self.exists():
             self.publish(self.read())
 
-    def publish(self, rows: DataFrame, batch_id: int | None = None) -> int:
-        """Make ``rows`` the table and return their count. A stream passes the batch that they include."""
+    def publish(self, rows: DataFrame) -> int:
+        """Make ``rows`` the table and return their count."""
         snapshots = self._newest_first()
         number = int(snapshots[0]["number"]) + 1 if snapshots else 0
-        folder = f"{self._path}/v{number:08d}" + ("" if batch_id is None else f"-batch{batch_id}")
+        folder = f"{self._path}/v{number:08d}"
         n_rows = write_counted(rows, lambda writer: writer.options(**_MARK_SUCCESS).parquet(folder))
         self._own_folders.append(folder)
         if len(self._own_folders) > self._keep:
@@ -60,11 +62,6 @@ class SnapshotTable:
             file_system.delete(location, True)
         return n_rows
 
-    def includes_batch(self, batch_id: int) -> bool:
-        """Whether the current snapshot was published for this batch, which is then being replayed."""
-        current = self._current()
-        return current is not None and current["batch_id"] == str(batch_id)
-
     def _newest_first(self) -> list[re.Match]:
         names = filter(None, map(_SNAPSHOT_NAME.fullmatch, child_names(self._spark, self._path)))
         return sorted(names, key=lambda name: int(name["number"]), reverse=True)
@@ -72,3 +69,55 @@ class SnapshotTable:
     def _current(self) -> re.Match | None:
         complete = (name for name in self._newest_first() if exists(self._spark, f"{self._path}/{name[0]}/_SUCCESS"))
         return next(complete, None)
+
+
+class BucketedSnapshots:
+    """A table that never loses a key, in which a change rewrites only the hash buckets of the keys it touches.
+
+    A bucket's rows are those of the newest complete snapshot that has it. There must be one writer at a time,
+    and ``n_buckets`` must stay the same for the life of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, n_buckets: int):
+        self._spark = spark
+        self._path = path.rstrip("/")
+        self._schema = schema
+        self._n_buckets = n_buckets
+        self._bucket = F.pmod(F.hash(key), F.lit(n_buckets))
+
+    def exists(self) -> bool:
+        """Whether the table has a complete snapshot."""
+        return any(map(self._is_complete, self._newest_first()))
+
+    def buckets_in(self, rows: DataFrame) -> list[int]:
+        """The buckets that the rows belong to."""
+        return [row[0] for row in rows.select(self._bucket).distinct().collect()]
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given buckets, by default of all, and as ``is_recent`` whether the last change wrote them."""
+        missing = {f"bucket={bucket}" for bucket in (range(self._n_buckets) if buckets is None else buckets)}
+        folders, newest = [], -1
+        for snapshot in filter(self._is_complete, self._newest_first()):
+            found = missing.intersection(child_names(self._spark, f"{self._path}/snapshot={snapshot}"))
+            folders += [f"{self._path}/snapshot={snapshot}/{name}" for name in sorted(found)]
+            missing, newest = missing - found, max(newest, snapshot)
+            if not missing:
+                break
+        if not folders:
+            return empty_table(self._spark, f"{self._schema}, is_recent boolean")
+        rows = self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders)
+        return rows.withColumn("is_recent", F.col("snapshot") == newest).drop("snapshot", "bucket")
+
+    def publish(self, changed: DataFrame, untouched: DataFrame) -> int:
+        """Replace buckets by their ``changed`` rows and their ``untouched`` ones, which are not shuffled."""
+        folder = f"{self._path}/snapshot={max(self._newest_first(), default=-1) + 1}"
+        changed = changed.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        rows = changed.unionByName(untouched.withColumn("bucket", self._bucket))
+        return write_counted(rows, lambda writer: writer.options(**_MARK_SUCCESS).parquet(folder, partitionBy="bucket"))
+
+    def _newest_first(self) -> list[int]:
+        names = (name.partition("=") for name in child_names(self._spark, self._path))
+        return sorted((int(number) for name, _, number in names if name == "snapshot"), reverse=True)
+
+    def _is_complete(self, snapshot: int) -> bool:
+        return exists(self._spark, f"{self._path}/snapshot={snapshot}/_SUCCESS")

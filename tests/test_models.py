@@ -5,7 +5,9 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from gleanery.plans.movies import films, rating_model
 from gleanery.plans.movies import queries as movies
 from gleanery.plans.movies import sql as movies_sql
 from gleanery.plans.prices import FEATURES, models
@@ -14,7 +16,7 @@ from gleanery.plans.prices import sql as prices_sql
 from gleanery.plans.prices.series import price_days
 from gleanery.sources.tables import MOVIES, PRICE_ROWS
 from tests.support.awkward import at, price
-from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.datasets import Dataset
 
 HELD_OUT = f"({prices_sql.NEXT_CLOSE_EXAMPLES}) WHERE NOT is_training"
@@ -63,6 +65,31 @@ def test_without_training_days_the_models_expect_no_change(spark, awkward, tmp_p
     assert rows_of(direction.select("p_up").distinct()) == [(0.5,)]
 
 
+def test_the_reported_errors_are_those_of_the_predictions(spark, sample, tmp_path):
+    days, cutoff = price_days(PRICE_ROWS.load(spark, sample.path), *FEATURES), date(2024, 1, 1)
+    scored, metrics = models.forecast_next_close(days, cutoff, str(tmp_path / "close"))
+    rows = scored.toPandas()
+    errors = [rms((guess - rows.next_close) / rows.close_price) for guess in (rows.predicted_close, rows.close_price)]
+    assert [metrics["relative_rmse"], metrics["no_change_relative_rmse"]] == pytest.approx(errors)
+
+    scored, metrics = models.predict_direction(days, cutoff, str(tmp_path / "direction"))
+    rows = scored.toPandas()
+    assert metrics["area_under_roc"] == pytest.approx(area_under_roc(rows.p_up, rows.went_up), abs=0.001)
+
+    newest = films.newest_films(MOVIES.load(spark, sample.path))
+    scored, metrics = rating_model.estimate_ratings(newest, F.expr("release_year % 5 = 0"), str(tmp_path / "rating"))
+    rows = scored.toPandas().dropna()
+    assert metrics["rmse"] == pytest.approx(rms(rows.predicted_score - rows.score))
+    assert metrics["rmse"] < metrics["mean_rmse"]
+
+
+def test_the_stored_centres_are_the_means_of_their_clusters(spark, tmp_path):
+    points = [("a", 1.0, 1.0), ("b", 1.0, 2.0), ("c", 9.0, 20.0), ("d", 10.0, 20.0), ("e", 11.0, 23.0)]
+    styles = spark.createDataFrame(points, "symbol string, mean_move double, mean_log_volume double")
+    models.cluster_styles(styles, str(tmp_path), n_clusters=2)
+    assert_rows(spark.read.parquet(str(tmp_path)).drop("cluster_no"), [(1.0, 1.5, 2), (10.0, 21.0, 3)])
+
+
 def test_clusters_explain_most_of_the_spread(spark, data):
     clustered = prices.symbol_clusters(spark, data.path)
     assert_matches_sql(clustered.drop("cluster_no"), data, prices_sql.TRADING_STYLES)

@@ -4,9 +4,11 @@ from datetime import date
 
 import pytest
 
-from gleanery.plans.prices import jobs, queries, sql
+from gleanery.plans.prices import jobs, queries, series, sql
 from gleanery.sources.tables import HISTORY_PAGES, PRICE_ROWS
+from tests.support.awkward import at, history_html, price
 from tests.support.compare import assert_rows, rows_of
+from tests.support.datasets import write_rows
 from tests.support.plain import day, is_missing, number, parse_html
 
 FEATURE_POSITIONS = (3, 4, 5, 6, 10)
@@ -115,6 +117,48 @@ def test_merging_the_same_crawl_again_changes_nothing(spark, awkward, tmp_path):
     for _ in range(2):
         pages, seed = HISTORY_PAGES.path_in(awkward.path), PRICE_ROWS.path_in(awkward.path)
         jobs.merge_price_history(spark, pages, table, str(tmp_path / "rejected"), seed)
-        states.append(jobs.open_daily_prices(spark, table).read())
+        states.append(jobs.read_daily_prices(spark, table))
     assert rows_of(states[0].drop("action")) == rows_of(states[1].drop("action"))
     assert_rows(states[1].select("action").distinct(), [("kept",), ("unchanged",)])
+
+
+def test_a_small_crawl_rewrites_only_its_buckets(spark, tmp_path):
+    table, rejects, n_written = str(tmp_path / "prices"), str(tmp_path / "rejected"), []
+    for close, n_symbols in [("10", 640), ("11", 1), ("12", 0)]:
+        pages = [(n, f"S{n}", 1, at(), history_html(price("2024-01-07", close))) for n in range(n_symbols)]
+        n_written.append(jobs.merge_price_history(spark, write_rows(tmp_path / close, HISTORY_PAGES, pages), table, rejects))
+        if n_symbols == 1:
+            outcome = jobs.read_daily_prices(spark, table).groupBy("close_price", "action").count()
+            assert_rows(outcome, [(10.0, "kept", 639), (11.0, "revised", 1)])
+    assert n_written[0] == 640 and n_written[1] < 30 and n_written[2] == 0
+    assert_rows(jobs.read_daily_prices(spark, table).groupBy("action").count(), [("kept", 640)])
+
+
+def test_collecting_sets_short_rows_aside(spark, awkward, tmp_path):
+    jobs.collect_price_rows(spark, HISTORY_PAGES.path_in(awkward.path), f"{tmp_path}/rows", f"{tmp_path}/rejected")
+    expected = [
+        (*page, row_no, tokens)
+        for page, rows in page_tokens(awkward).items()
+        for row_no, tokens in enumerate(rows or [])
+        if len(tokens) < 11
+    ]
+    assert_rows(spark.read.parquet(f"{tmp_path}/rejected").select("symbol", "page_no", "row_no", "tokens"), expected)
+    assert expected
+
+
+def test_only_a_bonus_issue_adjusts_earlier_closes(spark):
+    days = [
+        (1, "110", "109"),
+        (2, "110", "109"),  # a small slip
+        (3, "100", "100"),  # a bonus share for every ten
+        (4, "101", "100"),
+        (5, "102", "101"),
+        (4, "120", "100"),  # corrected after the next day was published
+        (7, "81", "80"),  # follows a lost day
+        (8, "90", "89"),  # a break upwards
+    ]
+    rows = [("A", *price(f"2024-01-0{day}", close, previous=previous)) for day, close, previous in days]
+    rows.append(("B", *price("2024-01-06")))
+    staged = spark.createDataFrame([(row_id, *row) for row_id, row in enumerate(rows)], PRICE_ROWS.schema)
+    adjusted = series.adjusted_closes(staged).where("symbol = 'A'").selectExpr("day(trade_date)", "adjusted_close")
+    assert_rows(adjusted, [(1, 100), (2, 100), (3, 100), (4, 120), (5, 102), (7, 81), (8, 90)])
