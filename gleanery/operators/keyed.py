@@ -56,13 +56,14 @@ def upsert_by_key(
     *,
     position: str | None = None,
     recency: Sequence[str] = (),
-    supplied: str | None = None,
+    stamps: str | None = None,
 ) -> DataFrame:
     """Overwrite the fields that ``updates`` has on known keys, insert unknown keys and delete nothing.
 
     A null in an update overwrites too. ``position`` is as in ``pair_by_key``. With ``recency``, columns
-    of both sides, an update older than the stored row is ignored. ``supplied`` names an array column of
-    ``updates`` listing the fields that each update sets.
+    of both sides, an update older than the stored row is ignored. ``stamps`` names a struct column of
+    both sides that tells for some fields when each was set. Such a field is written only where the update
+    has a stamp for it that is not older than the stored one.
 
     Returns the target's columns, ``action`` (inserted, updated or kept) and ``is_changed``.
     """
@@ -70,16 +71,21 @@ def upsert_by_key(
     if recency:
         applies += f" AND {_fields_of('incoming', recency)} >= {_fields_of('stored', recency)}"
     pairs = pair_by_key(target, updates, keys, position).withColumn("applies", F.expr(applies))
+    stamped = updates.schema[stamps].dataType.names if stamps else []
+
+    def choice(path: str, field: str) -> str:
+        theirs, ours = f"incoming.{stamps}.{field}", f"stored.{stamps}.{field}"
+        is_set = f"applies AND {theirs} >= coalesce({ours}, {theirs})" if field in stamped else "applies"
+        return f"if({is_set}, incoming.{path}, stored.{path})"
 
     def new_value(name: str) -> str:
         if name in keys:
             return name
-        if name not in updates.columns:
-            return f"stored.{name}"
-        is_set = f"applies AND array_contains(incoming.{supplied}, '{name}')" if supplied else "applies"
-        return f"if({is_set}, incoming.{name}, stored.{name})"
+        if name == stamps:
+            return f"struct({', '.join(f'{choice(f'{stamps}.{field}', field)} AS {field}' for field in stamped)})"
+        return choice(name, name) if name in updates.columns else f"stored.{name}"
 
-    unchanged = " AND ".join(f"{new_value(name)} <=> stored.{name}" for name in target.columns)
+    unchanged = " AND ".join(f"{new_value(name)} <=> stored.{name}" for name in target.columns if name != stamps)
     return pairs.selectExpr(
         *(f"{new_value(name)} AS {name}" for name in target.columns),
         "CASE WHEN stored IS NULL THEN 'inserted' WHEN applies THEN 'updated' ELSE 'kept' END AS action",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.functions import clock
 from gleanery.operators.keyed import latest_per_key, upsert_by_key
-from gleanery.plans.quotes import QUOTE_CSV_HEADER, QUOTE_FIELDS, QUOTE_ORDER
+from gleanery.plans.quotes import QUOTE_CSV_HEADER, QUOTE_FIELDS, QUOTE_NUMBERS, QUOTE_ORDER
 from gleanery.plans.quotes.pages import distinct_captures, parse_captures, set_rejected_captures_aside, sound_quotes
 from gleanery.plans.quotes.ticks import with_finite_prices
 from gleanery.sources.files import read_csv, replace_csv, require_apart
@@ -17,10 +17,14 @@ from gleanery.sources.tables import LIVE_MARKET, MARKET_PAGES, QUOTE_NUMBERS_SCH
 
 _log = logging.getLogger(__name__)
 
-# A document remembers where its numbers came from, so that a late page cannot overwrite a newer quote,
-# and what the last load did to it.
+# A document remembers its last page and, since a file may bring only some, when each number was set. So nothing
+# that arrives late can overwrite what is newer. It also tells what the last load did to it.
 _QUOTE_SOURCE = ("quoted_at", "capture_id", "row_no")
-_COLLECTION_SCHEMA = f"{LIVE_MARKET.schema}, quoted_at timestamp_ntz, capture_id bigint, row_no int, action string"
+_STAMPS = ", ".join(f"{name}: struct<at: timestamp_ntz, file_id: bigint>" for name in QUOTE_NUMBERS)
+_COLLECTION_SCHEMA = f"""
+    {LIVE_MARKET.schema}, quoted_at timestamp_ntz, capture_id bigint, row_no int, set_at struct<{_STAMPS}>,
+    action string
+"""
 _STAGED_HEADER = (*QUOTE_CSV_HEADER, *QUOTE_ORDER)
 _STAGED_SCHEMA = f"symbol string, {QUOTE_NUMBERS_SCHEMA}, captured_at string, capture_id bigint, row_no int"
 
@@ -37,8 +41,10 @@ def apply_quotes(documents: DataFrame, quotes: DataFrame) -> DataFrame:
     in which quotes are applied nor on how often.
     """
     newest = latest_per_key(quotes, ["symbol"], QUOTE_ORDER).withColumnRenamed("captured_at", "quoted_at")
+    stamps = ", ".join(f"(quoted_at AS at, bigint(NULL) AS file_id) AS {name}" for name in QUOTE_NUMBERS)
+    updates = newest.selectExpr("*", f"struct({stamps}) AS set_at")
     documents = with_finite_prices(documents.drop("action"))
-    return upsert_by_key(documents, newest, ["symbol"], position="doc_no", recency=_QUOTE_SOURCE)
+    return upsert_by_key(documents, updates, ["symbol"], position="doc_no", recency=_QUOTE_SOURCE, stamps="set_at")
 
 
 def refresh_live_market(

@@ -104,21 +104,22 @@ def read_by_header(files: DataFrame) -> DataFrame:
 def apply_files(documents: DataFrame, accepted: DataFrame) -> DataFrame:
     """The collection after applying the accepted files of ``read_by_header`` in staging order.
 
-    A file sets only the numbers that it has columns for, so each number has its own last writer.
+    A file sets only the numbers that it has columns for, so each number has its own last writer. A number
+    that a newer file or page has set in an earlier run stays.
     """
     records = accepted.selectExpr("staged_at", "file_id", "header", "posexplode(quotes) AS (record_no, quote)")
-    last_values, supplied = [], []
+    last_values, stamps = [], []
     for name in QUOTE_NUMBERS:
         has_column = f"array_contains(header, '{_HEADING_OF[name]}')"
         last_values.append(f"max_by(quote.{name}, if({has_column}, (staged_at, file_id, record_no), NULL)) AS {name}")
-        supplied.append(f"if(bool_or({has_column}), '{name}', '')")
+        stamps.append(f"max(if({has_column}, (staged_at AS at, file_id), NULL)) AS {name}")
     updates = (
         records.where("quote.symbol IS NOT NULL")
         .groupBy("quote.symbol")
-        .agg(*map(F.expr, last_values), F.expr(f"array({', '.join(supplied)}) AS supplied"))
+        .agg(*map(F.expr, last_values), F.expr(f"struct({', '.join(stamps)}) AS set_at"))
     )
     documents = with_finite_prices(documents.drop("action"))
-    return upsert_by_key(documents, updates, ["symbol"], position="doc_no", supplied="supplied")
+    return upsert_by_key(documents, updates, ["symbol"], position="doc_no", stamps="set_at")
 
 
 def upsert_staged_files(

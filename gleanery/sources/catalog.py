@@ -11,9 +11,15 @@ from gleanery.sources.files import write_counted
 
 
 def create_table_if_absent(spark: SparkSession, table: str, schema: str, location: str | None = None) -> None:
-    """Create a Parquet table, at ``location`` or else in the warehouse. An existing table keeps its rows."""
-    statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema}) USING parquet"
-    spark.sql(statement + (" LOCATION :path" if location else ""), args={"name": table, "path": location})
+    """Create a Parquet table, at ``location`` or else in the warehouse. An existing table keeps its rows.
+
+    The table always gets a location, so that a process whose catalog starts out empty takes over the files.
+    """
+    if not location:
+        database, _, name = table.replace("`", "").lower().rpartition(".")
+        location = f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name}"
+    statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema}) USING parquet LOCATION :path"
+    spark.sql(statement, args={"name": table, "path": location})
 
 
 def append_positional(rows: DataFrame, table: str) -> int:

@@ -6,7 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from gleanery.plans.quotes import history, live_market, queries, staged_files
+from gleanery.plans.quotes import history, live_market, monitoring, queries, staged_files
 from gleanery.plans.runs.log_lines import parse_log_lines
 from gleanery.sources.catalog import temporary_table_name
 from gleanery.sources.job_log import read_job_log
@@ -185,3 +185,46 @@ def test_rejected_files_get_a_reason_and_a_rerun_changes_no_number(spark, awkwar
     assert states[0] == states[1]
     reasons = [("bad_number", 4), ("no_symbol_column", 3), ("ragged_record", 2), ("repeated_column", 1)]
     assert_rows(spark.read.parquet(places[2]).groupBy("reason").count(), reasons)
+
+
+def test_a_process_with_an_empty_catalog_appends_to_the_same_table(spark, awkward, tmp_path):
+    with temporary_table_name(spark, "staged") as table:
+        for _ in range(2):
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            n_rows = staged_files.append_staged_files(spark, QUOTE_FILES.path_in(awkward.path), table, str(tmp_path))
+        assert spark.table(table).count() == 2 * n_rows > 0
+    wrong_count, bad_number = [1, 5, 6, 11, 12, 13, 14], [8, 10]
+    expected = [(n, "wrong_field_count") for n in wrong_count] + [(n, "bad_number") for n in bad_number]
+    assert_rows(spark.read.parquet(str(tmp_path)).select("file_id", "reason"), expected)
+
+
+def test_nothing_older_overwrites_a_number_in_a_later_run(spark, tmp_path):
+    places = [str(tmp_path / name) for name in ("collection", "log", "rejected")]
+
+    def deliver_file(day: int, text: str) -> None:
+        files = write_rows(tmp_path / f"file-{day}", QUOTE_FILES, [(day, at(days=day), text)])
+        staged_files.upsert_staged_files(spark, files, *places)
+
+    def deliver_page(day: int) -> None:
+        page = capture(day, at(days=day), market_html(quote("A", str(day), str(day))))
+        live_market.refresh_live_market(spark, write_rows(tmp_path / f"page-{day}", MARKET_PAGES, [page]), *places)
+
+    def numbers() -> list[tuple]:
+        return rows_of(live_market.open_live_market(spark, places[0]).read().select("ltp", "quantity", "low_price"))
+
+    deliver_page(2)
+    deliver_file(1, "Symbol,Low\nA,1")
+    deliver_file(5, "Symbol,LTP\nA,5")
+    deliver_file(3, "Symbol,LTP,Quantity\nA,3,3")
+    assert numbers() == [(5, 3, 9)]
+    deliver_page(4)
+    assert numbers() == [(5, 4, 9)]
+
+
+def test_a_repeated_audit_adds_only_new_captures(spark, tmp_path):
+    n_added = []
+    for capture_id in (1, 2, 2):
+        write_rows(tmp_path / "pages" / f"{capture_id}.parquet", MARKET_PAGES, [capture(capture_id, at(), None)])
+        n_added.append(monitoring.audit_market_runs(spark, str(tmp_path / "pages"), str(tmp_path / "audit")))
+    assert n_added == [1, 1, 0]
+    assert_rows(spark.read.parquet(str(tmp_path / "audit")).select("capture_id"), [(1,), (2,)])
