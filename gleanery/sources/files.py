@@ -44,28 +44,34 @@ def replace_csv(rows: DataFrame, path: str) -> int:
     return _replace(rows, path, "csv", emptyValue="", **_RFC_4180)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, header: Sequence[str] = ()) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str, header: Sequence[str] = (), multi_line: bool = True
+) -> DataFrame:
     """Read CSV files by position. A record that does not fit ``schema`` fails the job.
 
-    Spark warns of a file that does not begin with ``header``, by default the names of the schema.
+    Spark warns of a file that does not begin with ``header``, by default the names of the schema. With
+    ``multi_line`` fields may hold line breaks, but no file can be split; that suits what ``replace_csv``
+    has written, one file per task.
     """
     columns = StructType.fromDDL(schema)
     written = StructType([StructField(name, column.dataType) for name, column in zip(header or columns.names, columns)])
-    return spark.read.csv(path, schema=written, multiLine=True, mode="FAILFAST", **_RFC_4180).toDF(*columns.names)
+    return spark.read.csv(path, written, multiLine=multi_line, mode="FAILFAST", **_RFC_4180).toDF(*columns.names)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read CSV files by their header, as whole numbers, numbers or text, whichever fits all of a column.
 
-    Spark's own inference takes markers such as ``N/A`` for text. Here they are null and do not decide
-    the type. The files are read once to find the types.
+    Spark's own inference takes markers such as ``N/A`` for text. Here they are null and, as in pandas, turn a
+    column of whole numbers into doubles. The files are read once to find the types. Several tasks share a
+    large file, unless ``multi_line`` allows line breaks within fields.
     """
-    texts = spark.read.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST", **_RFC_4180)
+    texts = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, mode="FAILFAST", **_RFC_4180)
     plain = texts.toDF(*(f"column_{position}" for position in range(len(texts.columns))))
     cells = [null_if_missing(name) for name in plain.columns]
-    fits = plain.select(*(F.array(F.count(plain_long(c)), F.count(plain_double(c)), F.count(c)) for c in cells)).first()
+    counts = (F.array(F.count(plain_long(cell)), F.count(plain_double(cell)), F.count(cell)) for cell in cells)
+    n_rows, *fits = plain.select(F.count("*"), *counts).first()
     typed = [
-        plain_long(cell) if 0 < n_given == n_whole else plain_double(cell) if n_given == n_numbers else cell
+        plain_long(cell) if 0 < n_rows == n_whole else plain_double(cell) if n_given == n_numbers else cell
         for cell, (n_whole, n_numbers, n_given) in zip(cells, fits)
     ]
     return plain.select(*typed).toDF(*texts.columns)

@@ -6,12 +6,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from gleanery.sources.daily import DailyTable
 from gleanery.sources.files import append_new, read_csv_inferred, replace_csv
+from gleanery.sources.hourly import HourlyTable
 from gleanery.sources.scratch import work_folder
 from gleanery.sources.snapshots import SnapshotTable
 from tests.support.compare import assert_rows
+from tests.support.settings import settings
 
 MONDAY, TUESDAY = date(2024, 1, 8), date(2024, 1, 9)
 DAILY_SCHEMA = "id int, day date"
@@ -37,7 +40,8 @@ def test_a_writer_removes_only_its_own_old_snapshots(spark, tmp_path):
 
 
 def test_appending_new_keys_is_repeatable(spark, tmp_path):
-    folder, table = str(tmp_path / "flat"), DailyTable(spark, str(tmp_path / "daily"), DAILY_SCHEMA, "day")
+    folder = str(tmp_path / "flat")
+    table = HourlyTable(spark, str(tmp_path / "hourly"), DAILY_SCHEMA, F.col("day").cast("timestamp_ntz"))
     batches = [[(1, MONDAY), (1, MONDAY)], [(1, MONDAY), (2, MONDAY), (3, TUESDAY)], [(3, TUESDAY)]]
     for batch, n_new in zip(batches, [1, 2, 0]):
         rows = spark.createDataFrame(batch, DAILY_SCHEMA)
@@ -55,10 +59,19 @@ def test_days_are_replaced_and_read_on_their_own(spark, tmp_path):
 
 
 def test_csv_types_are_inferred_past_missing_values(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('S.N.,change in Rs.,Note,Blank\n1,N/A,1d,\nNA,2.5,"x ""y""",nan\n')
-    rows = read_csv_inferred(spark, str(tmp_path))
-    assert rows.dtypes == [("S.N.", "bigint"), ("change in Rs.", "double"), ("Note", "string"), ("Blank", "double")]
-    assert_rows(rows, [(1, None, "1d", None), (None, 2.5, 'x "y"', None)])
+    (tmp_path / "a.csv").write_text('S.N.,Txns,change in Rs.,Note,Blank\n1,1,N/A,1d,\n2,NA,2.5,"x\n""y""",nan\n')
+    rows = read_csv_inferred(spark, str(tmp_path), multi_line=True)
+    assert rows.columns == ["S.N.", "Txns", "change in Rs.", "Note", "Blank"]
+    assert [data_type for _, data_type in rows.dtypes] == ["bigint", "double", "double", "string", "double"]
+    assert_rows(rows, [(1, 1, None, "1d", None), (2, None, 2.5, 'x\n"y"', None)])
+
+
+def test_several_tasks_share_one_csv_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(5000)))
+    with settings(spark, {"files.maxPartitionBytes": 4096}):
+        rows = read_csv_inferred(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.n for row in rows) == list(range(5000))
+    assert len({row.task for row in rows}) > 4
 
 
 def test_only_an_earlier_output_is_replaced(spark, tmp_path):
