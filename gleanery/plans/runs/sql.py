@@ -9,7 +9,10 @@ SELECT DISTINCT dt, dag_id FROM run_log ANTI JOIN dag_runs USING (dt, dag_id)
 WHERE outcome = 'success' AND dt IS NOT NULL AND dag_id IS NOT NULL
 """
 
-RUNS_WITHOUT_ONE_POLL = "SELECT dt, dag_id FROM dag_runs WHERE NOT (dt = DATE '2024-01-15' AND dag_id = 'market_poll')"
+RUNS_WITHOUT_ONE_POLL = """
+SELECT DISTINCT dt, dag_id FROM dag_runs
+WHERE dt IS NOT NULL AND dag_id IS NOT NULL AND NOT (dt = DATE '2024-01-15' AND dag_id = 'market_poll')
+"""
 
 RUNS_WITHOUT_FAILURES = """
 SELECT dt, dag_id FROM dag_runs ANTI JOIN (SELECT * FROM run_log WHERE outcome = 'failed') USING (dt, dag_id)
@@ -23,7 +26,7 @@ SELECT * FROM (
            n_runs, first_run_id
     FROM (SELECT dt, dag_id, count(*) AS n_runs, min(run_id) AS first_run_id
           FROM (SELECT DISTINCT * FROM run_log) GROUP BY dt, dag_id) p
-    LEFT JOIN dag_runs s ON s.dt = p.dt AND s.dag_id = p.dag_id
+    LEFT JOIN (SELECT DISTINCT * FROM dag_runs) s ON s.dt = p.dt AND s.dag_id = p.dag_id
 ) WHERE violation IS NOT NULL
 """
 

@@ -1,7 +1,6 @@
 """The run table, with one row per job and day. Deleting a row lets that job run again for that day."""
 
 import logging
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.keyed import delete_keys, delete_where, new_keys, primary_key_violations
 from gleanery.plans.runs import RUN_KEY
+from gleanery.sources.files import append_parquet
 from gleanery.sources.snapshots import SnapshotTable
 from gleanery.sources.tables import DAG_RUNS, RUN_LOG
 
@@ -35,27 +35,34 @@ def delete_run(
 ) -> int:
     """Create the run table if absent, check its key, and delete the row of one job and day.
 
-    Returns the number of rows deleted. A null or repeated key can only have come with a seed, and
-    deleting may be its repair, so it is logged as a warning; ``strict`` makes it an error.
+    Returns the number of rows deleted. Rows with a null key and surplus copies can only have come with a seed.
+    They are set aside in the table's folder ``rejected`` and reported in a warning; ``strict`` makes them an error.
     """
     table = open_run_table(spark, table_path, seed_path)
-    if n_violations := primary_key_violations(table.read(), RUN_KEY).count():
-        problem = f"{n_violations} keys of the run table are null or repeated"
+    runs = table.read()
+    has_null = "dt IS NULL OR dag_id IS NULL"
+    rejected = primary_key_violations(runs, RUN_KEY).selectExpr(
+        *RUN_KEY, f"if({has_null}, 'null_key', 'repeated') AS reason", f"n_rows - if({has_null}, 0, 1) AS n_rows"
+    )
+    if n_rejected := rejected.agg(F.sum("n_rows")).first()[0]:
+        problem = f"{n_rejected} rows of the run table have a null or repeated key"
         if strict:
             raise ValueError(problem)
         _log.warning(problem)
-    return _store_deletion(table, lambda runs: delete_where(runs, (runs.dt == run_date) & (runs.dag_id == job)))
+        append_parquet(rejected, f"{table_path}/rejected")
+        runs = runs.dropna().distinct()
+    return _store_deletion(table, runs, delete_where(runs, (runs.dt == run_date) & (runs.dag_id == job)))
 
 
 def delete_failed_runs(spark: SparkSession, table_path: str, log_path: str, seed_path: str | None = None) -> int:
     """Delete every job and day with a failed run in the run log, and return the number of rows deleted."""
     failed = RUN_LOG.read(spark, log_path).where("outcome = 'failed'").select(*RUN_KEY)
-    return _store_deletion(open_run_table(spark, table_path, seed_path), lambda runs: delete_keys(runs, failed))
+    table = open_run_table(spark, table_path, seed_path)
+    return _store_deletion(table, table.read(), delete_keys(table.read(), failed))
 
 
-def _store_deletion(table: SnapshotTable, delete: Callable[[DataFrame], DataFrame]) -> int:
-    runs = table.read()
-    n_deleted = runs.count() - table.publish(delete(runs))
+def _store_deletion(table: SnapshotTable, runs: DataFrame, remaining: DataFrame) -> int:
+    n_deleted = runs.count() - table.publish(remaining)
     _log.info("Deleted %d rows from the run table", n_deleted)
     return n_deleted
 
@@ -68,5 +75,5 @@ def key_violations(run_log: DataFrame, stored: DataFrame) -> DataFrame:
     violation = """CASE WHEN dt IS NULL OR dag_id IS NULL THEN 'null_key'
                         WHEN is_stored THEN 'already_stored'
                         WHEN n_runs > 1 THEN 'repeated' END AS violation"""
-    checked = proposed.join(stored.withColumn("is_stored", F.lit(True)), list(RUN_KEY), "left")
+    checked = proposed.join(stored.distinct().withColumn("is_stored", F.lit(True)), list(RUN_KEY), "left")
     return checked.selectExpr(*RUN_KEY, violation, "n_runs", "first_run_id").where("violation IS NOT NULL")
