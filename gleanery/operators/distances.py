@@ -8,18 +8,20 @@ each other, so a few passes do; the result is exact for any names.
 """
 
 import heapq
-import math
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.partitioning import store_in_blocks
-from gleanery.sources.scratch import LoopState
+from gleanery.operators.sequences import with_running_total
+from gleanery.sources.files import append_parquet, read_parquet
+from gleanery.sources.scratch import LoopState, materialize, work_folder
 
-_OFFERS = "node string, distance int, origin string, is_pending boolean"
-_OFFER_TYPES = pa.schema(
-    [("node", pa.string()), ("distance", pa.int32()), ("origin", pa.string()), ("is_pending", pa.bool_())]
+_LABELS = "block bigint, node string, distance int, origin string, is_offer boolean"
+_LABEL_TYPES = pa.schema(
+    {"block": pa.int64(), "node": pa.string(), "distance": pa.int32(), "origin": pa.string(), "is_offer": pa.bool_()}
 )
 
 
@@ -27,51 +29,53 @@ def distances_from_starts(graph: DataFrame, edges_per_block: int = 500_000) -> D
     """Each ``node`` with its ``distance`` from a start and the least such start, ``origin``; or two nulls.
 
     ``graph`` has one row per node: the string ``node``, the array ``targets`` and ``is_start``. Targets
-    that are not nodes lead nowhere. It is read three times, so store it first if it is costly.
+    that are not nodes lead nowhere. A pass searches only the blocks that were offered a label, and
+    stores only the labels that it improves.
     """
-    n_edges = graph.agg(F.expr("sum(size(targets) + 1)")).first()[0] or 0
-    n_blocks = max(graph.sparkSession.sparkContext.defaultParallelism, math.ceil(n_edges / edges_per_block))
-    graph = store_in_blocks(graph.select("node", "targets", "is_start"), ["node"], "graph-blocks", n_blocks)
+    spark, graph = graph.sparkSession, _in_blocks(graph, edges_per_block)
+    state, log_path = LoopState("offers"), work_folder(spark, "labels")
+    offers = graph.where("is_start").selectExpr("block", "node", "0 AS distance", "node AS origin", "true AS is_offer")
+    log = read_parquet(spark, log_path, f"{_LABELS}, pass_no int")
+    for pass_no in count():
+        offers, n_offers = state.advance(offers, F.count("*"))
+        if not n_offers:
+            return graph.select("node").join(_best(log.where("NOT is_offer")), "node", "left")
+        nodes, known = (side.join(offers, "block", "left_semi") for side in (graph, log.where("NOT is_offer")))
+        # The aliases make these new columns. A cogroup loses those that both its sides take from one source.
+        labels = known.drop("pass_no").unionByName(offers).selectExpr(*(f"{name} AS {name}" for name in offers.columns))
+        improved = nodes.groupBy("block").cogroup(labels.groupBy("block")).applyInArrow(_search_block, _LABELS)
+        append_parquet(improved.withColumn("pass_no", F.lit(pass_no)), log_path)
 
-    state = LoopState("distances")
-    at_start = "if(is_start, (0 AS distance, node AS origin, true AS is_pending), NULL) AS label"
-    # The aliases make these new columns. A cogroup loses those that both its sides take from one source.
-    labels = graph.selectExpr("block AS block", "node AS node", at_start).select("block", "node", "label.*")
-    busy_blocks = range(n_blocks)
-    while busy_blocks:
-        is_busy = f"block IN ({', '.join(map(str, busy_blocks))})"
-        nodes, known = (side.where(is_busy).repartitionById(n_blocks, "block") for side in (graph, labels))
-        offers = nodes.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_search_block, _OFFERS)
-        # An offer stays pending only where it beats the known label, since false sorts before true.
-        best_label = F.expr("min(nvl2(origin, (distance, origin, is_pending), NULL)) AS label")
-        best = (
-            labels.withColumn("is_pending", F.lit(False))
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.expr("max(block) AS block"), best_label)
-            .where("block IS NOT NULL")
-        )
-        pending_blocks = F.expr("collect_set(if(is_pending, block, NULL))")
-        labels, busy_blocks = state.advance(best.select("block", "node", "label.*"), pending_blocks)
-    return labels.select("node", "distance", "origin")
+        log = read_parquet(spark, log_path, log.schema)
+        made = _best(log.where(f"is_offer AND pass_no = {pass_no}")).withColumn("is_offer", F.lit(True))
+        offers = made.join(graph.select("node", "block"), "node")
+
+
+def _in_blocks(graph: DataFrame, edges_per_block: int) -> DataFrame:
+    """Add ``block``. All nodes of one but its last have under ``edges_per_block`` edges, and each core gets one."""
+    weighed = graph.selectExpr("node", "targets", "is_start", "size(targets) + 1 AS n")
+    summed = with_running_total(store_in_blocks(weighed, ["node"], "graph"), [], ["node"], F.col("block"), "n")
+    block_size = f"least({edges_per_block}, total DIV {graph.sparkSession.sparkContext.defaultParallelism} + 1)"
+    block = f"(running_total - n) DIV {block_size} AS block"
+    return materialize(summed.selectExpr(block, "node", "targets", "is_start"), "graph-blocks")
+
+
+def _best(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("node").agg(F.expr("min((distance, origin)) AS label")).select("node", "label.*")
 
 
 def _search_block(nodes: pa.Table, known: pa.Table) -> pa.Table:
-    """Spread the pending labels through one block; a label for a node outside it is pending in turn."""
+    """Spread the offers that beat a known label through one block; a label for a node outside is an offer in turn."""
     targets = dict(zip(nodes["node"].to_pylist(), nodes["targets"].to_numpy()))
-    rows = known.drop_null().to_pylist()
-    labels = {row["node"]: (row["distance"], row["origin"]) for row in rows}
-    queue = sorted((labels[row["node"]], row["node"]) for row in rows if row["is_pending"])
-    improved = set()
+    rows = sorted(((row["distance"], row["origin"]), row["node"], row["is_offer"]) for row in known.to_pylist())
+    labels = {node: label for label, node, is_offer in reversed(rows) if not is_offer}
+    queue = [(label, node) for label, node, is_offer in rows if is_offer]
+    improved = []
     while queue:
         label, node = heapq.heappop(queue)
-        if label > labels[node]:
-            continue
-        offer = (label[0] + 1, label[1])
-        for target in targets.get(node, ()):
-            if target not in labels or offer < labels[target]:
-                labels[target] = offer
-                improved.add(target)
-                heapq.heappush(queue, (offer, target))
-    offers = [dict(zip(_OFFER_TYPES.names, (node, *labels[node], node not in targets))) for node in improved]
-    return pa.Table.from_pylist(offers, _OFFER_TYPES)
+        if node not in labels or label < labels[node]:
+            labels[node] = label
+            improved.append((nodes["block"][0].as_py(), node, *label, node not in targets))
+            for target in targets.get(node, ()):
+                heapq.heappush(queue, ((label[0] + 1, label[1]), target))
+    return pa.Table.from_pylist([dict(zip(_LABEL_TYPES.names, row)) for row in improved], _LABEL_TYPES)
