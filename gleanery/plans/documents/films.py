@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from gleanery.functions.json_values import json_array, json_long, json_number, json_string
 from gleanery.functions.numbers import decade, plain_double
 from gleanery.operators.columns import with_computed
+from gleanery.operators.joins import salted_join
+from gleanery.operators.partitioning import is_hot_key
+from gleanery.operators.sequences import with_running_total
+from gleanery.sources.scratch import materialize
 
 
 def uniform_films(films: DataFrame) -> DataFrame:
@@ -24,21 +28,23 @@ def uniform_films(films: DataFrame) -> DataFrame:
     return films.withColumns(fields).select("doc_id", *fields)
 
 
-def review_parts(films: DataFrame, reviews: DataFrame, positions_per_part: int = 4096) -> DataFrame:
-    """Each film's reviews in parts of bounded size: one row per range of storage positions that has any.
+def review_parts(films: DataFrame, reviews: DataFrame, reviews_per_part: int = 256) -> DataFrame:
+    """Each film's reviews in storage order, in rows numbered by ``part_no`` of which all but the last are full.
 
-    A film without reviews keeps one row, with a null ``part_no``.
+    A film without reviews keeps one row, with a null ``part_no``. The parts of one film are spread over all tasks.
     """
     fields = {"doc_id": json_string("doc", "film"), "stars": json_number("doc", "stars")}
-    part_no = F.expr(f"(doc_no - pmod(doc_no, {positions_per_part})) DIV {positions_per_part} AS part_no")
+    rated = with_computed(reviews, fields).where("doc_id IS NOT NULL").selectExpr("doc_no", *fields, "1 AS one")
+    rated = materialize(rated, "reviews")
     parts = (
-        with_computed(reviews, fields)
-        .where("doc_id IS NOT NULL")
-        .groupBy("doc_id", part_no)
+        with_running_total(rated, ["doc_id"], ["doc_no"], F.shiftright("doc_no", 20), "one")
+        .groupBy("doc_id", F.expr(f"(running_total - 1) DIV {reviews_per_part} AS part_no"))
         .agg(F.expr("sort_array(collect_list((doc_no, stars))) AS reviews"))
     )
-    titles = films.select("doc_id", "doc_no", json_string("doc", "name").alias("title"))
-    return titles.join(parts, "doc_id", "left")
+    titles = materialize(films.select("doc_id", "doc_no", json_string("doc", "name").alias("title")), "titles")
+    reviewed = salted_join(parts, titles, ["doc_id"], ["part_no"], is_hot=is_hot_key(rated, ["doc_id"]))
+    unreviewed = titles.join(rated.select("doc_id").distinct(), "doc_id", "left_anti")
+    return unreviewed.unionByName(reviewed, allowMissingColumns=True)
 
 
 def films_with_reviews(films: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -47,7 +53,7 @@ def films_with_reviews(films: DataFrame, reviews: DataFrame) -> DataFrame:
     Many tasks sort and pack the parts, and the task that owns a film only strings them together. The
     list must still fit one row; where it may not, use ``review_parts`` itself.
     """
-    parts = review_parts(films, reviews, positions_per_part=1 << 16).groupBy("doc_id", "doc_no", "title")
+    parts = review_parts(films, reviews, reviews_per_part=4096).groupBy("doc_id", "doc_no", "title")
     listed = parts.agg(F.expr("flatten(sort_array(collect_list(reviews))) AS reviews"))
     return listed.selectExpr("doc_id", "title", "bigint(size(reviews)) AS n_reviews", "reviews")
 

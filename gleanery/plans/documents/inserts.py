@@ -1,17 +1,22 @@
 """The insert-one and insert-many commands, applied in bulk."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.clock import utc_now
-from gleanery.functions.json_values import json_string
+from gleanery.functions.json_text import shield_numbers
+from gleanery.functions.json_values import json_object, json_string
 from gleanery.operators.columns import with_computed
+from gleanery.operators.joins import salted_join
+from gleanery.operators.keyed import first_per_key
 from gleanery.operators.partitioning import store_in_blocks
 from gleanery.operators.sequences import with_running_total
 from gleanery.plans.documents import COLLECTION
-from gleanery.plans.documents.store import with_parsed_json
+from gleanery.plans.documents.commands import with_json_line
+from gleanery.plans.documents.store import collection_rows, fields_to_json, readable_documents, with_parsed_json
 from gleanery.sources.files import append_parquet, read_parquet, replace_parquet, require_apart
 from gleanery.sources.scratch import cached
 from gleanery.sources.tables import DOC_INSERTS, DOC_STORE
@@ -36,12 +41,14 @@ def documents_from_json(commands: DataFrame) -> DataFrame:
     """One row per object of a payload, with the ``doc_id`` it claims; a null one if its ``_id`` is no string.
 
     A payload that is not one object, or for insert-many a non-empty array of objects, gives a single
-    row with a null ``doc_pos``. An object's text is written anew, with its fields sorted by name.
+    row with a null ``doc_pos``. An object's text is written anew, with its fields sorted by name and
+    its numbers exactly as given.
     """
     objects = """if(insert_many,
         try_variant_get(parsed, '$', 'array<map<string, variant>>'),
         array(try_variant_get(parsed, '$', 'map<string, variant>')))"""
-    listed = with_computed(with_parsed_json(commands, "payload", "parsed"), {"objects": F.expr(objects)})
+    parsed = with_parsed_json(commands.withColumn("payload", shield_numbers("payload")), "payload", "parsed")
+    listed = with_computed(parsed, {"objects": F.expr(objects)})
     exploded = listed.selectExpr(
         "command_id",
         "issued_at",
@@ -54,13 +61,13 @@ def documents_from_json(commands: DataFrame) -> DataFrame:
             "fields": F.expr("map_filter(object, (name, value) -> name != '_id')"),
         }
     )
-    return split.selectExpr(
+    return split.withColumn("doc_json", fields_to_json("fields")).selectExpr(
         *_ISSUE_ORDER,
         *COLLECTION,
         "given_id",
         "array_size(map_keys(fields)) AS n_fields",
         f"if(NOT map_contains_key(object, '_id'), {_GENERATED_ID}, given_id) AS doc_id",
-        "to_json(fields) AS doc_json",
+        "doc_json",
     )
 
 
@@ -78,24 +85,29 @@ def judge_claims(objects: DataFrame, store: DataFrame) -> DataFrame:
     return judged.withColumn("outcome", F.expr(_OUTCOME)).withColumn("doc_id", final_id)
 
 
-def apply_commands(commands: DataFrame, store_path: str) -> DataFrame:
+def apply_commands(commands: DataFrame, store_path: str, collection: tuple[str, str] | None = None) -> DataFrame:
     """Append the acceptable objects of insert commands to the store, in issue order, and return all judged.
 
     A collection, and the store itself, come into being with their first document. Applying the same
-    commands again appends nothing.
+    commands again appends nothing. If all address one ``collection``, naming it spares a look at the others' ids.
     """
     spark = commands.sparkSession
     store = read_parquet(spark, store_path, DOC_STORE.schema)
+    addressed = collection_rows(store, *collection) if collection else store
     with cached(documents_from_json(commands)) as objects:
-        judged = store_in_blocks(judge_claims(objects, store), _ISSUE_ORDER, "insert-receipts")
-    last_doc_no = store.agg(F.coalesce(F.max("doc_no"), F.lit(-1))).scalar()
-    new_documents = judged.where("is_new").withColumn("one", F.lit(1))
-    numbered = with_running_total(new_documents, [], _ISSUE_ORDER, F.col("block"), "one")
-    rows = numbered.withColumn("doc_no", last_doc_no + F.col("running_total")).select(*store.columns)
+        judged = store_in_blocks(judge_claims(objects, addressed), _ISSUE_ORDER, "insert-receipts")
+    rows = with_next_doc_numbers(judged.where("is_new"), _ISSUE_ORDER, store).select(*store.columns)
     _log.info("Inserted %d documents", append_parquet(rows, store_path))
     return judged.drop("is_new", "block")
 
 
+def with_next_doc_numbers(documents: DataFrame, order: Sequence[str], store: DataFrame) -> DataFrame:
+    """Set ``doc_no`` to the positions after the store's last, for rows that ``store_in_blocks`` cut along ``order``."""
+    last_doc_no = store.agg(F.coalesce(F.max("doc_no"), F.lit(-1))).scalar()
+    numbered = with_running_total(documents.withColumn("one", F.lit(1)), [], order, F.col("block"), "one")
+    return numbered.withColumn("doc_no", last_doc_no + F.col("running_total")).drop("one", "running_total", "total")
+
+
 def insert_documents(spark: SparkSession, commands_path: str, store_path: str, rejects_path: str) -> DataFrame:
     """Apply a table of insert commands to the document store and return a receipt for each object."""
     require_apart(spark, commands_path, store_path, rejects_path)
@@ -111,4 +123,25 @@ def insert_payload(
     """Insert one JSON object, or an array of them, into a collection and return the receipts with the ids."""
     values = [F.lit(0).cast("bigint"), utc_now(), *map(F.lit, (database, collection, insert_many, payload))]
     command = spark.range(1).select(*values).toDF("command_id", "issued_at", *COLLECTION, "insert_many", "payload")
-    return apply_commands(command, store_path).select(*RECEIPT_FIELDS).drop("command_id")
+    return apply_commands(command, store_path, (database, collection)).select(*RECEIPT_FIELDS).drop("command_id")
+
+
+def read_back(receipts: DataFrame, store: DataFrame) -> DataFrame:
+    """For each receipt of an inserted or a taken id, the stored document that holds it; nulls if that is unreadable."""
+    address = [*COLLECTION, "doc_id"]
+    claims = receipts.where("outcome IN ('inserted', 'duplicate_id')").selectExpr(
+        "command_id",
+        "doc_pos",
+        *COLLECTION,
+        "given_id",
+        "coalesce(doc_id, given_id) AS doc_id",
+        "outcome = 'inserted' AS is_inserted",
+    )
+    holders = first_per_key(store.join(claims.select(*address).distinct(), address, "left_semi"), address, ["doc_no"])
+    field_names = F.sort_array(F.array_union(F.map_keys(json_object("doc")), F.array(F.lit("_id"))))
+    found = with_json_line(readable_documents(holders)).select(
+        *address, field_names.alias("field_names"), F.col("line").alias("found_json")
+    )
+    # Any number of objects may claim one id.
+    joined = salted_join(claims, found, address, spread_by=["command_id", "doc_pos"], how="left")
+    return joined.select(*claims.columns, "field_names", "found_json")

@@ -4,48 +4,88 @@ Commands write to a new work folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.functions.conditions import compare_json
-from gleanery.plans.documents import commands, companies, films, inserts, profile
+from gleanery.functions.json_values import json_number, json_string, json_type
+from gleanery.plans.documents import commands, companies, films, inserts, merges, profile
 from gleanery.plans.documents.store import open_collection, readable_documents
+from gleanery.plans.movies.crawl import load_crawled_documents
 from gleanery.sources.files import append_parquet
 from gleanery.sources.scratch import work_folder
-from gleanery.sources.tables import DOC_INSERTS, DOC_STORE, MOVIES
+from gleanery.sources.tables import DOC_INSERTS, DOC_STORE, MOVIES, WEB_PAGES
 
 
 def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_collection(DOC_STORE.load(spark, data_dir), "directory", "companies")
 
 
+def _copy_of_store(spark: SparkSession, data_dir: str) -> str:
+    store = f"{work_folder(spark, 'documents')}/store"
+    append_parquet(DOC_STORE.load(spark, data_dir), store)
+    return store
+
+
 def document_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts of applying the pending insert commands to a copy of the store."""
-    out = work_folder(spark, "document-insert")
-    append_parquet(DOC_STORE.load(spark, data_dir), f"{out}/store")
-    return inserts.insert_documents(spark, DOC_INSERTS.path_in(data_dir), f"{out}/store", f"{out}/rejected")
+    store = _copy_of_store(spark, data_dir)
+    return inserts.insert_documents(spark, DOC_INSERTS.path_in(data_dir), store, f"{store}.rejected")
+
+
+def document_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each object of the pending insert commands, and the document that a copy of the store then has under its id."""
+    store = _copy_of_store(spark, data_dir)
+    receipts = inserts.insert_documents(spark, DOC_INSERTS.path_in(data_dir), store, f"{store}.rejected")
+    return inserts.read_back(receipts, DOC_STORE.read(spark, store))
 
 
 def document_find(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogued films with a rank above 1."""
-    out = work_folder(spark, "document-find")
-    return commands.find_documents(spark, DOC_STORE.path_in(data_dir), "catalog", "films", "rank", "gt", 1, out).rows
+    store, out = DOC_STORE.path_in(data_dir), work_folder(spark, "document-find")
+    return commands.find_documents(spark, store, "catalog", "films", out, where=[("rank", "gt", 1)]).rows
+
+
+def crawled_movies_find(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films of 1990 to 2009 with a rank above 1, after crawling the movie lists into a copy of the catalogue."""
+    store = _copy_of_store(spark, data_dir)
+    load_crawled_documents(spark, WEB_PAGES.path_in(data_dir), store, "catalog", "films")
+    where = [("rank", "gt", 1), ("release_year", "gte", 1990), ("release_year", "lt", 2010)]
+    found = commands.find_documents(spark, store, "catalog", "films", f"{store}.found", where).rows
+    names, texts = "rank name release_year duration_in_min genre rating vote_count".split(), ("name", "genre", "rating")
+    fields = ((json_string if name in texts else json_number)("doc", name).alias(name) for name in names)
+    return readable_documents(found).select("doc_no", "doc_id", *fields)
 
 
 def document_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most voted genres among the catalogued films since 1990."""
-    result = commands.aggregate_documents(
-        spark,
-        DOC_STORE.path_in(data_dir),
-        database="catalog",
-        collection="films",
-        field="release_year",
-        comparison="gte",
-        value=1990,
-        group_field="genre",
-        sum_field="vote_count",
-        mean_field="rating",
-        output_path=work_folder(spark, "document-aggregate"),
+    store, out = DOC_STORE.path_in(data_dir), work_folder(spark, "document-aggregate")
+    stages = {"where": [("release_year", "gte", 1990)], "unwind": True, "key_type": "string", "limit": 10}
+    grouping = "genre", "vote_count", "rating"
+    return commands.aggregate_documents(spark, store, "catalog", "films", *grouping, out, **stages).rows.selectExpr(
+        "place", "value::string AS genre", "n_entries", "total AS total_votes", "mean AS mean_rating"
     )
-    return result.rows.withColumnsRenamed({"name": "genre", "total": "total_votes", "mean": "mean_rating"})
+
+
+def document_group_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogued films by their release year, whatever its JSON type."""
+    store, out = DOC_STORE.path_in(data_dir), work_folder(spark, "document-groups")
+    grouping = "release_year", "vote_count", "duration_in_min"
+    return commands.aggregate_documents(spark, store, "catalog", "films", *grouping, out).rows.select(
+        "first_doc_no",
+        F.coalesce(json_type("value"), F.lit("null")).alias("key_type"),
+        json_number("value").alias("key_number"),
+        json_string("value").alias("key_text"),
+        F.expr("n_entries AS n_docs"),
+        F.expr("total AS total_votes"),
+        F.expr("mean AS mean_duration"),
+    )
+
+
+def document_aggregate_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogued films after each has been given its number of reviews and its mean stars."""
+    store, out = DOC_STORE.path_in(data_dir), work_folder(spark, "merged-store")
+    names = {"count_as": "n_reviews", "mean_as": "mean_stars"}
+    return merges.merge_aggregate(spark, store, "catalog", "reviews", "film", "stars", "films", out, **names)
 
 
 def document_find_nested(spark: SparkSession, data_dir: str) -> DataFrame:

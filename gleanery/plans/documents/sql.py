@@ -118,10 +118,14 @@ FROM films LEFT JOIN matches ON film = doc_id
 
 REVIEW_PARTS = f"""
 WITH {_DOCUMENTS},
+numbered AS (
+    SELECT {_string("$.film")} AS film, doc_no, {_number("$.stars")} AS stars,
+           (row_number() OVER (PARTITION BY film ORDER BY doc_no) - 1) // 256 AS part_no
+    FROM documents WHERE db_name = 'catalog' AND coll_name = 'reviews'
+),
 parts AS (
-    SELECT {_string("$.film")} AS film, doc_no >> 12 AS part_no,
-           list(struct_pack(doc_no := doc_no, stars := {_number("$.stars")}) ORDER BY doc_no) AS reviews
-    FROM documents WHERE db_name = 'catalog' AND coll_name = 'reviews' GROUP BY 1, 2
+    SELECT film, part_no, list(struct_pack(doc_no := doc_no, stars := stars) ORDER BY doc_no) AS reviews
+    FROM numbered GROUP BY 1, 2
 )
 SELECT doc_id, {_string("$.name")} AS title, part_no, reviews FROM films LEFT JOIN parts ON film = doc_id
 """

@@ -1,8 +1,11 @@
 """Opening collections of the document store, whose rows hold each document as JSON text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions import ColumnOrName
+from gleanery.functions.json_text import shield_numbers, unshield_numbers
+from gleanery.functions.json_values import json_object
 from gleanery.operators.columns import with_computed
 
 
@@ -39,3 +42,13 @@ def collection_rows(store: DataFrame, database: str, collection: str) -> DataFra
 def open_collection(store: DataFrame, database: str, collection: str) -> DataFrame:
     """The readable documents of one collection."""
     return readable_documents(collection_rows(store, database, collection))
+
+
+def own_fields(doc_json: ColumnOrName) -> Column:
+    """A readable document's fields but ``_id``, as a map from which ``fields_to_json`` restores every digit."""
+    return F.map_filter(json_object(F.try_parse_json(shield_numbers(doc_json))), lambda name, _: name != "_id")
+
+
+def fields_to_json(fields: ColumnOrName) -> Column:
+    """The text of a document, from a map of its fields in which numbers may be shielded."""
+    return unshield_numbers(F.to_json(fields))

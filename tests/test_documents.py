@@ -1,16 +1,20 @@
 """The insert, find and aggregate commands, and the field profile."""
 
 import json
-from collections import Counter
+import statistics
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from gleanery.plans.documents import commands, inserts, queries
+from gleanery.plans.documents import commands, films, inserts, merges, queries
+from gleanery.plans.documents.store import open_collection
 from gleanery.sources.tables import DOC_INSERTS, DOC_STORE
 from tests.support.awkward import at
 from tests.support.compare import assert_rows, rows_of
 from tests.support.datasets import write_rows
 from tests.support.plain import json_value
+from tests.support.settings import settings
 
 JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
 
@@ -19,6 +23,23 @@ def written_lines(folder) -> list[dict]:
     return [json.loads(line) for path in folder.glob("*.txt") for line in path.read_text().splitlines()]
 
 
+def documents_of(data, collection: str) -> list[tuple]:
+    """The readable rows of a collection of the catalogue in storage order, each with its document."""
+    rows = (row for row in data.rows(DOC_STORE) if (row.db_name, row.coll_name) == ("catalog", collection))
+    pairs = ((row, json_value(row.doc_json)) for row in sorted(rows, key=lambda row: row.doc_no))
+    return [(row, document) for row, document in pairs if isinstance(document, dict)]
+
+
+def numbers_in(documents, field: str) -> list:
+    return [document[field] for document in documents if type(document.get(field)) in (int, float)]
+
+
+def store_of(folder, **collections: list[str]) -> str:
+    rows = [("db", name, str(doc_id), text) for name, texts in collections.items() for doc_id, text in enumerate(texts)]
+    write_rows(folder / "seed.parquet", DOC_STORE, [(doc_no, *row) for doc_no, row in enumerate(rows)])
+    return str(folder)
+
+
 def test_insert_receipts(spark, data):
     taken, expected = {(row.db_name, row.coll_name, row.doc_id) for row in data.rows(DOC_STORE)}, []
     for command in sorted(data.rows(DOC_INSERTS), key=lambda command: (command.issued_at, command.command_id)):
@@ -80,34 +101,162 @@ def test_field_profile(spark, data):
     assert_rows(queries.collection_field_profile(spark, data.path), expected)
 
 
+def test_documents_are_read_back_by_their_ids(spark, data):
+    holders = {(row.db_name, row.coll_name, row.doc_id): json_value(row.doc_json) for row in data.rows(DOC_STORE)}
+    found = {row[:2]: row for row in queries.document_read_back(spark, data.path).collect()}
+    for command in sorted(data.rows(DOC_INSERTS), key=lambda command: (command.issued_at, command.command_id)):
+        objects = json_value(command.payload) if command.insert_many else [json_value(command.payload)]
+        is_valid = isinstance(objects, list) and all(isinstance(fields, dict) for fields in objects)
+        for doc_pos, fields in enumerate(objects if is_valid else []):
+            if isinstance(fields.get("_id", ""), str):
+                row = found.pop((command.command_id, doc_pos))
+                address = command.db_name, command.coll_name, fields.get("_id", row.doc_id)
+                assert row[2:7] == (*address[:2], fields.get("_id"), address[2], address not in holders)
+                holder = holders.setdefault(address, fields)
+                expected = holder | {"_id": row.doc_id} if isinstance(holder, dict) else None
+                assert (row.field_names, json_value(row.found_json or "")) == (expected and sorted(expected), expected)
+    assert not found
+
+
+def test_inserted_numbers_keep_every_digit(spark, tmp_path):
+    text = '{"a":1e999,"b":' + "123456789" * 5 + r',"c":[1.0,-0,{"d":1.50E-400}],"e":[0,"7"],"f":"1 \" [0,\"2\"] \\"}'
+    inserts.insert_payload(spark, str(tmp_path), "db", "c", text)
+    assert_rows(DOC_STORE.read(spark, str(tmp_path)).select("doc_json"), [(text,)])
+
+
+def test_malformed_numbers_make_a_bad_payload(spark, tmp_path):
+    payloads = [f'{{"a": {number}}}' for number in ("01", "1.", "-", "1e", "1.2.3", "+1", ".5", "1 2", "-Infinity")]
+    issued = spark.createDataFrame([(n, at(), "db", "c", False, text) for n, text in enumerate(payloads)], DOC_INSERTS.schema)
+    assert_rows(inserts.apply_commands(issued, str(tmp_path)).select("outcome"), [("bad_payload",)] * len(payloads))
+
+
 def test_find_writes_whole_documents_with_their_ids(spark, awkward, tmp_path):
     store = DOC_STORE.path_in(awkward.path)
-    result = commands.find_documents(spark, store, "catalog", "films", "rank.a", "eq", 2, str(tmp_path))
+    result = commands.find_documents(spark, store, "catalog", "films", str(tmp_path), [("rank.a", "eq", 2)])
     assert (result.n_rows, result.n_unreadable) == (1, 8)
     assert written_lines(tmp_path) == [{"_id": "6", "rank": {"a": 2}, "vote_count": 2**53 + 1}]
 
-    commands.find_documents(spark, store, "catalog", "films", "_id", "exists", False, str(tmp_path))
-    films = [row for row in awkward.rows(DOC_STORE) if (row.db_name, row.coll_name) == ("catalog", "films")]
-    expected = [{"_id": row.doc_id, **json.loads(row.doc_json)} for row in films if row.doc_id in set("0123457")]
-    assert sorted(written_lines(tmp_path), key=lambda line: line["_id"]) == expected
+    commands.find_documents(spark, store, "catalog", "films", str(tmp_path))
+    expected = {row.doc_id: document | {"_id": row.doc_id} for row, document in documents_of(awkward, "films")}
+    assert {line["_id"]: line for line in written_lines(tmp_path)} == expected
+
+
+@pytest.mark.parametrize(
+    "where, ids",
+    [
+        ([("_id", "eq", "6")], "6"),
+        ([("_id", "eq", "inner")], ""),
+        ([("_id", "eq", 6)], ""),
+        ([("_id", "exists", False)], ""),
+        ([("_id", "in", ["1", "2", "9"]), ("rank", "gt", 1)], "2"),
+        ([("release_year", "gte", 1990), ("release_year", "lt", 2000)], "01"),
+    ],
+)
+def test_find_takes_the_id_like_any_field_and_several_conditions(spark, awkward, tmp_path, where, ids):
+    found = commands.find_documents(spark, DOC_STORE.path_in(awkward.path), "catalog", "films", str(tmp_path), where)
+    assert_rows(found.rows.select("doc_id"), zip(ids))
 
 
 def test_find_refuses_an_unknown_comparison(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown comparison"):
-        commands.find_documents(spark, "store", "catalog", "films", "rank", "$where", 1, str(tmp_path))
+        commands.find_documents(spark, "store", "catalog", "films", str(tmp_path), [("rank", "$where", 1)])
 
 
 def test_aggregate_writes_its_groups(spark, awkward, tmp_path):
-    stages = ["catalog", "films", "rank", "ne", 1, "genre", "rating", "vote_count"]
-    result = commands.aggregate_documents(spark, DOC_STORE.path_in(awkward.path), *stages, str(tmp_path), limit=2)
+    arguments = DOC_STORE.path_in(awkward.path), "catalog", "films", "genre", "rating", "vote_count", str(tmp_path)
+    result = commands.aggregate_documents(spark, *arguments, [("rank", "ne", 1)], True, "string", limit=2)
     assert (result.n_rows, result.n_unreadable) == (2, 8)
     assert written_lines(tmp_path) == [
-        {"place": 1, "name": "X", "n_entries": 2, "total": 16, "mean": 5},
-        {"place": 2, "name": "X, Y", "n_entries": 1, "total": 0, "mean": None},
+        {"place": 1, "value": "X", "first_doc_no": 1000, "n_entries": 2, "total": 16, "mean": 5},
+        {"place": 2, "value": "X, Y", "first_doc_no": 999, "n_entries": 1, "total": 0, "mean": None},
     ]
 
 
 def test_unreadable_rows_are_counted_even_without_a_match(spark, awkward, tmp_path):
-    stages = ["catalog", "films", "rank", "gt", 99, "genre", "rating", "vote_count"]
-    result = commands.aggregate_documents(spark, DOC_STORE.path_in(awkward.path), *stages, str(tmp_path))
+    arguments = DOC_STORE.path_in(awkward.path), "catalog", "films", "genre", "rating", "vote_count", str(tmp_path)
+    result = commands.aggregate_documents(spark, *arguments, where=[("rank", "gt", 99)])
     assert (result.n_rows, result.n_unreadable) == (0, 8)
+
+
+def test_groups_go_by_type_and_value(spark, tmp_path):
+    groups = [
+        ["1994", "1994.0", "1.994e3"],
+        ['"1994"'],
+        ["0", "-0.0", "-0e0"],
+        ["false"],
+        ["[1, 2]", "[1e0, 2.00]"],
+        ["[2, 1]"],
+        ['{"a": 1, "b": "1.0"}', '{"b": "1.0", "a": 1.0}'],
+        ['{"a": 1, "b": "1"}'],
+        [str(2**53)],
+        [str(2**53 + 1)],
+    ]
+    texts = [f'{{"k": {value}}}' for group in groups for value in group] + ["{}", '{"k": null}']
+    store = store_of(tmp_path / "store", c=texts)
+    commands.aggregate_documents(spark, store, "db", "c", "k", "k", "k", str(tmp_path / "groups"))
+    lines = sorted(written_lines(tmp_path / "groups"), key=lambda line: line["first_doc_no"])
+    expected = [(json.loads(group[0]), len(group)) for group in groups] + [(None, 2)]
+    assert [(line["value"], line["n_entries"]) for line in lines] == expected
+
+
+def test_films_by_release_year(spark, data):
+    groups = defaultdict(list)
+    for row, film in documents_of(data, "films"):
+        year = film.get("release_year")
+        kind = JSON_TYPES.get(type(year), "null")
+        groups[kind, year if kind in ("number", "string") else json.dumps(year, sort_keys=True)].append((row, film))
+    expected = []
+    for (kind, year), members in groups.items():
+        rows, documents = zip(*members)
+        key = kind, year if kind == "number" else None, year if kind == "string" else None
+        votes, lengths = numbers_in(documents, "vote_count"), numbers_in(documents, "duration_in_min")
+        expected.append((rows[0].doc_no, *key, len(rows), sum(votes), statistics.fmean(lengths) if lengths else None))
+    assert_rows(queries.document_group_by_value(spark, data.path), expected)
+
+
+def test_review_figures_are_merged_into_films(spark, data):
+    reviews = defaultdict(list)
+    for _, review in documents_of(data, "reviews"):
+        if isinstance(review.get("film"), str):
+            reviews[review["film"]].append(review)
+    stored = {row.doc_id for row in data.rows(DOC_STORE) if (row.db_name, row.coll_name) == ("catalog", "films")}
+    expected = {row.doc_id: film for row, film in documents_of(data, "films")} | dict.fromkeys(reviews.keys() - stored, {})
+    merged = queries.document_aggregate_merge(spark, data.path).collect()
+    assert sorted(row.doc_id for row in merged) == sorted(expected)
+    for row in merged:
+        film, figures, action = {name: value for name, value in expected[row.doc_id].items() if name != "_id"}, {}, "kept"
+        if row.doc_id in reviews:
+            stars, action = numbers_in(reviews[row.doc_id], "stars"), "updated" if row.doc_id in stored else "inserted"
+            mean = pytest.approx(statistics.fmean(stars)) if stars else None
+            figures = {"n_reviews": len(reviews[row.doc_id]), "mean_stars": mean}
+        assert row[1:5] == (action, figures.get("n_reviews"), figures.get("mean_stars"), len(film | figures))
+        assert json.loads(row.doc_json) == film | figures
+
+
+def test_a_merged_store_can_be_searched_and_merged_again(spark, tmp_path):
+    votes = ['{"for": "0", "n": 2}', '{"for": "0", "n": 3}', '{"for": "1"}', '{"for": "new"}']
+    stores = [store_of(tmp_path / "0", votes=votes, items=['{"big": 1e999, "count": "old"}', "[", ' {"z": 1.0} '])]
+    for name in "12":
+        stores.append(str(tmp_path / name))
+        merges.merge_aggregate(spark, stores[-2], "db", "votes", "for", "n", "items", stores[-1])
+    old, once, twice = (rows_of(DOC_STORE.read(spark, store)) for store in stores)
+    assert once == twice
+    assert sorted(set(once) - set(old)) == [
+        (4, "db", "items", "0", '{"big":1e999,"count":2,"mean":2.5}'),
+        (7, "db", "items", "new", '{"count":1,"mean":null}'),
+    ]
+    found = commands.find_documents(spark, stores[1], "db", "items", str(tmp_path / "found"), [("mean", "gt", 2)])
+    assert (len(once), found.n_rows) == (8, 1)
+
+
+def test_the_parts_of_a_hot_film_are_full_and_spread_over_tasks(spark, tmp_path):
+    reviews = [json.dumps({"film": str(n % 3 and n)}) for n in range(900)]
+    store = DOC_STORE.read(spark, store_of(tmp_path, films=["{}"] * 4, reviews=reviews))
+    with settings(spark, {"autoBroadcastJoinThreshold": -1, "adaptive.coalescePartitions.enabled": False}):
+        parts = films.review_parts(*(open_collection(store, "db", name) for name in ("films", "reviews")), 7)
+        rows = rows_of(parts.select("doc_id", "part_no", F.size("reviews"), F.spark_partition_id()))
+    assert [row[:3] for row in rows] == [
+        *(("0", part_no, 7) for part_no in range(42)),
+        *[("0", 42, 6), ("1", 0, 1), ("2", 0, 1), ("3", None, None)],
+    ]
+    assert len({row[3] for row in rows if row[0] == "0"}) >= 4
