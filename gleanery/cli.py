@@ -10,14 +10,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gleanery.functions.conditions import JsonValue
 from gleanery.plans.companies import queries as company_queries
+from gleanery.plans.companies.crawl import crawl_directory
 from gleanery.plans.companies.directory import Export, export_directory
 from gleanery.plans.documents import queries as document_queries
-from gleanery.plans.documents.commands import CommandResult, aggregate_documents, find_documents
+from gleanery.plans.documents.commands import CommandResult, Conditions, aggregate_documents, find_documents
 from gleanery.plans.documents.inserts import insert_documents, insert_payload
+from gleanery.plans.documents.merges import merge_aggregate
 from gleanery.plans.movies import queries as movie_queries
-from gleanery.plans.movies.crawl import load_crawled_movies
+from gleanery.plans.movies.crawl import load_crawled_documents, load_crawled_movies
 from gleanery.plans.movies.exports import compact_movies, export_movies_csv, export_movies_json
 from gleanery.plans.prices import queries as price_queries
 from gleanery.plans.prices.jobs import clean_price_rows, collect_price_rows, merge_price_history, run_price_history_etl
@@ -31,7 +32,7 @@ from gleanery.plans.quotes.trading_days import store_daily_bars
 from gleanery.plans.runs import queries as run_queries
 from gleanery.plans.runs.table import delete_failed_runs, delete_run, record_successful_runs
 from gleanery.plans.web import queries as web_queries
-from gleanery.plans.web.fetching import capture_market_pages, crawl_movie_lists
+from gleanery.plans.web.fetching import capture_market_pages, crawl_movie_lists, fetch_frontier
 from gleanery.plans.web.links import store_frontier
 from gleanery.session import build_session
 from gleanery.sources.http import Client
@@ -86,15 +87,19 @@ JOBS = (
     merge_price_history,
     crawl_movie_lists,
     store_frontier,
+    fetch_frontier,
     load_crawled_movies,
+    load_crawled_documents,
     compact_movies,
     export_movies_csv,
     export_movies_json,
+    crawl_directory,
     export_directory,
     insert_payload,
     insert_documents,
     find_documents,
     aggregate_documents,
+    merge_aggregate,
     record_successful_runs,
     delete_run,
     delete_failed_runs,
@@ -106,6 +111,17 @@ JOBS = (
     track_polling_sessions,
 )
 
+
+class _AddCondition(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        field, comparison, text = values
+        try:
+            value = json.loads(text)
+        except ValueError:
+            raise argparse.ArgumentError(self, f"not a JSON value: {text}") from None
+        setattr(namespace, self.dest, [*getattr(namespace, self.dest), (field, comparison, value)])
+
+
 # How the text of an argument becomes a value, by the type of its parameter. Other types stay text.
 _ARGUMENT_TYPES = {
     int: {"type": int},
@@ -114,7 +130,12 @@ _ARGUMENT_TYPES = {
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat},
     list[str]: {"nargs": "+"},
-    JsonValue: {"type": json.loads, "help": "a JSON value, such as 1 or '\"Drama\"'"},
+    Conditions: {
+        "action": _AddCondition,
+        "nargs": 3,
+        "metavar": ("FIELD", "COMPARISON", "VALUE"),
+        "help": "repeat it for several conditions; the value is JSON, such as 1 or '\"Drama\"'",
+    },
 }
 
 

@@ -10,6 +10,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Sequence
 from html import unescape
+from html.entities import html5
 from itertools import chain, zip_longest
 from typing import NamedTuple
 
@@ -106,10 +107,15 @@ class Page:
         """The attribute's value with entities decoded, or None if the element lacks it."""
         for written_name, *value in _ATTRIBUTE.findall(self._attributes[element]):
             if written_name.lower() == name:
-                return _decoded("".join(value))
+                return _decoded(re.sub("&([A-Za-z][A-Za-z0-9]*+[;=]?)", _unless_entity, "".join(value)))
         return None
 
 
+def _unless_entity(reference: re.Match) -> str:
+    """As in browsers, only a whole name is an entity in an attribute, so that ``&region=`` stays as it is."""
+    return reference[0] if reference[1] in html5 else f"&amp;{reference[1]}"
+
+
 def _decoded(text: str) -> str:
     try:
         return unescape(text) if "&" in text else text

@@ -24,6 +24,10 @@ COMPANY_DOMAIN = exact_class("div", "inline-block group-hover:underline")
 FIRST_FACET, LAST_FACET = 8, 46
 EXPORT_HEADER = ("Company Name", "Domain Name")
 
+# A page can show a domain only if it spells that class out, or has an entity in some class.
+_ENTITY_IN_CLASS = r"(?i)class\s*+=\s*+[\x22\x27]?+[^\x22\x27>&]*+&"
+_MAY_SHOW_DOMAIN = f"contains(html, '{COMPANY_DOMAIN.equals}') OR html RLIKE r'{_ENTITY_IN_CLASS}'"
+
 _DIRECTORY_PAGE = record(
     names=each(COMPANY_NAME), hrefs=each(COMPANY_LINK, attribute("href")), domain=first(COMPANY_DOMAIN)
 )
@@ -37,11 +41,12 @@ class Export(NamedTuple):
     n_rejected_listings: int
 
 
-def read_directory(web_pages: DataFrame) -> DataFrame:
-    """The company ``names``, link ``targets`` and ``domain_name`` of every current page, parsed once and stored."""
+def read_directory(web_pages: DataFrame, wanted: str = "true") -> DataFrame:
+    """The company ``names``, link ``targets`` and ``domain_name`` of the wanted current pages, parsed and stored."""
     pages = current_pages(
         web_pages,
         _DIRECTORY_PAGE,
+        wanted,
         names=F.transform("content.names", shown_text),
         targets=F.transform("content.hrefs", lambda href: resolve_url("url", href)),
         domain_name=shown_text("content.domain"),
@@ -97,13 +102,15 @@ def export_directory(
     """Export the name and domain of every company listed under a range of facets as CSV.
 
     A listing with unequal numbers of names and links is set aside, as its pairs cannot be trusted.
+    Only the listings in range and the pages that can show a domain are parsed.
     """
     require_apart(spark, pages_path, output_path, rejects_path)
-    directory = read_directory(WEB_PAGES.read(spark, pages_path))
-    listings = scan_facets(directory).where(F.col("facet_no").between(first_facet, last_facet))
+    in_range = f"page_kind = 'facet' AND facet_no BETWEEN {first_facet:d} AND {last_facet:d}"
+    directory = read_directory(WEB_PAGES.read(spark, pages_path), f"{in_range} OR {_MAY_SHOW_DOMAIN}")
+    listings = scan_facets(directory.where(in_range))
     unpaired = listings.where("NOT is_paired").drop("is_paired").withColumn("reason", F.lit("unequal_counts"))
     n_rejected = replace_parquet(unpaired, rejects_path)
-    companies = listed_companies(listings.where("is_paired"), directory).drop("has_page")
+    companies = materialize(listed_companies(listings.where("is_paired"), directory).drop("has_page"), "companies")
     n_companies = replace_csv(companies.select("company_name", "domain_name").toDF(*EXPORT_HEADER), output_path)
     _log.info("Exported %d companies; %d listings were rejected", n_companies, n_rejected)
     return Export(companies, n_companies, n_rejected)

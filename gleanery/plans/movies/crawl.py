@@ -1,6 +1,7 @@
 """Movie records from the cards of stored listing pages."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from gleanery.functions.text import nth_line, strip_whitespace
 from gleanery.functions.urls import resolve_url
 from gleanery.operators.chains import follow_chains
 from gleanery.plans.movies import MOVIE_FIELDS
+from gleanery.plans.movies.exports import movie_json
 from gleanery.plans.web.links import IS_MOVIE_LIST, NEXT_LINK
 from gleanery.plans.web.store import current_pages
-from gleanery.sources.files import append_new, append_parquet, collection_path, read_parquet
+from gleanery.sources.files import append_new, append_parquet, collection_path
+from gleanery.sources.folders import exists
 from gleanery.sources.scratch import materialize
 from gleanery.sources.tables import MOVIES, WEB_PAGES
 
@@ -36,6 +39,7 @@ CARDS = each(
 
 # A crawled movie also records the page and the card that it came from.
 COLLECTION_SCHEMA = f"{MOVIES.schema}, url string, card_no int"
+_CARD = ("url", "card_no")
 
 
 def listing_pages(web_pages: DataFrame) -> DataFrame:
@@ -71,22 +75,64 @@ def reachable_listings(listings: DataFrame) -> DataFrame:
     return listings.join(reached.selectExpr("node AS url"), "url", "left_semi")
 
 
+def unvisited_listings(web_pages: DataFrame, visited: DataFrame | None) -> DataFrame:
+    """The reachable listings that are not ``visited``, with their cards, stored.
+
+    A first crawl reads links and cards in one pass. A later one reads all links, since its way leads through
+    visited pages, and then the cards of the others alone.
+    """
+    if visited is None:
+        return materialize(reachable_listings(materialize(listing_pages(web_pages), "listings")), "unvisited")
+    columns = {"next_url": resolve_url("url", "content"), "current_at": F.col("fetched_at")}
+    links = materialize(current_pages(web_pages, NEXT_LINK, IS_MOVIE_LIST, **columns), "next-links")
+    wanted = materialize(reachable_listings(links).join(visited, "url", "left_anti"), "unvisited-urls")
+    recent = web_pages.where(F.col("fetched_at") >= wanted.agg(F.min("current_at")).scalar())
+    return materialize(listing_pages(recent.join(wanted, "url", "left_semi")), "unvisited")
+
+
 def load_crawled_movies(spark: SparkSession, pages_path: str, root: str, database: str, collection: str) -> int:
-    """Follow next links from the start pages and append every readable movie card to a collection.
+    """Follow next links from the start pages and append every readable movie card to a typed collection.
 
     Returns the number of movies inserted. Rejected cards and visited urls are kept beside the collection,
     and a visited page is never scraped again. Films themselves are not checked for duplicates.
     """
     target = collection_path(root, database, collection)
-    visited = read_parquet(spark, f"{target}.visited", "url string")
-    listings = materialize(listing_pages(WEB_PAGES.read(spark, pages_path)), "listings")
-    unvisited = reachable_listings(listings).join(visited, "url", "left_anti")
+
+    def insert(movies: DataFrame) -> int:
+        return append_new(movies.withColumn("loaded_at", utc_now()), target, _CARD)
+
+    return _scrape(spark, pages_path, target, insert)
+
+
+def load_crawled_documents(
+    spark: SparkSession, pages_path: str, store_path: str, database: str, collection: str
+) -> int:
+    """Like ``load_crawled_movies``, into a collection of the document store, where find and aggregate see them.
+
+    A document's id is a digest of its url and card, and it has no storage position.
+    """
+
+    def insert(movies: DataFrame) -> int:
+        documents = movies.select(
+            F.expr("bigint(NULL) AS doc_no"),
+            F.lit(database).alias("db_name"),
+            F.lit(collection).alias("coll_name"),
+            F.expr("left(sha2(to_json(struct(url, card_no)), 256), 32) AS doc_id"),
+            movie_json().alias("doc_json"),
+        )
+        return append_new(documents, store_path, ["db_name", "coll_name", "doc_id"])
+
+    return _scrape(spark, pages_path, collection_path(f"{store_path.rstrip('/')}.crawls", database, collection), insert)
+
+
+def _scrape(spark: SparkSession, pages_path: str, record_prefix: str, insert: Callable[[DataFrame], int]) -> int:
+    visited_path = f"{record_prefix}.visited"
+    visited = spark.read.schema("url string").parquet(visited_path) if exists(spark, visited_path) else None
+    unvisited = unvisited_listings(WEB_PAGES.read(spark, pages_path), visited)
     records = movie_records(unvisited)
     # The urls are recorded last. A run that stopped before that left cards, which are not added again.
-    card = ["url", "card_no"]
-    n_rejected = append_new(records.where("error IS NOT NULL"), f"{target}.rejected", card)
-    readable = records.where("error IS NULL").drop("error")
-    n_inserted = append_new(readable.withColumn("loaded_at", utc_now()), target, card)
-    append_parquet(unvisited.select("url"), f"{target}.visited")
+    n_rejected = append_new(records.where("error IS NOT NULL"), f"{record_prefix}.rejected", _CARD)
+    n_inserted = insert(records.where("error IS NULL").drop("error"))
+    append_parquet(unvisited.select("url"), visited_path)
     _log.info("Inserted %d movies; %d cards were rejected", n_inserted, n_rejected)
     return n_inserted

@@ -1,6 +1,6 @@
 """Copies of the movie collection: compacted, or in formats that other tools read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.plans.movies import MOVIE_FIELDS
@@ -26,14 +26,19 @@ def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, f"movie_id bigint, {MOVIE_FIELDS_SCHEMA}")
 
 
-def movie_documents(movies: DataFrame) -> DataFrame:
-    """Each row as one line of JSON, ``doc_json``, under its document field names and without null fields."""
+def movie_json(*leading: str) -> Column:
+    """A movie as JSON, under its document field names and without null fields, after the ``leading`` SQL fields."""
     names = {"list_rank": "rank", "movie_name": "name"}
-    fields = ", ".join(["string(movie_id) AS _id", *(f"{name} AS {names.get(name, name)}" for name in MOVIE_FIELDS)])
-    return movies.select("movie_id", F.to_json(F.expr(f"({fields})"), {"ignoreNullFields": "true"}).alias("doc_json"))
+    fields = ", ".join([*leading, *(f"{name} AS {names.get(name, name)}" for name in MOVIE_FIELDS)])
+    return F.to_json(F.expr(f"({fields})"), {"ignoreNullFields": "true"})
 
 
 def export_movies_json(spark: SparkSession, movies_path: str, output_path: str) -> int:
     """Export the movie collection as JSON lines and return the number of documents."""
     require_apart(spark, movies_path, output_path)
-    return replace_lines(movie_documents(MOVIES.read(spark, movies_path)).select("doc_json"), output_path)
+    return replace_lines(MOVIES.read(spark, movies_path).select(movie_json("string(movie_id) AS _id")), output_path)
+
+
+def read_movies_json(spark: SparkSession, path: str) -> DataFrame:
+    """An export read back: each line as ``doc_json``, with the ``movie_id`` that it holds."""
+    return spark.read.text(path).selectExpr("bigint(get_json_object(value, '$._id')) AS movie_id", "value AS doc_json")

@@ -107,8 +107,9 @@ def movies_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movies_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the collection's JSON export."""
-    exports.export_movies_json(spark, MOVIES.path_in(data_dir), work_folder(spark, "movies-json"))
-    return exports.movie_documents(MOVIES.load(spark, data_dir))
+    out = work_folder(spark, "movies-json")
+    exports.export_movies_json(spark, MOVIES.path_in(data_dir), out)
+    return exports.read_movies_json(spark, out)
 
 
 def movie_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:

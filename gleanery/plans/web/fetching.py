@@ -7,6 +7,9 @@ stopped asks only for what its store lacks. Only a task that is lost midway repe
 import logging
 import math
 import re
+import uuid
+from collections.abc import Iterator
+from itertools import count
 from urllib.parse import urljoin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +17,10 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.html import Reader
 from gleanery.functions.markup import WHOLE_PAGE, Page
+from gleanery.functions.urls import resolve_url
 from gleanery.operators.keyed import new_keys
 from gleanery.plans.web.links import NEXT_LINK
+from gleanery.plans.web.store import IS_GOOD
 from gleanery.sources.files import append_parquet, read_parquet
 from gleanery.sources.http import RESPONSE_SCHEMA, Client, run_requests
 from gleanery.sources.scratch import materialize
@@ -23,28 +28,67 @@ from gleanery.sources.tables import WEB_PAGES
 
 _log = logging.getLogger(__name__)
 
-_CRAWLED_SCHEMA = f"{RESPONSE_SCHEMA}, next_url string, is_start boolean"
-_CRAWL_STORE_SCHEMA = f"{WEB_PAGES.schema}, error string, agent_no int, next_url string"
+_CRAWLED_SCHEMA = f"{RESPONSE_SCHEMA}, next_href string, is_start boolean"
+_CRAWL_STORE_SCHEMA = f"{WEB_PAGES.schema}, error string, agent_no int, next_url string, run_id string, wave_no int"
 
 # The end of the last number in a url, which is where a pager counts.
 _PAGE_DIGITS = "[0-9]{1,3}(?=[^0-9]*$)"
 
+_URLS_PER_COMMIT = 1_000_000
 
-def fetch_pages(urls: DataFrame, store_path: str, client: Client, urls_per_commit: int = 1_000_000) -> DataFrame:
+
+def fetch_pages(urls: DataFrame, store_path: str, client: Client, urls_per_commit: int = _URLS_PER_COMMIT) -> DataFrame:
     """Request each distinct ``url`` that has no response in the store yet, and return the whole store.
 
     Responses are committed in parts of about ``urls_per_commit``, which is all that a stop can lose.
     """
     spark = urls.sparkSession
     stored = read_parquet(spark, store_path, RESPONSE_SCHEMA)
-    pending = materialize(new_keys(urls.select("url").dropna(), stored, ["url"]), "pending-urls")
-    n_parts = math.ceil(pending.count() / urls_per_commit)
+    for part in _in_parts(new_keys(urls.select("url").dropna(), stored, ["url"]), urls_per_commit):
+        append_parquet(client.get_all(part), store_path)
+    return read_parquet(spark, store_path, RESPONSE_SCHEMA)
+
+
+def fetch_into_store(urls: DataFrame, pages_path: str, client: Client, page_kind: str) -> int:
+    """Request each ``url``, with its ``facet_no``, that has no good fetch in the page store, and return how many.
+
+    Every answer is stored, a failure too; such a url is tried again by the next call.
+    """
+
+    def respond(url: str, facet_no: int | None) -> Iterator[dict]:
+        yield client.get_page(url) | {"facet_no": facet_no, "is_start": False}
+
+    stored = read_parquet(urls.sparkSession, pages_path, WEB_PAGES.schema).where(IS_GOOD)
+    wanted = urls.where("url IS NOT NULL").groupBy("url").agg(F.expr("int(min(facet_no)) AS facet_no"))
+    schema, n_fetched = f"{RESPONSE_SCHEMA}, facet_no int, is_start boolean", 0
+    for part in _in_parts(wanted.join(stored, "url", "left_anti"), _URLS_PER_COMMIT):
+        n_fetched += _append_pages(run_requests(part, respond, schema, client.concurrency), pages_path, page_kind)
+    return n_fetched
+
+
+def fetch_frontier(
+    spark: SparkSession, urls_path: str, pages_path: str, client: Client, page_kind: str = "company"
+) -> int:
+    """Fetch a stored list of urls, such as the frontier, into a page store, and return the number of requests.
+
+    The list has a column ``url`` or ``target_url``, and may have a ``facet_no``.
+    """
+    urls = spark.read.schema("url string, target_url string, facet_no int").parquet(urls_path)
+    return fetch_into_store(urls.withColumn("url", F.coalesce("target_url", "url")), pages_path, client, page_kind)
+
+
+def _in_parts(pending: DataFrame, urls_per_part: int) -> Iterator[DataFrame]:
+    pending = materialize(pending, "pending-urls")
+    n_parts = math.ceil(pending.count() / urls_per_part)
     parts = pending.withColumn("part", F.expr(f"pmod(crc32(url), {n_parts})"))
     if n_parts > 1:
         parts = materialize(parts.orderBy("part"), "pending-parts")
-    for part in range(n_parts):
-        append_parquet(client.get_all(parts.where(f"part = {part}")), store_path)
-    return read_parquet(spark, store_path, RESPONSE_SCHEMA)
+    return (parts.where(f"part = {part}").drop("part") for part in range(n_parts))
+
+
+def _append_pages(responses: DataFrame, pages_path: str, page_kind: str) -> int:
+    labels = {"page_id": F.xxhash64("url", "fetched_at"), "page_kind": F.lit(page_kind)}
+    return append_parquet(responses.withColumns(labels), pages_path)
 
 
 def crawl_sites(
@@ -55,51 +99,59 @@ def crawl_sites(
     One Spark job per page of a chain would mostly wait. Urls are therefore put in families that differ
     only in the last three digits of their last number, of which there are at most 1,110. A task owns a
     family, knows which of its urls are stored, and follows links for as long as they stay in it. Links
-    that leave a family are taken up by the next wave, and every wave is committed.
+    that leave a family are the frontier of the next wave, and every wave is committed.
+
+    A url that has only failed so far is tried again, once per run. A page is stored under its link's target,
+    fragment included, which is where the loaders look for it.
     """
 
-    def crawl_family(family: str, members: list[dict]) -> list[dict]:
+    def crawl_family(family: str, members: list[dict]) -> Iterator[dict]:
         seen = {member["url"] for member in members if member["is_visited"]}
         starts = {member["url"] for member in members if member["is_start"]}
-        responses = []
         for member in members:
             url = member["url"]
             while url is not None and url not in seen and re.sub(_PAGE_DIGITS, "#", url) == family:
                 seen.add(url)
-                response = client.get(url) | {"is_start": url in starts}
-                url = _next_url(response, next_link)
-                responses.append(response | {"next_url": url})
-        return responses
-
-    while True:
-        stored = read_parquet(start_urls.sparkSession, store_path, _CRAWL_STORE_SCHEMA)
-        responses = run_requests(_open_families(start_urls, stored), crawl_family, _CRAWLED_SCHEMA, client.concurrency)
-        labels = {"page_id": F.xxhash64("url", "fetched_at"), "page_kind": F.lit(page_kind)}
-        n_fetched = append_parquet(responses.withColumns(labels), store_path)
-        _log.info("Fetched %d pages", n_fetched)
-        if not n_fetched:
+                response = client.get_page(url) | {"is_start": url in starts}
+                href, url = _next_link(response, next_link)
+                yield response | {"next_href": href}
+
+    spark, run_id = start_urls.sparkSession, uuid.uuid4().hex
+    stored = read_parquet(spark, store_path, _CRAWL_STORE_SCHEMA)
+    loose_ends = stored.selectExpr("stack(2, next_url, false, if(is_start, url, NULL), true) AS (url, is_start)")
+    frontier = loose_ends.union(start_urls.selectExpr("url", "true")).join(stored.where(IS_GOOD), "url", "left_anti")
+    for wave_no in count():
+        frontier = materialize(frontier.where("url IS NOT NULL").distinct(), "frontier")
+        if frontier.isEmpty():
             return stored
+        families = _open_families(frontier, stored.where(F.expr(IS_GOOD) | (F.col("run_id") == run_id)))
+        responses = run_requests(families, crawl_family, _CRAWLED_SCHEMA, client.concurrency)
+        labels = {"next_url": resolve_url("url", "next_href"), "run_id": F.lit(run_id), "wave_no": F.lit(wave_no)}
+        _log.info("Fetched %d pages", _append_pages(responses.withColumns(labels), store_path, page_kind))
 
+        stored = read_parquet(spark, store_path, _CRAWL_STORE_SCHEMA)
+        wave = stored.where((F.col("run_id") == run_id) & (F.col("wave_no") == wave_no))
+        frontier = wave.selectExpr("next_url AS url", "false AS is_start").join(wave, "url", "left_anti")
 
-def _open_families(start_urls: DataFrame, stored: DataFrame) -> DataFrame:
-    """The families that have an unvisited url, each with all its known urls."""
-    mentions = stored.selectExpr("stack(2, url, true, next_url, false) AS (url, is_visited)", "false AS is_start")
-    known = (
-        mentions.union(start_urls.selectExpr("url", "false", "true"))
-        .where("url IS NOT NULL")
-        .groupBy("url")
-        .agg(F.expr("bool_or(is_visited) AS is_visited"), F.expr("bool_or(is_start) AS is_start"))
-    )
-    families = known.groupBy(F.regexp_replace("url", _PAGE_DIGITS, "#").alias("family"))
-    return families.agg(F.expr("collect_list(struct(*)) AS members")).where("NOT array_min(members.is_visited)")
+
+def _open_families(frontier: DataFrame, visited: DataFrame) -> DataFrame:
+    """The frontier's families that have an unvisited url, each with its known urls. Others are not grouped."""
+    family = F.regexp_replace("url", _PAGE_DIGITS, "#").alias("family")
+    wanted = frontier.select(family, "url", "is_start", F.lit(False).alias("is_visited"))
+    known = visited.select(family, "url", F.lit(False), F.lit(True)).join(wanted.select("family"), "family", "left_semi")
+    flags = F.expr("bool_or(is_visited) AS is_visited"), F.expr("bool_or(is_start) AS is_start")
+    members = wanted.union(known).groupBy("family", "url").agg(*flags)
+    families = members.groupBy("family").agg(F.expr("collect_list(struct(url, is_visited, is_start)) AS members"))
+    return families.where("NOT array_min(members.is_visited)")
 
 
-def _next_url(response: dict, next_link: Reader) -> str | None:
+def _next_link(response: dict, next_link: Reader) -> tuple[str | None, str | None]:
+    """The href of a page's next link and where it leads; neither if there is none or it is no url."""
     href = next_link.read(Page(response["html"]), WHOLE_PAGE) if response.get("html") else None
     try:
-        return None if href is None else urljoin(response["url"], href).partition("#")[0]
+        return href, None if href is None else urljoin(response["url"], href)
     except ValueError:
-        return None
+        return None, None
 
 
 def crawl_movie_lists(spark: SparkSession, start_urls: list[str], pages_path: str, client: Client) -> int:

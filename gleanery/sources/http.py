@@ -6,10 +6,10 @@ import urllib.error
 import urllib.request
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import batched
+from itertools import batched, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,25 +63,42 @@ class Client:
             return response | {"error": "connection"}
         return response | {"http_status": status} | ({"error": "http"} if status >= 400 else {"html": body})
 
-    def get_all(self, urls: DataFrame) -> DataFrame:
-        """The response to each ``url``."""
-        return run_requests(urls.select("url"), lambda url: [self.get(url)], RESPONSE_SCHEMA, self.concurrency)
+    def get_page(self, url: str) -> dict:
+        """Like ``get`` for a link's target: its fragment is not sent, but stays in the response's url."""
+        return self.get(url.partition("#")[0]) | {"url": url}
 
+    def get_all(self, urls: DataFrame, as_links: bool = False) -> DataFrame:
+        """The response to each ``url``, by ``get_page`` if they are the targets of links."""
+        get = self.get_page if as_links else self.get
+        return run_requests(urls.select("url"), lambda url: map(get, [url]), RESPONSE_SCHEMA, self.concurrency)
 
-def run_requests(work: DataFrame, respond: Callable[..., list[dict]], schema: str, concurrency: int) -> DataFrame:
-    """The rows that ``respond`` returns for the columns of each row of ``work``.
 
-    The work is dealt out by a hash of its first column, so all tasks share a large site.
+def run_requests(work: DataFrame, respond: Callable[..., Iterator[dict]], schema: str, concurrency: int) -> DataFrame:
+    """The rows that ``respond`` yields, lazily, for the columns of each row of ``work``.
+
+    The work is dealt out by a hash of its first column, so all tasks share a large site. Responses are
+    passed on as they arrive, so a task never holds more than a small batch of them.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+    def interleave(errands: Iterator[Iterator[dict]]) -> Iterator[dict]:
         with ThreadPoolExecutor(concurrency) as threads:
-            for some in batched(rows, max(_ROWS_PER_BATCH, concurrency)):
-                answers = (one for many in threads.map(lambda row: respond(*row.values()), some) for one in many)
-                for responses in batched(answers, _ROWS_PER_BATCH):
-                    yield pa.RecordBatch.from_pylist(responses, arrow_schema)
+            running = {}
+            while True:
+                for errand in islice(errands, concurrency - len(running)):
+                    running[threads.submit(next, errand, None)] = errand
+                if not running:
+                    return
+                for step in wait(running, return_when=FIRST_COMPLETED).done:
+                    errand = running.pop(step)
+                    if response := step.result():
+                        running[threads.submit(next, errand, None)] = errand
+                        yield response
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        errands = (respond(*row.values()) for batch in batches for row in batch.to_pylist())
+        for responses in batched(interleave(errands), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(responses, arrow_schema)
 
     # Urls are small and slow, so these tasks must not be sized by bytes. Partitioning by a column itself
     # would let Spark reuse an earlier shuffle on it and merge the tasks again.

@@ -1,14 +1,12 @@
 """The command line, end to end."""
 
 import json
-from datetime import date
 
 import pytest
 
 from gleanery import cli
 from gleanery.plans.quotes.live_market import open_live_market
 from gleanery.sources.tables import DAG_RUNS
-from tests.support.awkward import AWKWARD_ROWS
 from tests.support.compare import assert_rows
 
 
@@ -30,9 +28,10 @@ def test_inserted_documents_can_be_found(spark, tmp_path, capsys):
     store, found = str(tmp_path / "store"), tmp_path / "found"
     cli.main(["insert-payload", store, "db", "films", '[{"rank": 1}, {"_id": "b", "rank": 2}]', "--insert-many"], spark)
     assert capsys.readouterr().out.count("inserted") == 2
-    cli.main(["find-documents", store, "db", "films", "rank", "gt", "1", str(found)], spark)
-    lines = [json.loads(line) for path in found.glob("*.txt") for line in path.read_text().splitlines()]
-    assert lines == [{"_id": "b", "rank": 2}]
+    for conditions in ('--where _id eq "b"', "--where rank gt 1 --where rank lt 3"):
+        cli.main(["find-documents", store, "db", "films", str(found), *conditions.split()], spark)
+        lines = [json.loads(line) for path in found.glob("*.txt") for line in path.read_text().splitlines()]
+        assert lines == [{"_id": "b", "rank": 2}]
 
 
 def test_delivered_csv_files_reach_the_collection(spark, tmp_path, capsys):
@@ -47,7 +46,7 @@ def test_delivered_csv_files_reach_the_collection(spark, tmp_path, capsys):
 
 def test_dates_and_options_are_converted(spark, awkward, tmp_path, capsys):
     cli.main(["delete-run", str(tmp_path), "2024-01-07", "o'x", "--seed-path", DAG_RUNS.path_in(awkward.path)], spark)
-    assert int(capsys.readouterr().out) == AWKWARD_ROWS[DAG_RUNS].count((date(2024, 1, 7), "o'x")) > 0
+    assert int(capsys.readouterr().out) == 1
 
 
 def test_a_query_can_be_written_out(spark, awkward, tmp_path):

@@ -9,11 +9,21 @@ from email import message_from_string
 
 import pytest
 
-from gleanery.plans.movies.crawl import load_crawled_movies
+from gleanery.plans.companies.crawl import crawl_directory
+from gleanery.plans.companies.directory import export_directory
+from gleanery.plans.documents.commands import aggregate_documents, find_documents
+from gleanery.plans.movies.crawl import load_crawled_documents, load_crawled_movies
 from gleanery.plans.quotes.live_market import refresh_live_market
-from gleanery.plans.web.fetching import capture_market_pages, crawl_movie_lists, crawl_sites, fetch_pages
+from gleanery.plans.web.fetching import (
+    capture_market_pages,
+    crawl_movie_lists,
+    crawl_sites,
+    fetch_frontier,
+    fetch_pages,
+)
+from gleanery.plans.web.links import store_frontier
 from gleanery.sources.http import Client, http_transport
-from tests.support.awkward import card, market_html, next_link, quote
+from tests.support.awkward import card, company_html, listed, market_html, next_link, quote
 from tests.support.compare import assert_rows
 
 SITE = "https://site.example"
@@ -52,7 +62,7 @@ def test_each_url_is_requested_once_across_reads_and_runs(spark, tmp_path):
 
 
 def test_a_crawl_requests_no_page_twice_though_chains_loop_merge_and_resume(spark, tmp_path):
-    pages = {f"{SITE}/a?p={n}": next_link(f"?p={n + 1}#top") for n in range(980, 1020)}
+    pages = {f"{SITE}/a?p={n}": next_link(f"?p={n + 1}") for n in range(980, 1020)}
     pages[f"{SITE}/a?p=1020"] = next_link("?p=990")
     pages[f"{SITE}/b"] = next_link("/a?p=985")
     pages[f"{SITE}/c"] = next_link("/down")
@@ -65,6 +75,43 @@ def test_a_crawl_requests_no_page_twice_though_chains_loop_merge_and_resume(spar
     assert_rows(stored.where("error IS NULL").select("url", "html"), pages.items())
 
 
+def test_a_resumed_crawl_tries_each_failed_url_once_more(spark, tmp_path):
+    pages = {f"{SITE}/1": next_link("2"), f"{SITE}/3": next_link("down"), f"{SITE}/x": next_link("down")}
+    site, store = RecordedSite(tmp_path / "requests", pages), str(tmp_path / "store")
+    crawl_sites(urls(spark, f"{SITE}/1", f"{SITE}/x"), store, site.client)
+    pages[f"{SITE}/2"] = next_link("3")
+    stored = crawl_sites(urls(spark), store, site.client)
+    assert [url.removeprefix(f"{SITE}/") for url, _ in site.requests()] == ["1", "2", "2", "3", "down", "down", "x"]
+    assert_rows(stored.where("error IS NULL").select("url", "html"), pages.items())
+
+
+@pytest.mark.parametrize("sent, unsent", [("", "#top"), ("", "#"), ("&region=us&copy=1", "")])
+def test_crawled_movies_can_be_found_whatever_their_links_end_in(spark, tmp_path, sent, unsent):
+    pages = {f"{SITE}/?p={n}{sent}": card(f"{n}.") + next_link(f"?p={n + 1}{sent}{unsent}") for n in (1, 2, 3)}
+    client, store = RecordedSite(tmp_path / "requests", pages).client, str(tmp_path / "store")
+    crawl_movie_lists(spark, [f"{SITE}/?p=1{sent}"], f"{tmp_path}/pages", client)
+    assert load_crawled_documents(spark, f"{tmp_path}/pages", store, "db", "films") == 3
+    assert find_documents(spark, store, "db", "films", f"{tmp_path}/found", [("rank", "gt", 1)]).n_rows == 2
+    years = aggregate_documents(spark, store, "db", "films", "release_year", "rank", "rank", f"{tmp_path}/years").rows
+    assert_rows(years.selectExpr("value::int", "total"), [(2019, 6)])
+
+
+def test_a_directory_is_crawled_and_its_frontier_fetched(spark, tmp_path):
+    pages = {f"{SITE}/f1": listed("A", "/a#about") + listed("B", "/b"), f"{SITE}/a": company_html("A", "a.example")}
+    site = RecordedSite(tmp_path / "requests", pages)
+    places = [str(tmp_path / name) for name in ("pages", "companies", "rejected")]
+    for _ in range(2):
+        export = crawl_directory(spark, [f"{SITE}/f0", f"{SITE}/f1"], *places, site.client, first_facet=1)
+    assert [url.removeprefix(f"{SITE}/") for url, _ in site.requests()] == ["a", "b", "b", "f1"]
+    assert_rows(export.rows.select("company_name", "domain_name"), [("A", "a.example"), ("B", None)])
+
+    pages[f"{SITE}/b"] = company_html("B", "b.example")
+    n_unvisited = store_frontier(spark, places[0], f"{tmp_path}/frontier")
+    assert fetch_frontier(spark, f"{tmp_path}/frontier", places[0], site.client) == n_unvisited
+    assert export_directory(spark, *places, first_facet=1).n_companies == 2
+    assert_rows(spark.read.csv(places[1], header=True), [("A", "a.example"), ("B", "b.example")])
+
+
 def test_many_short_chains_are_shared_by_several_tasks(spark, tmp_path):
     starts = [f"{SITE}/list-{n}?p=1" for n in range(40)]
     site = RecordedSite(tmp_path / "requests", dict.fromkeys(starts, ""))
