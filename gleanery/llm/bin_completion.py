@@ -17,6 +17,9 @@ Run = tuple[Filling, int]
 # On its first way down, the search lets best fit finish the packing this many times, evenly spread.
 _INCUMBENTS_PER_DIVE = 16
 
+# A step of the search budget is a look at one length. The bounds of a node cost about this many.
+_STEPS_PER_NODE = 64
+
 
 def pack_lengths(histogram: Mapping[int, int], capacity: int, search_steps: int = 1_000_000) -> list[Run]:
     """Pack ``histogram[length]`` items of each length into as few bins as ``search_steps`` of work can find.
@@ -67,31 +70,30 @@ class _Search:
 
     def __init__(self, counts: np.ndarray, steps: int):
         self.counts, self.capacity, self.steps_left = counts, len(counts) - 1, steps
-        self.incumbent = best_fit(counts)
 
     def run(self) -> list[Run]:
-        optimum = fewest_bins(self.counts)
+        incumbent, optimum = best_fit(self.counts), fewest_bins(self.counts)
+        n_best, n_used = n_bins(incumbent), 0
         interval = next_best_fit = np.count_nonzero(self.counts) // _INCUMBENTS_PER_DIVE + 1
         # Only the number of each branch taken is kept, so that a deep path holds no half-run enumerations.
         path, branch_numbers, branch_no = [], [], 0
-        while self.steps_left > 0 and n_bins(self.incumbent) > optimum:
-            self.steps_left -= 1 + len(path) // 8
+        while self.steps_left > 0 and n_best > optimum:
+            self.steps_left -= _STEPS_PER_NODE
             if len(path) == next_best_fit or not self.counts.any():
-                self.incumbent = min(self.incumbent, path + best_fit(self.counts), key=n_bins)
-                next_best_fit += interval
-            run = next(islice(self._branches(n_bins(self.incumbent) - 1 - n_bins(path)), branch_no, None), None)
-            if run:
+                incumbent = min(incumbent, path + best_fit(self.counts), key=n_bins)
+                n_best, next_best_fit = n_bins(incumbent), next_best_fit + interval
+            if run := next(islice(self._branches(n_best - 1 - n_used), branch_no, None), None):
                 np.subtract.at(self.counts, list(run[0]), run[1])
                 path.append(run)
                 branch_numbers.append(branch_no)
-                branch_no = 0
+                n_used, branch_no = n_used + run[1], 0
             elif path:
                 filling, n = path.pop()
                 np.add.at(self.counts, list(filling), n)
-                branch_no = branch_numbers.pop() + 1
+                n_used, branch_no = n_used - n, branch_numbers.pop() + 1
             else:
                 break
-        return self.incumbent
+        return incumbent
 
     def _branches(self, bins_allowed: int) -> Iterator[Run]:
         """The undominated fillings whose waste still allows a better packing, fullest first.
@@ -115,8 +117,8 @@ class _Search:
         if room in fitting:
             yield (room,)
             return
-        # Bit s of reachable[i] tells whether items of the i shortest lengths can sum to s.
-        lengths, reachable = list(fitting), [1]
+        # Bit s of reachable[i] tells whether items of the i longest lengths can sum to s.
+        lengths, reachable = sorted(fitting, reverse=True), [1]
         for length in lengths:
             sums = reachable[-1]
             for _ in range(min(fitting[length], room // length)):
@@ -125,15 +127,17 @@ class _Search:
         self.steps_left -= len(lengths)
 
         def subsets(total: int, n_lengths: int) -> Iterator[Filling]:
+            """Those with the longest shortest item come first, which saves the short items for the last bins."""
             if not total:
                 yield ()
-            for i in reversed(range(bisect_left(lengths, total + 1, hi=n_lengths))):
+                return
+            for i, length in enumerate(lengths[:n_lengths]):
                 self.steps_left -= 1
-                for n in range(min(fitting[lengths[i]], total // lengths[i]), 0, -1):
-                    if self.steps_left > 0 and reachable[i] >> total - n * lengths[i] & 1:
-                        yield from ((lengths[i],) * n + rest for rest in subsets(total - n * lengths[i], i))
+                for n in range(1, min(fitting[length], total // length) + 1):
+                    if self.steps_left > 0 and reachable[i] >> total - n * length & 1:
+                        yield from (rest + (length,) * n for rest in subsets(total - n * length, i))
 
-        for total in range(room, max(room - waste_allowed, *lengths[-1:], 0) - 1, -1):
+        for total in range(room, max(room - waste_allowed, *lengths[:1], 0) - 1, -1):
             if reachable[-1] >> total & 1:
                 found = subsets(total, len(lengths))
                 yield from (subset for subset in found if not _is_dominated(subset, fitting, room - total))
