@@ -165,7 +165,8 @@ def close_windows(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFra
     """
     index = indexed.withColumn("index_key", _index_keys(radius, with_variants=True))
     index = index.withColumnRenamed("fingerprint", "indexed_fingerprint").drop("width")
-    hits = probes.withColumn("index_key", _index_keys(radius, with_variants=False)).join(F.broadcast(index), "index_key")
+    probes = probes.withColumn("index_key", _index_keys(radius, with_variants=False))
+    hits = probes.join(F.broadcast(index), "index_key")
     return hits.where(f"bit_count(fingerprint ^ indexed_fingerprint) <= {radius}")
 
 

@@ -50,9 +50,9 @@ NOTICES = {
     "isc license": "isc",
 }
 
-_NOTICE = pa.struct([("phrase", pa.string()), ("label", pa.string()), ("word", pa.int64())])
+_NOTICE = pa.struct({"phrase": pa.string(), "label": pa.string(), "word": pa.int64()})
 _SCAN = pa.struct(
-    [("n_words", pa.int64()), ("notices", pa.list_(_NOTICE)), ("labels", pa.list_(pa.string())), ("score", pa.float64())]
+    {"n_words": pa.int64(), "notices": pa.list_(_NOTICE), "labels": pa.list_(pa.string()), "score": pa.float64()}
 )
 
 # For UTF-8 bytes: lower-cases A to Z, and makes a space of every other ASCII character but letters and digits.

@@ -28,7 +28,7 @@ _PLACES = "length bigint, first_rank bigint, n_places bigint, first_sequence big
 
 
 def cut_into_pieces(docs: DataFrame, vocabulary_path: str, end_id: int, capacity: int = 1024) -> DataFrame:
-    """Tokenise each row, append ``end_id``, and cut the ids into pieces of ``capacity``, of which the first is the rest.
+    """Tokenise each row, append ``end_id``, and cut the ids into pieces of ``capacity``; the first may be shorter.
 
     A piece has ``doc_id``, its number ``piece`` from 0, the ``start`` in its document, its ``length``, and
     ``token_ids`` as little-endian unsigned 32-bit numbers. A null or empty text is one piece with the end id.
@@ -44,7 +44,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary_path: str, end_id: int, capacity
             encoder = encoder or Encoder(vocabulary.value)
             for rows, texts in text_slices(batch["text"]):
                 ids, borders = encoder.encode(texts)
-                yield _pieces(batch["doc_id"][rows], np.insert(ids, borders[1:], end_id), np.diff(borders) + 1, capacity)
+                ended = np.insert(ids, borders[1:], end_id)
+                yield _pieces(batch["doc_id"][rows], ended, np.diff(borders) + 1, capacity)
 
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(cut, _PIECES)
 
@@ -70,6 +71,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, search_steps: int = 1_0
     draw = F.xxhash64("doc_id", "piece")
     pieces = materialize(boxed(pieces, length=F.coalesce("length", F.lit(0)), draw=draw), "pieces")
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
+    # The capacity and the search budget bound the number of fillings, and so this table.
     places = pieces.sparkSession.createDataFrame(_places(pack_lengths(histogram, capacity, search_steps)), _PLACES)
 
     # Most pieces may have one length, so the pieces of a length are numbered in slices of their order.

@@ -181,7 +181,8 @@ class _Level:
         """The ascending places of a block's candidates, and two hashes that together cover each one's words."""
         if not self.previous:
             return self._all_windows(block["text"].combine_chunks().cast(pa.large_string()))
-        (starts, n_windows), (names, _) = unpack_segments(block["starts"], "<u4"), unpack_segments(block["names"], "<u8")
+        starts, n_windows = unpack_segments(block["starts"], "<u4")
+        names, _ = unpack_segments(block["names"], "<u8")
         places = np.arange(len(block)).repeat(n_windows) << 32 | starts
         # All windows between the halves of a repeated window are repeated as well.
         step = self.length - self.previous

@@ -161,13 +161,13 @@ def passage_removal_rows(docs, length=13):
 
 
 def licence_rows(docs):
-    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
     for doc_id, text in docs:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
         places = [
             (start, phrases[window])
             for length in (2, 3)
-            for start, window in enumerate(windows_of(words, length))
+            for start, window in enumerate(map(" ".join, windows_of(words, length)))
             if window in phrases
         ]
         starts, labels = [start for start, _ in places], ",".join(sorted({label for _, label in places}))

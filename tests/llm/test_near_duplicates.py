@@ -36,4 +36,5 @@ def test_no_link_is_lost_in_crowded_buckets(spark, max_distance, max_bucket):
 def test_exactly_one_row_of_each_group_stays(spark):
     kept = [(1, prose(1), "x"), (1, prose(2), "y"), (None, prose(3), "z"), (4, None, "empty")]
     dropped = [(2, prose(1).replace("a", "A"), "copy"), kept[0], (None, prose(2), "no id"), kept[2], (5, " ", "blank")]
-    assert_rows(drop_near_duplicates(spark.createDataFrame(kept + dropped, "doc_id int, text string, key string")), kept)
+    docs = spark.createDataFrame(kept + dropped, "doc_id int, text string, key string")
+    assert_rows(drop_near_duplicates(docs), kept)

@@ -18,7 +18,8 @@ def test_verdicts_on_a_corpus(spark, corpus):
     assert_rows(verdicts.drop("kept", "failed_rules"), plain.rule_rows(corpus.docs))
     if len(corpus.docs) >= 1000:
         kept = dict(verdicts.where("NOT base_failed").select("doc_id", "kept").collect())
-        pairs = [(label, kept[doc_id]) for doc_id, label in corpus.rows("labels", "doc_id", "quality") if doc_id in kept]
+        labels = corpus.rows("labels", "doc_id", "quality")
+        pairs = [(label, kept[doc_id]) for doc_id, label in labels if doc_id in kept]
         assert pairs.count((1, False)) <= 0.01 * pairs.count((1, True))
         assert pairs.count((0, True)) <= 0.1 * pairs.count((0, False))
 
@@ -42,7 +43,8 @@ def test_a_text_is_judged_by_its_peers(spark):
 
 def test_sketches_merge_exactly_and_give_quartiles_within_a_percent(spark):
     texts = [prose(n, 3) for n in range(400)]
-    measured = quality_rules.measure(spark.createDataFrame([(n, "en", "a", text) for n, text in enumerate(texts)], SCHEMA))
+    docs = spark.createDataFrame([(n, "en", "a", text) for n, text in enumerate(texts)], SCHEMA)
+    measured = quality_rules.measure(docs)
     parts = [quality_rules.sketch_signals(measured.where(part)) for part in ("doc_id < 99", "doc_id >= 99")]
     merged = quality_rules.merge_sketches(*parts)
     assert rows_of(merged) == rows_of(quality_rules.sketch_signals(measured))

@@ -12,7 +12,8 @@ from tests.support.compare import assert_rows
 
 
 def test_removals_in_a_corpus(spark, corpus):
-    assert_rows(queries.passage_removal(spark, corpus.path).drop("longest_copy"), plain.passage_removal_rows(corpus.docs))
+    removals = queries.passage_removal(spark, corpus.path)
+    assert_rows(removals.drop("longest_copy"), plain.passage_removal_rows(corpus.docs))
 
 
 @pytest.mark.parametrize("window_words, n_letters", [(1, 400), (4, 6), (13, 2)])
