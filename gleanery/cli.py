@@ -129,6 +129,7 @@ _ARGUMENT_TYPES = {
     float: {"type": float},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
     list[str]: {"nargs": "+"},
     Conditions: {
         "action": _AddCondition,

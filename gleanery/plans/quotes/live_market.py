@@ -1,6 +1,7 @@
 """The current-quote collection, and the jobs that refresh it from market pages."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,13 +55,17 @@ def refresh_live_market(
     log_path: str,
     rejects_path: str,
     seed_path: str | None = None,
+    received_from: date | None = None,
 ) -> int:
     """Scrape captured market pages and upsert their quotes by symbol.
 
     Returns the number of documents in the collection. The run is logged once the write has succeeded.
+    Where the folder keeps old pages, ``received_from`` spares reading those that arrived before that UTC day.
     """
-    collection = open_live_market(spark, collection_path, seed_path)
-    with cached(parse_captures(MARKET_PAGES.read(spark, pages_path))) as captures:
+    collection, pages = open_live_market(spark, collection_path, seed_path), MARKET_PAGES.read(spark, pages_path)
+    if received_from:
+        pages = pages.where(pages.received_at >= received_from)
+    with cached(parse_captures(pages)) as captures:
         _log.info("%d captures were rejected", set_rejected_captures_aside(captures, rejects_path))
         n_documents = collection.publish(apply_quotes(collection.read(), sound_quotes(captures)))
     log_run(spark, log_path, "refresh_live_market", n_documents)

@@ -138,7 +138,7 @@ def _open_families(frontier: DataFrame, visited: DataFrame) -> DataFrame:
     """The frontier's families that have an unvisited url, each with its known urls. Others are not grouped."""
     family = F.regexp_replace("url", _PAGE_DIGITS, "#").alias("family")
     wanted = frontier.select(family, "url", "is_start", F.lit(False).alias("is_visited"))
-    known = visited.select(family, "url", F.lit(False), F.lit(True)).join(wanted.select("family"), "family", "left_semi")
+    known = visited.select(family, "url", F.lit(False), F.lit(True)).join(wanted, "family", "left_semi")
     flags = F.expr("bool_or(is_visited) AS is_visited"), F.expr("bool_or(is_start) AS is_start")
     members = wanted.union(known).groupBy("family", "url").agg(*flags)
     families = members.groupBy("family").agg(F.expr("collect_list(struct(url, is_visited, is_start)) AS members"))

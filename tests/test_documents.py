@@ -125,8 +125,10 @@ def test_inserted_numbers_keep_every_digit(spark, tmp_path):
 
 
 def test_malformed_numbers_make_a_bad_payload(spark, tmp_path):
+    # Broken JSON, made up for the test.
     payloads = [f'{{"a": {number}}}' for number in ("01", "1.", "-", "1e", "1.2.3", "+1", ".5", "1 2", "-Infinity")]
-    issued = spark.createDataFrame([(n, at(), "db", "c", False, text) for n, text in enumerate(payloads)], DOC_INSERTS.schema)
+    rows = [(n, at(), "db", "c", False, text) for n, text in enumerate(payloads)]
+    issued = spark.createDataFrame(rows, DOC_INSERTS.schema)
     assert_rows(inserts.apply_commands(issued, str(tmp_path)).select("outcome"), [("bad_payload",)] * len(payloads))
 
 
@@ -220,11 +222,13 @@ def test_review_figures_are_merged_into_films(spark, data):
         if isinstance(review.get("film"), str):
             reviews[review["film"]].append(review)
     stored = {row.doc_id for row in data.rows(DOC_STORE) if (row.db_name, row.coll_name) == ("catalog", "films")}
-    expected = {row.doc_id: film for row, film in documents_of(data, "films")} | dict.fromkeys(reviews.keys() - stored, {})
+    expected = {row.doc_id: film for row, film in documents_of(data, "films")}
+    expected |= dict.fromkeys(reviews.keys() - stored, {})
     merged = queries.document_aggregate_merge(spark, data.path).collect()
     assert sorted(row.doc_id for row in merged) == sorted(expected)
     for row in merged:
-        film, figures, action = {name: value for name, value in expected[row.doc_id].items() if name != "_id"}, {}, "kept"
+        film = {name: value for name, value in expected[row.doc_id].items() if name != "_id"}
+        figures, action = {}, "kept"
         if row.doc_id in reviews:
             stars, action = numbers_in(reviews[row.doc_id], "stars"), "updated" if row.doc_id in stored else "inserted"
             mean = pytest.approx(statistics.fmean(stars)) if stars else None

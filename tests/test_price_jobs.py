@@ -126,7 +126,8 @@ def test_a_small_crawl_rewrites_only_its_buckets(spark, tmp_path):
     table, rejects, n_written = str(tmp_path / "prices"), str(tmp_path / "rejected"), []
     for close, n_symbols in [("10", 640), ("11", 1), ("12", 0)]:
         pages = [(n, f"S{n}", 1, at(), history_html(price("2024-01-07", close))) for n in range(n_symbols)]
-        n_written.append(jobs.merge_price_history(spark, write_rows(tmp_path / close, HISTORY_PAGES, pages), table, rejects))
+        crawl = write_rows(tmp_path / close, HISTORY_PAGES, pages)
+        n_written.append(jobs.merge_price_history(spark, crawl, table, rejects))
         if n_symbols == 1:
             outcome = jobs.read_daily_prices(spark, table).groupBy("close_price", "action").count()
             assert_rows(outcome, [(10.0, "kept", 639), (11.0, "revised", 1)])

@@ -140,6 +140,12 @@ def test_a_later_run_with_older_pages_does_not_set_quotes_back(spark, tmp_path):
     assert_rows(spark.read.parquet(places[2]).select("capture_id", "reason"), [(3, "fetch_failed")])
 
 
+def test_a_refresh_can_leave_out_pages_that_arrived_earlier(spark, tmp_path):
+    pages = [capture(day, at(days=day), market_html(quote(f"S{day}"))) for day in range(3)]
+    places = [write_rows(tmp_path / "pages", MARKET_PAGES, pages), *(f"{tmp_path}/{n}" for n in ("live", "log", "bad"))]
+    assert live_market.refresh_live_market(spark, *places, received_from=at(days=1).date()) == 2
+
+
 def test_the_load_task_needs_only_the_staged_files_and_logs_only_success(spark, awkward, tmp_path):
     places = [str(tmp_path / name) for name in ("staged", "collection", "log", "rejected")]
     live_market.refresh_on_schedule(spark, MARKET_PAGES.path_in(awkward.path), *places, task="scrape")
