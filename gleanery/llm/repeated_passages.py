@@ -48,7 +48,9 @@ def remove_repeated_passages(
     ``end`` exclusive); ``n_removed``; and ``longest_copy``, the longest level at which a window was copied, or 0.
 
     ``max_words`` ends the doubling early, which changes only ``longest_copy``. Windows are compared by hashes;
-    the chance to mistake one is about ``windows_per_task`` in 2^64, for a corpus of any size.
+    the chance to mistake one is about ``windows_per_task`` in 2^64, for a corpus of any size. A task needs some
+    200 bytes per window. Questions travel cheaply while a block has several for each bucket, so from a terabyte
+    on, raise ``windows_per_task`` to about four times the square root of the corpus's words.
     """
     copies = _copied_passages(docs, window_words, max(max_words or math.inf, window_words), windows_per_task)
     rows = boxed(docs, key=row_key()).join(copies, "key", "left")
