@@ -14,6 +14,7 @@ from tests.support.awkward import at
 from tests.support.compare import assert_rows, rows_of
 from tests.support.datasets import write_rows
 from tests.support.plain import json_value
+from tests.support.plain_documents import documents_of
 from tests.support.settings import settings
 
 JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
@@ -23,13 +24,6 @@ def written_lines(folder) -> list[dict]:
     return [json.loads(line) for path in folder.glob("*.txt") for line in path.read_text().splitlines()]
 
 
-def documents_of(data, collection: str) -> list[tuple]:
-    """The readable rows of a collection of the catalogue in storage order, each with its document."""
-    rows = (row for row in data.rows(DOC_STORE) if (row.db_name, row.coll_name) == ("catalog", collection))
-    pairs = ((row, json_value(row.doc_json)) for row in sorted(rows, key=lambda row: row.doc_no))
-    return [(row, document) for row, document in pairs if isinstance(document, dict)]
-
-
 def numbers_in(documents, field: str) -> list:
     return [document[field] for document in documents if type(document.get(field)) in (int, float)]
 
