@@ -20,18 +20,24 @@ from gleanery.llm.columns import boxed, unboxed
 MIN_SCORE = 0.5
 CONTEXT_CHARS, CUE_BONUS, DOUBT_PENALTY = 40, 0.35, 0.2
 
-# Words that announce a number that is about a thing, not a person.
+# Words that speak for a kind of find, and words that announce a number that is about a thing, not a person.
+CARD_CUES = "amex card credit debit mastercard visa"
+IP_CUES = "address client host ip"
+PHONE_CUES = "call fax mobile phone tel"
 DOUBTS = frozenset("build checksum commit invoice isbn order release serial sku tracking version".split())
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 _MAILBOX_CHARS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-_DIGIT_RUN = re.compile("[0-9](?:[ -]?[0-9])++")
-_CARD_LAYOUT = re.compile(r"(?<![0-9])[3-6](?:[0-9]{3}(?:[ -][0-9]{4}){3}|[0-9]{14,15})(?![0-9])")
+_DIGIT_RUN = "[0-9](?:[ -]?[0-9])++"
+_DIALLED_RUN = r"\+[0-9][ ().0-9-]+[0-9]"
 
 # Every kind of find holds one of these characters.
 _TELLTALE = re.compile("[0-9@:]")
 
+# Gives the start and the end of each candidate in a text.
+Proposer = Callable[[str], Iterator[tuple[int, int]]]
+
 
 class Span(NamedTuple):
     """A find. Its offsets count code points, and the end is exclusive."""
@@ -46,13 +52,13 @@ class Recognizer(NamedTuple):
     """One kind of data. Where ``score`` is below ``MIN_SCORE``, a find needs one of the ``cues`` near it."""
 
     kind: str
-    propose: Callable[[str], Iterator[tuple[int, int]]]
+    propose: Proposer
     confirm: Callable[[str], bool]
     score: float
     cues: str
 
 
-def _matches(pattern: str | re.Pattern) -> Callable[[str], Iterator[tuple[int, int]]]:
+def _matches(pattern: str) -> Proposer:
     compiled = re.compile(pattern)
     return lambda text: (match.span() for match in compiled.finditer(text))
 
@@ -69,11 +75,15 @@ def _addresses(text: str) -> Iterator[tuple[int, int]]:
             floor = domain.start() + 1
 
 
-def _adjoined_cards(text: str) -> Iterator[tuple[int, int]]:
-    """Numbers laid out like a card within a run of digits that is none, as when the expiry date follows directly."""
-    for run in _DIGIT_RUN.finditer(text):
-        if not is_card_number(run[0]):
-            yield from (match.span() for match in _CARD_LAYOUT.finditer(text, *run.span()))
+def _adjoined(layout: str, run_pattern: str, is_valid: Callable[[str], bool]) -> Proposer:
+    """Numbers in a usual ``layout`` within a run that is not valid as a whole, as when an expiry date follows."""
+    layouts, runs = re.compile(f"(?<![0-9]){layout}(?![0-9])"), re.compile(run_pattern)
+    return lambda text: (
+        match.span()
+        for run in runs.finditer(text)
+        if not is_valid(run[0])
+        for match in layouts.finditer(text, *run.span())
+    )
 
 
 def _digits(found: str) -> str:
@@ -124,10 +134,23 @@ def _looks_random(found: str) -> bool:
 # The first four kinds score so high that no context takes them below MIN_SCORE.
 RECOGNIZERS = (
     Recognizer("email", _addresses, bool, 0.9, "contact email mail mailto"),
-    Recognizer("ip", _matches(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"), _is_ipv4, 0.75, "address client host ip"),
-    Recognizer("card", _matches(_DIGIT_RUN), is_card_number, 0.8, "amex card credit debit mastercard visa"),
-    Recognizer("phone", _matches(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone, 0.75, "call fax mobile phone tel"),
-    Recognizer("adjoined_card", _adjoined_cards, is_card_number, 0.6, "amex card credit debit mastercard visa"),
+    Recognizer("ip", _matches(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"), _is_ipv4, 0.75, IP_CUES),
+    Recognizer("card", _matches(_DIGIT_RUN), is_card_number, 0.8, CARD_CUES),
+    Recognizer("phone", _matches(_DIALLED_RUN), _is_phone, 0.75, PHONE_CUES),
+    Recognizer(
+        "adjoined_card",
+        _adjoined("[3-6](?:[0-9]{3}(?:[ -][0-9]{4}){3}|[0-9]{14,15})", _DIGIT_RUN, is_card_number),
+        is_card_number,
+        0.6,
+        CARD_CUES,
+    ),
+    Recognizer(
+        "adjoined_phone",
+        _adjoined(r"\+[0-9]{1,3}[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}", _DIALLED_RUN, _is_phone),
+        _is_phone,
+        0.6,
+        PHONE_CUES,
+    ),
     Recognizer(
         "iban",
         _matches(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9][A-Z0-9]{0,2}|[A-Z0-9]{1,3})?\b"),
@@ -140,14 +163,14 @@ RECOGNIZERS = (
         _matches(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])"),
         _is_ipv6,
         0.6,
-        "address client host ip",
+        IP_CUES,
     ),
     Recognizer(
         "local_phone",
         _matches(r"(?<![\w+-])(?<![0-9][ .])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"),
         _is_phone,
         0.3,
-        "call fax mobile phone tel",
+        PHONE_CUES,
     ),
     Recognizer(
         "ssn",

@@ -34,6 +34,7 @@ def test_base_spans_come_first_and_stay_in_any_context(text):
         ("GB83WEST12345698765432", {}),
         ("4111111111111112", {}),
         ("4111 1111 1111 1111 12 29", {"adjoined_card": "4111 1111 1111 1111"}),
+        ("+1 (555) 010-0199 2024 2025", {"adjoined_phone": "+1 (555) 010-0199"}),
         ("from 2001:db8::8a2e:7334.", {"ipv6": "2001:db8::8a2e:7334"}),
         ("at 12:30:45 in std::add", {}),
         ("Call (555) 010-0199", {"local_phone": "(555) 010-0199"}),
