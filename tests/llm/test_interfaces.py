@@ -1,4 +1,4 @@
-"""What all operators promise about further columns, and what the native ones promise about their plans."""
+"""What the operators promise about further columns and native plans, and their command line."""
 
 import re
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gleanery.llm import queries
+from gleanery.llm.__main__ import main
 from gleanery.llm.licences import scan_licences
 from gleanery.llm.personal_data import find_personal_data
 from gleanery.llm.quality_classifier import fit_quality_model, score_quality
@@ -53,3 +54,8 @@ def test_native_operators_run_no_python_and_no_cross_join(spark, awkward_corpus,
     plans = capsys.readouterr().out
     assert plans.count("Physical Plan") > 1
     assert not re.search("Python|Arrow|Pandas|RDD|NestedLoop|Cartesian", plans)
+
+
+def test_a_report_can_be_run_as_a_command(spark, awkward_corpus, tmp_path):
+    main(["licence-audit", awkward_corpus.path, str(tmp_path / "audit")], spark)
+    assert spark.read.parquet(str(tmp_path / "audit")).count() == len(awkward_corpus.docs)
