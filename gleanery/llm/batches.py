@@ -8,13 +8,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from gleanery.llm.columns import text_or_empty
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a little less than a slice at a time, unless it names a size of its own.
+
+    With Spark's default of 64 MB, each task holds several times that outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 7 // 8)
 
 
 def text_slices(texts: pa.Array, max_texts: int = 4096) -> Iterator[tuple[slice, pa.LargeStringArray]]:
@@ -23,6 +34,8 @@ def text_slices(texts: pa.Array, max_texts: int = 4096) -> Iterator[tuple[slice,
     slice_no = utf8_bytes(texts)[1][:-1] // SLICE_BYTES + np.arange(len(texts)) // max_texts
     for start, end in pairwise([*run_starts(slice_no), len(texts)]):
         yield slice(start, end), texts[start:end]
+        # A worker outlives its task, and Arrow would keep the most that any task has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(function: Callable[[pa.Array], object], result_type: pa.DataType, max_texts: int = 4096) -> Column:
@@ -33,6 +46,7 @@ def map_texts(function: Callable[[pa.Array], object], result_type: pa.DataType,
             for _, texts in text_slices(batch, max_texts):
                 yield pa.array(function(texts), result_type)
 
+    use_small_batches(SparkSession.active())
     # The result is deterministic. The flag only stops Spark from copying the call into later filters.
     return F.arrow_udf(compute, from_arrow_type(result_type)).asNondeterministic()(text_or_empty())
 

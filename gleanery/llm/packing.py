@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.batches import borders_of, pack_segments, text_slices
+from gleanery.llm.batches import borders_of, pack_segments, text_slices, use_small_batches
 from gleanery.llm.bin_completion import Run, pack_lengths
 from gleanery.llm.columns import boxed, text_or_empty, unboxed
 from gleanery.llm.token_ids import Encoder
@@ -24,7 +24,7 @@ from gleanery.operators.sequences import with_running_total
 from gleanery.sources.scratch import materialize
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
-_PLACES = "length bigint, first_rank bigint, n_places bigint, first_sequence bigint, per_sequence bigint, lead bigint"
+_PLACES = ("length", "first_rank", "n_places", "first_sequence", "per_sequence", "lead")
 
 
 def cut_into_pieces(docs: DataFrame, vocabulary_path: str, end_id: int, capacity: int = 1024) -> DataFrame:
@@ -47,6 +47,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary_path: str, end_id: int, capacity
                 ended = np.insert(ids, borders[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(borders) + 1, capacity)
 
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(cut, _PIECES)
 
 
@@ -72,7 +73,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, search_steps: int = 1_0
     pieces = materialize(boxed(pieces, length=F.coalesce("length", F.lit(0)), draw=draw), "pieces")
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
     # The capacity and the search budget bound the number of fillings, and so this table.
-    places = pieces.sparkSession.createDataFrame(_places(pack_lengths(histogram, capacity, search_steps)), _PLACES)
+    places = pieces.sparkSession.createDataFrame(_places(pack_lengths(histogram, capacity, search_steps)))
 
     # Most pieces may have one length, so the pieces of a length are numbered in slices of their order.
     slice_no = F.shiftright("draw", 64 - shuffle_width(pieces).bit_length())
@@ -85,7 +86,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, search_steps: int = 1_0
     )
 
 
-def _places(runs: list[Run]) -> list[tuple[int, ...]]:
+def _places(runs: list[Run]) -> pa.Table:
     """For each length in each run of equal sequences: which of that length's pieces go there, and where."""
     places, n_placed, first_sequence = [], Counter(), 0
     for filling, n_sequences in runs:
@@ -95,7 +96,8 @@ def _places(runs: list[Run]) -> list[tuple[int, ...]]:
             n_placed[length] += per_sequence * n_sequences
             lead += per_sequence * length
         first_sequence += n_sequences
-    return places
+    # Rows given as Arrow stay in the JVM, where a list would start a second set of Python workers.
+    return pa.table(dict(zip(_PLACES, np.array(places, np.int64).reshape(-1, len(_PLACES)).T)))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ a bounded labelled sample reduces that to a few dimensions. The sample's vectors
 is compared with all of them by exact cosine products, a block at a time, where it is read.
 """
 
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -51,7 +52,7 @@ def fit_quality_model(
     verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.avg("quality").alias("label"))
     drawn = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"))
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn.limit(max_examples)), "doc_id")
-    counted = map_texts(lambda batch: [row.tobytes() for row in term_frequencies(batch)], pa.binary())
+    counted = map_texts(lambda batch: [zlib.compress(row, 1) for row in term_frequencies(batch)], pa.binary())
     sample = (
         texts.select(F.xxhash64(text_or_empty()).alias("text_hash"), "label", counted.alias("terms"))
         .groupBy("text_hash")
@@ -59,8 +60,9 @@ def fit_quality_model(
         .orderBy("text_hash")
         .take(max_examples)
     )
-    frequencies = np.frombuffer(b"".join(row.terms for row in sample), np.float16)
-    frequencies = frequencies.reshape(len(sample), WORD_BUCKETS + _N_FORM_TERMS)
+    frequencies = np.zeros((len(sample), WORD_BUCKETS + _N_FORM_TERMS), np.float32)
+    for at, row in enumerate(sample):
+        frequencies[at] = np.frombuffer(zlib.decompress(row.terms), np.float32)
 
     idf = (np.log((1 + len(sample)) / (1 + np.count_nonzero(frequencies, axis=0))) + 1).astype(np.float32)
     weighted = _tf_idf(frequencies, idf)
@@ -126,7 +128,7 @@ def term_frequencies(texts: pa.LargeStringArray) -> np.ndarray:
         tally(text_no[1:][stutters], 0, 1),
         tally(triples[1:][triples[1:] == triples[:-1]] >> 40, 0, 1),
     ]
-    return np.sqrt(np.hstack(counts), dtype=np.float32).astype(np.float16)
+    return np.sqrt(np.hstack(counts), dtype=np.float32)
 
 
 def _shapes_and_lengths(words: Parts) -> tuple[np.ndarray, np.ndarray]:
@@ -141,12 +143,17 @@ def _shapes_and_lengths(words: Parts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tf_idf(frequencies: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Weighted terms, scaled so that a text's many words count as much as the few terms of its form."""
-    return np.hstack([_unit(part) for part in np.hsplit(frequencies * idf, [WORD_BUCKETS])])
+    """Weigh the terms in place, so that a text's many words count as much as the few terms of its form."""
+    frequencies *= idf
+    for part in np.hsplit(frequencies, [WORD_BUCKETS]):
+        _unit(part)
+    return frequencies
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.float32(1e-6))
+    """Scale the rows to length 1 in place; a row of zeros stays."""
+    vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-6)[:, None]
+    return vectors
 
 
 def _leading_directions(rows: np.ndarray, n_dimensions: int) -> np.ndarray:

@@ -10,15 +10,15 @@ from tokenizers import Tokenizer
 
 from gleanery.llm.batches import borders_of, split_before_spaces, utf8_bytes
 
-MAX_REMEMBERED_WORDS = 1_000_000
-MAX_REMEMBERED_BYTES = 32 << 20
+MAX_REMEMBERED_WORDS = 400_000
+MAX_REMEMBERED_BYTES = 16 << 20
 
 
 class Encoder:
     """Encodes batches of texts without added special tokens, truncation or padding.
 
     A byte-level vocabulary encodes a word alike wherever it stands. The library is then asked only for words
-    that this encoder does not remember yet, which in prose is about a tenth of them.
+    that this encoder does not remember yet, which in prose is about a sixth of them.
     """
 
     def __init__(self, vocabulary_json: str):
