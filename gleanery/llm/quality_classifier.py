@@ -27,6 +27,9 @@ CHARACTER_KINDS = (
 )
 WORD_BUCKETS = 1024
 
+# A vote weighs its cosine to this power, so that a few close examples of a rare kind outvote distant common ones.
+SHARPNESS = 8
+
 _N_KINDS, _N_WORD_LENGTHS, _N_TEXT_LENGTHS = len(CHARACTER_KINDS) + 1, 24, 8
 _N_FORM_TERMS = _N_KINDS**3 + _N_WORD_LENGTHS + _N_TEXT_LENGTHS + 2
 _PRODUCTS_PER_BLOCK = 1 << 20
@@ -98,7 +101,7 @@ def vote(similarities: np.ndarray, labels: np.ndarray, n_neighbours: int) -> np.
     """For each row of similarities to the examples, the weighted mean label of the most similar ones."""
     last = max(len(labels) - n_neighbours, 0)
     rows, neighbours = np.nonzero(similarities >= np.partition(similarities, last, axis=1)[:, [last]])
-    weights = np.maximum(similarities[rows, neighbours], 0)
+    weights = np.maximum(similarities[rows, neighbours], 0) ** SHARPNESS
     total, in_favour = np.bincount(rows, weights), np.bincount(rows, weights * labels[neighbours])
     return np.divide(in_favour, total, out=np.full(len(total), labels.mean()), where=total > 0)
 

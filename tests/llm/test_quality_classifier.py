@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from gleanery.llm import queries
-from gleanery.llm.quality_classifier import fit_quality_model, score_quality, vote
+from gleanery.llm.quality_classifier import SHARPNESS, fit_quality_model, score_quality, vote
 from tests.llm.corpora import Corpus, junk, prose
 from tests.support.compare import assert_rows, rows_of
 
@@ -49,7 +49,7 @@ def test_the_vote_equals_a_plain_one():
     draw = np.random.default_rng(1)
     similarities, labels = draw.uniform(-1, 1, (30, 50)), draw.integers(0, 2, 50)
     nearest = np.argsort(-similarities)[:, :5]
-    expected = [np.average(labels[some], weights=row[some]) for row, some in zip(similarities, nearest)]
+    expected = [np.average(labels[some], weights=row[some] ** SHARPNESS) for row, some in zip(similarities, nearest)]
     assert vote(similarities, labels, 5) == pytest.approx(expected)
 
 
