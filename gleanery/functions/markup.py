@@ -111,9 +111,9 @@ class Page:
         return None
 
 
-def _unless_entity(reference: re.Match) -> str:
+def _unless_entity(match: re.Match) -> str:
     """As in browsers, only a whole name is an entity in an attribute, so that ``&region=`` stays as it is."""
-    return reference[0] if reference[1] in html5 else f"&amp;{reference[1]}"
+    return match[0] if match[1] in html5 else f"&amp;{match[1]}"
 
 
 def _decoded(text: str) -> str:
