@@ -8,7 +8,7 @@
 
 Items of similar length share a window size. All windows of an item are indexed, so a document needs a window
 only every few words, and wherever it quotes the item, one of its windows equals one of the item's.
-Documents are never shuffled; only the words under a hit are.
+The search shuffles no documents, only the words under a hit.
 """
 
 import math
@@ -29,6 +29,10 @@ from gleanery.sources.scratch import materialize
 # it has width + stride - 1 words.
 WINDOW_STRIDES = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 47: 12, 63: 16}
 
+# Words up to this many bytes vote together with the next word. Alone, the few frequent ones would make all
+# fingerprints resemble each other.
+SHORT_WORD_BYTES = 3
+
 # The JVM compiles no method of over 8,000 bytes, so the votes of a window are added in instalments.
 _VOTES_PER_INSTALMENT = 21
 
@@ -48,6 +52,7 @@ def find_benchmark_passages(
     item's shingles that the place holds, a shingle weighing the less the more items have it. An item shorter than
     a shingle is one shingle, and one without words matches nothing. Repeated rows of either table count once.
 
+    Every exact quote is found, and an edited one if any of its windows stays within ``radius`` bits.
     The index is broadcast in parts of about ``max_index_rows`` rows at most, and each part costs one scan.
     """
     items = with_computed(items.select("item_id", "text"), {"words": _folded_words()}).where("size(words) > 0")
@@ -62,7 +67,7 @@ def find_benchmark_passages(
     part_no = F.pmod(F.xxhash64("item_key", "item_start"), F.lit(n_parts))
     probes = _document_windows(docs, widths)
     hits = (close_windows(probes, windows.where(part_no == part), radius) for part in range(n_parts))
-    candidates = reduce(DataFrame.union, [materialize(_quoted_words(part), "candidates") for part in hits]).distinct()
+    candidates = reduce(DataFrame.union, [materialize(_quoted_words(part), "candidates") for part in hits])
 
     weights = _shingle_weights(wordings, shingle_words)
     is_popular = is_hot_key(candidates, ["item_key"])
@@ -97,17 +102,24 @@ def _folded_words() -> Column:
 
 
 def _with_hashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("hashes", F.expr("transform(words, word -> xxhash64(word))"))
+    partner = f"if(octet_length(word) <= {SHORT_WORD_BYTES}, get(words, at + 1), NULL)"
+    return rows.withColumn("hashes", F.expr(f"transform(words, (word, at) -> xxhash64(word, {partner}))"))
+
+
+def _with_ballots(windows: DataFrame) -> DataFrame:
+    """The hashes of ``width`` words from ``start`` on. The last word votes alone, as its partner lies outside."""
+    ballots = "concat(slice(hashes, start + 1, width - 1), array(xxhash64(get(words, start + width - 1))))"
+    return windows.withColumn("ballots", F.expr(ballots)).drop("hashes")
 
 
 def _item_windows(wordings: DataFrame) -> DataFrame:
     fitting = (F.when(F.size("words") >= width + stride - 1, width) for width, stride in WINDOW_STRIDES.items())
     windows = (
         _with_hashes(wordings)
-        .select("item_key", "hashes", F.size("words").alias("item_words"), F.greatest(*fitting).alias("width"))
+        .withColumns({"item_words": F.size("words"), "width": F.greatest(*fitting)})
         .withColumn("start", F.expr("explode(sequence(0, item_words - width))"))
     )
-    return with_window_simhash(windows).withColumnRenamed("start", "item_start")
+    return with_window_simhash(_with_ballots(windows).drop("words")).withColumnRenamed("start", "item_start")
 
 
 def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
@@ -119,26 +131,24 @@ def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
         .where("size(words) >= width")
         .withColumn("start", F.expr("explode(sequence(0, size(words) - width, stride))"))
     )
-    return with_window_simhash(windows.drop("stride"))
+    return with_window_simhash(_with_ballots(windows).drop("stride"))
 
 
 def with_window_simhash(windows: DataFrame) -> DataFrame:
-    """Replace ``hashes`` by ``fingerprint``: the majority in each bit of ``width`` of them from ``start`` on.
+    """Replace ``ballots``, an odd number of hashes up to 63, by ``fingerprint``: their majority in each bit.
 
-    The width is odd and at most 63. All 64 bits are counted at once: a full adder turns three votes of one weight
-    into one of that weight and one of twice that weight. A window is filled up to 63 with votes that cancel
-    out, so the one vote of weight 32 at the end is the majority.
+    All 64 bits are counted at once: a full adder turns three votes of one weight into one of that weight and
+    one of twice that weight. A window is filled up to 63 with votes that cancel out, so the one vote of
+    weight 32 at the end is the majority.
     """
-    kept = [name for name in windows.columns if name != "hashes"]
-    rows, votes = windows.selectExpr(*kept, "slice(hashes, start + 1, width) AS ballots"), {}
-    kept.append("ballots")
+    rows, kept, votes = windows, windows.columns, {}
     for places in batched(range(max(WINDOW_STRIDES)), _VOTES_PER_INSTALMENT):
         votes[1] = votes.get(1, []) + [f"coalesce(get(ballots, {place}), {-(place % 2)}L)" for place in places]
         rows, votes = _name_votes(rows, kept, votes)
         while any(len(equals) >= 3 for equals in votes.values()):
             rows, votes = _name_votes(rows, kept, _add_triples(votes))
         rows = rows.selectExpr("inline(array(struct(*)))")
-    return rows.select(*kept[:-1], F.col(votes[32][0]).alias("fingerprint"))
+    return rows.select(*kept, F.col(votes[32][0]).alias("fingerprint")).drop("ballots")
 
 
 def _add_triples(votes: dict[int, list[str]]) -> dict[int, list[str]]:

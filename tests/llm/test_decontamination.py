@@ -52,8 +52,8 @@ def test_a_template_that_all_items_share_weighs_little(passages):
 def test_window_fingerprints_are_the_majority_of_each_bit(spark):
     hashes = np.random.default_rng(1).integers(0, 2**64, 70, np.uint64)
     cases = [(start, width) for start in (0, 7) for width in WINDOW_STRIDES]
-    rows = [(*case, hashes.view(np.int64).tolist()) for case in cases]
-    windows = with_window_simhash(spark.createDataFrame(rows, "start int, width int, hashes array<bigint>"))
+    rows = [(start, width, hashes[start : start + width].view(np.int64).tolist()) for start, width in cases]
+    windows = with_window_simhash(spark.createDataFrame(rows, "start int, width int, ballots array<bigint>"))
     expected = [(start, width, plain.majority(hashes[start : start + width])) for start, width in cases]
     assert sorted((*row[:2], row.fingerprint % 2**64) for row in windows.collect()) == expected
 
