@@ -118,13 +118,15 @@ def crawl_sites(
 
     spark, run_id = start_urls.sparkSession, uuid.uuid4().hex
     stored = read_parquet(spark, store_path, _CRAWL_STORE_SCHEMA)
+    # Telling a good fetch takes a look at its page, so that is done once and not in every wave.
+    good = materialize(stored.where(IS_GOOD).select("url"), "good-urls")
     loose_ends = stored.selectExpr("stack(2, next_url, false, if(is_start, url, NULL), true) AS (url, is_start)")
-    frontier = loose_ends.union(start_urls.selectExpr("url", "true")).join(stored.where(IS_GOOD), "url", "left_anti")
+    frontier = loose_ends.union(start_urls.selectExpr("url", "true")).join(good, "url", "left_anti")
     for wave_no in count():
         frontier = materialize(frontier.where("url IS NOT NULL").distinct(), "frontier")
         if frontier.isEmpty():
             return stored
-        families = _open_families(frontier, stored.where(F.expr(IS_GOOD) | (F.col("run_id") == run_id)))
+        families = _open_families(frontier, good.union(stored.where(F.col("run_id") == run_id).select("url")))
         responses = run_requests(families, crawl_family, _CRAWLED_SCHEMA, client.concurrency)
         labels = {"next_url": resolve_url("url", "next_href"), "run_id": F.lit(run_id), "wave_no": F.lit(wave_no)}
         _log.info("Fetched %d pages", _append_pages(responses.withColumns(labels), store_path, page_kind))
