@@ -67,7 +67,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, search_steps: int = 1_0
 
     Every row gets a place of its own, repeated ones too. There are never more sequences than best-fit decreasing
     would make of the whole input. Pieces of equal length take their places in an order hashed from their ids.
-    Further columns are stored and shuffled along, so leave out those that are not needed.
+    Further columns are stored and shuffled along, so leave out those that are not needed. A length that is
+    not from 1 to ``capacity``, as ``cut_into_pieces`` makes none, raises ``ValueError``.
     """
     draw = F.xxhash64("doc_id", "piece")
     pieces = materialize(boxed(pieces, length=F.coalesce("length", F.lit(0)), draw=draw), "pieces")
