@@ -9,6 +9,7 @@ from gleanery.llm.repeated_passages import remove_repeated_passages
 from tests.llm import plain
 from tests.llm.corpora import prose
 from tests.support.compare import assert_rows
+from tests.support.settings import settings
 
 
 def test_removals_in_a_corpus(spark, corpus):
@@ -17,10 +18,11 @@ def test_removals_in_a_corpus(spark, corpus):
 
 
 @pytest.mark.parametrize("window_words, n_letters", [(1, 400), (4, 6), (13, 2)])
-def test_dense_repeats_over_many_small_tasks(documents, window_words, n_letters):
+def test_dense_repeats_over_many_small_tasks_and_batches(spark, documents, window_words, n_letters):
     draw = random.Random(window_words)
     texts = [" ".join(str(draw.randrange(n_letters)) for _ in range(draw.randrange(50))) for _ in range(90)]
-    cut = remove_repeated_passages(documents(texts), window_words, max_words=window_words, windows_per_task=40)
+    with settings(spark, {"execution.arrow.maxRecordsPerBatch": 2}):
+        cut = remove_repeated_passages(documents(texts), window_words, max_words=window_words, windows_per_task=40)
     digests = [(row.doc_id, row.n_removed, plain.sha256(" ".join(row.text.split()))) for row in sorted(cut.collect())]
     assert digests == [(row[0], *row[2:]) for row in plain.passage_removal_rows(list(enumerate(texts)), window_words)]
 
