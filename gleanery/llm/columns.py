@@ -19,7 +19,8 @@ def words_of(text: Column, word: str = WORD) -> Column:
 
 def row_key() -> Column:
     """A join key that tells documents apart even where their ids repeat or are null."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
+    # With the very type that it has once stored, a join adds no cast, and later steps can reuse its shuffle.
+    return F.struct("doc_id", F.xxhash64(text_or_empty())).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def boxed(rows: DataFrame, **working: Column) -> DataFrame:
