@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gleanery.llm.batches import pack_segments, run_starts, split_words, unpack_segments
@@ -95,7 +95,9 @@ def _copied_passages(docs: DataFrame, window_words: int, max_words: float, windo
     for length in _window_lengths(window_words):
         if not n_windows or length > max_words:
             break
-        n_tasks = max(math.ceil(n_windows / windows_per_task), spark.sparkContext.defaultParallelism)
+        # Idle cores share a small level, as long as each gets a twentieth of a full task.
+        n_full = n_windows / windows_per_task
+        n_tasks = math.ceil(max(n_full, min(20 * n_full, spark.sparkContext.defaultParallelism)))
         level = _Level(length, previous, _CLAIM if length >= window_words else _NOMINATION, n_tasks)
         with shuffles_released(spark):
             survivors, n_windows = state.advance(level.survivors(rows), F.expr("sum(length(names) DIV 8)"))
@@ -127,9 +129,14 @@ class _Level:
 
     def survivors(self, rows: DataFrame) -> DataFrame:
         """Per document the windows that another one has too, and the spans of those that a smaller id has."""
-        blocks = rows.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(self.n_tasks)).cast("int")).groupBy("block")
-        questions = blocks.applyInArrow(lambda block: self._ask(block), _PACKETS).groupBy("receiver")
-        answers = questions.applyInArrow(lambda bucket: self._answer(bucket), _PACKETS).groupBy("receiver")
+
+        def deal(some: DataFrame, number: str) -> GroupedData:
+            # One group per task. Hashing so few numbers would give some tasks many and others none.
+            return some.repartitionById(self.n_tasks, number).groupBy(number)
+
+        blocks = deal(rows.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(self.n_tasks)).cast("int")), "block")
+        questions = deal(blocks.applyInArrow(lambda block: self._ask(block), _PACKETS), "receiver")
+        answers = deal(questions.applyInArrow(lambda bucket: self._answer(bucket), _PACKETS), "receiver")
         return blocks.cogroup(answers).applyInArrow(lambda block, replies: self._sift(block, replies), _SURVIVORS)
 
     def _ask(self, block: pa.Table) -> pa.Table:
@@ -172,7 +179,7 @@ class _Level:
         rows, n_windows = np.unique(places >> 32, return_counts=True)
         return pa.table(
             {
-                "key": block["key"].take(rows).cast(pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})),
+                "key": block["key"].take(rows),
                 "starts": pack_segments(places.astype("<u4"), n_windows),
                 "names": pack_segments(names.astype("<u8"), n_windows),
                 "copied": self._covered_spans(copied, rows),
