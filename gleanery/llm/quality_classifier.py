@@ -1,11 +1,13 @@
 """A quality classifier that lets the most similar labelled texts vote.
 
-A text is a TF-IDF vector over its hashed words and over terms that describe its form. Latent semantic analysis of
-a bounded labelled sample reduces that to a few dimensions. The sample's vectors are broadcast, and each document
-is compared with all of them by exact cosine products, a block at a time, where it is read.
+A text is a TF-IDF vector over its hashed words and over terms that describe its form, with the document frequencies
+of the whole corpus. Latent semantic analysis of a bounded labelled sample reduces that to a few dimensions. The
+sample's vectors are broadcast, and each document is compared with all of them by exact cosine products, a block
+at a time, where it is read.
 """
 
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.batches import Parts, map_texts, split_words, utf8_bytes
+from gleanery.llm.batches import Parts, map_texts, split_words, text_slices, use_small_batches, utf8_bytes
 from gleanery.llm.columns import boxed, text_or_empty, unboxed
 
 # The kinds of ASCII characters that the shape of a word tells apart. All other bytes are a further kind, letters.
@@ -31,8 +33,8 @@ WORD_BUCKETS = 1024
 SHARPNESS = 8
 
 _N_KINDS, _N_WORD_LENGTHS, _N_TEXT_LENGTHS = len(CHARACTER_KINDS) + 1, 24, 8
-_N_FORM_TERMS = _N_KINDS**3 + _N_WORD_LENGTHS + _N_TEXT_LENGTHS + 2
-_PRODUCTS_PER_BLOCK = 1 << 20
+_N_TERMS = WORD_BUCKETS + _N_KINDS**3 + _N_WORD_LENGTHS + _N_TEXT_LENGTHS + 2
+_TEXTS_AT_ONCE, _PRODUCTS_PER_BLOCK = 1024, 1 << 20
 
 
 class QualityModel(NamedTuple):
@@ -51,6 +53,7 @@ def fit_quality_model(
 
     At most ``max_examples`` of them are used, drawn by a hash of their id; that bounds what is collected and
     later broadcast. Labels with a null are ignored. Equal texts are one example with the mean of their labels.
+    The term weights need no labels and are counted over all rows, in a scan of its own.
     """
     verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.avg("quality").alias("label"))
     drawn = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"))
@@ -63,16 +66,35 @@ def fit_quality_model(
         .orderBy("text_hash")
         .take(max_examples)
     )
-    frequencies = np.zeros((len(sample), WORD_BUCKETS + _N_FORM_TERMS), np.float32)
+    frequencies = np.zeros((len(sample), _N_TERMS), np.float32)
     for at, row in enumerate(sample):
         frequencies[at] = np.frombuffer(zlib.decompress(row.terms), np.float32)
 
-    idf = (np.log((1 + len(sample)) / (1 + np.count_nonzero(frequencies, axis=0))) + 1).astype(np.float32)
+    idf = inverse_document_frequencies(docs)
     weighted = _tf_idf(frequencies, idf)
     directions = _leading_directions(weighted, n_dimensions)
     return QualityModel(idf, directions, _unit(weighted @ directions), np.array([row.label for row in sample]))
 
 
+def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
+    """The smoothed weight of each term, 1 if every row has it. A task sends one count per term, whatever it reads."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The entry after the terms counts all rows.
+        counts = np.zeros(_N_TERMS + 1, np.int64)
+        for batch in batches:
+            for _, texts in text_slices(batch["text"], _TEXTS_AT_ONCE):
+                counts += np.append(np.count_nonzero(term_frequencies(texts), axis=0), len(texts))
+        yield pa.record_batch([np.arange(len(counts)), counts], ["term", "n_rows"])
+
+    use_small_batches(docs.sparkSession)
+    partial = docs.select(text_or_empty().alias("text")).mapInArrow(count, "term bigint, n_rows bigint")
+    totals = np.zeros(_N_TERMS + 1)
+    for term, n_rows in partial.groupBy("term").sum("n_rows").collect():
+        totals[term] = n_rows
+    return (np.log((1 + totals[-1]) / (1 + totals[:-1])) + 1).astype(np.float32)
+
+
 def score_quality(docs: DataFrame, model: QualityModel, n_neighbours: int = 9) -> DataFrame:
     """Add ``score``: the mean label of a text's nearest examples, each weighted by its cosine similarity.
 
@@ -89,7 +111,7 @@ def score_quality(docs: DataFrame, model: QualityModel, n_neighbours: int = 9) -
         blocks = np.array_split(vectors, len(vectors) * len(labels) // _PRODUCTS_PER_BLOCK + 1)
         return np.concatenate([vote(block @ examples.T, labels, n_neighbours) for block in blocks])
 
-    return docs.withColumn("score", map_texts(scores, pa.float64(), max_texts=1024))
+    return docs.withColumn("score", map_texts(scores, pa.float64(), _TEXTS_AT_ONCE))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:

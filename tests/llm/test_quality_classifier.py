@@ -3,10 +3,11 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gleanery.llm import queries
-from gleanery.llm.quality_classifier import SHARPNESS, fit_quality_model, score_quality, vote
+from gleanery.llm.quality_classifier import SHARPNESS, fit_quality_model, score_quality, term_frequencies, vote
 from tests.llm.corpora import Corpus, junk, prose
 from tests.support.compare import assert_rows, rows_of
 
@@ -39,6 +40,13 @@ def test_the_sample_is_bounded_and_copies_are_one_example(spark, documents):
     assert fit_quality_model(documents(["same"] * 50), labels).labels.tolist() == [0.5]
 
 
+def test_term_weights_cover_the_rows_outside_the_sample(spark, documents):
+    texts = [*map(prose, range(20)), *map(junk, range(10)), prose(1), "", None]
+    model = fit_quality_model(documents(texts), spark.range(5).selectExpr("id AS doc_id", "1 AS quality"), 2)
+    has_term = term_frequencies(pa.array([text or "" for text in texts], pa.large_string())) > 0
+    assert model.idf == pytest.approx(np.log((1 + len(texts)) / (1 + has_term.sum(axis=0))) + 1)
+
+
 def test_without_labels_every_text_scores_one_half(spark, documents):
     docs = documents(["some text", "", None])
     model = fit_quality_model(docs, spark.createDataFrame([], "doc_id bigint, quality int"))
