@@ -65,9 +65,19 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep exactly one row of each component: that of its smallest id, and one of them if that id repeats."""
-    leaders = _with_leaders(docs, shingle_words, max_distance).where("key = leader").select("key")
-    return unboxed(boxed(docs, key=row_key()).join(leaders, "key", "left_semi").dropDuplicates(["key"]))
+    """Keep exactly one row of each component: that of its smallest id, and one of them if that id repeats.
+
+    The documents are joined only to the keys that lose rows. Those are stored, so Spark knows their true size,
+    and shuffles the documents only if it exceeds the session's broadcast threshold.
+    """
+    members = _with_leaders(docs, shingle_words, max_distance)
+    verdicts = members.groupBy("key", F.expr("key = leader AS leads")).agg(F.count("*").alias("n_rows"))
+    losing = materialize(verdicts.where("NOT leads OR n_rows > 1").drop("n_rows"), "losing-keys")
+    rows, repeated_leaders = boxed(docs, key=row_key()), losing.where("leads")
+    kept = rows.join(losing, "key", "left_anti")
+    if not repeated_leaders.isEmpty():
+        kept = kept.union(rows.join(repeated_leaders, "key", "left_semi").dropDuplicates(["key"]))
+    return unboxed(kept)
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

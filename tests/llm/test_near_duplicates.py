@@ -10,6 +10,7 @@ from gleanery.llm.near_duplicates import close_links, drop_near_duplicates
 from tests.llm import plain
 from tests.llm.corpora import prose
 from tests.support.compare import assert_rows
+from tests.support.settings import settings
 
 
 def test_groups_of_a_corpus(spark, corpus):
@@ -33,8 +34,10 @@ def test_no_link_is_lost_in_crowded_buckets(spark, max_distance, max_bucket):
     assert {value: min(group) for value, group in groups.items()} == plain.components(values, max_distance)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_exactly_one_row_of_each_group_stays(spark, broadcast_bytes):
     kept = [(1, prose(1), "x"), (1, prose(2), "y"), (None, prose(3), "z"), (4, None, "empty")]
     dropped = [(2, prose(1).replace("a", "A"), "copy"), kept[0], (None, prose(2), "no id"), kept[2], (5, " ", "blank")]
     docs = spark.createDataFrame(kept + dropped, "doc_id int, text string, key string")
-    assert_rows(drop_near_duplicates(docs), kept)
+    with settings(spark, {"autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert_rows(drop_near_duplicates(docs), kept)
