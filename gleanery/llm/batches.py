@@ -100,8 +100,11 @@ def split_words(texts: pa.LargeStringArray) -> Parts:
     return Parts(words.dictionary, words.indices.to_numpy(), borders_of(is_word)[pieces.offsets.to_numpy()])
 
 
-def split_before_spaces(texts: pa.LargeStringArray) -> Parts:
-    """Cut before the spaces that follow a visible character, which no token of a BPE vocabulary crosses."""
+def split_before_spaces(texts: pa.LargeStringArray, word_ends: str = "") -> Parts:
+    """Cut before the spaces that follow a visible character, which no token of a BPE vocabulary crosses.
+
+    The ASCII characters ``word_ends`` also begin a part where they follow a letter from A to Z.
+    """
     data, offsets = utf8_bytes(texts)
     spaces = np.flatnonzero(data == 0x20)
     last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
@@ -109,6 +112,10 @@ def split_before_spaces(texts: pa.LargeStringArray) -> Parts:
     may_be_blank = (last <= 0x20) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[~may_be_blank]] = is_cut[offsets] = True
+    for character in word_ends:
+        places = np.flatnonzero(data == ord(character))
+        lower_case = data.take(places - 1, mode="clip") | 0x20
+        is_cut[places[(lower_case >= ord("a")) & (lower_case <= ord("z"))]] = True
     cuts = np.flatnonzero(is_cut)
     parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
     return Parts(parts.dictionary, parts.indices.to_numpy(), np.searchsorted(cuts, offsets))

@@ -13,12 +13,15 @@ from gleanery.llm.batches import borders_of, split_before_spaces, utf8_bytes
 MAX_REMEMBERED_WORDS = 400_000
 MAX_REMEMBERED_BYTES = 16 << 20
 
+# No byte-level token joins a letter to one of these. Cut off, they leave one word to remember instead of several.
+WORD_ENDS = ".,;:!?\n"
+
 
 class Encoder:
     """Encodes batches of texts without added special tokens, truncation or padding.
 
     A byte-level vocabulary encodes a word alike wherever it stands. The library is then asked only for words
-    that this encoder does not remember yet, which in prose is about a sixth of them.
+    that this encoder does not remember yet, which in prose are a small share of them.
     """
 
     def __init__(self, vocabulary_json: str):
@@ -35,7 +38,7 @@ class Encoder:
             return np.fromiter(chain.from_iterable(ids), np.uint32), borders_of(list(map(len, ids)))
         if len(self._words) > MAX_REMEMBERED_WORDS or self._ids.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        words = split_before_spaces(texts)
+        words = split_before_spaces(texts, WORD_ENDS)
         entries = pc.index_in(words.distinct, self._words).fill_null(-1).to_numpy().copy()
         is_new = entries < 0
         entries[is_new] = len(self._words) + np.arange(is_new.sum())
@@ -63,8 +66,9 @@ def _token_bytes(vocabulary: dict) -> np.ndarray | None:
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and model["type"] == "BPE"
     changes_text = vocabulary["normalizer"] or splitter.get("add_prefix_space")
     marks_words = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
-    takes_spaces = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-    if not is_byte_level or changes_text or marks_words or takes_spaces:
+    takes_spaces = any(token["lstrip"] or token["rstrip"] for token in added)
+    spans_words = any(character in token["content"] for token in added for character in f" {WORD_ENDS}")
+    if not is_byte_level or changes_text or marks_words or takes_spaces or spans_words:
         return None
     if sum(len(token) == 1 for token in model["vocab"]) < 256:
         return None

@@ -20,7 +20,7 @@ from tests.llm import plain
 from tests.llm.corpora import prose
 from tests.support.compare import assert_rows
 
-FRAGMENTS = st.sampled_from([*"   \n\t\x85\xa0 　\x1caé1'!🙂", "'s", "the", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*"   \n\t\x85\xa0 　\x1caZé1'!.,;:?@[`{🙂", "'s", "the", "<|endoftext|>"])
 TEXTS = st.lists(st.text() | st.lists(FRAGMENTS, max_size=30).map("".join), min_size=1, max_size=5)
 
 
