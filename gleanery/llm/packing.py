@@ -7,12 +7,12 @@ So the whole corpus is packed as one problem, and partitions add no half-empty s
 
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.batches import borders_of, pack_segments, text_slices, use_small_batches
@@ -26,6 +26,9 @@ from gleanery.sources.scratch import materialize
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 _PLACES = ("length", "first_rank", "n_places", "first_sequence", "per_sequence", "lead")
 
+# Slices reach their tasks by a hash, which loads the tasks evenly only if each gets many.
+_SLICES_PER_TASK = 64
+
 
 def cut_into_pieces(docs: DataFrame, vocabulary_path: str, end_id: int, capacity: int = 1024) -> DataFrame:
     """Tokenise each row, append ``end_id``, and cut the ids into pieces of ``capacity``; the first may be shorter.
@@ -76,8 +79,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, search_steps: int = 1_0
     # The capacity and the search budget bound the number of fillings, and so this table.
     places = pieces.sparkSession.createDataFrame(_places(pack_lengths(histogram, capacity, search_steps)))
 
-    # Most pieces may have one length, so the pieces of a length are numbered in slices of their order.
-    slice_no = F.shiftright("draw", 64 - shuffle_width(pieces).bit_length())
+    slice_no = _slice_no(histogram, capacity, _SLICES_PER_TASK * shuffle_width(pieces))
     ranked = with_running_total(pieces.withColumn("one", F.lit(1)), ["length"], ["draw"], slice_no, "one")
     placed = ranked.join(F.broadcast(places), "length").withColumn("nth", F.expr("running_total - 1 - first_rank"))
     return unboxed(
@@ -87,6 +89,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, search_steps: int = 1_0
     )
 
 
+def _slice_no(histogram: Mapping[int, int], capacity: int, n_slices: int) -> Column:
+    """Cut the pieces of each ``length`` along ``draw``, into its share of ``n_slices`` by tokens and one at least.
+
+    Most pieces may have one length, and no task could number them all.
+    """
+    tokens = np.array([length * histogram.get(length, 0) for length in range(capacity + 1)])
+    shares = np.ceil(tokens / max(tokens.sum(), 1) * n_slices).astype(np.int64)
+    return F.shiftright((F.shiftright("draw", 32) + (1 << 31)) * F.lit(shares)[F.col("length").cast("int")], 32)
+
+
 def _places(runs: list[Run]) -> pa.Table:
     """For each length in each run of equal sequences: which of that length's pieces go there, and where."""
     places, n_placed, first_sequence = [], Counter(), 0
