@@ -43,6 +43,17 @@ def test_restyled_and_lightly_edited_quotes_count_but_fragments_and_shuffles_do_
     assert_rows(passages(texts, [" ".join(words)]), [(0, 0, 0, 1.0), (1, 0, 0, 51 / 56), (2, 0, 0, 54 / 56)])
 
 
+@pytest.mark.parametrize("replacement", [["other"], []], ids=["replaced", "left out"])
+def test_nearly_all_quotes_with_one_word_edited_are_found(passages, replacement):
+    draw, items, texts = random.Random(1), [prose(f"item {n}", 32 + n % 70) for n in range(210)], []
+    for n, item in enumerate(items):
+        words = item.split()
+        at, lead = draw.randrange(len(words)), prose(n, draw.randrange(1, 40))
+        texts.append(" ".join([lead, *words[:at], *replacement, *words[at + 1 :], prose(-n)]))
+    found = passages(texts, items).collect()
+    assert all(row.doc_id == row.item_id for row in found) and len(found) >= 0.98 * len(items)
+
+
 def test_a_template_that_all_items_share_weighs_little(passages):
     items = [f"{prose('template', 60)} {prose(n, 8)}" for n in range(30)]
     texts = [f"{prose('template', 60)} {prose('own', 8)}", items[7]]
