@@ -63,9 +63,13 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int, ranges_per_shard: int = 64) -> None:
-    """Write the documents with their ``slot`` to a new Parquet folder, which gets a subfolder ``shard=N`` for each."""
+    """Write the documents with their ``slot`` to a new Parquet folder, which gets a subfolder ``shard=N`` for each.
+
+    The task that numbers a range also writes it, so the documents are shuffled once. A shard has at most one file
+    per range, and each file is in the order of its slots.
+    """
     assigned = assign_shards(docs, n_shards, ranges_per_shard=ranges_per_shard)
-    assigned.hint("rebalance", "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _balanced_ranges(sizes: DataFrame, n_ranges: int) -> tuple[list[Place], list[Row]]:

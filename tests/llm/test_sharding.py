@@ -3,6 +3,7 @@
 import zlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from gleanery.llm import queries, sharding
@@ -51,3 +52,5 @@ def test_written_shards_hold_every_document(spark, documents, tmp_path):
     sharding.write_shards(documents(texts), str(tmp_path / "shards"), 3)
     assert sorted(path.name for path in tmp_path.glob("shards/shard=*")) == ["shard=0", "shard=1", "shard=2"]
     assert_rows(spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text"), enumerate(texts))
+    files = [pq.ParquetFile(path).read()["slot"].to_pylist() for path in tmp_path.glob("shards/*/*.parquet")]
+    assert files and all(slots == sorted(slots) for slots in files)
