@@ -35,6 +35,7 @@ from gleanery.plans.web import queries as web_queries
 from gleanery.plans.web.fetching import capture_market_pages, crawl_movie_lists, fetch_frontier
 from gleanery.plans.web.links import store_frontier
 from gleanery.session import build_session
+from gleanery.sources.hourly import compact_hours
 from gleanery.sources.http import Client
 from gleanery.streaming import queries as stream_queries
 from gleanery.streaming.alerts import raise_price_alerts
@@ -109,6 +110,7 @@ JOBS = (
     maintain_hourly_bars,
     raise_price_alerts,
     track_polling_sessions,
+    compact_hours,
 )
 
 

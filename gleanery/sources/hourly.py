@@ -87,3 +87,14 @@ class HourlyTable:
     def _values_in(self, folder: str, column: str) -> list[str]:
         names = (name.partition("=") for name in child_names(self._spark, folder))
         return [value for name, _, value in names if name == column]
+
+
+def compact_hours(spark: SparkSession, path: str, output_path: str, key: str = "capture_id") -> int:
+    """Copy a stream's hourly table to a new folder with few, large files, and return its number of rows.
+
+    A stream leaves a file per batch and hour. The copy has the same partitions, so it can take the table's place
+    while the stream is stopped. Its files are sorted by ``key``, which lets a batch skip most of their rows.
+    """
+    partition = ["local_date", "local_hour"]
+    rows = spark.read.parquet(path).hint("rebalance", *partition).sortWithinPartitions(*partition, key)
+    return write_counted(rows, lambda writer: writer.parquet(output_path, partitionBy=partition))
