@@ -5,77 +5,109 @@ Here the nodes are cut, in the order of their names, into blocks of bounded size
 within the blocks as far as they go and shuffles only the steps that leave a block (Tian et al., "From
 Think Like a Vertex to Think Like a Graph", VLDB 2013). Urls that link to each other mostly sort next to
 each other, so a few passes do; the result is exact for any names.
+
+Joins turn the names into numbers before the first pass and back after the last. A search therefore
+holds a few integers for each edge of its block, however long the names are.
 """
 
 import heapq
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.joins import salted_join
 from gleanery.operators.partitioning import store_in_blocks
 from gleanery.operators.sequences import with_running_total
 from gleanery.sources.files import append_parquet, read_parquet
 from gleanery.sources.scratch import LoopState, materialize, work_folder
 
-_LABELS = "block bigint, node string, distance int, origin string, is_offer boolean"
-_LABEL_TYPES = pa.schema(
-    {"block": pa.int64(), "node": pa.string(), "distance": pa.int32(), "origin": pa.string(), "is_offer": pa.bool_()}
-)
+_LABELS = "block bigint, id bigint, distance int, origin bigint"
+_UNREACHED = np.iinfo(np.int32).max
 
 
 def distances_from_starts(graph: DataFrame, edges_per_block: int = 500_000) -> DataFrame:
     """Each ``node`` with its ``distance`` from a start and the least such start, ``origin``; or two nulls.
 
     ``graph`` has one row per node: the string ``node``, the array ``targets`` and ``is_start``. Targets
-    that are not nodes lead nowhere. A pass searches only the blocks that were offered a label, and
-    stores only the labels that it improves.
+    that are not nodes lead nowhere. All nodes of a block but its last have under ``edges_per_block``
+    edges, and each core gets a block.
+    """
+    nodes = _numbered(graph)
+    last_id = nodes.agg(F.max("id")).first()[0] or 0
+    block_size = min(edges_per_block, last_id // graph.sparkSession.sparkContext.defaultParallelism + 1)
+    links = nodes.selectExpr("id", "explode(targets) AS node")
+    edges = salted_join(links, nodes.selectExpr("node", "id AS target"), ["node"], ["id"])
+    edges, starts = materialize(edges.select("id", "target"), "edges"), nodes.where("is_start")
+
+    labels = _spread_labels(edges, starts, block_size)
+    labels = salted_join(labels, starts.selectExpr("id AS origin", "node AS start"), ["origin"], ["id"])
+    return nodes.join(labels, "id", "left").selectExpr("node", "distance", "start AS origin")
+
+
+def _numbered(graph: DataFrame) -> DataFrame:
+    """Add ``id``: how many nodes and edges come before a node. Ids sort as the names do."""
+    weighed = graph.selectExpr("node", "targets", "is_start", "greatest(size(targets), 0) + 1 AS n")
+    summed = with_running_total(store_in_blocks(weighed, ["node"], "graph"), [], ["node"], F.col("block"), "n")
+    return materialize(summed.selectExpr("running_total - n AS id", "node", "targets", "is_start"), "nodes")
+
+
+def _spread_labels(edges: DataFrame, starts: DataFrame, block_size: int) -> DataFrame:
+    """The ``distance`` and ``origin`` of each ``id`` that is reached.
+
+    A pass searches only the blocks that were offered a label, and stores only the labels that it improves.
     """
-    spark, graph = graph.sparkSession, _in_blocks(graph, edges_per_block)
+    spark, block = edges.sparkSession, F.expr(f"id DIV {block_size}")
     state, log_path = LoopState("offers"), work_folder(spark, "labels")
-    offers = graph.where("is_start").selectExpr("block", "node", "0 AS distance", "node AS origin", "true AS is_offer")
-    log = read_parquet(spark, log_path, f"{_LABELS}, pass_no int")
+    offers = starts.selectExpr("id", "0 AS distance", "id AS origin")
+    log = read_parquet(spark, log_path, f"{_LABELS}, is_offer boolean, pass_no int")
     for pass_no in count():
-        offers, n_offers = state.advance(offers, F.count("*"))
+        offers, n_offers = state.advance(offers.withColumns({"block": block, "is_offer": F.lit(True)}), F.count("*"))
+        known = log.where("NOT is_offer")
         if not n_offers:
-            return graph.select("node").join(_best(log.where("NOT is_offer")), "node", "left")
-        nodes, known = (side.join(offers, "block", "left_semi") for side in (graph, log.where("NOT is_offer")))
-        # The aliases make these new columns. A cogroup loses those that both its sides take from one source.
-        labels = known.drop("pass_no").unionByName(offers).selectExpr(*(f"{name} AS {name}" for name in offers.columns))
-        improved = nodes.groupBy("block").cogroup(labels.groupBy("block")).applyInArrow(_search_block, _LABELS)
-        append_parquet(improved.withColumn("pass_no", F.lit(pass_no)), log_path)
+            return _best(known)
+        busy, known = (side.join(offers, "block", "left_semi") for side in (edges.withColumn("block", block), known))
+        labels = _best(known).withColumns({"block": block, "is_offer": F.lit(False)}).unionByName(offers)
+        improved = busy.groupBy("block").cogroup(labels.groupBy("block")).applyInArrow(_search_block, _LABELS)
+        # A label for a node outside the searched block is an offer to that node's own block.
+        append_parquet(improved.withColumns({"is_offer": F.col("block") != block, "pass_no": F.lit(pass_no)}), log_path)
 
         log = read_parquet(spark, log_path, log.schema)
-        made = _best(log.where(f"is_offer AND pass_no = {pass_no}")).withColumn("is_offer", F.lit(True))
-        offers = made.join(graph.select("node", "block"), "node")
+        offers = _best(log.where(f"is_offer AND pass_no = {pass_no}"))
 
 
-def _in_blocks(graph: DataFrame, edges_per_block: int) -> DataFrame:
-    """Add ``block``. All nodes of one but its last have under ``edges_per_block`` edges, and each core gets one."""
-    weighed = graph.selectExpr("node", "targets", "is_start", "size(targets) + 1 AS n")
-    summed = with_running_total(store_in_blocks(weighed, ["node"], "graph"), [], ["node"], F.col("block"), "n")
-    block_size = f"least({edges_per_block}, total DIV {graph.sparkSession.sparkContext.defaultParallelism} + 1)"
-    block = f"(running_total - n) DIV {block_size} AS block"
-    return materialize(summed.selectExpr(block, "node", "targets", "is_start"), "graph-blocks")
+def _best(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("id").agg(F.expr("min((distance, origin)) AS label")).select("id", "label.*")
 
 
-def _best(labels: DataFrame) -> DataFrame:
-    return labels.groupBy("node").agg(F.expr("min((distance, origin)) AS label")).select("node", "label.*")
+def _search_block(edges: pa.Table, labels: pa.Table) -> pa.Table:
+    """Spread the offers that beat a known label along the edges of one block, and return the improved labels."""
+    edges = edges.sort_by("id")
+    ids = np.union1d(labels["id"], edges["target"])
+    distances, origins = np.full(len(ids), _UNREACHED, np.int32), np.zeros(len(ids), np.int64)
+    is_improved, queue = np.zeros(len(ids), bool), []
+    # From here on a node is its place in ``ids``. Memory views read single values much faster than arrays do.
+    distance_of, origin_of, targets = distances.data, origins.data, ids.searchsorted(edges["target"]).data
+    first_edge, end_edge = (np.searchsorted(edges["id"], ids, side).data for side in ("left", "right"))
 
+    def improve(node: int, distance: int, origin: int, is_offer: bool = True) -> None:
+        if (distance, origin) < (distance_of[node], origin_of[node]):
+            distance_of[node], origin_of[node] = distance, origin
+            if is_offer:
+                heapq.heappush(queue, (distance, origin, node))
 
-def _search_block(nodes: pa.Table, known: pa.Table) -> pa.Table:
-    """Spread the offers that beat a known label through one block; a label for a node outside is an offer in turn."""
-    targets = dict(zip(nodes["node"].to_pylist(), nodes["targets"].to_numpy()))
-    rows = sorted(((row["distance"], row["origin"]), row["node"], row["is_offer"]) for row in known.to_pylist())
-    labels = {node: label for label, node, is_offer in reversed(rows) if not is_offer}
-    queue = [(label, node) for label, node, is_offer in rows if is_offer]
-    improved = []
+    # Known labels come first, so that an offer which only equals one spreads no further.
+    labels = labels.sort_by("is_offer")
+    values = (labels[name].to_numpy().data for name in ("distance", "origin", "is_offer"))
+    for label in zip(ids.searchsorted(labels["id"]).data, *values):
+        improve(*label)
     while queue:
-        label, node = heapq.heappop(queue)
-        if node not in labels or label < labels[node]:
-            labels[node] = label
-            improved.append((nodes["block"][0].as_py(), node, *label, node not in targets))
-            for target in targets.get(node, ()):
-                heapq.heappush(queue, ((label[0] + 1, label[1]), target))
-    return pa.Table.from_pylist([dict(zip(_LABEL_TYPES.names, row)) for row in improved], _LABEL_TYPES)
+        distance, origin, node = heapq.heappop(queue)
+        if not is_improved[node]:
+            is_improved[node] = True
+            for target in targets[first_edge[node] : end_edge[node]]:
+                improve(target, distance + 1, origin)
+    blocks = pa.repeat(labels["block"][0], len(ids))
+    return pa.table({"block": blocks, "id": ids, "distance": distances, "origin": origins}).filter(is_improved)

@@ -2,12 +2,13 @@
 
 import random
 import statistics
+import tracemalloc
 from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.operators import keyed, sequences
+from gleanery.operators import distances, keyed, sequences
 from gleanery.operators.chains import follow_chains
 from gleanery.operators.components import connected_components
 from gleanery.operators.distances import distances_from_starts
@@ -147,3 +148,37 @@ def test_distances_when_names_tell_nothing_about_links(spark):
     graph = spark.createDataFrame(rows, "node string, targets array<string>, is_start boolean")
     expected = [(node, *labels.get(node, (None, None))) for node in targets]
     assert_rows(distances_from_starts(graph, edges_per_block=30), expected)
+
+
+def test_a_search_needs_little_memory_for_each_edge_however_long_the_names(spark, monkeypatch):
+    search, n_searches, edges_per_block = distances._search_block, spark.sparkContext.accumulator(0), 2000
+
+    def measured(edges, labels):
+        # The first call may import modules.
+        search(edges, labels)
+        tracemalloc.start()
+        improved = search(edges, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        n_searches.add(1)
+        if (held := peak + edges.nbytes + labels.nbytes + improved.nbytes) > 150 * edges_per_block:
+            raise MemoryError(f"a search held {held} bytes")
+        return improved
+
+    monkeypatch.setattr(distances, "_search_block", measured)
+    names = [f"{page:0400}" for page in range(4000)]
+    rows = [(name, [*names[at + 1 : at + 3], f"{name}/gone"], at % 100 == 0) for at, name in enumerate(names)]
+    graph = spark.createDataFrame(rows, "node string, targets array<string>, is_start boolean")
+    expected = [(name, (at % 100 + 1) // 2, names[at - at % 100]) for at, name in enumerate(names)]
+    assert_rows(distances_from_starts(graph, edges_per_block), expected)
+    assert n_searches.value
+
+
+@pytest.mark.parametrize("edges_per_block", [1, 1000])
+def test_the_least_start_wins_a_tie_and_a_start_needs_no_edge(spark, edges_per_block):
+    starts = [("é", ["m", None, "é"], True), ("z", ["b", "b"], True), ("alone", [], True), ("lost", ["gone"], True)]
+    others = [("m", ["n"], False), ("b", ["n"], False), ("n", ["o", "z"], False), ("o", [], False), ("x", ["n"], False)]
+    graph = spark.createDataFrame(starts + others, "node string, targets array<string>, is_start boolean")
+    expected = [(node, 0, node) for node, _, _ in starts]
+    expected += [("m", 1, "é"), ("b", 1, "z"), ("n", 2, "z"), ("o", 3, "z"), ("x", None, None)]
+    assert_rows(distances_from_starts(graph, edges_per_block), expected)
