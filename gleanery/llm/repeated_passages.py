@@ -4,6 +4,9 @@ A window can stand in two documents only if both its halves do. So all short win
 then on two surviving windows make a candidate of twice their length, until none survives. The second level has
 the length that decides what is removed; the levels above it tell how long the copied passages are.
 
+The survivors of the first level form passages. Equal passages have equal windows at every level, so only the one
+with the smallest id, the original, is carried through the doubling.
+
 A level is an exchange of questions and answers. Documents are dealt into blocks, and a block asks only about its
 distinct windows, so a passage in a third of all documents is no hot key. Questions meet in buckets chosen by hash.
 Blocks and buckets have a set size; only their number grows with the input.
@@ -11,7 +14,7 @@ Blocks and buckets have a set size; only their number grows with the input.
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,16 +22,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.llm.batches import pack_segments, run_starts, split_words, unpack_segments
+from gleanery.llm.batches import Parts, borders_of, pack_segments, run_starts, split_words, unpack_segments
 from gleanery.llm.columns import WHITE_SPACE, WORD, boxed, row_key, text_or_empty, unboxed
 from gleanery.sources.scratch import LoopState, materialize, shuffles_released
 
 _BYTES_PER_WORD = 6
 _SPANS = "array<struct<start: bigint, end: bigint>>"
-_SURVIVORS = f"key struct<doc_id: bigint, text_hash: bigint>, starts binary, names binary, copied {_SPANS}"
+_KEY = "struct<doc_id: bigint, text_hash: bigint>"
+_PASSAGES = f"document {_KEY}, first_word bigint, n_words bigint, text string"
+_SURVIVORS = f"key {_KEY}, starts binary, names binary, copied {_SPANS}"
 _PACKETS = "sender int, receiver int, records binary"
 _WORD_AND_SPACE = re.compile(f"{WORD}[{WHITE_SPACE}]*")
 
@@ -76,37 +81,77 @@ def _without_spans(texts: pa.Array, removed: pa.Array) -> pa.Array:
     return pa.array(cuts, pa.string(), size=len(texts))
 
 
-def _window_lengths(window_words: int) -> Iterator[int]:
-    """For 13 words: 7, 13, 26, 52 and so on. The halves of an odd window share its middle word."""
-    if window_words > 1:
-        yield math.ceil(window_words / 2)
-    while True:
-        yield window_words
-        window_words *= 2
+def _window_lengths(window_words: int, max_words: float) -> list[int]:
+    """For 13 words: 13, 26, 52 and so on, up to ``max_words`` or the most that a text can hold."""
+    return [window_words << n for n in range(31) if window_words << n <= min(max_words, 2**30)]
+
+
+def _n_tasks(spark: SparkSession, n_windows: int, windows_per_task: int) -> int:
+    """Idle cores share a small level, as long as each gets a twentieth of a full task."""
+    n_full = n_windows / windows_per_task
+    return math.ceil(max(n_full, min(20 * n_full, spark.sparkContext.defaultParallelism)))
 
 
 def _copied_passages(docs: DataFrame, window_words: int, max_words: float, windows_per_task: int) -> DataFrame:
     """``key``, ``removed`` and ``longest_copy`` of the documents that lose words."""
-    spark = docs.sparkSession
+    with shuffles_released(docs.sparkSession):
+        passages = materialize(_nominated_passages(docs, window_words, windows_per_task), "passages")
+        originals = passages.groupBy("text", "n_words").agg(F.min("doc_id").alias("doc_id"))
+        originals = materialize(originals.select(row_key().alias("key"), "text", "n_words"), "original-passages")
+    lengths = _window_lengths(window_words, max_words)
+    judged = passages.join(_double_windows(originals, lengths, windows_per_task), "key", "left")
+
+    # A passage that is no original stands word for word under a smaller id, so each of its windows is a copy.
+    whole = F.array(F.struct(F.lit(0), "n_words")).cast(_SPANS)
+    longest_window = F.array_max(F.filter(F.lit(lengths), lambda length: length <= F.col("n_words")))
+    spans = judged.select(
+        F.col("document").alias("key"),
+        "first_word",
+        F.inline(F.coalesce("removed", whole)),
+        F.coalesce("longest_copy", longest_window).alias("length"),
+    )
+    found = spans.groupBy("key").agg(
+        F.expr("sort_array(collect_set(struct(first_word + start AS start, first_word + end AS end))) AS spans"),
+        F.max("length").alias("longest_copy"),
+    )
+    return found.select("key", _merged(F.col("spans")).alias("removed"), "longest_copy")
+
+
+def _nominated_passages(docs: DataFrame, window_words: int, windows_per_task: int) -> DataFrame:
+    """The passages that may hold a repeated window, with their place in a ``document`` and a ``key`` of their own."""
     rows = docs.where("doc_id IS NOT NULL").select(row_key().alias("key"), text_or_empty().alias("text"))
     n_windows = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD + 1
-    findings = [rows.limit(0).selectExpr("key", "0 AS length", f"cast(NULL AS {_SPANS}) AS copied")]
+    # The halves of an odd window share its middle word.
+    half = math.ceil(window_words / 2)
+    level = _Level(half, 0, _NOMINATION, _n_tasks(docs.sparkSession, n_windows, windows_per_task))
+    return level.passages(rows, window_words).select("*", "document.doc_id").withColumn("key", row_key())
+
+
+def _double_windows(originals: DataFrame, lengths: list[int], windows_per_task: int) -> DataFrame:
+    """``key``, ``removed`` and ``longest_copy`` of every original: no spans and 0 if it copies nothing."""
+    spark = originals.sparkSession
+    rows, n_windows = originals.select("key", "text"), originals.agg(F.sum("n_words")).first()[0]
+    findings = [rows.selectExpr("key", "int(NULL) AS length", f"cast(NULL AS {_SPANS}) AS copied")]
     state, previous = LoopState("repeated-windows"), 0
-    for length in _window_lengths(window_words):
-        if not n_windows or length > max_words:
+    for length in lengths:
+        if not n_windows:
             break
-        # Idle cores share a small level, as long as each gets a twentieth of a full task.
-        n_full = n_windows / windows_per_task
-        n_tasks = math.ceil(max(n_full, min(20 * n_full, spark.sparkContext.defaultParallelism)))
-        level = _Level(length, previous, _CLAIM if length >= window_words else _NOMINATION, n_tasks)
+        level = _Level(length, previous, _CLAIM, _n_tasks(spark, n_windows, windows_per_task))
         with shuffles_released(spark):
             survivors, n_windows = state.advance(level.survivors(rows), F.expr("sum(length(names) DIV 8)"))
-        if level.finds_owners:
-            copies = survivors.where("size(copied) > 0").select("key", F.lit(length).alias("length"), "copied")
-            findings.append(materialize(copies, "copies"))
+        copies = survivors.where("size(copied) > 0").select("key", F.lit(length).alias("length"), "copied")
+        findings.append(materialize(copies, "copies"))
         rows, previous = survivors.drop("copied"), length
     found = reduce(DataFrame.union, findings).groupBy("key")
-    return found.agg(F.min_by("copied", "length").alias("removed"), F.max("length").alias("longest_copy"))
+    removed = F.expr("coalesce(min_by(copied, length), array()) AS removed")
+    return found.agg(removed, F.expr("coalesce(max(length), 0) AS longest_copy"))
+
+
+def _merged(spans: Column) -> Column:
+    """Spans whose starts and ends both ascend, with those that touch or overlap made one."""
+    firsts = F.filter(spans, lambda span, n: (n == 0) | (span["start"] > F.get(spans, n - 1)["end"]))
+    lasts = F.filter(spans, lambda span, n: (n == F.size(spans) - 1) | (span["end"] < F.get(spans, n + 1)["start"]))
+    return F.arrays_zip(firsts["start"], lasts["end"]).cast(_SPANS)
 
 
 @dataclass(frozen=True)
@@ -127,8 +172,16 @@ class _Level:
         """Whether this level learns the smallest id that has a window."""
         return "owner" in self.record.names
 
+    def passages(self, rows: DataFrame, min_words: int) -> DataFrame:
+        """The stretches of at least ``min_words`` in which every window is one that another row has too."""
+        return self._exchange(rows, lambda block, replies: self._cut_out(block, replies, min_words), _PASSAGES)
+
     def survivors(self, rows: DataFrame) -> DataFrame:
-        """Per document the windows that another one has too, and the spans of those that a smaller id has."""
+        """Per row the windows that another one has too, and the spans of those that a smaller id has."""
+        return self._exchange(rows, lambda block, replies: self._sift(block, replies), _SURVIVORS)
+
+    def _exchange(self, rows: DataFrame, conclude: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """What ``conclude`` makes of each block and the answers to its questions."""
 
         def deal(some: DataFrame, number: str) -> GroupedData:
             # One group per task. Hashing so few numbers would give some tasks many and others none.
@@ -137,7 +190,7 @@ class _Level:
         blocks = deal(rows.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(self.n_tasks)).cast("int")), "block")
         questions = deal(blocks.applyInArrow(lambda block: self._ask(block), _PACKETS), "receiver")
         answers = deal(questions.applyInArrow(lambda bucket: self._answer(bucket), _PACKETS), "receiver")
-        return blocks.cogroup(answers).applyInArrow(lambda block, replies: self._sift(block, replies), _SURVIVORS)
+        return blocks.cogroup(answers).applyInArrow(conclude, schema)
 
     def _ask(self, block: pa.Table) -> pa.Table:
         """A question for each distinct window, put twice if two rows of the block have it."""
@@ -166,15 +219,35 @@ class _Level:
         is_repeated = (times > 1).repeat(times)
         return _packets(bucket["receiver"][0], askers[is_repeated], questions[is_repeated])
 
+    def _look_up(self, names: np.ndarray, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each of the names got an answer, and the answers of those that did."""
+        answers, _ = unpack_segments(replies["records"], self.record)
+        answered, firsts = np.unique(answers["name"], return_index=True)
+        entries = pd.Index(answered).get_indexer(names.astype(answered.dtype))
+        return entries >= 0, answers[firsts[entries[entries >= 0]]]
+
+    def _cut_out(self, block: pa.Table, replies: pa.Table, min_words: int) -> pa.Table:
+        """A row for each long enough run of answered windows, with its words joined by single spaces."""
+        words = _words(block)
+        places, left, right = self._all_windows(words)
+        places = places[self._look_up(_combine(left, right), replies)[0]]
+        firsts = run_starts(places - np.arange(len(places)))
+        n_words = np.diff(firsts, append=len(places)) + self.length - 1
+        places, n_words = places[firsts][n_words >= min_words], n_words[n_words >= min_words]
+
+        rows, starts, borders = places >> 32, places & 0xFFFFFFFF, borders_of(n_words)
+        positions = np.arange(borders[-1]) + (words.borders[rows] + starts - borders[:-1]).repeat(n_words)
+        covered = pa.ListArray.from_arrays(borders, words.distinct.cast(pa.string()).take(words.codes[positions]))
+        texts = pc.binary_join(covered, " ")
+        return pa.table({"document": block["key"].take(rows), "first_word": starts, "n_words": n_words, "text": texts})
+
     def _sift(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         """Keep the candidates that got an answer, and the rows that have any."""
         places, left, right = self._candidates(block)
         names = _combine(left, right)
-        answers, _ = unpack_segments(replies["records"], self.record)
-        answered, firsts = np.unique(answers["name"], return_index=True)
-        entries = pd.Index(answered).get_indexer(names.astype(answered.dtype))
-        places, names, answers = places[entries >= 0], names[entries >= 0], answers[firsts[entries[entries >= 0]]]
-        copied = places[answers["owner"] < _doc_ids(block)[places >> 32]] if self.finds_owners else places[:0]
+        is_answered, answers = self._look_up(names, replies)
+        places, names = places[is_answered], names[is_answered]
+        copied = places[answers["owner"] < _doc_ids(block)[places >> 32]]
 
         rows, n_windows = np.unique(places >> 32, return_counts=True)
         return pa.table(
@@ -189,7 +262,7 @@ class _Level:
     def _candidates(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ascending places of a block's candidates, and two hashes that together cover each one's words."""
         if not self.previous:
-            return self._all_windows(block["text"].combine_chunks().cast(pa.large_string()))
+            return self._all_windows(_words(block))
         starts, n_windows = unpack_segments(block["starts"], "<u4")
         names, _ = unpack_segments(block["names"], "<u8")
         places = np.arange(len(block)).repeat(n_windows) << 32 | starts
@@ -198,8 +271,7 @@ class _Level:
         lefts = np.flatnonzero(places[step:] - places[:-step] == step)
         return places[lefts], names[lefts], names[lefts + step]
 
-    def _all_windows(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words = split_words(texts)
+    def _all_windows(self, words: Parts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows, hashes = words.text_numbers(), words.hashes()
         n_starts = max(len(rows) - self.length + 1, 0)
         halves = [np.zeros(n_starts, np.uint64)] * 2
@@ -217,6 +289,10 @@ class _Level:
         return pa.ListArray.from_arrays(np.append(np.searchsorted(starts >> 32, rows), len(starts)), spans)
 
 
+def _words(block: pa.Table) -> Parts:
+    return split_words(block["text"].combine_chunks().cast(pa.large_string()))
+
+
 def _doc_ids(block: pa.Table) -> np.ndarray:
     return pc.struct_field(block["key"], "doc_id").to_numpy()
 

@@ -1,10 +1,11 @@
 """Removing repeated passages, against a dictionary of all windows."""
 
 import random
+from itertools import groupby
 
 import pytest
 
-from gleanery.llm import queries
+from gleanery.llm import queries, repeated_passages
 from gleanery.llm.repeated_passages import remove_repeated_passages
 from tests.llm import plain
 from tests.llm.corpora import prose
@@ -43,3 +44,51 @@ def test_the_first_copy_stays_and_doubling_measures_the_others(documents):
             (6, twice, [], 0, 0),
         ],
     )
+
+
+def test_equal_passages_go_through_the_doubling_once(documents, monkeypatch):
+    rows_by_level, usual = {}, repeated_passages._Level.survivors
+
+    def counting(level, rows):
+        rows_by_level[level.length] = rows.count()
+        return usual(level, rows)
+
+    monkeypatch.setattr(repeated_passages._Level, "survivors", counting)
+    words = prose("common", 110).split()
+    cut = remove_repeated_passages(documents([f"a{n} {(' ' * (1 + n % 3)).join(words)} z{n}" for n in range(30)]))
+    assert_rows(cut.where("doc_id > 0"), [(n, f"a{n} z{n}", [(1, 111)], 110, 104) for n in range(1, 30)])
+    assert rows_by_level == {13: 1}
+
+
+def spans_and_longest_copy(rows, doc_id, text, lengths) -> tuple[list, int]:
+    def windows(text, length):
+        words = (text or "").split()
+        return [tuple(words[start : start + length]) for start in range(len(words) - length + 1)]
+
+    def copied(length):
+        earlier = (other for other_id, other in rows if None not in (doc_id, other_id) and other_id < doc_id)
+        known = {window for other in earlier for window in windows(other, length)}
+        return [start for start, window in enumerate(windows(text, length)) if window in known]
+
+    covered = sorted({start + n for start in copied(lengths[0]) for n in range(lengths[0])})
+    runs = ([word for _, word in run] for _, run in groupby(enumerate(covered), lambda pair: pair[1] - pair[0]))
+    return [(run[0], run[-1] + 1) for run in runs], max(filter(copied, lengths), default=0)
+
+
+@pytest.mark.parametrize("window_words, max_words", [(1, 4), (5, None), (6, 23)])
+def test_overlapping_quotes_among_null_empty_and_repeated_rows(spark, window_words, max_words):
+    draw, source = random.Random(window_words), [f"w{n}" for n in range(400)]
+
+    def quotes() -> str:
+        return " ".join(word for _ in range(3) for word in source[draw.randrange(400) :][: draw.randrange(2, 30)])
+
+    rows = [(draw.randrange(-5, 40), quotes()) for _ in range(50)]
+    rows += [*rows[:5], *((draw.randrange(40), text) for _, text in rows[3:12]), (None, rows[0][1])]
+    rows += [(None, None), (1, None), (2, ""), (3, " \n"), (None, "n o p q r s t"), (4, "n o p q r s t")]
+    rows += [(5, "a b c d e f"), (6, "f g h i j k"), (7, "a b c d e f g h i j k a b c d e f x a b c d e f")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(2)
+    lengths = [window_words << n for n in range(6) if window_words << n <= (max_words or 99)]
+    assert_rows(
+        remove_repeated_passages(docs, window_words, max_words).select("doc_id", "removed", "longest_copy"),
+        [(doc_id, *spans_and_longest_copy(rows, doc_id, text, lengths)) for doc_id, text in rows],
+    )
