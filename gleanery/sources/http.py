Hand responses between threads in batches in fetch_pages

Symptom: fetch_pages used 783 CPU seconds per input GB, 668 of them in Python.
Evidence: The request stage took 15 s for 80561 urls, only 1 s of it JVM CPU; every url went through the thread pool twice, once for its response and once to learn that it had no other.
Fix: Each request thread takes its next url itself and hands over its share of a 64-row batch at a time, with as many requests open as before.
Effect: at 1 GB of input CPU 409 -> 233 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1571 -> 616 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 401 -> 248 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -9,7 +9,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import batched, islice
+from itertools import batched, chain
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -77,30 +78,40 @@ def run_requests(work: DataFrame, respond: Callable[..., Iterator[dict]], schema
     """The rows that ``respond`` yields, lazily, for the columns of each row of ``work``.
 
     The work is dealt out by a hash of its first column, so all tasks share a large site. Responses are
-    passed on as they arrive, so a task never holds more than a small batch of them.
+    passed on in small batches as they arrive, so a task holds only a few of them.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def interleave(errands: Iterator[Iterator[dict]]) -> Iterator[dict]:
-        with ThreadPoolExecutor(concurrency) as threads:
-            running = {}
-            while True:
-                for errand in islice(errands, concurrency - len(running)):
-                    running[threads.submit(next, errand, None)] = errand
-                if not running:
-                    return
-                for step in wait(running, return_when=FIRST_COMPLETED).done:
-                    errand = running.pop(step)
-                    if response := step.result():
-                        running[threads.submit(next, errand, None)] = errand
-                        yield response
+    def to_arrow(responses: Sequence[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(responses, arrow_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         errands = (respond(*row.values()) for batch in batches for row in batch.to_pylist())
-        for responses in batched(interleave(errands), _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(responses, arrow_schema)
+        return map(to_arrow, batched(_interleave(errands, concurrency), _ROWS_PER_BATCH))
 
     # Urls are small and slow, so these tasks must not be sized by bytes. Partitioning by a column itself
     # would let Spark reuse an earlier shuffle on it and merge the tasks again.
     n_tasks = work.sparkSession.sparkContext.defaultParallelism
     return work.repartition(n_tasks, F.xxhash64(work.columns[0])).mapInArrow(run, schema)
+
+
+def _interleave(errands: Iterator[Iterator[dict]], concurrency: int) -> Iterator[dict]:
+    """The responses of all errands, from ``concurrency`` lanes that each take the next errand once they are free.
+
+    Waking a thread costs far more than recording a response, so a lane hands over its share of a batch at a time.
+    """
+    turn, share = Lock(), max(_ROWS_PER_BATCH // concurrency, 1)
+
+    def next_errand() -> Iterator[dict] | None:
+        with turn:
+            return next(errands, None)
+
+    lanes = [batched(chain.from_iterable(iter(next_errand, None)), share) for _ in range(concurrency)]
+    with ThreadPoolExecutor(concurrency) as threads:
+        running = {threads.submit(next, lane, None): lane for lane in lanes}
+        while running:
+            for step in wait(running, return_when=FIRST_COMPLETED).done:
+                lane = running.pop(step)
+                if responses := step.result():
+                    yield from responses
+                    running[threads.submit(next, lane, None)] = lane

@@ -5,7 +5,9 @@ import urllib.error
 import urllib.request
 import urllib.response
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from email import message_from_string
+from threading import Barrier, Event
 
 import pytest
 
@@ -22,9 +24,11 @@ from gleanery.plans.web.fetching import (
     fetch_pages,
 )
 from gleanery.plans.web.links import store_frontier
+from gleanery.sources import http
 from gleanery.sources.http import Client, http_transport
 from tests.support.awkward import card, company_html, listed, market_html, next_link, quote
 from tests.support.compare import assert_rows
+from tests.support.settings import settings
 
 SITE = "https://site.example"
 
@@ -61,6 +65,60 @@ def test_each_url_is_requested_once_across_reads_and_runs(spark, tmp_path):
     assert site.requests() == sorted((row.url, agents[row.agent_no - 1]) for row in responses.collect())
 
 
+@pytest.mark.parametrize("concurrency", [1, 3, 100])
+def test_null_empty_repeated_and_failing_urls_over_several_batches(spark, tmp_path, concurrency):
+    def transport(url, headers):
+        if url.endswith("7"):
+            raise TimeoutError(url)
+        return 200, f"<p>{url}"
+
+    distinct = ["", " ", "é#top", *map(str, range(2000))]
+    client, store = Client(["first"], transport, concurrency), str(tmp_path / "store")
+    assert fetch_pages(urls(spark, None), store, client).isEmpty()
+    with settings(spark, {"execution.arrow.maxRecordsPerBatch": 50}):
+        responses = fetch_pages(urls(spark, None, *distinct, *distinct[:9]), store, client)
+    expected = [(url, None, "connection") if url.endswith("7") else (url, f"<p>{url}", None) for url in distinct]
+    assert_rows(responses.select("url", "html", "error"), expected)
+
+
+@pytest.mark.parametrize("concurrency", [1, 4])
+def test_threads_hand_over_many_responses_at_a_time_and_never_run_far_ahead(monkeypatch, concurrency):
+    hand_overs, sent, submit = [], [], ThreadPoolExecutor.submit
+    monkeypatch.setattr(ThreadPoolExecutor, "submit", lambda *call: hand_overs.append(1) or submit(*call))
+
+    def errand(number):
+        for page in range(number % 3):
+            sent.append((number, page))
+            yield {"page": (number, page)}
+
+    received = []
+    for response in http._interleave(map(errand, range(3000)), concurrency):
+        received.append(response["page"])
+        assert len(sent) - len(received) < 64
+    assert sorted(received) == [(number, page) for number in range(3000) for page in range(number % 3)]
+    assert len(hand_overs) < len(received) / 10
+
+
+def test_requests_run_side_by_side_and_a_slow_one_holds_up_no_other():
+    all_open, last_answered = Barrier(4), Event()
+
+    def errand(number):
+        if number < 4:
+            all_open.wait(timeout=60)
+        if number == 0:
+            assert last_answered.wait(timeout=60)
+        if number == 499:
+            last_answered.set()
+        yield {"number": number}
+
+    assert len(list(http._interleave(map(errand, range(500)), 4))) == 500
+
+
+def test_an_error_outside_the_transport_fails_the_task():
+    with pytest.raises(KeyError):
+        list(http._interleave((map({}.pop, [number]) for number in range(9)), 4))
+
+
 def test_a_crawl_requests_no_page_twice_though_chains_loop_merge_and_resume(spark, tmp_path):
     pages = {f"{SITE}/a?p={n}": next_link(f"?p={n + 1}") for n in range(980, 1020)}
     pages[f"{SITE}/a?p=1020"] = next_link("?p=990")
